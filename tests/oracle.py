@@ -32,6 +32,8 @@ def _norm(v, places: int):
         return v
     if isinstance(v, datetime.datetime) and v.tzinfo is not None:
         return v.astimezone(datetime.timezone.utc).replace(tzinfo=None)
+    if hasattr(v, "asDict"):
+        v = v.asDict()
     if isinstance(v, dict):
         return tuple(sorted((k, _norm(x, places)) for k, x in v.items()))
     if isinstance(v, (list, tuple)):
