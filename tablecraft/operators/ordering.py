@@ -48,6 +48,33 @@ def global_row_number(df: DataFrame, order: list[Column], name: str = "row_num")
     return numbered.drop("__pid", "__pos", "__base", "__off")
 
 
+def prefix_sum(df: DataFrame, order_col: str, value_col: str, name: str) -> DataFrame:
+    """Add ``name``: the running total of ``value_col`` in ``order_col`` order (ties: row order).
+
+    Rows are range-partitioned on the order column and staged once with a
+    reliable checkpoint; each partition's total (one row per partition) is
+    turned into an offset that is broadcast back and added to the running
+    sum inside the partition. No step sends all rows to one task.
+    """
+    spark = df.sparkSession
+    shared_root(spark)
+    n = _target_partitions(df)
+    staged = df.repartitionByRange(n, order_col).withColumn("__pid", F.spark_partition_id()).checkpoint(eager=True)
+    totals = staged.groupBy("__pid").agg(F.sum(value_col).alias("__t"))
+    offsets = totals.select(
+        "__pid",
+        F.coalesce(
+            F.sum("__t").over(Window.orderBy("__pid").rowsBetween(Window.unboundedPreceding, -1)), F.lit(0)
+        ).alias("__off"),
+    )
+    within = Window.partitionBy("__pid").orderBy(order_col).rowsBetween(Window.unboundedPreceding, 0)
+    return (
+        staged.withColumn("__run", F.sum(value_col).over(within))
+        .join(F.broadcast(offsets), "__pid")
+        .select(*df.columns, (F.col("__off") + F.col("__run")).alias(name))
+    )
+
+
 def top_k(df: DataFrame, k: int, order: list[Column]) -> DataFrame:
     """The first ``k`` rows in ``order``; planned as a per-partition top-k, not a full sort."""
     return df.orderBy(*order).limit(int(k))
