@@ -284,6 +284,79 @@ def housing_training_shards(spark: SparkSession, data_dir: str, shards: int = 8)
     return spark.read.parquet(path).select(KEY, F.col("shard").cast("int"), "features", "label")
 
 
+def housing_mlp_regression(
+    spark: SparkSession,
+    data_dir: str,
+    epochs: int = 10,
+    learning_rate: float = 0.01,
+    batch_size: int = 16,
+    layers: tuple[int, ...] = (8, 20, 20, 1),
+) -> DataFrame:
+    """Train an 8-20-20-1 ReLU network for house value data-parallel; return test-tract predictions.
+
+    Features are standardized with training means and population
+    deviations (the label too, inside the model). A fifth of the training
+    tracts is held out for validation. Training and validation loss of every
+    epoch and one checkpoint of the final weights are written to the run
+    folder.
+    """
+    import numpy as np
+
+    from tablecraft.functions.keyed import keyed_uniform
+    from tablecraft.models import neural
+
+    root = run_folder(spark, "housing_mlp")
+    tracts = with_split(read_housing(spark, data_dir)).withColumn(
+        "role",
+        F.when(F.col("split") == "test", F.lit("test"))
+        .when(keyed_uniform(F.concat(F.lit("validation:"), F.col(KEY).cast("string")), SEED) < 0.2, F.lit("validation"))
+        .otherwise(F.lit("train")),
+    )
+    train = tracts.where(F.col("role") == "train")
+    stats = train.agg(
+        F.count(F.lit(1)).alias("n"),
+        *[F.avg(c).alias(f"m_{c}") for c in [*NETWORK_FEATURES, LABEL]],
+        *[F.stddev_pop(c).alias(f"s_{c}") for c in [*NETWORK_FEATURES, LABEL]],
+    ).first()
+
+    def scale(c: str):
+        sd = stats[f"s_{c}"] or 0.0
+        return (F.col(c) - F.lit(stats[f"m_{c}"] or 0.0)) / F.lit(sd if sd > 0 else 1.0)
+
+    prepared = tracts.select(
+        KEY, LABEL, "role", F.array(*[scale(c) for c in NETWORK_FEATURES]).alias("x"), scale(LABEL).alias("y")
+    )
+    workers = max(1, min(spark.sparkContext.defaultParallelism, int(stats["n"]) // 256))
+    train_rows = prepared.where(F.col("role") == "train").repartition(workers).cache()
+    val_rows = prepared.where(F.col("role") == "validation").cache()
+
+    flat = neural.init_params(layers, SEED)
+    state = {"w": flat, "m": np.zeros_like(flat), "v": np.zeros_like(flat), "t": 0}
+    history = []
+    for epoch in range(epochs):
+        state = neural.train_epoch(train_rows, "x", "y", layers, state, learning_rate, batch_size, epoch)
+        train_loss = neural.mean_squared_error(train_rows, "x", "y", layers, state["w"])
+        val_loss = neural.mean_squared_error(val_rows, "x", "y", layers, state["w"])
+        history.append((epoch + 1, train_loss, val_loss))
+    spark.createDataFrame(history, "epoch int, train_loss double, validation_loss double").coalesce(1).write.parquet(
+        f"{root}/loss_history"
+    )
+    checkpoint = [(list(layers), [float(x) for x in state["w"]], float(stats[f"m_{LABEL}"]), float(stats[f"s_{LABEL}"] or 1.0))]
+    spark.createDataFrame(checkpoint, "layers array<int>, weights array<double>, label_mean double, label_sd double").coalesce(
+        1
+    ).write.parquet(f"{root}/checkpoint")
+    test_rows = prepared.where(F.col("role") == "test")
+    scored = neural.predict(test_rows, "x", layers, state["w"], [KEY, LABEL])
+    label_sd = stats[f"s_{LABEL}"] or 1.0
+    out = scored.select(
+        KEY, LABEL, (F.col("raw_prediction") * F.lit(label_sd) + F.lit(stats[f"m_{LABEL}"])).alias("prediction")
+    )
+    out.write.parquet(f"{root}/test_predictions")
+    train_rows.unpersist()
+    val_rows.unpersist()
+    return spark.read.parquet(f"{root}/test_predictions")
+
+
 def saved_tuned_model(spark: SparkSession, data_dir: str) -> str:
     """Tune, save the refit best model and return its folder."""
     root = run_folder(spark, "housing_tuned_model")
