@@ -15,7 +15,11 @@ from pyspark.sql import functions as F
 # Text layout of the shop system's invoice dates, e.g. 12/1/2022 8:26.
 INVOICE_DATE_FORMAT = "M/d/yyyy H:mm"
 
-_EPOCH_NTZ = F.lit(_dt.datetime(1970, 1, 1)).cast("timestamp_ntz")
+_EPOCH = _dt.datetime(1970, 1, 1)
+
+
+def _epoch_ntz() -> Column:
+    return F.lit(_EPOCH).cast("timestamp_ntz")
 
 
 def _c(col: Column | str) -> Column:
@@ -24,7 +28,7 @@ def _c(col: Column | str) -> Column:
 
 def epoch_micros_utc(col: Column | str) -> Column:
     """Microseconds since 1970-01-01 00:00 UTC of a zone-less wall time."""
-    return F.timestamp_diff("MICROSECOND", _EPOCH_NTZ, _c(col))
+    return F.timestamp_diff("MICROSECOND", _epoch_ntz(), _c(col))
 
 
 def epoch_seconds_floor(col: Column | str) -> Column:
@@ -41,7 +45,7 @@ def date_from_epoch_seconds(col: Column | str) -> Column:
 
 def wall_time_from_epoch_seconds(col: Column | str) -> Column:
     """Epoch seconds as a zone-less UTC wall time."""
-    return F.timestamp_add("SECOND", _c(col), _EPOCH_NTZ)
+    return F.timestamp_add("SECOND", _c(col), _epoch_ntz())
 
 
 def format_epoch_seconds(col: Column | str, fmt: str) -> Column:
