@@ -2,34 +2,88 @@
 
 from __future__ import annotations
 
-from pyspark.sql.types import StructType
+from pyspark.sql.types import (
+    BooleanType,
+    DoubleType,
+    IntegerType,
+    LongType,
+    StringType,
+    StructField,
+    StructType,
+    TimestampType,
+)
+
+
+def _fields(*pairs) -> StructType:
+    return StructType([StructField(name, dtype, True) for name, dtype in pairs])
+
 
 # Order lines as exported from the shop system.
-INVOICE_LINES = StructType.fromDDL(
-    "invoice_no bigint, stock_code string, description string, quantity int, "
-    "invoice_date string, unit_price double, customer_id bigint, country string"
+INVOICE_LINES = _fields(
+    ("invoice_no", LongType()),
+    ("stock_code", StringType()),
+    ("description", StringType()),
+    ("quantity", IntegerType()),
+    ("invoice_date", StringType()),
+    ("unit_price", DoubleType()),
+    ("customer_id", LongType()),
+    ("country", StringType()),
 )
 
 # Order lines per customer and country, the dashboard table.
-CUSTOMER_COUNTS = StructType.fromDDL("customer_id bigint, country string, total_orders bigint")
+CUSTOMER_COUNTS = _fields(("customer_id", LongType()), ("country", StringType()), ("total_orders", LongType()))
 
 # Hourly page-view counts.
-ARTICLE_HOURS = StructType.fromDDL(
-    "view_hour string, project string, article string, requests int, bytes_served bigint"
+ARTICLE_HOURS = _fields(
+    ("view_hour", StringType()),
+    ("project", StringType()),
+    ("article", StringType()),
+    ("requests", IntegerType()),
+    ("bytes_served", LongType()),
+)
+
+# Geolocation of an anonymous edit.
+GEOCODING = _fields(
+    ("city", StringType()),
+    ("country", StringType()),
+    ("countryCode2", StringType()),
+    ("countryCode3", StringType()),
+    ("stateProvince", StringType()),
+    ("latitude", DoubleType()),
+    ("longitude", DoubleType()),
 )
 
 # The fields of one wiki edit notification.
-EDIT_BODY = StructType.fromDDL(
-    "channel string, comment string, delta int, flag string, "
-    "geocoding struct<city:string,country:string,countryCode2:string,countryCode3:string,"
-    "stateProvince:string,latitude:double,longitude:double>, "
-    "isAnonymous boolean, isNewPage boolean, isRobot boolean, isUnpatrolled boolean, "
-    "namespace string, page string, pageURL string, timestamp string, url string, "
-    "user string, userURL string, wikipediaURL string, wikipedia string"
+EDIT_BODY = _fields(
+    ("channel", StringType()),
+    ("comment", StringType()),
+    ("delta", IntegerType()),
+    ("flag", StringType()),
+    ("geocoding", GEOCODING),
+    ("isAnonymous", BooleanType()),
+    ("isNewPage", BooleanType()),
+    ("isRobot", BooleanType()),
+    ("isUnpatrolled", BooleanType()),
+    ("namespace", StringType()),
+    ("page", StringType()),
+    ("pageURL", StringType()),
+    ("timestamp", StringType()),
+    ("url", StringType()),
+    ("user", StringType()),
+    ("userURL", StringType()),
+    ("wikipediaURL", StringType()),
+    ("wikipedia", StringType()),
 )
 
 # Phone sensor readings as they arrive in JSON lines.
-SENSOR_JSON = StructType.fromDDL(
-    "recorded_at timestamp, device string, model string, user_code string, gt string, "
-    "seq_index bigint, x double, y double, z double"
+SENSOR_JSON = _fields(
+    ("recorded_at", TimestampType()),
+    ("device", StringType()),
+    ("model", StringType()),
+    ("user_code", StringType()),
+    ("gt", StringType()),
+    ("seq_index", LongType()),
+    ("x", DoubleType()),
+    ("y", DoubleType()),
+    ("z", DoubleType()),
 )
