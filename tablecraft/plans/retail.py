@@ -50,7 +50,7 @@ def split_history(lines: DataFrame, cutoff: _dt.datetime = HISTORY_CUTOFF) -> tu
 def build_customer_counts(spark: SparkSession, data_dir: str) -> VersionedTable:
     """Write version 0 (history counts) and version 1 (batch counts merged in)."""
     history, batch = split_history(read_invoice_lines(spark, data_dir))
-    table = VersionedTable(spark, run_folder(spark, "customer_counts"), partition_cols=["country"])
+    table = VersionedTable(spark, run_folder(spark, "customer_counts"), partition_cols=["country"], new=True)
     table.write(line_counts(history), "WRITE")
     merged = merge_accumulate(table.read(0), line_counts(batch), ["customer_id", "country"], ["total_orders"])
     table.write(merged, "MERGE")
@@ -204,7 +204,7 @@ def retail_lines_append(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def retail_corrections_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
     """Merge the correction batch into the order lines on (invoice_no, stock_code), as version 1."""
-    table = VersionedTable(spark, run_folder(spark, "retail_upsert"), partition_cols=["country"])
+    table = VersionedTable(spark, run_folder(spark, "retail_upsert"), partition_cols=["country"], new=True)
     table.write(read_invoice_lines(spark, data_dir), "WRITE")
     merged = merge_replace(table.read(0), read_invoice_changes(spark, data_dir), ["invoice_no", "stock_code"])
     table.write(merged, "MERGE")
