@@ -56,8 +56,8 @@ def spark():
         .getOrCreate()
     )
     session.sparkContext.setLogLevel("ERROR")
-    # Tests run on one machine, so a local folder is the shared folder here.
-    session.sparkContext.setCheckpointDir(os.path.join(scratch, "checkpoints"))
-    session.conf.set("spark.checkpoint.dir", os.path.join(scratch, "checkpoints"))
+    if not session.conf.get("spark.checkpoint.dir", None):
+        # Tests run on one machine, so a local folder can stand in for the shared one.
+        session.sparkContext.setCheckpointDir(os.path.join(scratch, "checkpoints"))
     yield session
     session.stop()
