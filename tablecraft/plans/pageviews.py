@@ -5,7 +5,6 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tablecraft.operators.ordering import top_k
 from tablecraft.sources.files import (
     read_delimited,
     read_orc,
@@ -51,6 +50,20 @@ def pageviews_tsv_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
     return ingest_tsv(spark, f"{root}/tsv", f"{root}/parquet")
 
 
+def pageviews_tsv_strings(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Page-view TSV read with no schema: every column is text, named from the header line."""
+    root = run_folder(spark, "pageviews_tsv_strings")
+    stage_as_tsv(read_article_hours(spark, data_dir), f"{root}/tsv")
+    return read_delimited(spark, f"{root}/tsv", sep="\t", header=True)
+
+
+def pageviews_tsv_inferred(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Page-view TSV read with types inferred by an extra pass over the files."""
+    root = run_folder(spark, "pageviews_tsv_inferred")
+    stage_as_tsv(read_article_hours(spark, data_dir), f"{root}/tsv")
+    return read_delimited(spark, f"{root}/tsv", sep="\t", header=True, infer=True)
+
+
 def distinct_articles(spark: SparkSession, data_dir: str) -> DataFrame:
     """Exact number of distinct article titles (a null title would count as one value)."""
     titles = read_article_hours(spark, data_dir).select("article").distinct()
@@ -66,14 +79,12 @@ def distinct_articles_approx(spark: SparkSession, data_dir: str, relative_error:
 
 def top_articles_by_requests(spark: SparkSession, data_dir: str, k: int = 5) -> DataFrame:
     """The ``k`` hourly rows with the most requests, ties broken on the remaining columns."""
-    order = [
-        F.col("requests").desc(),
-        F.col("view_hour").asc(),
-        F.col("project").asc(),
-        F.col("article").asc(),
-        F.col("bytes_served").asc_nulls_last(),
-    ]
-    return top_k(read_article_hours(spark, data_dir), k, order)
+    read_article_hours(spark, data_dir).createOrReplaceTempView("article_hours_view")
+    return spark.sql(
+        "SELECT view_hour, project, article, requests, bytes_served FROM article_hours_view "
+        "ORDER BY requests DESC, view_hour, project, article, bytes_served ASC NULLS LAST "
+        f"LIMIT {int(k)}"
+    )
 
 
 def requests_by_site_hour(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -126,6 +137,11 @@ def article_hours_orc_text(spark: SparkSession, data_dir: str) -> DataFrame:
 
 ARTICLE_HOURS_SQL = "SELECT view_hour, project, article, requests, bytes_served FROM article_hours"
 
+ARTICLE_HOURS_AS_TEXT_SQL = """
+SELECT view_hour, project, article, requests::VARCHAR AS requests, bytes_served::VARCHAR AS bytes_served
+FROM article_hours
+"""
+
 DISTINCT_ARTICLES_SQL = "SELECT count(*)::BIGINT AS distinct_articles FROM (SELECT DISTINCT article FROM article_hours)"
 
 TOP_ARTICLES_SQL = """

@@ -2,11 +2,17 @@
 
 from __future__ import annotations
 
+import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StringType
 
 from tablecraft.functions.fingerprint import fingerprint, value_text
 from tablecraft.functions.text import lower_case, remove_chars, title_case
+from tablecraft.functions.keyed import keyed_uniform
+from tablecraft.operators.joins import join_positional
+from tablecraft.operators.ordering import global_row_number
+from tablecraft.operators.synth import Synth
 from tablecraft.sources.files import write_n_files
 from tablecraft.workspace import run_folder, table_path
 
@@ -79,6 +85,96 @@ def answer_fingerprint(spark: SparkSession, data_dir: str, values: tuple[str, ..
     return texts.select("value_text", fingerprint("value_text").alias("fingerprint"))
 
 
+@F.pandas_udf(StringType())
+def lower_name_key(first: pd.Series, middle: pd.Series, last: pd.Series) -> pd.Series:
+    """Lower-cased names joined by a separator that cannot occur in names, null kept as a marker."""
+    parts = [s.str.lower().fillna("\u0000") for s in (first, middle, last)]
+    return parts[0] + "\u0001" + parts[1] + "\u0001" + parts[2]
+
+
+def people_dedup_vectorized(spark: SparkSession, data_dir: str) -> DataFrame:
+    """One row per person like ``people_dedup_normalized``, with the name key from a vectorized UDF.
+
+    The three name columns go to Python together in Arrow batches; the
+    separator keeps 'Ann'+'Abel' apart from 'Anna'+'Bel'. Built-in
+    functions do the same work faster; this form fits name rules that need
+    Python.
+    """
+    people = read_people(spark, data_dir)
+    keyed = people.select(
+        lower_name_key("firstName", "middleName", "lastName").alias("__names"),
+        remove_chars("ssn", "-").alias("__ssn"),
+        "gender",
+        "birthDate",
+        "salary",
+        F.struct(*COLUMNS).alias("__row"),
+    )
+    return keyed.groupBy("__names", "__ssn", "gender", "birthDate", "salary").agg(F.min("__row").alias("__row")).select(
+        "__row.*"
+    )
+
+
+# Employment start times of the synthetic twin: 2010-01-01 to 2024-01-01 (UTC epoch seconds).
+_HIRE_START, _HIRE_END = 1262304000, 1704067200
+
+
+def people_synthetic_twin(spark: SparkSession, data_dir: str, seed: int = 42) -> DataFrame:
+    """A shareable twin of the register: real gender, birth year and salary band, synthetic identities.
+
+    Synthetic identity rows are generated per register row from keyed
+    draws, then paired by position with the real attributes taken in a
+    keyed shuffled order, so no synthetic identity can be traced back to
+    the person whose attributes it carries.
+    """
+    people = read_people(spark, data_dir)
+    attrs = people.select(
+        "gender",
+        F.substring("birthDate", 1, 4).cast("int").alias("birth_year"),
+        (F.round(F.col("salary") / F.lit(1000)) * F.lit(1000)).cast("bigint").alias("salary_band"),
+        keyed_uniform(F.concat_ws("|", *[F.coalesce(F.col(c).cast("string"), F.lit("")) for c in COLUMNS]), seed).alias(
+            "__draw"
+        ),
+        F.xxhash64(*COLUMNS).alias("__tie"),
+    )
+    numbered = global_row_number(people.select(*COLUMNS), [F.col(c).asc_nulls_first() for c in COLUMNS], "employee_id")
+    identities = (
+        Synth(numbered.select("employee_id"), "employee_id", seed)
+        .names("full_name")
+        .tokens("employee_code", 9, 20)
+        .states("state")
+        .integers("zero_to_100", 0, 100)
+        .proportions("prob")
+        .booleans("is_ok", 0.8)
+        .price_strings("bonus", 100, 5000)
+        .timestamps("hired_at", _HIRE_START, _HIRE_END)
+        .date_strings("hired_on", _HIRE_START, _HIRE_END)
+        .words("motto", 5)
+        .word_arrays("tags", 3)
+        .make_null("motto", 0.2)
+        .df
+    )
+    paired = join_positional(
+        attrs, identities, [F.col("__draw"), F.col("__tie")], [F.col("employee_id")]
+    )
+    return paired.select(
+        "employee_id",
+        "full_name",
+        "employee_code",
+        "gender",
+        "birth_year",
+        "salary_band",
+        "state",
+        "zero_to_100",
+        "prob",
+        "is_ok",
+        "bonus",
+        "hired_at",
+        "hired_on",
+        "motto",
+        "tags",
+    )
+
+
 # ---------------------------------------------------------------------------
 # Reference SQL (DuckDB).
 

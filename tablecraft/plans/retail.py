@@ -18,7 +18,8 @@ from tablecraft.functions.timefmt import parse_invoice_date
 from tablecraft.operators.conform import align_to
 from tablecraft.operators.merge import merge_accumulate, merge_replace
 from tablecraft.operators.versioned import VersionedTable, retention_report
-from tablecraft.sources.files import quote_ident, read_parquet, write_parquet, write_partitioned
+from tablecraft.operators.joins import bounded_broadcast
+from tablecraft.sources.files import query_path, quote_ident, read_parquet, write_parquet, write_partitioned
 from tablecraft.sources.schemas import INVOICE_LINES
 from tablecraft.workspace import run_folder, table_path
 
@@ -186,6 +187,44 @@ def retail_lines_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
     return spark.table(name).select(*INVOICE_LINES.fieldNames())
 
 
+def retail_lines_by_path(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The ingested order-line folder queried by SQL on its path, with no catalog entry."""
+    path = run_folder(spark, "retail_lines_path") + "/table"
+    write_partitioned(read_invoice_lines(spark, data_dir), path, ["country"])
+    return query_path(spark, path).select(*INVOICE_LINES.fieldNames())
+
+
+def order_lines_by_nation(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Order lines per customer and supplier nation, from the order, line, supplier and nation tables.
+
+    Lines first meet the supplier-to-nation lookup (broadcast only after a
+    row-count check, so a huge supplier table falls back to a shuffle join)
+    and are counted per (order, nation) before the one large shuffle join
+    with the orders, so that join moves pre-aggregated rows.
+    """
+
+    def t(name: str) -> DataFrame:
+        return spark.read.parquet(table_path(data_dir, name))
+
+    nations = t("nation").select("n_nationkey", "n_name")
+    supplier_nation = t("supplier").select("s_suppkey", "s_nationkey").join(
+        bounded_broadcast(nations), F.col("s_nationkey") == F.col("n_nationkey")
+    )
+    per_order = (
+        t("lineitem")
+        .select("l_orderkey", "l_suppkey")
+        .join(bounded_broadcast(supplier_nation), F.col("l_suppkey") == F.col("s_suppkey"))
+        .groupBy("l_orderkey", "n_name")
+        .agg(F.count(F.lit(1)).alias("lines"))
+    )
+    orders = t("orders").select("o_orderkey", "o_custkey")
+    return (
+        per_order.join(orders, F.col("l_orderkey") == F.col("o_orderkey"))
+        .groupBy(F.col("o_custkey").alias("customer_id"), F.col("n_name").alias("country"))
+        .agg(F.sum("lines").cast("bigint").alias("total_orders"))
+    )
+
+
 def retail_lines_append(spark: SparkSession, data_dir: str) -> DataFrame:
     """The order-line table after appending the correction batch as new rows.
 
@@ -297,6 +336,15 @@ WHERE regexp_full_match(trim(stock_code), '[+-]?[0-9]+')
 
 RETAIL_LINES_SQL = "SELECT * FROM invoice_lines"
 
+ORDER_LINES_BY_NATION_SQL = """
+SELECT o_custkey AS customer_id, n_name AS country, count(*)::BIGINT AS total_orders
+FROM lineitem
+JOIN orders ON l_orderkey = o_orderkey
+JOIN supplier ON l_suppkey = s_suppkey
+JOIN nation ON s_nationkey = n_nationkey
+GROUP BY 1, 2
+"""
+
 RETAIL_LINES_APPENDED_SQL = """
 SELECT invoice_no, stock_code, description, quantity, invoice_date, unit_price, customer_id, country
 FROM invoice_lines

@@ -24,6 +24,8 @@ CASES = [
     ("retail", "retail_lines_append", "RETAIL_LINES_APPENDED_SQL"),
     ("retail", "retail_corrections_upsert", "RETAIL_UPSERT_SQL"),
     ("retail", "retail_refine_layers", "RETAIL_DAILY_REVENUE_SQL"),
+    ("retail", "retail_lines_by_path", "RETAIL_LINES_SQL"),
+    ("retail", "order_lines_by_nation", "ORDER_LINES_BY_NATION_SQL"),
     ("tables", "compact_small_files", "SAME_LINES_SQL"),
     ("tables", "zorder_cluster", "SAME_LINES_SQL"),
     ("tables", "global_row_number", "GLOBAL_ROW_NUMBER_SQL"),
@@ -35,6 +37,7 @@ CASES = [
     ("pageviews", "top_articles_by_requests", "TOP_ARTICLES_SQL"),
     ("pageviews", "requests_by_site_hour", "REQUESTS_BY_SITE_HOUR_SQL"),
     ("pageviews", "article_hours_orc_text", "ORC_TEXT_ROUND_TRIP_SQL"),
+    ("pageviews", "pageviews_tsv_strings", "ARTICLE_HOURS_AS_TEXT_SQL"),
     ("edits", "edits_json_ingest", "EDITS_TYPED_SQL"),
     ("edits", "edits_geo_cities", "EDITS_GEO_CITIES_SQL"),
     ("edits", "edits_dedup_deliveries", "EDITS_FIRST_DELIVERY_SQL"),
@@ -43,6 +46,7 @@ CASES = [
     ("sensors", "sensor_readings_dedup", "SENSOR_DEDUP_SQL"),
     ("people", "people_dedup_normalized", "PEOPLE_DEDUP_NORMALIZED_SQL"),
     ("people", "people_dedup_canonical", "PEOPLE_DEDUP_CANONICAL_SQL"),
+    ("people", "people_dedup_vectorized", "PEOPLE_DEDUP_NORMALIZED_SQL"),
     ("listings", "listings_price_clean", "PRICE_CLEAN_SQL"),
     ("listings", "listings_impute_median", "IMPUTE_MEDIAN_SQL"),
     ("listings", "listings_profile_describe", "PROFILE_SQL"),
