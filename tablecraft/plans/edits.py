@@ -8,7 +8,6 @@ from pyspark.sql import functions as F
 from tablecraft.functions.keyed import keyed_uniform, keyed_uniform_sql
 from tablecraft.functions.timefmt import instant_from_iso
 from tablecraft.operators.jsonparse import CORRUPT, parse_json_column
-from tablecraft.sources.files import write_parquet
 from tablecraft.sources.schemas import EDIT_BODY
 from tablecraft.streaming.filestream import file_stream, read_stream_output, run_to_table
 from tablecraft.workspace import run_folder, table_path
@@ -57,17 +56,26 @@ def parse_edits(feed: DataFrame) -> DataFrame:
 def edits_json_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
     """Parse every notification into a typed table; malformed bodies go to a quarantine table.
 
-    Both tables are written; the result is every row of both, read back.
+    One pass parses each body once and writes both tables: rows land in
+    ``parsed=true`` (the typed table) or ``parsed=false`` (the quarantine),
+    each a folder read on its own. The result is every row of both.
     """
     root = run_folder(spark, "edits_ingest")
-    parsed = parse_edits(read_edit_feed(spark, data_dir))
-    write_parquet(parsed.where(F.col(CORRUPT).isNull()), f"{root}/edits")
-    write_parquet(parsed.where(F.col(CORRUPT).isNotNull()), f"{root}/quarantine")
-    good = spark.read.parquet(f"{root}/edits")
-    bad = spark.read.parquet(f"{root}/quarantine")
+    parsed = parse_edits(read_edit_feed(spark, data_dir)).withColumn("parsed", F.col(CORRUPT).isNull())
+    parsed.write.partitionBy("parsed").parquet(f"{root}/edits")
+    good = read_partition(spark, f"{root}/edits/parsed=true", parsed.drop("parsed").schema)
+    bad = read_partition(spark, f"{root}/edits/parsed=false", parsed.drop("parsed").schema)
     return good.unionByName(bad).select(*PARSED_COLUMNS)
 
 
+def read_partition(spark: SparkSession, path: str, schema) -> DataFrame:
+    """One partition folder read as a table of its own; a folder with no rows reads as empty."""
+    try:
+        return spark.read.schema(schema).parquet(path)
+    except Exception:
+        return spark.createDataFrame([], schema)
+
+
 def edits_json_infer(spark: SparkSession, data_dir: str) -> DataFrame:
     """Notifications read with a schema inferred from the bodies (one inference pass).
 
@@ -100,7 +108,9 @@ def edits_dedup_deliveries(spark: SparkSession, data_dir: str) -> DataFrame:
     one row per task, not all its copies in one place.
     """
     feed = read_edit_feed(spark, data_dir)
-    first = feed.groupBy("body").agg(
+    # The hash is a function of the body, so groups are unchanged; sorting
+    # on it first settles most comparisons without comparing long texts.
+    first = feed.groupBy(F.xxhash64("body").alias("__h"), "body").agg(
         F.min_by(F.struct("feed_seq", "received_at"), F.struct("received_at", "feed_seq")).alias("first")
     )
     return first.select("first.feed_seq", "first.received_at", "body")

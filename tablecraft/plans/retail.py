@@ -21,7 +21,7 @@ from tablecraft.operators.versioned import VersionedTable, retention_report
 from tablecraft.operators.joins import bounded_broadcast
 from tablecraft.sources.files import query_path, quote_ident, read_parquet, write_parquet, write_partitioned
 from tablecraft.sources.schemas import INVOICE_LINES
-from tablecraft.workspace import run_folder, table_path
+from tablecraft.workspace import run_folder, shared_root, table_path
 
 # Lines dated before this instant are history; the rest is the latest batch.
 HISTORY_CUTOFF = _dt.datetime(2023, 11, 1)
@@ -48,12 +48,28 @@ def split_history(lines: DataFrame, cutoff: _dt.datetime = HISTORY_CUTOFF) -> tu
     return lines.where(is_history), lines.where(~is_history)
 
 
+def period_counts(lines: DataFrame, cutoff: _dt.datetime = HISTORY_CUTOFF) -> DataFrame:
+    """Line counts per (customer_id, country, is_history) from one scan of the lines."""
+    is_history = F.coalesce(parse_invoice_date("invoice_date") < F.lit(cutoff).cast("timestamp_ntz"), F.lit(False))
+    return lines.groupBy("customer_id", "country", is_history.alias("is_history")).agg(
+        F.count(F.lit(1)).alias("total_orders")
+    )
+
+
 def build_customer_counts(spark: SparkSession, data_dir: str) -> VersionedTable:
-    """Write version 0 (history counts) and version 1 (batch counts merged in)."""
-    history, batch = split_history(read_invoice_lines(spark, data_dir))
+    """Write version 0 (history counts) and version 1 (batch counts merged in).
+
+    The order lines are scanned once: counts per group and period are
+    staged with a reliable checkpoint (one row per group and period, far
+    smaller than the lines), and both versions are built from that.
+    """
+    shared_root(spark)
+    counts = period_counts(read_invoice_lines(spark, data_dir)).checkpoint(eager=True)
+    history = counts.where(F.col("is_history")).drop("is_history")
+    batch = counts.where(~F.col("is_history")).drop("is_history")
     table = VersionedTable(spark, run_folder(spark, "customer_counts"), partition_cols=["country"], new=True)
-    table.write(line_counts(history), "WRITE")
-    merged = merge_accumulate(table.read(0), line_counts(batch), ["customer_id", "country"], ["total_orders"])
+    table.write(history, "WRITE")
+    merged = merge_accumulate(table.read(0), batch, ["customer_id", "country"], ["total_orders"])
     table.write(merged, "MERGE")
     return table
 
