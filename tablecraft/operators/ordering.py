@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from functools import reduce
+
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -48,31 +50,45 @@ def global_row_number(df: DataFrame, order: list[Column], name: str = "row_num")
     return numbered.drop("__pid", "__pos", "__base", "__off")
 
 
-def prefix_sum(df: DataFrame, order_col: str, value_col: str, name: str) -> DataFrame:
-    """Add ``name``: the running total of ``value_col`` in ``order_col`` order (ties: row order).
+def prefix_sum(
+    df: DataFrame, order_col: str, value_col: str, name: str, by: list[str] | None = None
+) -> DataFrame:
+    """Add ``name``: the running total of ``value_col`` in ``order_col`` order, within ``by`` groups.
 
-    Rows are range-partitioned on the order column and staged once with a
-    reliable checkpoint; each partition's total (one row per partition) is
-    turned into an offset that is broadcast back and added to the running
-    sum inside the partition. No step sends all rows to one task.
+    Rows are range-partitioned on (group, order) and staged once with a
+    reliable checkpoint, so a large group spreads over many partitions.
+    Each (partition, group) total is one small row; running those totals
+    over the partitions gives each group's offset in each partition, which
+    is broadcast back and added to the running sum inside the partition.
+    No step sends a whole group, or all rows, to one task. Ties in
+    ``order_col`` are summed in row order, so give distinct order values.
     """
+    by = list(by or [])
     spark = df.sparkSession
     shared_root(spark)
     n = _target_partitions(df)
-    staged = df.repartitionByRange(n, order_col).withColumn("__pid", F.spark_partition_id()).checkpoint(eager=True)
-    totals = staged.groupBy("__pid").agg(F.sum(value_col).alias("__t"))
+    staged = (
+        df.repartitionByRange(n, *by, order_col)
+        .withColumn("__pid", F.spark_partition_id())
+        .checkpoint(eager=True)
+    )
+    totals = staged.groupBy("__pid", *by).agg(F.sum(value_col).alias("__t"))
+    before = Window.partitionBy(*by).orderBy("__pid").rowsBetween(Window.unboundedPreceding, -1)
     offsets = totals.select(
-        "__pid",
-        F.coalesce(
-            F.sum("__t").over(Window.orderBy("__pid").rowsBetween(Window.unboundedPreceding, -1)), F.lit(0)
-        ).alias("__off"),
+        F.col("__pid").alias("__opid"),
+        *[F.col(c).alias(f"__o_{c}") for c in by],
+        F.coalesce(F.sum("__t").over(before), F.lit(0)).alias("__off"),
     )
-    within = Window.partitionBy("__pid").orderBy(order_col).rowsBetween(Window.unboundedPreceding, 0)
-    return (
-        staged.withColumn("__run", F.sum(value_col).over(within))
-        .join(F.broadcast(offsets), "__pid")
-        .select(*df.columns, (F.col("__off") + F.col("__run")).alias(name))
+    # Without groups the offsets are one row per partition, so broadcasting
+    # them is bounded; with groups adaptive execution decides at run time.
+    side = offsets if by else F.broadcast(offsets)
+    on = reduce(
+        lambda a, b: a & b,
+        [F.col("__pid") == F.col("__opid")] + [F.col(c).eqNullSafe(F.col(f"__o_{c}")) for c in by],
     )
+    within = Window.partitionBy("__pid", *by).orderBy(order_col).rowsBetween(Window.unboundedPreceding, 0)
+    running = staged.withColumn("__run", F.sum(value_col).over(within))
+    return running.join(side, on).select(*df.columns, (F.col("__off") + F.col("__run")).alias(name))
 
 
 def top_k(df: DataFrame, k: int, order: list[Column]) -> DataFrame:

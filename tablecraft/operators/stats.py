@@ -6,7 +6,9 @@ per-row step runs in executors.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, Window
+from functools import reduce
+
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tablecraft.operators.ordering import prefix_sum
@@ -19,20 +21,21 @@ def exact_quantiles(
 
     Values are first counted per distinct value (each task pre-aggregates,
     so repeated values never travel one by one), then running counts in
-    value order find each quantile. With ``by`` the running count is a
-    window per group; without it, a range-partitioned prefix sum avoids
-    sending the whole column to one task. Nulls are ignored. Returns
+    value order find each quantile. The running counts come from a
+    range-partitioned prefix sum, so neither a large group nor the whole
+    column is ever sorted in one task. Nulls are ignored. Returns
     ``by`` columns plus one column per name in ``probs``, and ``n``.
     """
     by = list(by or [])
     counts = df.where(F.col(value).isNotNull()).groupBy(*by, value).agg(F.count(F.lit(1)).alias("__c"))
+    running = prefix_sum(counts, value, "__c", "__cum", by=by)
+    totals = counts.groupBy(*by).agg(F.sum("__c").alias("__n"))
     if by:
-        run = Window.partitionBy(*by).orderBy(value).rowsBetween(Window.unboundedPreceding, 0)
-        whole = Window.partitionBy(*by)
-        cum = counts.withColumn("__cum", F.sum("__c").over(run)).withColumn("__n", F.sum("__c").over(whole))
+        totals = totals.select(*[F.col(c).alias(f"__t_{c}") for c in by], "__n")
+        on = reduce(lambda a, b: a & b, [F.col(c).eqNullSafe(F.col(f"__t_{c}")) for c in by])
+        cum = running.join(totals, on)
     else:
-        total = counts.agg(F.sum("__c").alias("__n"))
-        cum = prefix_sum(counts, value, "__c", "__cum").crossJoin(F.broadcast(total))
+        cum = running.crossJoin(F.broadcast(totals))
     picks = [F.min(F.when(F.col("__cum") >= F.lit(p) * F.col("__n"), F.col(value))).alias(name) for name, p in probs.items()]
     return cum.groupBy(*by).agg(*picks, F.max("__n").cast("bigint").alias("n"))
 

@@ -88,3 +88,13 @@ def test_pair_density_counts_sum_to_rows(spark):
     out = pair_density(df, ["a", "b"], 3).collect()
     for pair in (("a", "b"), ("b", "a")):
         assert sum(r["count"] for r in out if (r["col_a"], r["col_b"]) == pair) == 50
+
+
+def test_grouped_prefix_sum_with_a_hot_group(spark):
+    # One group holds most rows, so it spans several range partitions.
+    values = [("hot", i, 1.0) for i in range(900)] + [("cold", i, 2.0) for i in range(50)] + [(None, i, 3.0) for i in range(5)]
+    df = spark.createDataFrame(values, "g string, k bigint, x double").repartition(6)
+    out = {(r["g"], r["k"]): r["c"] for r in prefix_sum(df, "k", "x", "c", by=["g"]).collect()}
+    assert out[("hot", 899)] == 900.0 and out[("hot", 0)] == 1.0
+    assert out[("cold", 49)] == 100.0 and out[(None, 4)] == 15.0
+    assert len(out) == 955
