@@ -96,11 +96,9 @@ def top_k(df: DataFrame, k: int, order: list[Column]) -> DataFrame:
     return df.orderBy(*order).limit(int(k))
 
 
-def sort_within_partitions(df: DataFrame, partition_cols: list[str], order: list[Column]) -> DataFrame:
-    """Cluster rows by ``partition_cols`` and order them only inside each partition."""
-    return df.repartition(*partition_cols).sortWithinPartitions(*order).withColumn(
-        "partition_id", F.spark_partition_id()
-    )
+def sort_within_partitions(df: DataFrame, order: list[Column]) -> DataFrame:
+    """Order rows only inside each existing partition (no shuffle), tagged with the partition id."""
+    return df.sortWithinPartitions(*order).withColumn("partition_id", F.spark_partition_id())
 
 
 def partition_row_counts(df: DataFrame, partitions: int, by: list[str] | None = None) -> DataFrame:

@@ -68,11 +68,9 @@ def partition_row_counts(spark: SparkSession, data_dir: str, partitions: int = 8
 
 
 def sort_within_partitions(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Order lines clustered by country and ordered by invoice inside each partition only."""
+    """Order lines sorted by invoice (newest first) inside each scan partition only, without a shuffle."""
     lines = read_invoice_lines(spark, data_dir)
-    return sort_in_partitions(
-        lines, ["country"], [F.col("invoice_no").desc(), F.col("stock_code").asc_nulls_first()]
-    )
+    return sort_in_partitions(lines, [F.col("invoice_no").desc(), F.col("stock_code").asc_nulls_first()])
 
 
 def global_row_number(spark: SparkSession, data_dir: str) -> DataFrame:
