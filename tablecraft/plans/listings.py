@@ -111,11 +111,13 @@ def featurizer() -> Pipeline:
     """Index and one-hot encode the categories, flag top ratings, assemble one feature vector."""
     return Pipeline(
         stages=[
+            # Unseen categories on new rows raise instead of getting an extra
+            # "unknown" slot, so each one-hot vector has categories - 1 places.
             StringIndexer(
                 inputCols=["room_type", "neighbourhood_cleansed"],
                 outputCols=["room_type_index", "neighbourhood_index"],
                 stringOrderType="frequencyDesc",
-                handleInvalid="keep",
+                handleInvalid="error",
             ),
             OneHotEncoder(
                 inputCols=["room_type_index", "neighbourhood_index"],
@@ -431,3 +433,40 @@ WHERE id IS NOT NULL AND host_name IS NOT NULL AND description IS NOT NULL AND b
 """
 
 SPLIT_DRAW_SQL = keyed_uniform_sql("id", SEED)
+
+_ONE_HOT = "list_transform(range({n} - 1), lambda i: CASE WHEN i = {idx} THEN 1.0 ELSE 0.0 END)"
+
+FEATURIZE_SQL = f"""
+WITH k AS (SELECT * FROM {_KEPT}), m AS (SELECT {_MEDIANS} FROM k),
+imp AS (SELECT id, room_type, neighbourhood_cleansed,
+               {", ".join(f"coalesce({c}::DOUBLE, m_{c}) AS {c}" for c in IMPUTED_COLUMNS)} FROM k, m),
+rt AS (SELECT room_type, row_number() OVER (ORDER BY count(*) DESC, room_type) - 1 AS idx
+       FROM imp GROUP BY room_type),
+nb AS (SELECT neighbourhood_cleansed, row_number() OVER (ORDER BY count(*) DESC, neighbourhood_cleansed) - 1 AS idx
+       FROM imp GROUP BY neighbourhood_cleansed),
+n AS (SELECT (SELECT count(*) FROM rt) AS nrt, (SELECT count(*) FROM nb) AS nnb),
+f AS (SELECT imp.*, rt.idx AS rt_idx, nb.idx AS nb_idx,
+             CASE WHEN review_scores_rating > {TOP_RATING} THEN 1.0 ELSE 0.0 END AS high_rating
+      FROM imp JOIN rt USING (room_type) JOIN nb USING (neighbourhood_cleansed))
+SELECT id, rt_idx::DOUBLE AS room_type_index, nb_idx::DOUBLE AS neighbourhood_index, high_rating::DOUBLE AS high_rating,
+       list_concat({_ONE_HOT.format(n="nrt", idx="rt_idx")}, {_ONE_HOT.format(n="nnb", idx="nb_idx")},
+                   [{", ".join(IMPUTED_COLUMNS)}], [high_rating])::DOUBLE[] AS features
+FROM f, n
+"""
+
+_FORMULA_TEXT = ["price_raw", "room_type", "neighbourhood_cleansed"]
+_FORMULA_NUMERIC = ["minimum_nights", *IMPUTED_COLUMNS]
+
+FORMULA_FEATURES_SQL = f"""
+WITH k AS (SELECT * FROM {_KEPT}), m AS (SELECT {_MEDIANS} FROM k),
+imp AS (SELECT id, price AS price_raw, room_type, neighbourhood_cleansed, price_num::DOUBLE AS label,
+               minimum_nights::DOUBLE AS minimum_nights,
+               {", ".join(f"coalesce({c}::DOUBLE, m_{c}) AS {c}" for c in IMPUTED_COLUMNS)} FROM k, m),
+{", ".join(f"i_{t} AS (SELECT {t}, row_number() OVER (ORDER BY count(*) DESC, {t}) - 1 AS idx FROM imp WHERE {t} IS NOT NULL GROUP BY {t})" for t in _FORMULA_TEXT)},
+n AS (SELECT {", ".join(f"(SELECT count(*) FROM i_{t}) AS n_{t}" for t in _FORMULA_TEXT)})
+SELECT id, label,
+       list_concat({", ".join(_ONE_HOT.format(n=f"n_{t}", idx=f"i_{t}.idx") for t in _FORMULA_TEXT)},
+                   [{", ".join(_FORMULA_NUMERIC)}])::DOUBLE[] AS features
+FROM imp {" ".join(f"JOIN i_{t} USING ({t})" for t in _FORMULA_TEXT)}, n
+WHERE {" AND ".join(f"{c} IS NOT NULL" for c in _FORMULA_NUMERIC)}
+"""

@@ -53,6 +53,8 @@ CASES = [
     ("listings", "listings_price_histogram", "PRICE_HISTOGRAM_SQL"),
     ("listings", "listings_price_quantiles", "PRICE_QUANTILES_SQL"),
     ("listings", "listings_multiline_initials", "MULTILINE_INITIALS_SQL"),
+    ("listings", "listings_featurize", "FEATURIZE_SQL"),
+    ("listings", "listings_formula_features", "FORMULA_FEATURES_SQL"),
     ("housing", "housing_corr_with_target", "CORR_WITH_TARGET_SQL"),
     ("housing", "housing_corr_matrix", "CORR_MATRIX_SQL"),
     ("housing", "housing_pair_density", "PAIR_DENSITY_SQL"),
