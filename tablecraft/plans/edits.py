@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tablecraft.functions.keyed import keyed_uniform, keyed_uniform_sql
-from tablecraft.functions.timefmt import instant_from_iso
+from tablecraft.functions.timefmt import date_from_epoch_seconds, instant_from_iso
 from tablecraft.operators.jsonparse import CORRUPT, parse_json_column
 from tablecraft.sources.schemas import EDIT_BODY
 from tablecraft.streaming.filestream import file_stream, read_stream_output, run_to_table
@@ -100,6 +100,27 @@ def edits_geo_cities(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def edits_by_wiki_day(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Daily edit activity per wiki: edits, distinct pages and users, robot and anonymous shares.
+
+    Days are UTC days of the edit's own timestamp; double deliveries are
+    removed first and malformed bodies are left out. Every aggregate is
+    combined inside each task before the shuffle, so a wiki holding half of
+    all edits costs one partial row per task.
+    """
+    first = edits_dedup_deliveries(spark, data_dir)
+    typed = parse_edits(first).where(F.col(CORRUPT).isNull() & F.col("event_time").isNotNull())
+    day = date_from_epoch_seconds(F.unix_seconds("event_time"))
+    return typed.groupBy(F.col("wikipedia"), day.alias("day")).agg(
+        F.count(F.lit(1)).alias("edits"),
+        F.countDistinct("page").alias("pages"),
+        F.countDistinct("user").alias("users"),
+        F.avg(F.col("is_robot").cast("double")).alias("robot_share"),
+        F.avg(F.col("is_anonymous").cast("double")).alias("anonymous_share"),
+        F.sum("delta").cast("bigint").alias("delta_total"),
+    )
+
+
 def edits_dedup_deliveries(spark: SparkSession, data_dir: str) -> DataFrame:
     """One row per distinct body: its first arrival (earliest received_at, then smaller feed_seq).
 
@@ -245,4 +266,15 @@ SELECT feed_seq, received_at, body FROM edit_feed
 QUALIFY row_number() OVER (PARTITION BY body ORDER BY received_at, feed_seq) = 1
 """
 
+EDITS_BY_WIKI_DAY_SQL = f"""
+WITH d AS ({EDITS_FIRST_DELIVERY_SQL}),
+t AS (SELECT * FROM ({_EDITS_TYPED.replace("FROM edit_feed", "FROM d")})
+      WHERE corrupt_record IS NULL AND event_time IS NOT NULL)
+SELECT wikipedia, CAST(timezone('UTC', event_time) AS DATE) AS day, count(*)::BIGINT AS edits,
+       count(DISTINCT page)::BIGINT AS pages, count(DISTINCT "user")::BIGINT AS users,
+       avg(is_robot::DOUBLE) AS robot_share, avg(is_anonymous::DOUBLE) AS anonymous_share,
+       sum(delta)::BIGINT AS delta_total
+FROM t GROUP BY 1, 2
+"""
+
 EDITS_SAMPLE_SQL = f"SELECT * FROM edit_feed WHERE {keyed_uniform_sql('feed_seq', 42)} < 0.1"

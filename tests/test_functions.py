@@ -30,6 +30,7 @@ def test_title_case_starts_words_after_any_non_letter(spark):
 
 
 def test_remove_chars_and_initial(spark):
+    # The id numbers below are made up for the test.
     assert one_col(spark, ["123-45-6789", "123456789", None], "s string", remove_chars("s", "-")) == [
         "123456789",
         "123456789",

@@ -43,6 +43,7 @@ CASES = [
     ("edits", "edits_dedup_deliveries", "EDITS_FIRST_DELIVERY_SQL"),
     ("edits", "edits_sample_rows", "EDITS_SAMPLE_SQL"),
     ("edits", "edits_stream_replay", "EDITS_STREAM_REPLAY_SQL"),
+    ("edits", "edits_by_wiki_day", "EDITS_BY_WIKI_DAY_SQL"),
     ("sensors", "sensor_readings_dedup", "SENSOR_DEDUP_SQL"),
     ("people", "people_dedup_normalized", "PEOPLE_DEDUP_NORMALIZED_SQL"),
     ("people", "people_dedup_canonical", "PEOPLE_DEDUP_CANONICAL_SQL"),
