@@ -4,8 +4,8 @@ Training is synchronous model averaging: each epoch the current weights
 (a few hundred numbers) are shipped to every partition of the cached
 training rows; each partition runs Adam mini-batch steps over its own rows
 with numpy inside ``mapInPandas`` and returns its updated weights, Adam
-moments and row count; the driver averages them, weighted by rows. Only
-one weight vector per partition ever reaches the driver, never the rows.
+moments and row count; Spark sums them by array position, weighted by
+rows, and only the averaged vector reaches the driver, never the rows.
 """
 
 from __future__ import annotations
@@ -139,16 +139,30 @@ def train_epoch(
             yield pd.DataFrame({"w": [flat], "m": [m], "v": [v], "t": [t], "rows": [seen], "loss": [loss_sum]})
 
     schema = "w array<double>, m array<double>, v array<double>, t long, rows long, loss double"
-    parts = rows.select(features, label).mapInPandas(run, schema).collect()
+    parts = rows.select(features, label).mapInPandas(run, schema)
+    # Row-weighted sums by array position, added up in Spark in one job: the
+    # driver receives one averaged vector, not one vector per partition.
+    # Every position row of a partition carries its row count, step count and
+    # loss, so the totals come out of the same aggregate.
+    per_position = (
+        parts.select("rows", "t", "loss", F.posexplode(F.arrays_zip("w", "m", "v")).alias("pos", "p"))
+        .groupBy("pos")
+        .agg(
+            *[F.sum(F.col(f"p.{k}") * F.col("rows")).alias(k) for k in ("w", "m", "v")],
+            F.sum("rows").alias("rows"),
+            F.max("t").alias("t"),
+            F.sum("loss").alias("loss"),
+        )
+        .orderBy("pos")
+        .collect()
+    )
     shipped.unpersist()
-    total = sum(p["rows"] for p in parts)
-    if not total:
+    if not per_position or not per_position[0]["rows"]:
         return state
-    avg = {
-        k: sum(np.asarray(p[k]) * p["rows"] for p in parts) / total for k in ("w", "m", "v")
-    }
-    avg["t"] = max(p["t"] for p in parts)
-    avg["train_loss"] = sum(p["loss"] for p in parts) / total
+    n = float(per_position[0]["rows"])
+    avg = {k: np.array([r[k] for r in per_position]) / n for k in ("w", "m", "v")}
+    avg["t"] = int(per_position[0]["t"])
+    avg["train_loss"] = per_position[0]["loss"] / n
     return avg
 
 

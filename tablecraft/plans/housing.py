@@ -13,6 +13,7 @@ from tablecraft.functions.keyed import keyed_fold, keyed_split
 from tablecraft.models.evaluation import regression_metrics
 from tablecraft.models.linear import assembled_regression, coefficient_rows, regression_stage
 from tablecraft.operators.stats import corr_matrix, corr_with, pair_density
+from tablecraft.sources.files import write_partitioned
 from tablecraft.workspace import run_folder, table_path
 
 SEED = 42
@@ -280,7 +281,7 @@ def housing_training_shards(spark: SparkSession, data_dir: str, shards: int = 8)
         F.col(LABEL).alias("label"),
     )
     path = run_folder(spark, "housing_shards") + "/shards"
-    rows.repartition(shards, "shard").write.partitionBy("shard").parquet(path)
+    write_partitioned(rows, path, ["shard"])
     return spark.read.parquet(path).select(KEY, F.col("shard").cast("int"), "features", "label")
 
 

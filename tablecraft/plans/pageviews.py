@@ -24,11 +24,15 @@ def read_article_hours(spark: SparkSession, data_dir: str) -> DataFrame:
     return read_parquet(spark, table_path(data_dir, "article_hours"), ARTICLE_HOURS)
 
 
-def stage_as_tsv(df: DataFrame, path: str, files: int = 4) -> None:
-    """Write rows as tab-separated text with a header line in every file (null as an empty field)."""
+def stage_as_tsv(df: DataFrame, path: str, min_files: int = 4) -> None:
+    """Write rows as tab-separated text with a header line in every file (null as an empty field).
+
+    Large inputs keep their own partitioning (one file per partition, no
+    shuffle); only inputs with fewer partitions are spread to ``min_files``.
+    """
+    spread = df if df.rdd.getNumPartitions() >= min_files else df.repartition(min_files)
     (
-        df.repartition(files)
-        .write.mode("overwrite")
+        spread.write.mode("overwrite")
         .option("sep", "\t")
         .option("header", True)
         .option("nullValue", "")
