@@ -282,11 +282,31 @@ def retail_refine_layers(spark: SparkSession, data_dir: str) -> DataFrame:
         F.coalesce(F.sum(line_value), F.lit(0)).cast("decimal(18,2)").alias("revenue"),
     )
     write_partitioned(daily, f"{root}/daily", ["country"])
+    register_layers(spark, {"raw": f"{root}/raw", "typed": f"{root}/typed"}, {"daily": f"{root}/daily"})
     return spark.read.parquet(f"{root}/daily").select(
         "country", "invoice_day", "line_count", "invoice_count", "quantity_total", "revenue"
     )
 
 
+LAYERS_DATABASE = "retail_layers"
+
+
+def register_layers(spark: SparkSession, plain: dict[str, str], by_country: dict[str, str]) -> None:
+    """Name each layer's folder as a table in the ``retail_layers`` database.
+
+    The tables point at the folders (dropping a name keeps the files), so a
+    later run re-pointing a name never removes an earlier run's data.
+    """
+    spark.sql(f"CREATE DATABASE IF NOT EXISTS {LAYERS_DATABASE}")
+    for name, path in plain.items():
+        spark.sql(f"DROP TABLE IF EXISTS {LAYERS_DATABASE}.{quote_ident(name)}")
+        spark.sql(f"CREATE TABLE {LAYERS_DATABASE}.{quote_ident(name)} USING parquet LOCATION '{path}'")
+    for name, path in by_country.items():
+        spark.sql(f"DROP TABLE IF EXISTS {LAYERS_DATABASE}.{quote_ident(name)}")
+        spark.sql(f"CREATE TABLE {LAYERS_DATABASE}.{quote_ident(name)} USING parquet LOCATION '{path}'")
+        spark.catalog.recoverPartitions(f"{LAYERS_DATABASE}.{name}")
+
+
 # ---------------------------------------------------------------------------
 # Reference SQL (DuckDB) for the jobs whose result SQL can state.
 

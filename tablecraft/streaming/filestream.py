@@ -49,12 +49,16 @@ def run_to_table(
 ) -> int:
     """Append ``stream`` (optionally transformed) to a Parquet folder until the input is used up.
 
-    Returns the number of micro-batches this run committed. When
+    Returns the number of micro-batches with input among the run's recent
+    progress reports (Spark keeps the last 100 by default). When
     ``table_name`` is given the output folder is registered under that name
     so it can be queried by SQL while and after the stream runs.
     """
     spark = stream.sparkSession
     shaped = transform(stream) if transform else stream
+    if table_name:
+        # Named before the first batch, so SQL can query it while the stream runs.
+        register_stream_output(spark, table_name, output_path, shaped.schema, partition_cols)
     writer = (
         shaped.writeStream.format("parquet")
         .queryName(query_name)
@@ -71,14 +75,22 @@ def run_to_table(
         raise query.exception()
     batches = sum(1 for p in query.recentProgress if p.get("numInputRows", 0) > 0)
     if table_name:
-        register_stream_output(spark, table_name, output_path)
+        spark.catalog.refreshTable(table_name)
     return batches
 
 
-def register_stream_output(spark: SparkSession, table_name: str, output_path: str) -> None:
-    """Name a stream's Parquet output folder so SQL can query it."""
+def register_stream_output(
+    spark: SparkSession,
+    table_name: str,
+    output_path: str,
+    schema: StructType,
+    partition_cols: list[str] | None = None,
+) -> None:
+    """Name a stream's Parquet output folder, with its declared schema, so SQL can query it."""
+    cols = ", ".join(f"{quote_ident(f.name)} {f.dataType.simpleString()}" for f in schema.fields)
+    parts = f" PARTITIONED BY ({', '.join(quote_ident(c) for c in partition_cols)})" if partition_cols else ""
     spark.sql(f"DROP TABLE IF EXISTS {quote_ident(table_name)}")
-    spark.sql(f"CREATE TABLE {quote_ident(table_name)} USING parquet LOCATION '{output_path}'")
+    spark.sql(f"CREATE TABLE {quote_ident(table_name)} ({cols}) USING parquet{parts} LOCATION '{output_path}'")
 
 
 def read_stream_output(spark: SparkSession, output_path: str) -> DataFrame:

@@ -1,0 +1,70 @@
+"""Synthetic columns: layout independence, value ranges, null and duplicate shares."""
+
+from __future__ import annotations
+
+from pyspark.sql import functions as F
+
+from tablecraft.operators.joins import bounded_broadcast, join_positional
+from tablecraft.operators.synth import US_STATES, Synth
+
+
+def _generated(spark, partitions):
+    base = spark.range(0, 2000).repartition(partitions)
+    return (
+        Synth(base, "id", 7)
+        .integers("ints", 0, 100)
+        .proportions("prob")
+        .prices("price")
+        .price_strings("price_text", 100, 200)
+        .booleans("flag", 0.25)
+        .states("state")
+        .words("words", 4)
+        .word_arrays("word_list", 3)
+        .names("name")
+        .tokens("code", 9, 20)
+        .timestamps("ts", 0, 86400)
+        .date_strings("day", 0, 86400 * 3)
+        .make_null("words", 0.2)
+        .rename_key("employee_id")
+        .df
+    )
+
+
+def test_generated_rows_do_not_depend_on_layout(spark):
+    a = sorted(map(tuple, _generated(spark, 1).collect()), key=lambda r: r[0])
+    b = sorted(map(tuple, _generated(spark, 7).collect()), key=lambda r: r[0])
+    assert a == b
+
+
+def test_values_stay_in_range(spark):
+    rows = _generated(spark, 3).collect()
+    assert all(0 <= r["ints"] <= 100 for r in rows)
+    assert all(0 <= r["prob"] < 1 and round(r["prob"], 6) == r["prob"] for r in rows)
+    assert all(100 <= r["price"] <= 5000 for r in rows)
+    assert all(r["price_text"].startswith("$") for r in rows)
+    assert all(r["state"] in US_STATES for r in rows)
+    assert all(len(r["word_list"]) == 3 for r in rows)
+    assert all(9 <= len(r["code"]) <= 20 and r["code"].isalnum() for r in rows)
+    assert all(r["name"][0].isupper() and " " in r["name"] for r in rows)
+    assert {r["day"] for r in rows} <= {"1970-01-01", "1970-01-02", "1970-01-03"}
+    flag_share = sum(r["flag"] for r in rows) / len(rows)
+    null_share = sum(r["words"] is None for r in rows) / len(rows)
+    assert abs(flag_share - 0.25) < 0.05 and abs(null_share - 0.2) < 0.05
+
+
+def test_duplicates_repeat_a_share_of_rows(spark):
+    df = Synth(spark.range(0, 2000), "id", 3).make_duplicates(0.2).df
+    n = df.count()
+    assert 2000 + 300 < n < 2000 + 500
+    assert df.groupBy("id").count().where(F.col("count") > 2).isEmpty()
+
+
+def test_positional_join_and_bounded_broadcast(spark):
+    left = spark.createDataFrame([(30,), (10,), (20,)], "a int")
+    right = spark.createDataFrame([("z",), ("x",), ("y",), ("w",)], "b string")
+    out = sorted((r["position"], r["a"], r["b"]) for r in join_positional(left, right, [F.col("a")], [F.col("b")]).collect())
+    assert out == [(1, 10, "w"), (2, 20, "x"), (3, 30, "y")]
+    small = bounded_broadcast(spark.range(5), max_rows=10)
+    big = bounded_broadcast(spark.range(50), max_rows=10)
+    assert "broadcast" in small._jdf.queryExecution().analyzed().toString().lower()
+    assert "broadcast" not in big._jdf.queryExecution().analyzed().toString().lower()
