@@ -15,8 +15,8 @@ from pyspark.sql import functions as F
 
 from tablecraft.functions.text import whole_number
 from tablecraft.functions.timefmt import parse_invoice_date
-from tablecraft.operators.conform import align_to
 from tablecraft.operators.merge import merge_accumulate, merge_replace
+from tablecraft.operators.reconcile import check_batch_fits
 from tablecraft.operators.versioned import VersionedTable, retention_report
 from tablecraft.operators.joins import bounded_broadcast
 from tablecraft.sources.files import query_path, quote_ident, read_parquet, write_parquet, write_partitioned
@@ -250,7 +250,8 @@ def retail_lines_append(spark: SparkSession, data_dir: str) -> DataFrame:
     """
     name, path = ingest_retail_lines(spark, data_dir)
     target = spark.table(name).select(*INVOICE_LINES.fieldNames())
-    batch = align_to(read_invoice_changes(spark, data_dir), target.schema)
+    # Every value is proven to fit before anything is written.
+    batch = check_batch_fits(read_invoice_changes(spark, data_dir), target)
     write_partitioned(batch, path, ["country"], mode="append")
     spark.catalog.recoverPartitions(name)
     spark.catalog.refreshTable(name)
