@@ -29,13 +29,13 @@ def exact_quantiles(
     by = list(by or [])
     counts = df.where(F.col(value).isNotNull()).groupBy(*by, value).agg(F.count(F.lit(1)).alias("__c"))
     running = prefix_sum(counts, value, "__c", "__cum", by=by)
-    totals = counts.groupBy(*by).agg(F.sum("__c").alias("__n"))
     if by:
+        totals = counts.groupBy(*by).agg(F.sum("__c").alias("__n"))
         totals = totals.select(*[F.col(c).alias(f"__t_{c}") for c in by], "__n")
         on = reduce(lambda a, b: a & b, [F.col(c).eqNullSafe(F.col(f"__t_{c}")) for c in by])
         cum = running.join(totals, on)
     else:
-        cum = running.crossJoin(F.broadcast(totals))
+        cum = running.withColumn("__n", counts.agg(F.sum("__c")).scalar())
     picks = [F.min(F.when(F.col("__cum") >= F.lit(p) * F.col("__n"), F.col(value))).alias(name) for name, p in probs.items()]
     return cum.groupBy(*by).agg(*picks, F.max("__n").cast("bigint").alias("n"))
 
@@ -114,21 +114,20 @@ def equal_width_bins(df: DataFrame, value: str, bins: int) -> DataFrame:
     spark = df.sparkSession
     v = F.col(value).cast("double")
     values = df.select(v.alias("__v")).where(F.col("__v").isNotNull())
-    bounds = values.agg(F.min("__v").alias("__lo"), F.max("__v").alias("__hi"))
-    width = (F.col("__hi") - F.col("__lo")) / F.lit(bins)
-    raw = F.floor((F.col("__v") - F.col("__lo")) / width)
-    binned = values.crossJoin(F.broadcast(bounds)).select(
-        F.when(F.col("__hi") == F.col("__lo"), F.lit(0))
-        .otherwise(F.least(raw, F.lit(bins - 1)))
-        .cast("int")
-        .alias("bin")
+    # Min and max as one scalar subquery: a single small row, never a join.
+    bounds = values.agg(F.struct(F.min("__v").alias("lo"), F.max("__v").alias("hi"))).scalar()
+    lo, hi = bounds.getField("lo"), bounds.getField("hi")
+    width = (hi - lo) / F.lit(bins)
+    raw = F.floor((F.col("__v") - lo) / width)
+    binned = values.select(
+        F.when(hi == lo, F.lit(0)).otherwise(F.least(raw, F.lit(bins - 1))).cast("int").alias("bin")
     )
     counts = binned.groupBy("bin").agg(F.count(F.lit(1)).alias("count"))
-    grid = spark.range(bins).select(F.col("id").cast("int").alias("bin")).crossJoin(F.broadcast(bounds))
+    grid = spark.range(bins).select(F.col("id").cast("int").alias("bin"))
     return grid.join(counts, "bin", "left").select(
         "bin",
-        (F.col("__lo") + F.col("bin") * width).alias("lower"),
-        (F.col("__lo") + (F.col("bin") + F.lit(1)) * width).alias("upper"),
+        (lo + F.col("bin") * width).alias("lower"),
+        (lo + (F.col("bin") + F.lit(1)) * width).alias("upper"),
         F.coalesce("count", F.lit(0)).cast("bigint").alias("count"),
     )
 
@@ -136,23 +135,25 @@ def equal_width_bins(df: DataFrame, value: str, bins: int) -> DataFrame:
 def pair_density(df: DataFrame, columns: list[str], bins: int) -> DataFrame:
     """Joint counts of every ordered pair of distinct columns on an equal-width grid.
 
-    Each column's min and max come from one aggregate (a single small row,
-    broadcast); every row is binned once per column, then ``stack`` emits
+    Each column's min and max come from one aggregate, used as a scalar
+    subquery; every row is binned once per column, then ``stack`` emits
     one (col_a, col_b, bin_a, bin_b) row per ordered pair and a grouped
     count adds them up with map-side combining.
     """
     bounds = df.agg(
-        *[F.min(F.col(c).cast("double")).alias(f"lo_{c}") for c in columns],
-        *[F.max(F.col(c).cast("double")).alias(f"hi_{c}") for c in columns],
-    )
+        F.struct(
+            *[F.min(F.col(c).cast("double")).alias(f"lo_{c}") for c in columns],
+            *[F.max(F.col(c).cast("double")).alias(f"hi_{c}") for c in columns],
+        )
+    ).scalar()
     binned_cols = []
     for c in columns:
-        lo, hi = F.col(f"lo_{c}"), F.col(f"hi_{c}")
+        lo, hi = bounds.getField(f"lo_{c}"), bounds.getField(f"hi_{c}")
         raw = F.floor((F.col(c).cast("double") - lo) / ((hi - lo) / F.lit(bins)))
         binned_cols.append(
             F.when(hi == lo, F.lit(0)).otherwise(F.least(raw, F.lit(bins - 1))).cast("int").alias(f"b_{c}")
         )
-    binned = df.crossJoin(F.broadcast(bounds)).select(*binned_cols)
+    binned = df.select(*binned_cols)
     pairs = [(a, b) for a in columns for b in columns if a != b]
     args = ", ".join(f"'{a}', '{b}', b_{a}, b_{b}" for a, b in pairs)
     cells = binned.select(F.expr(f"stack({len(pairs)}, {args}) AS (col_a, col_b, bin_a, bin_b)"))

@@ -34,9 +34,9 @@ def bike_split_train_test(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def mean_baseline(split: DataFrame) -> DataFrame:
-    """Every test row predicted by the training mean (one number, broadcast to the rows)."""
-    mean = split.where(F.col("split") == "train").agg(F.avg(F.col(LABEL).cast("double")).alias("prediction"))
-    return split.where(F.col("split") == "test").crossJoin(F.broadcast(mean))
+    """Every test row predicted by the training mean (one number, as a scalar subquery)."""
+    mean = split.where(F.col("split") == "train").agg(F.avg(F.col(LABEL).cast("double"))).scalar()
+    return split.where(F.col("split") == "test").withColumn("prediction", mean)
 
 
 def bike_baseline_mean(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -212,7 +212,10 @@ def housing_elastic_net(spark: SparkSession, data_dir: str, alpha: float = 0.05,
     model = pipeline.fit(train)
     metrics = regression_metrics(model.transform(tracts.where(F.col("split") == "test")), LABEL)
     tracts.unpersist()
-    return coefficient_rows(spark, model, FEATURES).crossJoin(metrics.select("rmse", "mae", "r2"))
+    test_metrics = metrics.select(F.struct("rmse", "mae", "r2")).scalar()
+    return coefficient_rows(spark, model, FEATURES).select(
+        "*", *[test_metrics.getField(m).alias(m) for m in ("rmse", "mae", "r2")]
+    )
 
 
 def housing_penalty_path(
@@ -267,14 +270,16 @@ def housing_training_shards(spark: SparkSession, data_dir: str, shards: int = 8)
     """Standardized network features and labels written as one Parquet folder per shard."""
     tracts = read_housing(spark, data_dir)
     stats = tracts.agg(
-        *[F.avg(c).alias(f"m_{c}") for c in NETWORK_FEATURES],
-        *[F.stddev_pop(c).alias(f"s_{c}") for c in NETWORK_FEATURES],
-    )
-    zs = [
-        F.when(F.col(f"s_{c}") > 0, (F.col(c) - F.col(f"m_{c}")) / F.col(f"s_{c}")).otherwise(F.lit(0.0))
-        for c in NETWORK_FEATURES
-    ]
-    rows = tracts.crossJoin(F.broadcast(stats)).select(
+        F.struct(
+            *[F.avg(c).alias(f"m_{c}") for c in NETWORK_FEATURES],
+            *[F.stddev_pop(c).alias(f"s_{c}") for c in NETWORK_FEATURES],
+        )
+    ).scalar()
+    zs = []
+    for c in NETWORK_FEATURES:
+        mean, sd = stats.getField(f"m_{c}"), stats.getField(f"s_{c}")
+        zs.append(F.when(sd > 0, (F.col(c) - mean) / sd).otherwise(F.lit(0.0)))
+    rows = tracts.select(
         KEY,
         F.pmod(F.col(KEY), F.lit(shards)).cast("int").alias("shard"),
         F.array(*zs).alias("features"),

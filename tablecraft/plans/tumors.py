@@ -124,9 +124,10 @@ def tumor_baseline_mode(spark: SparkSession, data_dir: str) -> DataFrame:
         .agg(F.count(F.lit(1)).alias("n"))
         .orderBy(F.col("n").desc(), F.col("label").asc())
         .limit(1)
-        .select(F.col("label").alias("prediction"))
+        .select("label")
+        .scalar()
     )
-    return rows.where(F.col("split") == "test").crossJoin(F.broadcast(mode)).select(KEY, "label", "prediction")
+    return rows.where(F.col("split") == "test").select(KEY, "label", mode.alias("prediction"))
 
 
 def tumor_tune_classifier(spark: SparkSession, data_dir: str) -> DataFrame:
