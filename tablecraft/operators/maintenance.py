@@ -84,12 +84,21 @@ def compact(
     )
 
 
-def _order_preserving_long(col: Column, dtype: str) -> Column:
-    """A bigint that sorts like the key: numbers as they are, text by its first 7 bytes."""
-    if dtype == "string":
-        prefix = F.rpad(F.hex(F.substring(F.encode(F.coalesce(col, F.lit("")), "UTF-8"), 1, 7)), 14, "0")
-        return F.conv(prefix, 16, 10).cast("bigint")
-    return col.cast("bigint")
+def equal_depth_buckets(table: DataFrame, key: str, buckets: int) -> DataFrame:
+    """Each distinct value of ``key`` (whole values, null included) with an equal-depth bucket number.
+
+    Values are counted once (pre-aggregated per task), their running counts
+    in value order come from the range-partitioned prefix sum, and a value's
+    bucket is the share of rows before it, scaled to ``buckets``.
+    """
+    from tablecraft.operators.ordering import prefix_sum
+
+    counts = table.groupBy(key).agg(F.count(F.lit(1)).alias("__c"))
+    total = counts.agg(F.sum("__c")).scalar()
+    running = prefix_sum(counts, key, "__c", "__cum")
+    start = (F.col("__cum") - F.col("__c")).cast("double")
+    bucket = F.least(F.floor(start / total * F.lit(buckets)), F.lit(buckets - 1)).cast("int")
+    return running.select(F.col(key).alias(f"__v_{key}"), bucket.alias(f"__b_{key}"))
 
 
 def _interleave(buckets: list[Column], bits: int) -> Column:
@@ -115,10 +124,11 @@ def zorder(
     """Rewrite a partitioned table so rows with nearby key values share files.
 
     One key is a plain range sort. Several keys are each cut into
-    ``2**bits`` quantile buckets (approximate quantiles from one aggregate
-    pass; the bucket boundaries are a fixed-size array, so broadcasting them
-    is bounded), the bucket numbers are bit-interleaved into a Z-order
-    value, and rows are range-partitioned and sorted by (partition, z).
+    ``2**bits`` equal-depth buckets computed from exact running counts of
+    their whole values (one row per distinct value, joined back with a
+    size-checked broadcast), the bucket numbers are bit-interleaved into a
+    Z-order value, and rows are range-partitioned and sorted by
+    (partition, z).
     Partition columns cannot be cluster keys: their rows already share a
     folder.
     """
@@ -128,29 +138,20 @@ def zorder(
     table = spark.read.parquet(source_path)
     rows_per_file = _rows_per_file(spark, source_path, target_file_bytes)
     n = max(int(spark.conf.get("spark.sql.shuffle.partitions")), table.rdd.getNumPartitions())
-    types = dict(table.dtypes)
     if len(keys) == 1:
         order = [F.col(keys[0]).asc_nulls_first()]
         laid_out = table.repartitionByRange(n, *[F.col(c) for c in partition_cols], *order).sortWithinPartitions(
             *partition_cols, *order
         )
     else:
-        from pyspark.ml.feature import Bucketizer
-
-        numeric = {k: F.coalesce(_order_preserving_long(F.col(k), types[k]), F.lit(-(1 << 62))) for k in keys}
-        probs = [i / float(1 << bits) for i in range(1, 1 << bits)]
-        bounds_row = table.select(
-            *[F.percentile_approx(numeric[k], probs, 10000).alias(k) for k in keys]
-        ).first()
-        staged = table.select("*", *[numeric[k].cast("double").alias(f"__n_{k}") for k in keys])
+        from tablecraft.operators.joins import bounded_broadcast
+
+        staged = table
         buckets = []
         for k in keys:
-            inner = sorted({float(b) for b in (bounds_row[k] or [])})
-            splits = [float("-inf"), *inner, float("inf")]
-            staged = Bucketizer(
-                splits=splits, inputCol=f"__n_{k}", outputCol=f"__b_{k}", handleInvalid="keep"
-            ).transform(staged)
-            buckets.append(F.col(f"__b_{k}").cast("int"))
+            lookup = bounded_broadcast(equal_depth_buckets(table, k, 1 << bits))
+            staged = staged.join(lookup, F.col(k).eqNullSafe(F.col(f"__v_{k}")), "left").drop(f"__v_{k}")
+            buckets.append(F.col(f"__b_{k}"))
         z = _interleave(buckets, bits)
         laid_out = (
             staged.withColumn("__z", z)

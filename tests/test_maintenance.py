@@ -140,3 +140,20 @@ def test_one_day_count_reads_only_that_days_partition(spark):
 def test_point_lookup_pushes_a_filter_into_the_scan(spark, sf_mid):
     plan = stock_code_lookup(spark, sf_mid)._jdf.queryExecution().executedPlan().toString()
     assert "PushedFilters: [IsNotNull(stock_code), StringContains(stock_code,22837)]" in plan
+
+
+def test_zorder_lookup_touches_fewer_files(spark, small_file_table):
+    from tablecraft.operators.maintenance import files_touched
+
+    clustered = tempfile.mkdtemp(prefix="z3-") + "/table"
+    zorder(spark, small_file_table, clustered, ["country"], ["stock_code", "customer_id"], target_file_bytes=20_000)
+    codes = [r["stock_code"] for r in spark.read.parquet(small_file_table).groupBy("stock_code").count().orderBy(
+        F.col("count").desc(), "stock_code").limit(5).collect()]
+
+    def share(path, code):
+        touched = files_touched(spark, path, F.col("stock_code") == F.lit(code)).collect()
+        return sum(r["matches"] or 0 for r in touched) / len(touched)
+
+    before = sum(share(small_file_table, c) for c in codes)
+    after = sum(share(clustered, c) for c in codes)
+    assert after < before
