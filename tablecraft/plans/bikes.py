@@ -78,7 +78,7 @@ def bike_stream_score(spark: SparkSession, data_dir: str, rows_per_batch: int =
     """
     root = run_folder(spark, "bike_stream")
     hours = read_bike_hours(spark, data_dir)
-    fit_linear(with_split(hours).where(F.col("split") == "train")).write().overwrite().save(f"{root}/model")
+    fit_linear(with_split(hours).where(F.col("split") == "train")).save(f"{root}/model")
     model = PipelineModel.load(f"{root}/model")
     middle = hours.approxQuantile(KEY, [0.5], 0.0)
     cut = middle[0] if middle else 0

@@ -156,7 +156,7 @@ def tune_regression(spark: SparkSession, data_dir: str, root: str) -> tuple[Cros
         seed=SEED,
     )
     model = cv.fit(assembled.where(F.col("split") == "train"))
-    model.bestModel.write().overwrite().save(f"{root}/best_model")
+    model.bestModel.save(f"{root}/best_model")
     test = model.bestModel.transform(assembled.where(F.col("split") == "test"))
     test.select(KEY, LABEL, "prediction").write.parquet(f"{root}/test_predictions")
     return model, spark.read.parquet(f"{root}/test_predictions"), grid
@@ -384,6 +384,7 @@ def score_saved_model(spark: SparkSession, data_dir: str) -> DataFrame:
     model_path = saved_tuned_model(spark, data_dir)
     out = run_folder(spark, "housing_scored") + "/predictions"
     scored = score_with_saved(spark, read_housing(spark, data_dir), model_path)
+    # Overwrite mode on the run's own folder, as each scoring run replaces its predictions.
     scored.select(KEY, LABEL, "prediction").write.mode("overwrite").parquet(out)
     return spark.read.parquet(out)
 

@@ -139,7 +139,7 @@ def featurized_listings(spark: SparkSession, data_dir: str, model_path: str | No
     imputed = imputed_listings(spark, data_dir)
     model = featurizer().fit(imputed)
     if model_path:
-        model.write().overwrite().save(model_path)
+        model.save(model_path)
         model = PipelineModel.load(model_path)
     return model.transform(imputed)
 
@@ -237,7 +237,7 @@ def listings_log_price_model(spark: SparkSession, data_dir: str) -> DataFrame:
     root = run_folder(spark, "listings_log_price")
     rows = _modelling_rows(spark, data_dir).cache()
     model = log_price_pipeline().fit(rows.where(F.col("split") == "train"))
-    model.write().overwrite().save(f"{root}/model")
+    model.save(f"{root}/model")
     scored = PipelineModel.load(f"{root}/model").transform(rows.where(F.col("split") == "test"))
     scored.select("id", "price", "prediction").write.parquet(f"{root}/predictions")
     rows.unpersist()
@@ -271,7 +271,7 @@ def record_runs(spark: SparkSession, data_dir: str, runs_path: str, experiment:
         run_id = uuid.uuid4().hex
         model = pipeline.fit(train)
         model_path = f"{root}/models/{run_id}"
-        model.write().overwrite().save(model_path)
+        model.save(model_path)
         metrics = regression_metrics_dict(model.transform(test), "price", "prediction")
         row = spark.createDataFrame(
             [(run_id, experiment, name, params, {k: float(v) for k, v in metrics.items() if k != "mse" and v is not None}, model_path, started)],
@@ -347,7 +347,7 @@ def first_initial_udf(names: pd.Series) -> pd.Series:
 def stage_listings_csv(listings: DataFrame, path: str) -> None:
     """Write listings as quoted CSV with a header; quotes are doubled and newlines stay inside fields."""
     (
-        listings.write.mode("overwrite")
+        listings.write.mode("errorifexists")
         .option("header", True)
         .option("quoteAll", True)
         .option("escape", '"')

@@ -32,7 +32,7 @@ def stage_as_tsv(df: DataFrame, path: str, min_files: int = 4) -> None:
     """
     spread = df if df.rdd.getNumPartitions() >= min_files else df.repartition(min_files)
     (
-        spread.write.mode("overwrite")
+        spread.write.mode("errorifexists")
         .option("sep", "\t")
         .option("header", True)
         .option("nullValue", "")
@@ -40,10 +40,12 @@ def stage_as_tsv(df: DataFrame, path: str, min_files: int = 4) -> None:
     )
 
 
-def ingest_tsv(spark: SparkSession, tsv_path: str, parquet_path: str, compression: str = "zstd") -> DataFrame:
-    """Read page-view TSV under the declared schema and overwrite a compressed Parquet folder."""
+def ingest_tsv(
+    spark: SparkSession, tsv_path: str, parquet_path: str, compression: str = "zstd", mode: str = "errorifexists"
+) -> DataFrame:
+    """Read page-view TSV under the declared schema and write a compressed Parquet folder."""
     rows = read_delimited(spark, tsv_path, schema=ARTICLE_HOURS, sep="\t", header=True)
-    write_parquet(rows, parquet_path, compression=compression)
+    write_parquet(rows, parquet_path, compression=compression, mode=mode)
     return read_parquet(spark, parquet_path, ARTICLE_HOURS)
 
 
@@ -51,7 +53,8 @@ def pageviews_tsv_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
     """Page-view counts handed over as TSV files, ingested into compressed Parquet and read back."""
     root = run_folder(spark, "pageviews_tsv")
     stage_as_tsv(read_article_hours(spark, data_dir), f"{root}/tsv")
-    return ingest_tsv(spark, f"{root}/tsv", f"{root}/parquet")
+    # The run's own Parquet folder is written in overwrite mode, as a re-run of the ingest would.
+    return ingest_tsv(spark, f"{root}/tsv", f"{root}/parquet", mode="overwrite")
 
 
 def pageviews_tsv_strings(spark: SparkSession, data_dir: str) -> DataFrame:

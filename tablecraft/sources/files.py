@@ -1,8 +1,8 @@
 """File readers and writers.
 
 Readers take a declared schema whenever one is known, so defining a scan
-runs no inference job. Writers always target a folder that the caller names;
-nothing here deletes a folder it did not create.
+runs no inference job. Writers refuse an existing folder unless the caller
+asks for another save mode, so nothing here removes data by default.
 """
 
 from __future__ import annotations
@@ -75,8 +75,8 @@ def read_json_lines(
     return reader.json(path)
 
 
-def write_parquet(df: DataFrame, path: str, compression: str = "snappy", mode: str = "overwrite") -> None:
-    """Write compressed Parquet into ``path``."""
+def write_parquet(df: DataFrame, path: str, compression: str = "snappy", mode: str = "errorifexists") -> None:
+    """Write compressed Parquet into ``path`` (an existing folder is refused unless ``mode`` says otherwise)."""
     df.write.mode(mode).option("compression", compression).parquet(path)
 
 
@@ -84,7 +84,7 @@ def write_partitioned(
     df: DataFrame,
     path: str,
     partition_cols: list[str],
-    mode: str = "overwrite",
+    mode: str = "errorifexists",
     max_records_per_file: int | None = None,
 ) -> None:
     """Write Parquet laid out in one folder per value of ``partition_cols``.
@@ -100,12 +100,12 @@ def write_partitioned(
     writer.parquet(path)
 
 
-def write_n_files(df: DataFrame, path: str, n: int, mode: str = "overwrite") -> None:
+def write_n_files(df: DataFrame, path: str, n: int, mode: str = "errorifexists") -> None:
     """Write exactly ``n`` part files (empty partitions still produce no file)."""
     df.repartition(n).write.mode(mode).parquet(path)
 
 
-def write_orc(df: DataFrame, path: str, mode: str = "overwrite") -> None:
+def write_orc(df: DataFrame, path: str, mode: str = "errorifexists") -> None:
     df.write.mode(mode).orc(path)
 
 
@@ -113,7 +113,7 @@ def read_orc(spark: SparkSession, path: str) -> DataFrame:
     return spark.read.orc(path)
 
 
-def write_text_lines(df: DataFrame, column: str, path: str, mode: str = "overwrite") -> None:
+def write_text_lines(df: DataFrame, column: str, path: str, mode: str = "errorifexists") -> None:
     """Write one string column as plain text, one line per row."""
     df.select(column).write.mode(mode).text(path)
 
