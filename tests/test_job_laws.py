@@ -113,3 +113,16 @@ def test_inferred_tsv_types(spark, sf_small):
     assert types["requests"] == "int" and types["project"] == "string"
     expected = duckdb.sql(f"SELECT count(*) FROM '{sf_small}/article_hours.parquet'").fetchall()[0][0]
     assert df.count() == expected
+
+
+def test_all_feature_price_models_beat_bedrooms_alone(spark, sf_mid):
+    runs = {r["run_name"]: r["metrics"] for r in listings.listings_experiment_runs(spark, sf_mid).collect()}
+    assert runs["price-all-features"]["mae"] < runs["price-bedrooms"]["mae"]
+    assert runs["log-price-all-features"]["mae"] < runs["price-bedrooms"]["mae"]
+
+
+def test_version_diff_equals_the_batch_lines_of_the_country(spark, sf_mid):
+    diff = retail.customer_counts_version_diff(spark, sf_mid, country="Batavia").first()
+    _, batch = retail.split_history(retail.read_invoice_lines(spark, sf_mid))
+    assert diff["new_entries"] == batch.where(F.col("country") == "Batavia").count()
+    assert diff["total_v1"] - diff["total_v0"] == diff["new_entries"]
