@@ -11,7 +11,6 @@ from functools import reduce
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tablecraft.operators.joins import bounded_broadcast
 from tablecraft.operators.ordering import prefix_sum
 
 
@@ -34,7 +33,9 @@ def exact_quantiles(
         totals = counts.groupBy(*by).agg(F.sum("__c").alias("__n"))
         totals = totals.select(*[F.col(c).alias(f"__t_{c}") for c in by], "__n")
         on = reduce(lambda a, b: a & b, [F.col(c).eqNullSafe(F.col(f"__t_{c}")) for c in by])
-        cum = running.join(bounded_broadcast(totals), on)
+        # One row per group: adaptive execution broadcasts it when small and
+        # splits a hot group's rows if it is not, without an extra pass here.
+        cum = running.join(totals, on)
     else:
         cum = running.withColumn("__n", counts.agg(F.sum("__c")).scalar())
     picks = [F.min(F.when(F.col("__cum") >= F.lit(p) * F.col("__n"), F.col(value))).alias(name) for name, p in probs.items()]
