@@ -140,9 +140,11 @@ def zorder(
     n = max(int(spark.conf.get("spark.sql.shuffle.partitions")), table.rdd.getNumPartitions())
     if len(keys) == 1:
         order = [F.col(keys[0]).asc_nulls_first()]
-        laid_out = table.repartitionByRange(n, *[F.col(c) for c in partition_cols], *order).sortWithinPartitions(
-            *partition_cols, *order
-        )
+        # The random tiebreaker spreads a heavily repeated key value over
+        # several tasks; files still hold non-overlapping key ranges.
+        laid_out = table.repartitionByRange(
+            n, *[F.col(c) for c in partition_cols], *order, F.rand(17)
+        ).sortWithinPartitions(*partition_cols, *order)
     else:
         from tablecraft.operators.joins import bounded_broadcast
 
@@ -155,7 +157,7 @@ def zorder(
         z = _interleave(buckets, bits)
         laid_out = (
             staged.withColumn("__z", z)
-            .repartitionByRange(n, *[F.col(c) for c in partition_cols], F.col("__z"))
+            .repartitionByRange(n, *[F.col(c) for c in partition_cols], F.col("__z"), F.rand(17))
             .sortWithinPartitions(*partition_cols, "__z", *keys)
             .select(*table.columns)
         )

@@ -29,9 +29,12 @@ def global_row_number(df: DataFrame, order: list[Column], name: str = "row_num")
     """
     shared_root(df.sparkSession)  # ensures a shared checkpoint folder exists
     n = _target_partitions(df)
+    # Rows tied on the order key are interchangeable; a seeded random
+    # tiebreaker spreads a heavily repeated key over several partitions.
+    spread = [*order, F.rand(17).alias("__tie")]
     staged = (
-        df.repartitionByRange(n, *order)
-        .sortWithinPartitions(*order)
+        df.repartitionByRange(n, *spread)
+        .sortWithinPartitions(*spread)
         .withColumn("__pid", F.spark_partition_id())
         .withColumn("__pos", F.monotonically_increasing_id())
         .checkpoint(eager=True)
