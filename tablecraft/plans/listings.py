@@ -344,6 +344,19 @@ def first_initial_udf(names: pd.Series) -> pd.Series:
     return names.str.slice(0, 1)
 
 
+@F.udf(StringType())
+def first_initial_row_udf(name):
+    """The same initial computed one row at a time (text or None in and out); slower, kept for
+    engines without Arrow. Left without type hints so it stays a plain row function."""
+    return None if name is None else name[:1]
+
+
+def register_initial_functions(spark: SparkSession) -> None:
+    """Make both forms callable from SQL: ``first_initial`` (vectorized) and ``first_initial_row``."""
+    spark.udf.register("first_initial", first_initial_udf)
+    spark.udf.register("first_initial_row", first_initial_row_udf)
+
+
 def stage_listings_csv(listings: DataFrame, path: str) -> None:
     """Write listings as quoted CSV with a header; quotes are doubled and newlines stay inside fields."""
     (
@@ -368,7 +381,7 @@ def listings_multiline_initials(spark: SparkSession, data_dir: str) -> DataFrame
     root = run_folder(spark, "listings_csv")
     cols = [c.split()[0] for c in LISTING_TEXT_SCHEMA.split(", ")]
     stage_listings_csv(read_listings(spark, data_dir).select(*cols), f"{root}/csv")
-    spark.udf.register("first_initial", first_initial_udf)
+    register_initial_functions(spark)
     back = (
         spark.read.schema(LISTING_TEXT_SCHEMA)
         .option("header", True)

@@ -95,3 +95,14 @@ def test_functions_stay_in_the_jvm(spark):
     df = spark.createDataFrame([("o'neil",)], "s string").select(title_case("s"), parse_currency(F.lit("$1.00")))
     plan = df._jdf.queryExecution().executedPlan().toString()
     assert "Python" not in plan
+
+
+def test_row_and_vectorized_initials_agree_from_sql(spark):
+    from tablecraft.plans.listings import register_initial_functions
+
+    register_initial_functions(spark)
+    # Names made up for the test, including an empty one and a null.
+    spark.createDataFrame([("Zoe",), ("",), (None,), ("Émile",)], "n string").createOrReplaceTempView("names_for_test")
+    rows = spark.sql("SELECT n, first_initial(n) AS v, first_initial_row(n) AS r FROM names_for_test").collect()
+    assert all(r["v"] == r["r"] for r in rows)
+    assert {r["n"]: r["v"] for r in rows} == {"Zoe": "Z", "": "", None: None, "Émile": "É"}
