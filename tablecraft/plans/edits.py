@@ -76,15 +76,17 @@ def read_partition(spark: SparkSession, path: str, schema) -> DataFrame:
         return spark.createDataFrame([], schema)
 
 
-def edits_json_infer(spark: SparkSession, data_dir: str) -> DataFrame:
+def edits_json_infer(spark: SparkSession, data_dir: str, sampling_ratio: float = 1.0) -> DataFrame:
     """Notifications read with a schema inferred from the bodies (one inference pass).
 
     The bodies are laid down as JSON-lines text, the form such a feed is
     usually delivered in; lines that do not parse land in ``_corrupt_record``.
+    ``sampling_ratio`` below 1 infers from a sample of the lines, for feeds
+    too large for a full extra pass.
     """
     root = run_folder(spark, "edits_infer")
     read_edit_feed(spark, data_dir).select("body").write.text(f"{root}/json")
-    return spark.read.json(f"{root}/json")
+    return spark.read.option("samplingRatio", sampling_ratio).json(f"{root}/json")
 
 
 def edits_geo_cities(spark: SparkSession, data_dir: str) -> DataFrame:

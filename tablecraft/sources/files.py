@@ -89,11 +89,14 @@ def write_partitioned(
 ) -> None:
     """Write Parquet laid out in one folder per value of ``partition_cols``.
 
-    Rows are first clustered by the partition columns so each task writes
-    few partition folders; with a skewed value AQE's rebalance splits the
-    hot partition over several tasks instead of one.
+    With adaptive execution on, rows are first rebalanced on the partition
+    columns so each task writes few partition folders, and a hot value is
+    split over several tasks. Without it the rebalance would be a plain hash
+    repartition that sends a hot value to one task, so rows are written
+    where they are instead (more files, no skew).
     """
-    clustered = df.hint("rebalance", *partition_cols)
+    adaptive = str(df.sparkSession.conf.get("spark.sql.adaptive.enabled", "true")).lower() == "true"
+    clustered = df.hint("rebalance", *partition_cols) if adaptive else df
     writer = clustered.write.mode(mode).partitionBy(*partition_cols)
     if max_records_per_file:
         writer = writer.option("maxRecordsPerFile", int(max_records_per_file))
