@@ -11,6 +11,7 @@ from pyspark.sql.types import StringType, StructField, StructType
 from tablecraft.functions.keyed import keyed_bucket
 from tablecraft.functions.timefmt import date_from_epoch_seconds
 from tablecraft.operators.jsonparse import CORRUPT
+from tablecraft.sources.files import write_partitioned
 from tablecraft.sources.schemas import SENSOR_JSON
 from tablecraft.streaming.filestream import file_stream, read_stream_output, run_to_table
 from tablecraft.workspace import table_path
@@ -55,7 +56,7 @@ def bucket_device_events(events: DataFrame, seed: int = 42, buckets: int = 100)
 
 def write_events_by_date(events: DataFrame, path: str) -> DataFrame:
     """Write bucketed events partitioned by ``event_date`` and return the table read back."""
-    events.hint("rebalance", "event_date").write.mode("errorifexists").partitionBy("event_date").parquet(path)
+    write_partitioned(events, path, ["event_date"])
     return read_events_by_date(events.sparkSession, path)
 
 
@@ -74,6 +75,22 @@ def events_on_day(spark: SparkSession, path: str, day: _dt.date) -> DataFrame:
     )
 
 
+def events_by_hour(spark: SparkSession, path: str, first_day: _dt.date, last_day: _dt.date) -> DataFrame:
+    """Events per device bucket and UTC hour for days ``first_day``..``last_day``.
+
+    The day range is a filter on the partition column, so only those days'
+    folders are listed and read.
+    """
+    table = read_events_by_date(spark, path)
+    in_range = (F.col("event_date") >= F.lit(first_day)) & (F.col("event_date") <= F.lit(last_day))
+    hour = F.floor(F.pmod(F.col("time"), F.lit(86400)) / F.lit(3600)).cast("int")
+    return (
+        table.where(in_range)
+        .groupBy("event_date", hour.alias("hour"), "device_bucket")
+        .agg(F.count(F.lit(1)).alias("events"))
+    )
+
+
 SENSOR_STREAM_SCHEMA = StructType(list(SENSOR_JSON.fields) + [StructField(CORRUPT, StringType(), True)])
 SENSOR_STREAM_COLUMNS = [
     "recorded_at",

@@ -157,3 +157,16 @@ def test_zorder_lookup_touches_fewer_files(spark, small_file_table):
     before = sum(share(small_file_table, c) for c in codes)
     after = sum(share(clustered, c) for c in codes)
     assert after < before
+
+
+def test_hourly_counts_read_only_the_requested_days(spark):
+    from tablecraft.plans.sensors import events_by_hour
+
+    events = spark.createDataFrame([(i, 1714521600 + i * 1800) for i in range(200)], "reading_id bigint, time bigint")
+    path = tempfile.mkdtemp(prefix="events-") + "/t"
+    write_events_by_date(bucket_device_events(events), path)
+    result = events_by_hour(spark, path, dt.date(2024, 5, 2), dt.date(2024, 5, 3))
+    assert sum(r["events"] for r in result.collect()) == 96
+    assert {r["hour"] for r in result.collect()} == set(range(24))
+    plan = result._jdf.queryExecution().executedPlan().toString()
+    assert "PartitionFilters: [isnotnull(event_date" in plan and "2024-05-03" in plan
