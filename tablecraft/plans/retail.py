@@ -74,6 +74,31 @@ def build_customer_counts(spark: SparkSession, data_dir: str) -> VersionedTable:
     return table
 
 
+def merge_nightly_batch(spark: SparkSession, table_root: str, batch_lines: DataFrame) -> int:
+    """Merge one night's order lines into the latest version of an existing counts table.
+
+    Counts the batch per (customer, country), adds them to matching rows of
+    the latest version (null keys never match) and writes the result as the
+    next version; returns its number. Earlier versions stay readable.
+    """
+    table = VersionedTable(spark, table_root, partition_cols=["country"])
+    merged = merge_accumulate(table.read(), line_counts(batch_lines), ["customer_id", "country"], ["total_orders"])
+    return table.write(merged, "MERGE")
+
+
+def apply_corrections(spark: SparkSession, table_root: str, corrections: DataFrame) -> int:
+    """Merge a correction batch into the latest version of an order-line table; returns the new version."""
+    table = VersionedTable(spark, table_root, partition_cols=["country"])
+    return table.write(merge_replace(table.read(), corrections, ["invoice_no", "stock_code"]), "MERGE")
+
+
+def append_version(spark: SparkSession, table_root: str, batch: DataFrame) -> int:
+    """Write the latest version plus ``batch`` (checked and aligned to its columns) as the next version."""
+    table = VersionedTable(spark, table_root, partition_cols=["country"])
+    latest = table.read()
+    return table.write(latest.unionByName(check_batch_fits(batch, latest)), "APPEND")
+
+
 def customer_counts_nightly(spark: SparkSession, data_dir: str) -> DataFrame:
     """Version 1 of the dashboard table: history counts with the latest batch merged in."""
     return build_customer_counts(spark, data_dir).read(1)
