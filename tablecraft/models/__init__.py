@@ -1,0 +1 @@
+"""Model helpers on MLlib: evaluation aggregates, linear models, a data-parallel neural regressor."""

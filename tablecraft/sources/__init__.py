@@ -1,0 +1 @@
+"""Readers, writers, catalog registration and declared schemas of the source tables."""

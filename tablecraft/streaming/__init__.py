@@ -1,0 +1 @@
+"""File streams that process what has arrived and resume from a checkpoint."""
