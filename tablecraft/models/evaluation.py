@@ -33,7 +33,9 @@ def regression_metrics_dict(predictions: DataFrame, label: str = "label", predic
     return row.asDict() if row else {}
 
 
-def confusion_matrix(predictions: DataFrame, classes: list[float], label: str = "label", prediction: str = "prediction") -> DataFrame:
+def confusion_matrix(
+    predictions: DataFrame, classes: list[float], label: str = "label", prediction: str = "prediction"
+) -> DataFrame:
     """Counts by (label, prediction) for every pair of ``classes``, zeros included."""
     spark = predictions.sparkSession
     counts = predictions.groupBy(
@@ -104,7 +106,10 @@ def exact_auc(scored: DataFrame, label: str = "label", score: str = "probability
         F.sum("neg").alias("negatives"),
     )
     return wins.select(
-        F.when((F.col("positives") > 0) & (F.col("negatives") > 0), F.col("wins") / (F.col("positives") * F.col("negatives"))).alias("auc"),
+        F.when(
+            (F.col("positives") > 0) & (F.col("negatives") > 0),
+            F.col("wins") / (F.col("positives") * F.col("negatives")),
+        ).alias("auc"),
         F.col("positives").cast("bigint").alias("positives"),
         F.col("negatives").cast("bigint").alias("negatives"),
     )

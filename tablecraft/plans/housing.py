@@ -238,7 +238,9 @@ def housing_penalty_path(
     n = sums["n"]
     alpha_max = max(abs(sums[c]) for c in FEATURES) / (n * l1_ratio)
     alphas = [alpha_max * (eps ** (i / (steps - 1))) for i in range(steps)]
-    lr = LinearRegression(featuresCol="features", labelCol=LABEL, fitIntercept=False, standardization=False, maxIter=1000, tol=1e-10)
+    lr = LinearRegression(
+        featuresCol="features", labelCol=LABEL, fitIntercept=False, standardization=False, maxIter=1000, tol=1e-10
+    )
     maps = []
     for a in alphas:
         reg, mix = elastic_net_params(a, l1_ratio, sums["sigma"] or 0.0)

@@ -273,10 +273,8 @@ def record_runs(spark: SparkSession, data_dir: str, runs_path: str, experiment:
         model_path = f"{root}/models/{run_id}"
         model.save(model_path)
         metrics = regression_metrics_dict(model.transform(test), "price", "prediction")
-        row = spark.createDataFrame(
-            [(run_id, experiment, name, params, {k: float(v) for k, v in metrics.items() if k != "mse" and v is not None}, model_path, started)],
-            RUNS_SCHEMA,
-        )
+        kept = {k: float(v) for k, v in metrics.items() if k != "mse" and v is not None}
+        row = spark.createDataFrame([(run_id, experiment, name, params, kept, model_path, started)], RUNS_SCHEMA)
         row.coalesce(1).write.mode("append").parquet(runs_path)
     rows.unpersist()
     return spark.read.schema(RUNS_SCHEMA).parquet(runs_path)
@@ -470,12 +468,17 @@ FROM f, n
 _FORMULA_TEXT = ["price_raw", "room_type", "neighbourhood_cleansed"]
 _FORMULA_NUMERIC = ["minimum_nights", *IMPUTED_COLUMNS]
 
+_INDEX_CTE = (
+    "i_{t} AS (SELECT {t}, row_number() OVER (ORDER BY count(*) DESC, {t}) - 1 AS idx "
+    "FROM imp WHERE {t} IS NOT NULL GROUP BY {t})"
+)
+
 FORMULA_FEATURES_SQL = f"""
 WITH k AS (SELECT * FROM {_KEPT}), m AS (SELECT {_MEDIANS} FROM k),
 imp AS (SELECT id, price AS price_raw, room_type, neighbourhood_cleansed, price_num::DOUBLE AS label,
                minimum_nights::DOUBLE AS minimum_nights,
                {", ".join(f"coalesce({c}::DOUBLE, m_{c}) AS {c}" for c in IMPUTED_COLUMNS)} FROM k, m),
-{", ".join(f"i_{t} AS (SELECT {t}, row_number() OVER (ORDER BY count(*) DESC, {t}) - 1 AS idx FROM imp WHERE {t} IS NOT NULL GROUP BY {t})" for t in _FORMULA_TEXT)},
+{", ".join(_INDEX_CTE.format(t=t) for t in _FORMULA_TEXT)},
 n AS (SELECT {", ".join(f"(SELECT count(*) FROM i_{t}) AS n_{t}" for t in _FORMULA_TEXT)})
 SELECT id, label,
        list_concat({", ".join(_ONE_HOT.format(n=f"n_{t}", idx=f"i_{t}.idx") for t in _FORMULA_TEXT)},

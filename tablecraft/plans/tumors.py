@@ -147,8 +147,9 @@ def tumor_tune_classifier(spark: SparkSession, data_dir: str) -> DataFrame:
     )
     test_auc = exact_auc(test).first()["auc"]
     rows.unpersist()
+    best_auc = float(test_auc) if test_auc is not None else None
     out = [
-        (float(g[lr.regParam]), bool(g[lr.fitIntercept]), float(m), i == best, float(test_auc) if i == best and test_auc is not None else None)
+        (float(g[lr.regParam]), bool(g[lr.fitIntercept]), float(m), i == best, best_auc if i == best else None)
         for i, (g, m) in enumerate(zip(grid, metrics))
     ]
     return spark.createDataFrame(
