@@ -299,14 +299,19 @@ def housing_mlp_regression(
     learning_rate: float = 0.01,
     batch_size: int = 16,
     layers: tuple[int, ...] = (8, 20, 20, 1),
+    warmup_epochs: int = 5,
+    patience: int = 10,
+    reduce_factor: float = 0.1,
 ) -> DataFrame:
     """Train an 8-20-20-1 ReLU network for house value data-parallel; return test-tract predictions.
 
     Features are standardized with training means and population
     deviations (the label too, inside the model). A fifth of the training
-    tracts is held out for validation. Training and validation loss of every
-    epoch and one checkpoint of the final weights are written to the run
-    folder.
+    tracts is held out for validation. The learning rate is scaled by the
+    number of workers, reached by a linear warm-up over ``warmup_epochs``,
+    and multiplied by ``reduce_factor`` after ``patience`` epochs without a
+    better validation loss. Training and validation loss of every epoch and
+    one checkpoint of the final weights are written to the run folder.
     """
     import numpy as np
 
@@ -341,12 +346,23 @@ def housing_mlp_regression(
     flat = neural.init_params(layers, SEED)
     state = {"w": flat, "m": np.zeros_like(flat), "v": np.zeros_like(flat), "t": 0}
     history = []
+    scale, best, stale = 1.0, float("inf"), 0
     for epoch in range(epochs):
-        state = neural.train_epoch(train_rows, "x", "y", layers, state, learning_rate, batch_size, epoch)
+        ramp = min(1.0, (epoch + 1) / warmup_epochs) if warmup_epochs > 0 else 1.0
+        lr = learning_rate * (1 + (workers - 1) * ramp) * scale
+        state = neural.train_epoch(train_rows, "x", "y", layers, state, lr, batch_size, epoch)
         train_loss = neural.mean_squared_error(train_rows, "x", "y", layers, state["w"])
         val_loss = neural.mean_squared_error(val_rows, "x", "y", layers, state["w"])
-        history.append((epoch + 1, train_loss, val_loss))
-    spark.createDataFrame(history, "epoch int, train_loss double, validation_loss double").coalesce(1).write.parquet(
+        history.append((epoch + 1, train_loss, val_loss, lr))
+        if val_loss is not None and val_loss < best:
+            best, stale = val_loss, 0
+        else:
+            stale += 1
+            if stale >= patience:
+                scale, stale = scale * reduce_factor, 0
+    spark.createDataFrame(
+        history, "epoch int, train_loss double, validation_loss double, learning_rate double"
+    ).coalesce(1).write.parquet(
         f"{root}/loss_history"
     )
     checkpoint = [(list(layers), [float(x) for x in state["w"]], float(stats[f"m_{LABEL}"]), float(stats[f"s_{LABEL}"] or 1.0))]
