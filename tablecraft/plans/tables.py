@@ -17,15 +17,14 @@ from tablecraft.operators.ordering import partition_row_counts as count_partitio
 from tablecraft.operators.ordering import sort_within_partitions as sort_in_partitions
 from tablecraft.operators.reconcile import append_enforced, append_evolving, read_evolving, table_diff as diff_tables
 from tablecraft.plans.retail import (
-    line_counts,
+    period_counts,
     read_invoice_changes,
     read_invoice_lines,
     retail_corrections_upsert,
-    split_history,
 )
 from tablecraft.sources.files import write_partitioned
 from tablecraft.sources.schemas import INVOICE_LINES
-from tablecraft.workspace import run_folder
+from tablecraft.workspace import run_folder, shared_root
 
 LINE_COLUMNS = INVOICE_LINES.fieldNames()
 
@@ -102,10 +101,12 @@ def table_diff(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def append_schema_enforced(spark: SparkSession, data_dir: str) -> DataFrame:
     """The customer-counts table after a conforming batch is appended and a raw-lines batch is refused."""
-    history, batch = split_history(read_invoice_lines(spark, data_dir))
+    shared_root(spark)
+    # One scan of the lines gives both periods' counts (small; staged once).
+    counts = period_counts(read_invoice_lines(spark, data_dir)).checkpoint(eager=True)
     path = run_folder(spark, "counts_enforced") + "/table"
-    write_partitioned(line_counts(history), path, ["country"])
-    reordered = line_counts(batch).select("total_orders", "country", "customer_id")
+    write_partitioned(counts.where(F.col("is_history")).drop("is_history"), path, ["country"])
+    reordered = counts.where(~F.col("is_history")).select("total_orders", "country", "customer_id")
     append_enforced(spark, path, reordered, partition_cols=["country"])
     try:
         append_enforced(spark, path, read_invoice_lines(spark, data_dir), partition_cols=["country"])
