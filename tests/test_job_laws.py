@@ -126,3 +126,27 @@ def test_version_diff_equals_the_batch_lines_of_the_country(spark, sf_mid):
     _, batch = retail.split_history(retail.read_invoice_lines(spark, sf_mid))
     assert diff["new_entries"] == batch.where(F.col("country") == "Batavia").count()
     assert diff["total_v1"] - diff["total_v0"] == diff["new_entries"]
+
+
+def test_penalty_path_shrinks_with_the_penalty(spark, sf_mid):
+    from tablecraft.plans import housing
+
+    rows = housing.housing_penalty_path(spark, sf_mid).collect()
+    by_step = {}
+    for r in rows:
+        by_step.setdefault((r["step"], r["alpha"]), []).append(r["coefficient"])
+    steps = sorted(by_step)
+    alphas = [a for _, a in steps]
+    assert alphas == sorted(alphas, reverse=True)
+    norms = [sum(abs(c) for c in by_step[s]) for s in steps]
+    assert norms[0] < 1e-6
+    assert all(later >= earlier - 1e-6 for earlier, later in zip(norms, norms[1:]))
+
+
+def test_training_shards_get_one_folder_each(spark, sf_mid):
+    from tablecraft.plans import housing
+
+    out = housing.housing_training_shards(spark, sf_mid)
+    folders = {os.path.basename(os.path.dirname(f)) for f in out.inputFiles()}
+    assert folders == {f"shard={i}" for i in range(8)}
+    assert all(len(r["features"]) == 8 for r in out.collect())
