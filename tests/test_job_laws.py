@@ -150,3 +150,20 @@ def test_training_shards_get_one_folder_each(spark, sf_mid):
     folders = {os.path.basename(os.path.dirname(f)) for f in out.inputFiles()}
     assert folders == {f"shard={i}" for i in range(8)}
     assert all(len(r["features"]) == 8 for r in out.collect())
+
+
+def test_dropping_the_table_name_keeps_the_files(spark, sf_small):
+    from tablecraft.sources.files import query_path
+
+    name, path = retail.ingest_retail_lines(spark, sf_small, table_name="lines_for_drop_test")
+    expected = spark.table(name).count()
+    spark.sql(f"DROP TABLE {name}")
+    assert not spark.catalog.tableExists(name)
+    assert query_path(spark, path).count() == expected == retail.read_invoice_lines(spark, sf_small).count()
+
+
+def test_quarantine_holds_exactly_the_malformed_bodies(spark, sf_small):
+    out = edits.edits_json_ingest(spark, sf_small)
+    bad = out.where(F.col("corrupt_record").isNotNull())
+    assert bad.where(F.col("channel").isNotNull() | F.col("delta").isNotNull()).isEmpty()
+    assert out.count() == edits.read_edit_feed(spark, sf_small).count()
