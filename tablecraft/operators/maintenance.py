@@ -171,11 +171,11 @@ def zorder(
 
 def files_touched(spark: SparkSession, path: str, predicate: Column) -> DataFrame:
     """Per data file, whether any row matches ``predicate``: the files a point lookup must open."""
-    rows = spark.read.parquet(path).withColumn("__file", F.input_file_name())
+    rows = spark.read.parquet(path).withColumn("__file", F.col("_metadata.file_path"))
     return rows.groupBy("__file").agg(F.max(predicate.cast("int")).alias("matches"))
 
 
 def file_value_ranges(spark: SparkSession, path: str, key: str) -> DataFrame:
     """Min and max of ``key`` per data file."""
-    rows = spark.read.parquet(path).withColumn("__file", F.input_file_name())
+    rows = spark.read.parquet(path).withColumn("__file", F.col("_metadata.file_path"))
     return rows.groupBy("__file").agg(F.min(key).alias("lo"), F.max(key).alias("hi"), F.count(F.lit(1)).alias("rows"))
