@@ -183,7 +183,7 @@ def near_duplicates(docs: DataFrame, key: str = "doc_id", threshold: float = 0.8
         in_list = in_group.groupBy("run").agg(((F.sum("n") * F.sum("n") - F.sum(F.col("n") * F.col("n"))) / 2).alias("open"), F.max("hub").alias("hub"))
         n_open = in_list.agg(F.sum("open")).first()[0] or 0
         # Another round of hubs pays only while it settles most of what is open; comparing the rest is always complete.
-        last = n_open <= 10 * n_entries or (before is not None and n_open > before / 2)
+        last = n_open <= n_entries or (before is not None and n_open > before / 2)
         others = rest.select("run", F.col("m").alias("o")) if last else in_list.select("run", F.col("hub").alias("o"))
         once = F.col("m.id") < F.col("o.id") if last else F.lit(True)
         pairs = rest.join(others, "run").where(once & may_be_similar(F.col("m"), F.col("o")))
