@@ -103,10 +103,10 @@ def _chunks(docs: DataFrame, key: str, training: Column) -> DataFrame:
             codes = place[np.insert(words.codes.astype(np.int64), words.ends, len(known) - 1)]
             in_training = part.column("training").to_numpy(zero_copy_only=False).astype(bool)
             counts = np.bincount(codes[np.repeat(in_training, np.diff(ends, prepend=0))], minlength=len(known))
-            blobs = [known[order], counts.astype(np.int32), codes, ends.astype(np.int64)]
+            blobs = [known[order].tobytes(), counts.astype(np.int32).tobytes(), pa.compress(codes.tobytes(), "zstd", asbytes=True), ends.astype(np.int64).tobytes()]
             keys = pa.ListArray.from_arrays(pa.array([0, part.num_rows], pa.int32()), part.column(key))
             train = pa.ListArray.from_arrays(pa.array([0, part.num_rows], pa.int32()), part.column("training"))
-            columns = [pa.array([uuid.uuid4().hex]), keys, train, pa.array([len(codes)], pa.int64()), *(pa.array([b.tobytes()], pa.binary()) for b in blobs)]
+            columns = [pa.array([uuid.uuid4().hex]), keys, train, pa.array([len(codes)], pa.int64()), *(pa.array([b], pa.binary()) for b in blobs)]
             yield pa.RecordBatch.from_arrays(columns, ["chunk", "keys", "training", "n_tokens", "words", "counts", "codes", "ends"])
 
     schema = f"chunk string, keys array<{key_type}>, training array<boolean>, n_tokens long, words binary, counts binary, codes binary, ends binary"
@@ -117,6 +117,11 @@ def _array(batch: pa.RecordBatch | pa.Table, column: str, row: int, kind: type)
     return np.frombuffer(batch.column(column)[row].as_py(), kind)
 
 
+def _codes(batch: pa.RecordBatch | pa.Table, row: int, ends: np.ndarray) -> np.ndarray:
+    packed = batch.column("codes")[row].as_py()
+    return np.frombuffer(pa.decompress(packed, int(ends[-1]) * 4, "zstd", asbytes=True), np.int32)
+
+
 def _word_parts(chunks: DataFrame, n_parts: int) -> DataFrame:
     def cut(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -133,7 +138,7 @@ def _pair_parts(chunks: DataFrame, n_parts: int) -> DataFrame:
         for batch in batches:
             for row in range(batch.num_rows):
                 ends = _array(batch, "ends", row, np.int64)
-                pairs = pair_hashes(_array(batch, "words", row, np.uint64)[_array(batch, "codes", row, np.int32)], ends)
+                pairs = pair_hashes(_array(batch, "words", row, np.uint64)[_codes(batch, row, ends)], ends)
                 in_training = np.array(batch.column("training")[row].as_py(), bool)
                 keys, counts = np.unique(pairs[np.repeat(in_training, np.diff(ends, prepend=0))], return_counts=True)
                 for part, own, times in _parts(keys, counts.astype(np.int32), n_parts):
@@ -195,7 +200,8 @@ def score_texts(docs: DataFrame, training: Column, key: str = "doc_id") -> DataF
         segments = [(np.frombuffer(bits, np.uint8), skipped) for bits, skipped in shared.value]
         ordered = answered.sort_by("part").column("totals").to_pylist()
         counts = np.concatenate([np.frombuffer(t, np.int64) for t in ordered]).astype(np.float64)
-        codes, ends = _array(asked, "codes", 0, np.int32), _array(asked, "ends", 0, np.int64)
+        ends = _array(asked, "ends", 0, np.int64)
+        codes = _codes(asked, 0, ends)
         words = _array(asked, "words", 0, np.uint64)
         alone = ((counts + 0.1) / (train_tokens + 0.1 * (distinct + 1)))[codes]
         keys, inverse = np.unique(pair_hashes(words[codes], ends), return_inverse=True)
