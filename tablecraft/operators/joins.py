@@ -1,4 +1,4 @@
-"""Joins: size-checked broadcast lookups and pairing rows by position."""
+"""Pairing the rows of two tables by position."""
 
 from __future__ import annotations
 
@@ -7,26 +7,6 @@ from pyspark.sql import functions as F
 
 from tablecraft.operators.ordering import global_row_number
 
-# A lookup side is broadcast only at or below this many rows.
-BROADCAST_ROW_LIMIT = 1_000_000
-
-
-def bounded_broadcast(side: DataFrame, max_rows: int = BROADCAST_ROW_LIMIT) -> DataFrame:
-    """``side`` marked for broadcast if it provably has at most ``max_rows`` rows, else unchanged.
-
-    The check counts at most ``max_rows + 1`` rows of the side, so it stays
-    cheap even when the side turns out to be large; a large side is left to
-    a shuffle join.
-    """
-    if side.limit(max_rows + 1).count() <= max_rows:
-        return F.broadcast(side)
-    return side
-
-
-def lookup_join(facts: DataFrame, lookup: DataFrame, on: list[str] | str, how: str = "inner") -> DataFrame:
-    """Join a fact table to a lookup table, broadcasting the lookup only when its size is checked small."""
-    return facts.join(bounded_broadcast(lookup), on, how)
-
 
 def join_positional(left: DataFrame, right: DataFrame, left_order: list[Column], right_order: list[Column]) -> DataFrame:
     """Pair the i-th row of ``left`` with the i-th row of ``right``, each in its stated order.

@@ -146,12 +146,10 @@ def zorder(
             n, *[F.col(c) for c in partition_cols], *order, F.rand(17)
         ).sortWithinPartitions(*partition_cols, *order)
     else:
-        from tablecraft.operators.joins import bounded_broadcast
-
         staged = table
         buckets = []
         for k in keys:
-            lookup = bounded_broadcast(equal_depth_buckets(table, k, 1 << bits))
+            lookup = equal_depth_buckets(table, k, 1 << bits)
             staged = staged.join(lookup, F.col(k).eqNullSafe(F.col(f"__v_{k}")), "left").drop(f"__v_{k}")
             buckets.append(F.col(f"__b_{k}"))
         z = _interleave(buckets, bits)

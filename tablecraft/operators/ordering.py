@@ -11,9 +11,7 @@ from tablecraft.workspace import shared_root
 
 
 def _target_partitions(df: DataFrame) -> int:
-    spark = df.sparkSession
-    configured = int(spark.conf.get("spark.sql.shuffle.partitions"))
-    return max(configured, df.rdd.getNumPartitions())
+    return int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))
 
 
 def global_row_number(df: DataFrame, order: list[Column], name: str = "row_num") -> DataFrame:

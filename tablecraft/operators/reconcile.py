@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import NumericType
 
-from tablecraft.operators.conform import SchemaMismatch, align_to, compare_columns, schema_differences
+from tablecraft.operators.conform import SchemaMismatch, align_to, compare_columns, schema_differences, unfit
 
 
 def table_diff(
@@ -18,16 +18,17 @@ def table_diff(
     only when asked) and a mismatch raises naming the columns. A row held
     k times on the left and j times on the right appears ``max(k-j, 0)``
     times as ``left_only`` and ``max(j-k, 0)`` times as ``right_only``;
-    nulls equal nulls. Both directions are set differences that shuffle
-    on the whole row, so no side is ever collected.
+    nulls equal nulls. Both tables are counted together, left rows up and
+    right rows down, in one grouped sum over whole rows.
     """
     problems = schema_differences(left.schema, right.schema, check_order, check_nullable)
     if problems:
         raise SchemaMismatch("; ".join(problems))
-    right_aligned = right.select(*left.columns)
-    left_only = left.exceptAll(right_aligned).select(F.lit("left_only").alias("side"), *left.columns)
-    right_only = right_aligned.exceptAll(left).select(F.lit("right_only").alias("side"), *left.columns)
-    return left_only.unionByName(right_only)
+    signed = left.withColumn("__n", F.lit(1)).union(right.select(*left.columns, F.lit(-1)))
+    surplus = signed.groupBy(*left.columns).agg(F.sum("__n").alias("__n")).where(F.col("__n") != 0)
+    side = F.when(F.col("__n") > 0, "left_only").otherwise("right_only").alias("side")
+    repeated = surplus.select(side, *left.columns, F.explode(F.sequence(F.lit(1), F.abs("__n"))))
+    return repeated.select("side", *left.columns)
 
 
 def tables_agree(left: DataFrame, right: DataFrame) -> bool:
@@ -59,13 +60,15 @@ def diff_with_tolerance(left: DataFrame, right: DataFrame, key: str, tolerance:
     stack_args = ", ".join(f"'{c}', `l_{c}`, `r_{c}`" for c in numeric)
     cells = joined.select(
         F.coalesce("__k_l", "__k_r").alias(key),
+        (F.col("__in_l").isNull() | F.col("__in_r").isNull()).alias("__one_sided"),
         F.expr(f"stack({len(numeric)}, {stack_args}) AS (column_name, left_value, right_value)"),
     )
     differs = (
-        (F.col("left_value").isNull() != F.col("right_value").isNull())
+        F.col("__one_sided")
+        | (F.col("left_value").isNull() != F.col("right_value").isNull())
         | (F.abs(F.col("left_value") - F.col("right_value")) > F.lit(tolerance))
     )
-    return cells.where(F.coalesce(differs, F.lit(False)))
+    return cells.where(F.coalesce(differs, F.lit(False))).drop("__one_sided")
 
 
 def check_batch_fits(batch: DataFrame, target: DataFrame, allow_new_columns: bool = False) -> DataFrame:
@@ -83,8 +86,7 @@ def check_batch_fits(batch: DataFrame, target: DataFrame, allow_new_columns: boo
     for f in target.schema.fields:
         src = lower[f.name.lower()]
         if src.dataType != f.dataType:
-            c = F.col(src.name)
-            problems.append(F.sum((c.isNotNull() & c.try_cast(f.dataType).isNull()).cast("int")).alias(f.name))
+            problems.append(F.sum(unfit(src.name, src.dataType, f.dataType).cast("int")).alias(f.name))
     if problems:
         counts = batch.agg(*problems).first().asDict()
         bad = {k: v for k, v in counts.items() if v}

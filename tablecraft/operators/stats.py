@@ -81,9 +81,17 @@ def profile(df: DataFrame, columns: list[str]) -> DataFrame:
     )
 
 
+def correlation(a: str, b: str) -> Column:
+    """Pearson correlation over the rows that have both values; null if either column is constant."""
+    x, y = F.col(a).cast("double"), F.col(b).cast("double")
+    both = x.isNotNull() & y.isNotNull()
+    spread = F.stddev_pop(F.when(both, x)) * F.stddev_pop(F.when(both, y))
+    return F.covar_pop(x, y) / F.nullif(spread, F.lit(0.0))
+
+
 def corr_with(df: DataFrame, columns: list[str], target: str) -> DataFrame:
     """Pearson correlation of each column with ``target``, all in one aggregate pass."""
-    one = df.agg(*[F.corr(F.col(c).cast("double"), F.col(target).cast("double")).alias(f"r{i}") for i, c in enumerate(columns)])
+    one = df.agg(*[correlation(c, target).alias(f"r{i}") for i, c in enumerate(columns)])
     args = ", ".join(f"'{c}', r{i}" for i, c in enumerate(columns))
     return one.select(F.expr(f"stack({len(columns)}, {args}) AS (feature, corr)")).select(
         "feature", F.when(~F.isnan("corr"), F.col("corr")).alias("corr")
@@ -99,7 +107,7 @@ def corr_matrix(df: DataFrame, columns: list[str]) -> DataFrame:
     pairs = [(a, b) for i, a in enumerate(columns) for b in columns[i:]]
     one = df.agg(
         *[
-            (F.lit(1.0) if a == b else F.corr(F.col(a).cast("double"), F.col(b).cast("double"))).alias(f"r{k}")
+            (F.lit(1.0) if a == b else correlation(a, b)).alias(f"r{k}")
             for k, (a, b) in enumerate(pairs)
         ]
     )

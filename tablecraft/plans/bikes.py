@@ -80,8 +80,7 @@ def bike_stream_score(spark: SparkSession, data_dir: str, rows_per_batch: int =
     hours = read_bike_hours(spark, data_dir)
     fit_linear(with_split(hours).where(F.col("split") == "train")).save(f"{root}/model")
     model = PipelineModel.load(f"{root}/model")
-    middle = hours.approxQuantile(KEY, [0.5], 0.0)
-    cut = middle[0] if middle else 0
+    cut = hours.agg((F.min(KEY) + F.max(KEY)) / 2).first()[0] or 0
     n = max(1, hours.rdd.getNumPartitions())
     for i, part in enumerate([hours.where(F.col(KEY) <= cut), hours.where(F.col(KEY) > cut)]):
         part.repartitionByRange(n, KEY).sortWithinPartitions(KEY).write.mode("append").option(

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -72,7 +73,9 @@ def read_partition(spark: SparkSession, path: str, schema) -> DataFrame:
     """One partition folder read as a table of its own; a folder with no rows reads as empty."""
     try:
         return spark.read.schema(schema).parquet(path)
-    except Exception:
+    except AnalysisException as error:
+        if error.getCondition() != "PATH_NOT_FOUND":
+            raise
         return spark.createDataFrame([], schema)
 
 
@@ -181,7 +184,7 @@ def edits_stream_replay(spark: SparkSession, data_dir: str, rows_per_batch: int
     """
     root = run_folder(spark, "edits_replay")
     feed = read_edit_feed(spark, data_dir)
-    middle = feed.approxQuantile("feed_seq", [0.5], 0.0)[0] if not feed.isEmpty() else 0
+    middle = feed.agg((F.min("feed_seq") + F.max("feed_seq")) / 2).first()[0] or 0
     schema = feed.schema
     stage_feed_files(feed.where(F.col("feed_seq") <= F.lit(middle)), f"{root}/incoming", rows_per_batch)
     for _ in range(2):

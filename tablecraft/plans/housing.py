@@ -152,7 +152,7 @@ def tune_regression(spark: SparkSession, data_dir: str, root: str) -> tuple[Cros
         evaluator=RegressionEvaluator(labelCol=LABEL, metricName="rmse"),
         numFolds=3,
         foldCol="fold",
-        parallelism=4,
+        parallelism=1,  # threads would share one set of job properties
         seed=SEED,
     )
     model = cv.fit(assembled.where(F.col("split") == "train"))
@@ -300,6 +300,7 @@ def housing_mlp_regression(
     batch_size: int = 16,
     layers: tuple[int, ...] = (8, 20, 20, 1),
     warmup_epochs: int = 5,
+    workers: int = 2,
     patience: int = 10,
     reduce_factor: float = 0.1,
 ) -> DataFrame:
@@ -308,10 +309,12 @@ def housing_mlp_regression(
     Features are standardized with training means and population
     deviations (the label too, inside the model). A fifth of the training
     tracts is held out for validation. The learning rate is scaled by the
-    number of workers, reached by a linear warm-up over ``warmup_epochs``,
+    number of ``workers``, reached by a linear warm-up over ``warmup_epochs``,
     and multiplied by ``reduce_factor`` after ``patience`` epochs without a
     better validation loss. Training and validation loss of every epoch and
     one checkpoint of the final weights are written to the run folder.
+    Tracts go to workers by a hash of their id, so the cluster's size does
+    not change the model.
     """
     import numpy as np
 
@@ -339,8 +342,7 @@ def housing_mlp_regression(
     prepared = tracts.select(
         KEY, LABEL, "role", F.array(*[scale(c) for c in NETWORK_FEATURES]).alias("x"), scale(LABEL).alias("y")
     )
-    workers = max(1, min(spark.sparkContext.defaultParallelism, int(stats["n"]) // 256))
-    train_rows = prepared.where(F.col("role") == "train").repartition(workers).cache()
+    train_rows = prepared.where(F.col("role") == "train").repartition(workers, KEY).cache()
     val_rows = prepared.where(F.col("role") == "validation").cache()
 
     flat = neural.init_params(layers, SEED)

@@ -355,6 +355,10 @@ def register_initial_functions(spark: SparkSession) -> None:
     spark.udf.register("first_initial_row", first_initial_row_udf)
 
 
+#: Stands for null in the CSV files, where an empty field is an empty text.
+NULL_MARK = "\\N"
+
+
 def stage_listings_csv(listings: DataFrame, path: str) -> None:
     """Write listings as quoted CSV with a header; quotes are doubled and newlines stay inside fields."""
     (
@@ -362,6 +366,10 @@ def stage_listings_csv(listings: DataFrame, path: str) -> None:
         .option("header", True)
         .option("quoteAll", True)
         .option("escape", '"')
+        .option("nullValue", NULL_MARK)
+        .option("emptyValue", "")
+        .option("ignoreLeadingWhiteSpace", False)
+        .option("ignoreTrailingWhiteSpace", False)
         .csv(path)
     )
 
@@ -386,6 +394,8 @@ def listings_multiline_initials(spark: SparkSession, data_dir: str) -> DataFrame
         .option("multiLine", True)
         .option("quote", '"')
         .option("escape", '"')
+        .option("nullValue", NULL_MARK)
+        .option("emptyValue", "")
         .csv(f"{root}/csv")
         .na.drop(subset=cols)
     )

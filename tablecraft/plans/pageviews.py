@@ -36,6 +36,8 @@ def stage_as_tsv(df: DataFrame, path: str, min_files: int = 4) -> None:
         .option("sep", "\t")
         .option("header", True)
         .option("nullValue", "")
+        .option("ignoreLeadingWhiteSpace", False)
+        .option("ignoreTrailingWhiteSpace", False)
         .csv(path)
     )
 

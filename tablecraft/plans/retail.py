@@ -18,8 +18,7 @@ from tablecraft.functions.timefmt import parse_invoice_date
 from tablecraft.operators.merge import merge_accumulate, merge_replace
 from tablecraft.operators.reconcile import check_batch_fits
 from tablecraft.operators.versioned import VersionedTable, retention_report
-from tablecraft.operators.joins import bounded_broadcast
-from tablecraft.sources.files import query_path, quote_ident, read_parquet, write_parquet, write_partitioned
+from tablecraft.sources.files import query_path, quote_ident, read_parquet, release_name, write_parquet, write_partitioned
 from tablecraft.sources.schemas import INVOICE_LINES
 from tablecraft.workspace import run_folder, shared_root, table_path
 
@@ -191,7 +190,7 @@ def stock_code_lookup(spark: SparkSession, data_dir: str, code: int = 22837) ->
     """
     lines = read_invoice_lines(spark, data_dir)
     return lines.where(F.col("stock_code").contains(str(abs(int(code))))).where(
-        whole_number("stock_code") == F.lit(int(code))
+        ~F.col("stock_code").rlike("[+-]") & (whole_number("stock_code") == F.lit(int(code)))
     )
 
 
@@ -201,7 +200,7 @@ def register_partitioned_table(
     """Name an existing partitioned Parquet folder as an external table with a declared schema."""
     cols = ", ".join(f"{quote_ident(f.name)} {f.dataType.simpleString()}" for f in schema.fields)
     parts = ", ".join(quote_ident(c) for c in partition_cols)
-    spark.sql(f"DROP TABLE IF EXISTS {quote_ident(name)}")
+    release_name(spark, name)
     spark.sql(
         f"CREATE TABLE {quote_ident(name)} ({cols}) USING parquet "
         f"PARTITIONED BY ({parts}) LOCATION '{path}'"
@@ -224,8 +223,9 @@ def ingest_retail_lines(spark: SparkSession, data_dir: str, table_name: str = "r
 
 def retail_lines_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
     """Raw order lines loaded into a country-partitioned, catalog-registered table, read back by name."""
-    name, _ = ingest_retail_lines(spark, data_dir)
-    return spark.table(name).select(*INVOICE_LINES.fieldNames())
+    _, path = ingest_retail_lines(spark, data_dir)
+    # Read from this run's folder: the name may point elsewhere after a later run.
+    return spark.read.schema(INVOICE_LINES).parquet(path).select(*INVOICE_LINES.fieldNames())
 
 
 def retail_lines_by_path(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -249,12 +249,12 @@ def order_lines_by_nation(spark: SparkSession, data_dir: str) -> DataFrame:
 
     nations = t("nation").select("n_nationkey", "n_name")
     supplier_nation = t("supplier").select("s_suppkey", "s_nationkey").join(
-        bounded_broadcast(nations), F.col("s_nationkey") == F.col("n_nationkey")
+        nations, F.col("s_nationkey") == F.col("n_nationkey")
     )
     per_order = (
         t("lineitem")
         .select("l_orderkey", "l_suppkey")
-        .join(bounded_broadcast(supplier_nation), F.col("l_suppkey") == F.col("s_suppkey"))
+        .join(supplier_nation, F.col("l_suppkey") == F.col("s_suppkey"))
         .groupBy("l_orderkey", "n_name")
         .agg(F.count(F.lit(1)).alias("lines"))
     )
@@ -280,7 +280,7 @@ def retail_lines_append(spark: SparkSession, data_dir: str) -> DataFrame:
     write_partitioned(batch, path, ["country"], mode="append")
     spark.catalog.recoverPartitions(name)
     spark.catalog.refreshTable(name)
-    return spark.table(name).select(*INVOICE_LINES.fieldNames())
+    return spark.read.schema(INVOICE_LINES).parquet(path).select(*INVOICE_LINES.fieldNames())
 
 
 def retail_corrections_upsert(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -137,7 +137,7 @@ def tumor_tune_classifier(spark: SparkSession, data_dir: str) -> DataFrame:
     grid = [{lr.regParam: r, lr.fitIntercept: fi} for r in (0.0, 0.2, 0.8, 1.0) for fi in (True, False)]
     evaluator = BinaryClassificationEvaluator(labelCol="label", rawPredictionCol="rawPrediction", numBins=0)
     cv = CrossValidator(
-        estimator=lr, estimatorParamMaps=grid, evaluator=evaluator, numFolds=3, foldCol="fold", parallelism=4
+        estimator=lr, estimatorParamMaps=grid, evaluator=evaluator, numFolds=3, foldCol="fold", parallelism=1
     )
     model = cv.fit(rows.where(F.col("split") == "train"))
     metrics = list(model.avgMetrics)

@@ -131,6 +131,14 @@ def quote_ident(name: str) -> str:
     return "`" + name.replace("`", "``") + "`"
 
 
+def release_name(spark: SparkSession, name: str) -> None:
+    """Free a catalog name whose files the catalog does not own; a managed table of that name is an error."""
+    if spark.catalog.tableExists(quote_ident(name)):
+        if spark.catalog.getTable(quote_ident(name)).tableType == "MANAGED":
+            raise ValueError(f"{name} is a managed table; dropping it would delete its data")
+        spark.sql(f"DROP TABLE {quote_ident(name)}")
+
+
 def register_external_table(
     spark: SparkSession, name: str, path: str, partition_cols: list[str] | None = None
 ) -> DataFrame:
@@ -139,7 +147,7 @@ def register_external_table(
     The table inherits the files' schema and partition folders. Dropping the
     name later keeps the files, because the catalog does not own them.
     """
-    spark.sql(f"DROP TABLE IF EXISTS {quote_ident(name)}")
+    release_name(spark, name)
     spark.catalog.createTable(name, path=path, source="parquet")
     if partition_cols:
         spark.catalog.recoverPartitions(name)

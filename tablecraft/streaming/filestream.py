@@ -16,7 +16,7 @@ from collections.abc import Callable
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
-from tablecraft.sources.files import quote_ident
+from tablecraft.sources.files import quote_ident, release_name
 
 
 def file_stream(
@@ -89,7 +89,7 @@ def register_stream_output(
     """Name a stream's Parquet output folder, with its declared schema, so SQL can query it."""
     cols = ", ".join(f"{quote_ident(f.name)} {f.dataType.simpleString()}" for f in schema.fields)
     parts = f" PARTITIONED BY ({', '.join(quote_ident(c) for c in partition_cols)})" if partition_cols else ""
-    spark.sql(f"DROP TABLE IF EXISTS {quote_ident(table_name)}")
+    release_name(spark, table_name)
     spark.sql(f"CREATE TABLE {quote_ident(table_name)} ({cols}) USING parquet{parts} LOCATION '{output_path}'")
 
 

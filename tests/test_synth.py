@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import functions as F
 
-from tablecraft.operators.joins import bounded_broadcast, join_positional
+from tablecraft.operators.joins import join_positional
 from tablecraft.operators.synth import US_STATES, Synth
 
 
@@ -59,12 +59,8 @@ def test_duplicates_repeat_a_share_of_rows(spark):
     assert df.groupBy("id").count().where(F.col("count") > 2).isEmpty()
 
 
-def test_positional_join_and_bounded_broadcast(spark):
+def test_positional_join(spark):
     left = spark.createDataFrame([(30,), (10,), (20,)], "a int")
     right = spark.createDataFrame([("z",), ("x",), ("y",), ("w",)], "b string")
     out = sorted((r["position"], r["a"], r["b"]) for r in join_positional(left, right, [F.col("a")], [F.col("b")]).collect())
     assert out == [(1, 10, "w"), (2, 20, "x"), (3, 30, "y")]
-    small = bounded_broadcast(spark.range(5), max_rows=10)
-    big = bounded_broadcast(spark.range(50), max_rows=10)
-    assert "broadcast" in small._jdf.queryExecution().analyzed().toString().lower()
-    assert "broadcast" not in big._jdf.queryExecution().analyzed().toString().lower()
