@@ -8,7 +8,7 @@ million; sets that fit their sketch never miss), while sets that merely share
 a passage seldom do. Where lists are long, their members are first compared
 with the list's best connected member only, so a large group of near copies
 falls into place without comparing its pairs; then the members of each list
-that still lie in different groups are compared. Sizes and a 128-bit outline
+that still lie in different groups are compared. Sizes, parities and an outline
 of the sets rule out most pairs inside the join; the rest are judged by the
 sketch of their union and confirmed on the full sets.
 """
@@ -16,6 +16,8 @@ sketch of their union and confirmed on the full sets.
 from __future__ import annotations
 
 from collections.abc import Iterable, Iterator
+from functools import reduce
+from operator import add
 
 import numpy as np
 import pyarrow as pa
@@ -34,6 +36,8 @@ RUN = 4
 OUTLINE_BITS = 36
 #: Smaller sets have no telling outline.
 OUTLINED = 32
+#: 512 parity bits of each set, as eight numbers.
+PARITIES = tuple(f"parity_{i}" for i in range(8))
 
 
 def shingle_sets(texts: pa.Array) -> Iterator[np.ndarray]:
@@ -66,6 +70,13 @@ def outline(values: np.ndarray) -> tuple[int, int]:
     return first, second
 
 
+def parities(values: np.ndarray) -> np.ndarray:
+    """Whether an odd number of hashes falls on each of 512 places; two sets differ in no more places than in members."""
+    places = 64 * len(PARITIES)
+    odd = np.bincount((values % np.uint64(places)).astype(np.int64), minlength=places) % 2
+    return np.packbits(odd.astype(np.uint8)).view(np.int64)
+
+
 def run_keys(sketch: np.ndarray, n: int) -> np.ndarray:
     """Hashes of all runs of sketch values; where the sketch is the whole set, the last value is followed by the first."""
     if len(sketch) < RUN:
@@ -82,17 +93,20 @@ def _sketches(docs: DataFrame, key: str) -> DataFrame:
 
     def sketch(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for part in text_slices(batches):
-            sizes, ids, sketches, outlines = [], [], [], []
+            sizes, ids, sketches, outlines, odd = [], [], [], [], []
             for values in shingle_sets(part.column("text")):
                 sizes.append(len(values))
                 ids.append(set_id(values) if len(values) else None)
                 sketches.append(values[:SKETCH].tobytes())
                 outlines.append(outline(values) if len(values) >= OUTLINED else (0, 0))
+                odd.append(parities(values))
             first, second = np.array(outlines, np.int64).reshape(-1, 2).T
             columns = [part.column(key), part.column("text_hash"), pa.array(sizes, pa.int64()), pa.array(ids, pa.binary()), pa.array(sketches, pa.binary()), pa.array(first), pa.array(second)]
-            yield pa.RecordBatch.from_arrays(columns, [key, "text_hash", "n_shingles", "set_id", "sketch", "outline_1", "outline_2"])
+            columns += [pa.array(bits) for bits in np.array(odd, np.int64).reshape(-1, len(PARITIES)).T]
+            yield pa.RecordBatch.from_arrays(columns, [key, "text_hash", "n_shingles", "set_id", "sketch", "outline_1", "outline_2", *PARITIES])
 
-    schema = f"`{key}` {key_type}, text_hash long, n_shingles long, set_id binary, sketch binary, outline_1 long, outline_2 long"
+    schema = f"`{key}` {key_type}, text_hash long, n_shingles long, set_id binary, sketch binary, outline_1 long, outline_2 long, "
+    schema += ", ".join(f"{name} long" for name in PARITIES)
     return docs.select(key, "text", F.xxhash64("text").alias("text_hash")).mapInArrow(sketch, schema)
 
 
@@ -162,19 +176,24 @@ def near_duplicates(docs: DataFrame, key: str = "doc_id", threshold: float = 0.8
         return spark.read.parquet(f"{folder}/{name}")
 
     rows = stored(_sketches(docs, key), "sketches")
-    described = ("text_hash", "n_shingles", "sketch", "outline_1", "outline_2")
+    described = ("text_hash", "n_shingles", "sketch", "outline_1", "outline_2", *PARITIES)
     sets = stored(rows.where("n_shingles > 0").groupBy("set_id").agg(*(F.min_by(c, "text_hash").alias(c) for c in described)), "sets")
     index = _index(sets)
     lists = stored(index.join(index.groupBy("run").count().where("count > 1"), "run"), "lists")
     n_entries = lists.count()
     members = lists.groupBy(F.col("id").alias("set_id")).agg(F.sum("count").alias("standing")).join(sets.drop("sketch", "text_hash"), "set_id")
-    member = F.struct("standing", F.col("set_id").alias("id"), "n_shingles", "outline_1", "outline_2", F.col("set_id").alias("group"))
+    member = F.struct("standing", F.col("set_id").alias("id"), "n_shingles", "outline_1", "outline_2", *PARITIES, F.col("set_id").alias("group"))
     rest = lists.select("run", "id").join(members.select(F.col("set_id").alias("id"), member.alias("m")), "id").select("run", "m")
 
     def may_be_similar(a: Column, b: Column) -> Column:
-        apart = F.bit_count(a["outline_1"].bitwiseXOR(b["outline_1"])) + F.bit_count(a["outline_2"].bitwiseXOR(b["outline_2"]))
+        def differing(names: Iterable[str]) -> Column:
+            return reduce(add, (F.bit_count(a[name].bitwiseXOR(b[name])) for name in names))
+
         small, large = F.least(a["n_shingles"], b["n_shingles"]), F.greatest(a["n_shingles"], b["n_shingles"])
-        return (a["group"] != b["group"]) & (small >= threshold * large - 1e-6) & ((small < OUTLINED) | (apart <= OUTLINE_BITS))
+        # Sets of this similarity differ in at most so many members, and so in at most so many parities.
+        most = (1 - threshold) / (1 + threshold) * (small + large) + 1e-6
+        alike = (small < OUTLINED) | (differing(("outline_1", "outline_2")) <= OUTLINE_BITS)
+        return (a["group"] != b["group"]) & (small >= threshold * large - 1e-6) & (differing(PARITIES) <= most) & alike
 
     groups, before, step = None, None, 0
     while n_entries:

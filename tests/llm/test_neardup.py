@@ -1,10 +1,11 @@
 import random
 import re
 
+import numpy as np
 from llm.rows import WORDS, documents, empty, prose
 
 from tablecraft.llm.components import connected_components
-from tablecraft.llm.neardup import near_duplicates
+from tablecraft.llm.neardup import near_duplicates, parities
 
 
 def brute_groups(rows, percent):
@@ -68,3 +69,13 @@ def test_components_of_a_long_chain(spark, tmp_path):
 
 def test_empty_table(spark):
     assert near_duplicates(empty(spark)).collect() == []
+
+
+def test_sets_differ_in_no_more_parities_than_members():
+    rng = np.random.default_rng(5)
+    for size, changed in ((3, 0), (40, 2), (150, 20), (5000, 300)):
+        a = rng.integers(0, 2**63, size, np.uint64)
+        b = np.concatenate([a[changed:], rng.integers(0, 2**63, changed, np.uint64)])
+        apart = sum(int(x).bit_count() for x in (parities(a) ^ parities(b)).view(np.uint64))
+        assert apart <= 2 * changed
+        assert changed > 20 or apart >= changed
