@@ -2,6 +2,10 @@
 
 from __future__ import annotations
 
+from collections.abc import Iterator
+from functools import reduce
+from operator import and_
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StringType, StructField, StructType
@@ -9,21 +13,37 @@ from pyspark.sql.types import StringType, StructField, StructType
 CORRUPT = "corrupt_record"
 
 
+def _text_paths(schema: StructType, parent: str) -> Iterator[str]:
+    """JSON paths of all text fields, those of nested objects included."""
+    for declared in schema.fields:
+        path = f"{parent}['{declared.name}']"
+        if isinstance(declared.dataType, StructType):
+            yield from _text_paths(declared.dataType, path)
+        elif isinstance(declared.dataType, StringType):
+            yield path
+
+
 def parse_json_column(df: DataFrame, text_col: str, schema: StructType, out: str = "parsed") -> DataFrame:
     """Add ``out`` (the parsed struct) and ``corrupt_record`` to ``df``.
 
-    A text is malformed when it is not a JSON object or when a present
-    field's JSON type does not fit its declared type (a quoted number for an
-    int, text for a boolean). Then every parsed field is null and
-    ``corrupt_record`` holds the text; otherwise ``corrupt_record`` is null.
-    A missing field is simply null. Parsing runs in the JVM, one pass.
+    A text is malformed when it is not one complete JSON object (text after
+    the object and repeated names included) or when a present field's JSON
+    type does not fit its declared type (a quoted number for an int, a number
+    for a text). Then every parsed field is null and ``corrupt_record`` holds
+    the text; otherwise ``corrupt_record`` is null. A missing field is simply
+    null. Parsing runs in the JVM.
     """
     with_corrupt = StructType(list(schema.fields) + [StructField(CORRUPT, StringType(), True)])
     parsed = F.from_json(
         F.col(text_col), with_corrupt, {"mode": "PERMISSIVE", "columnNameOfCorruptRecord": CORRUPT}
     )
     staged = df.withColumn("__j", parsed)
-    bad = F.col("__j").isNull() | F.col(f"__j.{CORRUPT}").isNotNull()
+    # Inside brackets, anything that follows the object breaks the array or adds an element.
+    whole = F.try_parse_json(F.concat(F.lit("["), F.col(text_col), F.lit("]")))
+    one_object = F.variant_get(whole, "$[0]", "variant").isNotNull() & F.variant_get(whole, "$[1]", "variant").isNull()
+    texts_fit = [F.coalesce(F.schema_of_variant(F.variant_get(whole, path, "variant")).isin("STRING", "VOID"), F.lit(True)) for path in _text_paths(schema, "$[0]")]
+    sound = reduce(and_, texts_fit, F.coalesce(one_object, F.lit(False)))
+    bad = F.col("__j").isNull() | F.col(f"__j.{CORRUPT}").isNotNull() | ~sound
     fields = [F.col(f"__j.{f.name}").alias(f.name) for f in schema.fields]
     return (
         staged.withColumn(out, F.when(~bad, F.struct(*fields)))

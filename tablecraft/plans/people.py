@@ -3,16 +3,16 @@
 from __future__ import annotations
 
 import pandas as pd
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StringType
 
 from tablecraft.functions.fingerprint import fingerprint, value_text
-from tablecraft.functions.text import lower_case, remove_chars, title_case
 from tablecraft.functions.keyed import keyed_uniform
-from tablecraft.operators.joins import join_positional
+from tablecraft.functions.synthetic import US_STATES, badge_code, delivered_again, one_of, pronounceable, share, whole_between
+from tablecraft.functions.text import format_currency, lower_case, remove_chars, title_case
+from tablecraft.functions.timefmt import format_epoch_seconds
 from tablecraft.operators.ordering import global_row_number
-from tablecraft.operators.synth import Synth
 from tablecraft.sources.files import write_n_files
 from tablecraft.workspace import run_folder, table_path
 
@@ -121,60 +121,49 @@ _HIRE_START, _HIRE_END = 1262304000, 1704067200
 def people_synthetic_twin(spark: SparkSession, data_dir: str, seed: int = 42) -> DataFrame:
     """A shareable twin of the register: real gender, birth year and salary band, synthetic identities.
 
-    Synthetic identity rows are generated per register row from keyed
-    draws, then paired by position with the real attributes taken in a
-    keyed shuffled order, so no synthetic identity can be traced back to
-    the person whose attributes it carries.
+    The real attributes are numbered in a keyed shuffled order, and the
+    identity is made up from that number alone, so it cannot be traced back
+    to the person whose attributes it carries. A fifth of the mottos is null.
     """
     people = read_people(spark, data_dir)
-    attrs = people.select(
+    whole_row = F.concat_ws("|", *[F.coalesce(F.col(c).cast("string"), F.lit("")) for c in COLUMNS])
+    attributes = people.select(
         "gender",
         F.substring("birthDate", 1, 4).cast("int").alias("birth_year"),
         (F.round(F.col("salary") / F.lit(1000)) * F.lit(1000)).cast("bigint").alias("salary_band"),
-        keyed_uniform(F.concat_ws("|", *[F.coalesce(F.col(c).cast("string"), F.lit("")) for c in COLUMNS]), seed).alias(
-            "__draw"
-        ),
+        keyed_uniform(whole_row, seed).alias("__draw"),
         F.xxhash64(*COLUMNS).alias("__tie"),
     )
-    numbered = global_row_number(people.select(*COLUMNS), [F.col(c).asc_nulls_first() for c in COLUMNS], "employee_id")
-    identities = (
-        Synth(numbered.select("employee_id"), "employee_id", seed)
-        .names("full_name")
-        .tokens("employee_code", 9, 20)
-        .states("state")
-        .integers("zero_to_100", 0, 100)
-        .proportions("prob")
-        .booleans("is_ok", 0.8)
-        .price_strings("bonus", 100, 5000)
-        .timestamps("hired_at", _HIRE_START, _HIRE_END)
-        .date_strings("hired_on", _HIRE_START, _HIRE_END)
-        .words("motto", 5)
-        .word_arrays("tags", 3)
-        .make_null("motto", 0.2)
-        .df
-    )
-    paired = join_positional(
-        attrs, identities, [F.col("__draw"), F.col("__tie")], [F.col("employee_id")]
-    )
-    return paired.select(
+    shuffled = global_row_number(attributes, [F.col("__draw"), F.col("__tie")], "employee_id")
+
+    def drawn(purpose: str) -> Column:
+        return share("employee_id", purpose, seed)
+
+    hired_at = whole_between(drawn("hired"), _HIRE_START, _HIRE_END - 1)
+    return shuffled.select(
         "employee_id",
-        "full_name",
-        "employee_code",
+        F.initcap(F.array_join(pronounceable("employee_id", "name", seed, 2), " ")).alias("full_name"),
+        badge_code("employee_id", "badge", seed, 9, 20).alias("employee_code"),
         "gender",
         "birth_year",
         "salary_band",
-        "state",
-        "zero_to_100",
-        "prob",
-        "is_ok",
-        "bonus",
-        "hired_at",
-        "hired_on",
-        "motto",
-        "tags",
+        one_of(drawn("state"), US_STATES).alias("state"),
+        whole_between(drawn("rating"), 0, 100).cast("int").alias("zero_to_100"),
+        (F.floor(drawn("probability") * F.lit(1e6)) / F.lit(1e6)).alias("prob"),
+        (drawn("ok") < F.lit(0.8)).alias("is_ok"),
+        format_currency(whole_between(drawn("bonus"), 10_000, 500_000) / F.lit(100)).alias("bonus"),
+        hired_at.alias("hired_at"),
+        format_epoch_seconds(hired_at, "yyyy-MM-dd").alias("hired_on"),
+        F.when(drawn("motto given") >= F.lit(0.2), F.array_join(pronounceable("employee_id", "motto", seed, 5), " ")).alias("motto"),
+        pronounceable("employee_id", "tags", seed, 3).alias("tags"),
     )
 
 
+def people_twin_deliveries(spark: SparkSession, data_dir: str, seed: int = 42, repeated: float = 0.1) -> DataFrame:
+    """The synthetic twin as a feed that delivers about a tenth of its rows twice, to try de-duplication on."""
+    return delivered_again(people_synthetic_twin(spark, data_dir, seed), "employee_id", seed, repeated)
+
+
 # ---------------------------------------------------------------------------
 # Reference SQL (DuckDB).
 
