@@ -22,7 +22,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tablecraft.llm.words import mix, split_words, text_slices, word_hashes
+from tablecraft.llm.words import BLOCK, mix, split_words, text_slices, word_hashes
 from tablecraft.workspace import run_folder, table_path
 
 #: The token that ends every text, and stands before its first word.
@@ -36,12 +36,18 @@ PART_ENTRIES = 1_500_000
 PRIOR = 4.0
 
 
-def pair_hashes(tokens: np.ndarray, ends: np.ndarray) -> np.ndarray:
-    """A hash of each token with the one before it; the first of a text follows ``END``."""
-    before = np.empty_like(tokens)
-    before[1:] = tokens[:-1]
-    before[np.concatenate([[0], ends[:-1]])] = END
-    return mix(mix(before) ^ tokens)
+def pair_blocks(words: np.ndarray, codes: np.ndarray, ends: np.ndarray) -> Iterator[tuple[np.ndarray, np.ndarray, np.ndarray]]:
+    """Tokens block by block: their codes, the codes of the tokens before them, and hashes of these pairs.
+
+    The first token of a text follows ``END``. Blocks keep the memory that each step touches small.
+    """
+    previous = np.empty_like(codes)
+    previous[1:] = codes[:-1]
+    previous[np.concatenate([[0], ends[:-1]])] = np.searchsorted(words, END)
+    mixed = mix(words)
+    for start in range(0, len(codes), BLOCK):
+        own, before = codes[start : start + BLOCK], previous[start : start + BLOCK]
+        yield own, before, mix(mixed[before] ^ words[own])
 
 
 def _parts(keys: np.ndarray, counts: np.ndarray, n_parts: int) -> Iterator[tuple[int, np.ndarray, np.ndarray]]:
@@ -73,19 +79,24 @@ def filter_segment(keys: np.ndarray, counts: np.ndarray, n_parts: int) -> tuple[
     return np.packbits(bits).tobytes(), skipped
 
 
-def probe_counts(segments: list[tuple[np.ndarray, int]], keys: np.ndarray) -> np.ndarray:
-    """Estimated counts of sorted pair hashes by repeated membership probes; 0 for pairs not found."""
+def probe_counts(bits: np.ndarray, skipped: np.ndarray, keys: np.ndarray) -> np.ndarray:
+    """Estimated counts of pair hashes by repeated membership probes; 0 for pairs not found.
+
+    ``bits`` holds the segments of all parts end to end, ``skipped`` the number of levels left out of each.
+    """
     found = np.zeros(len(keys))
-    n_parts = len(segments)
-    for part, own, counts in _parts(keys, found, n_parts):  # counts are views into found
-        bits, skipped = segments[part]
-        alive, level = np.arange(len(own)), skipped + 1
-        while len(alive):
-            slots = filter_slots(own[alive], level, n_parts)
-            hit = ((bits[slots >> np.uint64(3)] >> (np.uint64(7) - (slots & np.uint64(7))).astype(np.uint8)) & 1).all(axis=0)
-            alive = alive[hit]
-            counts[alive] = 1.0 if level == 1 else 1.5 * 2.0 ** (level - 1) - 0.5
-            level += 1
+    n_parts = len(skipped)
+    part = keys >> np.uint64(64 - n_parts.bit_length() + 1)
+    offset, lowest = part * np.uint64(FILTER_BITS // n_parts), skipped[part]
+    alive, level = np.arange(len(keys)), int(skipped.min()) + 1
+    while len(alive):
+        waiting = lowest[alive] >= level  # their part begins at a higher level
+        asked = alive[~waiting]
+        slots = filter_slots(keys[asked], level, n_parts) + offset[asked]
+        hit = ((bits[slots >> np.uint64(3)] >> (np.uint64(7) - (slots & np.uint64(7))).astype(np.uint8)) & 1).all(axis=0)
+        found[asked[hit]] = 1.5 * 2.0 ** (level - 1) - 0.5
+        alive = np.concatenate([alive[waiting], asked[hit]])
+        level += 1
     return found
 
 
@@ -100,7 +111,7 @@ def _chunks(docs: DataFrame, key: str, training: Column) -> DataFrame:
             order = np.argsort(known)
             place = np.empty(len(known), np.int32)
             place[order] = np.arange(len(known))
-            codes = place[np.insert(words.codes.astype(np.int64), words.ends, len(known) - 1)]
+            codes = place[np.insert(words.codes, words.ends, len(known) - 1)]
             in_training = part.column("training").to_numpy(zero_copy_only=False).astype(bool)
             counts = np.bincount(codes[np.repeat(in_training, np.diff(ends, prepend=0))], minlength=len(known))
             blobs = [known[order].tobytes(), counts.astype(np.int32).tobytes(), pa.compress(codes.tobytes(), "zstd", asbytes=True), ends.astype(np.int64).tobytes()]
@@ -138,7 +149,8 @@ def _pair_parts(chunks: DataFrame, n_parts: int) -> DataFrame:
         for batch in batches:
             for row in range(batch.num_rows):
                 ends = _array(batch, "ends", row, np.int64)
-                pairs = pair_hashes(_array(batch, "words", row, np.uint64)[_codes(batch, row, ends)], ends)
+                blocks = pair_blocks(_array(batch, "words", row, np.uint64), _codes(batch, row, ends), ends)
+                pairs = np.concatenate([hashes for _, _, hashes in blocks])
                 in_training = np.array(batch.column("training")[row].as_py(), bool)
                 keys, counts = np.unique(pairs[np.repeat(in_training, np.diff(ends, prepend=0))], return_counts=True)
                 for part, own, times in _parts(keys, counts.astype(np.int32), n_parts):
@@ -194,24 +206,24 @@ def score_texts(docs: DataFrame, training: Column, key: str = "doc_id") -> DataF
     none = (bytes(FILTER_BITS // n_parts // 8), 0)
     held = {row.part: (bytes(row.bits), row.skipped) for row in pairs.toLocalIterator()}
     # FILTER_BITS bits in all, whatever the size of the corpus.
-    shared = spark.sparkContext.broadcast([held.pop(part, none) for part in range(n_parts)])
+    segments = [held.pop(part, none) for part in range(n_parts)]
+    shared = spark.sparkContext.broadcast((b"".join(bits for bits, _ in segments), [skipped for _, skipped in segments]))
 
     def score(asked: pa.Table, answered: pa.Table) -> pa.Table:
-        segments = [(np.frombuffer(bits, np.uint8), skipped) for bits, skipped in shared.value]
+        bits, skipped = shared.value
         ordered = answered.sort_by("part").column("totals").to_pylist()
         counts = np.concatenate([np.frombuffer(t, np.int64) for t in ordered]).astype(np.float64)
         ends = _array(asked, "ends", 0, np.int64)
         codes = _codes(asked, 0, ends)
         words = _array(asked, "words", 0, np.uint64)
-        alone = ((counts + 0.1) / (train_tokens + 0.1 * (distinct + 1)))[codes]
-        keys, inverse = np.unique(pair_hashes(words[codes], ends), return_inverse=True)
+        alone = (counts + 0.1) / (train_tokens + 0.1 * (distinct + 1))
+        filled, left_out = np.frombuffer(bits, np.uint8), np.array(skipped)
+        scores = []
+        for own, before, pairs in pair_blocks(words, codes, ends):
+            together = np.minimum(np.minimum(probe_counts(filled, left_out, pairs), counts[before]), counts[own])
+            scores.append(np.log10((together + PRIOR * alone[own]) / (counts[before] + PRIOR)))
         starts = np.concatenate([[0], ends[:-1]])
-        before = np.empty(len(codes))
-        before[1:] = counts[codes[:-1]]
-        before[starts] = counts[np.searchsorted(words, END)]
-        together = np.minimum(np.minimum(probe_counts(segments, keys)[inverse], before), counts[codes])
-        smoothed = (together + PRIOR * alone) / (before + PRIOR)
-        sums = [np.add.reduceat(values, starts) for values in (counts[codes] > 0, np.log10(alone), np.log10(smoothed))]
+        sums = [np.add.reduceat(values, starts) for values in ((counts > 0)[codes], np.log10(alone)[codes], np.concatenate(scores))]
         columns = [pa.array(np.diff(ends, prepend=0)), pa.array(sums[0].astype(np.int64)), pa.array(np.full(len(ends), train_tokens, np.int64)), *map(pa.array, sums[1:])]
         flat = asked.column("keys").combine_chunks().flatten()
         return pa.table([flat, *columns], [key, "n_tokens", "n_known", "train_tokens", "base_score", "score"])

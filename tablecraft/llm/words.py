@@ -16,6 +16,8 @@ import pyarrow as pa
 import pyarrow.compute as pc
 
 SLICE_BYTES = 12 << 20
+#: Values that array code works on at a time.
+BLOCK = 1 << 14
 
 
 def text_slices(batches: Iterable[pa.RecordBatch], column: str = "text", max_bytes: int = SLICE_BYTES) -> Iterator[pa.RecordBatch]:
@@ -76,11 +78,19 @@ def split_words(texts: pa.Array, lower: bool = False) -> Words:
 
 def mix(values: np.ndarray) -> np.ndarray:
     """A bijective scramble of 64-bit integers (the finaliser of splitmix64)."""
+    mixed = np.array(values, np.uint64)
+    flat = mixed.reshape(-1)
     with np.errstate(over="ignore"):
-        x = values.astype(np.uint64) + np.uint64(0x9E3779B97F4A7C15)
-        x = (x ^ (x >> np.uint64(30))) * np.uint64(0xBF58476D1CE4E5B9)
-        x = (x ^ (x >> np.uint64(27))) * np.uint64(0x94D049BB133111EB)
-        return x ^ (x >> np.uint64(31))
+        # In place and block by block, so that the steps stay in the processor's cache.
+        for start in range(0, len(flat), BLOCK):
+            x = flat[start : start + BLOCK]
+            x += np.uint64(0x9E3779B97F4A7C15)
+            x ^= x >> np.uint64(30)
+            x *= np.uint64(0xBF58476D1CE4E5B9)
+            x ^= x >> np.uint64(27)
+            x *= np.uint64(0x94D049BB133111EB)
+            x ^= x >> np.uint64(31)
+    return mixed[()]
 
 
 def word_hashes(vocabulary: pa.Array) -> np.ndarray:

@@ -34,12 +34,12 @@ def test_filter_returns_quantised_counts():
     keys = np.sort(mix(np.arange(50_000, dtype=np.uint64)) >> np.uint64(4))  # all in the first of 16 parts
     counts = np.where(np.arange(50_000) % 10, 1, 100)
     bits, skipped = filter_segment(keys, counts, 16)
-    segments = [(np.frombuffer(bits, np.uint8), skipped)] * 16
-    found = probe_counts(segments, keys)
+    whole = np.tile(np.frombuffer(bits, np.uint8), 16), np.full(16, skipped)
+    found = probe_counts(*whole, keys)
     assert skipped == 0
     assert (found >= np.where(counts == 1, 1, 64)).all() and np.mean(found[counts == 1] == 1) > 0.98
     missing = np.sort(mix(np.arange(50_000, 90_000, dtype=np.uint64)) >> np.uint64(4))
-    assert np.mean(probe_counts(segments, missing) > 0) < 0.01
+    assert np.mean(probe_counts(*whole, missing) > 0) < 0.01
 
 
 def test_empty_table(spark):
