@@ -10,6 +10,9 @@ import re
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
+
+from tablecraft.sources.files import read_parquet
 
 ONE_GB = 1 << 30
 
@@ -48,35 +51,40 @@ def _rows_per_file(spark: SparkSession, path: str, target_bytes: int) -> int:
     return max(int(target_bytes // bytes_per_row), 1)
 
 
+def _placed_rows(spark: SparkSession, path: str, schema: StructType | None) -> DataFrame:
+    """A stored table with ``__place``, a hash of each row's file and position: it spreads even repeated rows, and a retried task finds it unchanged."""
+    return read_parquet(spark, path, schema).select("*", F.xxhash64("_metadata.file_path", "_metadata.row_index").alias("__place"))
+
+
 def compact(
     spark: SparkSession,
     source_path: str,
     target_path: str,
     partition_cols: list[str],
     target_file_bytes: int = ONE_GB,
+    schema: StructType | None = None,
 ) -> None:
     """Rewrite a partitioned table into fewer, larger files at ``target_path``.
 
     Each partition value is spread over ``ceil(rows / rows_per_file)`` file
-    slots (rows pick a slot by a hash of their contents, so a retried task
-    writes the same rows), and the data is shuffled on (partition, slot).
+    slots (rows pick a slot by a hash of their place in the old files), and the data is shuffled on (partition, slot).
     A hot partition therefore becomes several tasks writing files of at
     most ``target_file_bytes`` instead of one task writing a huge file.
+    Without a ``schema`` the types of partition values are guessed from the
+    folder names, so text such as ``007`` would turn into a number.
     """
     rows_per_file = _rows_per_file(spark, source_path, target_file_bytes)
-    table = spark.read.parquet(source_path)
+    table = _placed_rows(spark, source_path, schema)
     slots = table.groupBy(*partition_cols).agg(
         F.greatest(F.lit(1), F.ceil(F.count(F.lit(1)) / F.lit(rows_per_file))).cast("int").alias("__slots")
     ).select(*[F.col(c).alias(f"__p_{c}") for c in partition_cols], "__slots")
-    # One row per partition value: small enough to broadcast.
     on = [F.col(c).eqNullSafe(F.col(f"__p_{c}")) for c in partition_cols]
-    with_slot = table.join(F.broadcast(slots), on).select(*table.columns, "__slots")
-    content_hash = F.xxhash64(*[F.col(c) for c in table.columns])
-    laid_out = with_slot.withColumn("__slot", F.pmod(content_hash, F.col("__slots"))).repartition(
+    with_slot = table.join(slots, on).select(*table.columns, "__slots")
+    laid_out = with_slot.withColumn("__slot", F.pmod("__place", F.col("__slots"))).repartition(
         *partition_cols, "__slot"
     )
     (
-        laid_out.drop("__slots", "__slot")
+        laid_out.drop("__slots", "__slot", "__place")
         .write.mode("errorifexists")
         .option("maxRecordsPerFile", rows_per_file)
         .partitionBy(*partition_cols)
@@ -120,6 +128,7 @@ def zorder(
     keys: list[str],
     bits: int = 10,
     target_file_bytes: int = ONE_GB,
+    schema: StructType | None = None,
 ) -> None:
     """Rewrite a partitioned table so rows with nearby key values share files.
 
@@ -130,20 +139,20 @@ def zorder(
     Z-order value, and rows are range-partitioned and sorted by
     (partition, z).
     Partition columns cannot be cluster keys: their rows already share a
-    folder.
+    folder. ``schema`` is as for ``compact``.
     """
     clash = [k for k in keys if k in partition_cols]
     if clash:
         raise ValueError(f"partition columns cannot be cluster keys: {clash}")
-    table = spark.read.parquet(source_path)
+    table = _placed_rows(spark, source_path, schema)
     rows_per_file = _rows_per_file(spark, source_path, target_file_bytes)
     n = max(int(spark.conf.get("spark.sql.shuffle.partitions")), table.rdd.getNumPartitions())
     if len(keys) == 1:
         order = [F.col(keys[0]).asc_nulls_first()]
-        # The random tiebreaker spreads a heavily repeated key value over
+        # The row's place as a tiebreaker spreads a heavily repeated key value over
         # several tasks; files still hold non-overlapping key ranges.
         laid_out = table.repartitionByRange(
-            n, *[F.col(c) for c in partition_cols], *order, F.rand(17)
+            n, *[F.col(c) for c in partition_cols], *order, "__place"
         ).sortWithinPartitions(*partition_cols, *order)
     else:
         staged = table
@@ -155,12 +164,12 @@ def zorder(
         z = _interleave(buckets, bits)
         laid_out = (
             staged.withColumn("__z", z)
-            .repartitionByRange(n, *[F.col(c) for c in partition_cols], F.col("__z"), F.rand(17))
+            .repartitionByRange(n, *[F.col(c) for c in partition_cols], F.col("__z"), "__place")
             .sortWithinPartitions(*partition_cols, "__z", *keys)
             .select(*table.columns)
         )
     (
-        laid_out.write.mode("errorifexists")
+        laid_out.drop("__place").write.mode("errorifexists")
         .option("maxRecordsPerFile", rows_per_file)
         .partitionBy(*partition_cols)
         .parquet(target_path)

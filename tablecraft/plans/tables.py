@@ -49,7 +49,7 @@ def compact_small_files(spark: SparkSession, data_dir: str, rows_per_small_file:
     """
     small = _lines_by_country(spark, data_dir, max_rows_per_file=rows_per_small_file)
     compacted = run_folder(spark, "lines_compacted") + "/table"
-    compact(spark, small, compacted, ["country"])
+    compact(spark, small, compacted, ["country"], schema=INVOICE_LINES)
     return spark.read.schema(INVOICE_LINES).parquet(compacted).select(*LINE_COLUMNS)
 
 
@@ -57,7 +57,7 @@ def zorder_cluster(spark: SparkSession, data_dir: str) -> DataFrame:
     """Order lines rewritten so nearby stock codes and customers share files, per country."""
     source = _lines_by_country(spark, data_dir)
     clustered = run_folder(spark, "lines_zorder") + "/table"
-    zorder(spark, source, clustered, ["country"], ["stock_code", "customer_id"])
+    zorder(spark, source, clustered, ["country"], ["stock_code", "customer_id"], schema=INVOICE_LINES)
     return spark.read.schema(INVOICE_LINES).parquet(clustered).select(*LINE_COLUMNS)
 
 

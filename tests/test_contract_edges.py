@@ -1,9 +1,13 @@
 """Edge cases of ingestion, appends, diffs and statistics, on rows made up for the tests."""
 
+from collections import Counter
+
 import pytest
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from tablecraft.operators.conform import SchemaMismatch
+from tablecraft.operators.maintenance import compact, zorder
 from tablecraft.operators.reconcile import append_enforced, diff_with_tolerance, table_diff
 from tablecraft.operators.stats import corr_with
 from tablecraft.plans import housing, retail, tumors
@@ -77,3 +81,14 @@ def test_cross_validation_runs_its_fits_one_after_another(spark, sf_small, monke
         with pytest.raises(Stop):
             call()
     assert seen == [1, 1]
+
+
+def test_rewrites_keep_partition_text_that_reads_as_a_number(spark, tmp_path):
+    schema = StructType.fromDDL("a int, b int, country string")
+    rows = [(1, 2, "007"), (1, 2, "007"), (3, None, "12"), (None, 4, None)]
+    spark.createDataFrame(rows, schema).write.partitionBy("country").parquet(f"{tmp_path}/old")
+    compact(spark, f"{tmp_path}/old", f"{tmp_path}/compacted", ["country"], schema=schema)
+    zorder(spark, f"{tmp_path}/old", f"{tmp_path}/clustered", ["country"], ["a", "b"], schema=schema)
+    for name in ("compacted", "clustered"):
+        found = spark.read.schema(schema).parquet(f"{tmp_path}/{name}").select("a", "b", "country")
+        assert Counter(map(tuple, found.collect())) == Counter(rows)
