@@ -1,15 +1,12 @@
-"""Language-model scores from word-pair counts held in a log-frequency Bloom filter.
+"""Language-model scores from counts of words and word pairs.
 
 Texts are tokenised once into chunks of word numbers. Words and pairs are
 counted per chunk, then by ranges of their hashes, so no word, however common,
-brings more than one entry per chunk. Word counts are exact and go back to the
-chunks that asked for them. Pair counts are quantised to powers of two: a pair
-of level n is entered n times, once for each level, and a count is read back by
-probing level after level until one is missing. The filter has a fixed size;
-where pairs outgrow it, the lowest levels are left out and those pairs fall
-back to word counts.
-
-Words are identified by 64-bit hashes.
+brings more than one entry per chunk. Each range sends the total counts back to
+the chunks that asked for them. All counts are exact and no task holds more than
+one range or one chunk, so scores do not depend on how large the corpus is.
+
+Words and pairs are identified by 64-bit hashes.
 """
 
 from __future__ import annotations
@@ -18,6 +15,7 @@ import uuid
 from collections.abc import Iterable, Iterator
 
 import numpy as np
+import pandas as pd
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -27,13 +25,12 @@ from tablecraft.workspace import run_folder, table_path
 
 #: The token that ends every text, and stands before its first word.
 END = np.uint64(0x656E64)
-FILTER_BITS = 1 << 29
-BITS_PER_ENTRY = 6
-PROBES = 3
 #: Entries that one task counts at a time, about.
 PART_ENTRIES = 1_500_000
 #: Weight of the word model, in counts of the preceding word.
 PRIOR = 4.0
+PARTS = "part long, chunk string, entries binary, counts binary"
+TOTALS = "chunk string, part long, size long, totals binary, n long, distinct long"
 
 
 def pair_blocks(words: np.ndarray, codes: np.ndarray, ends: np.ndarray) -> Iterator[tuple[np.ndarray, np.ndarray, np.ndarray]]:
@@ -50,54 +47,38 @@ def pair_blocks(words: np.ndarray, codes: np.ndarray, ends: np.ndarray) -> Itera
         yield own, before, mix(mixed[before] ^ words[own])
 
 
-def _parts(keys: np.ndarray, counts: np.ndarray, n_parts: int) -> Iterator[tuple[int, np.ndarray, np.ndarray]]:
-    """Cut sorted keys into ``n_parts`` (a power of two) equal ranges."""
-    cuts = np.searchsorted(keys, np.arange(1, n_parts, dtype=np.uint64) << np.uint64(64 - n_parts.bit_length() + 1)) if n_parts > 1 else []
-    bounds = [0, *cuts, len(keys)]
-    for part in range(n_parts):
-        yield part, keys[bounds[part] : bounds[part + 1]], counts[bounds[part] : bounds[part + 1]]
+def _part_of(keys: np.ndarray, n_parts: int) -> np.ndarray:
+    """Which of ``n_parts`` (a power of two, at least two) equal ranges of hashes each key lies in."""
+    return keys >> np.uint64(65 - n_parts.bit_length())
 
 
-def filter_slots(keys: np.ndarray, level: int, n_parts: int) -> np.ndarray:
-    """Bit positions of pairs at a level, as (probe, pair), within the segment of their part."""
-    size = np.uint64(FILTER_BITS // n_parts - 1)
-    first, second = mix(keys + np.uint64(level)), mix(keys ^ np.uint64(level << 32)) | np.uint64(1)
-    with np.errstate(over="ignore"):
-        return np.stack([(first + np.uint64(probe) * second) & size for probe in range(PROBES)])
+def distinct_pairs(pairs: np.ndarray, n_parts: int) -> tuple[np.ndarray, np.ndarray]:
+    """The distinct hashes range by range, and for each of ``pairs``, which of them it is; the same for the same input."""
+    codes, keys = pd.factorize(pairs)
+    parts = _part_of(keys, n_parts)
+    # Sorting 16-bit numbers takes linear time.
+    order = np.argsort(parts.astype(np.uint16) if n_parts <= 1 << 16 else parts, kind="stable")
+    place = np.empty(len(keys), np.int32)
+    place[order] = np.arange(len(keys), dtype=np.int32)
+    return keys[order], place[codes]
 
 
-def filter_segment(keys: np.ndarray, counts: np.ndarray, n_parts: int) -> tuple[bytes, int]:
-    """The filter bits of one part, and the number of lowest levels left out to fit them in."""
-    levels = np.frexp(counts.astype(np.float64))[1]  # 1 for 1, 2 for 2 and 3, 3 for 4 to 7, ...
-    room = FILTER_BITS // n_parts // BITS_PER_ENTRY
-    skipped = 0
-    while np.maximum(levels - skipped, 0).sum() > room:
-        skipped += 1
-    bits = np.zeros(FILTER_BITS // n_parts, np.uint8)
-    for level in range(skipped + 1, int(levels.max(initial=0)) + 1):
-        bits[filter_slots(keys[levels >= level], level, n_parts)] = 1
-    return np.packbits(bits).tobytes(), skipped
+def _packed(counts: np.ndarray) -> bytes:
+    """Counts byte plane by byte plane, so that the many zero bytes take no room."""
+    return pa.compress(counts.astype(np.int64).view(np.uint8).reshape(-1, 8).T.tobytes(), "zstd", asbytes=True)
 
 
-def probe_counts(bits: np.ndarray, skipped: np.ndarray, keys: np.ndarray) -> np.ndarray:
-    """Estimated counts of pair hashes by repeated membership probes; 0 for pairs not found.
+def _unpacked(packed: bytes, n: int) -> np.ndarray:
+    planes = np.frombuffer(pa.decompress(packed, 8 * n, "zstd", asbytes=True), np.uint8)
+    return np.ascontiguousarray(planes.reshape(8, n).T).view(np.int64).reshape(n)
 
-    ``bits`` holds the segments of all parts end to end, ``skipped`` the number of levels left out of each.
-    """
-    found = np.zeros(len(keys))
-    n_parts = len(skipped)
-    part = keys >> np.uint64(64 - n_parts.bit_length() + 1)
-    offset, lowest = part * np.uint64(FILTER_BITS // n_parts), skipped[part]
-    alive, level = np.arange(len(keys)), int(skipped.min()) + 1
-    while len(alive):
-        waiting = lowest[alive] >= level  # their part begins at a higher level
-        asked = alive[~waiting]
-        slots = filter_slots(keys[asked], level, n_parts) + offset[asked]
-        hit = ((bits[slots >> np.uint64(3)] >> (np.uint64(7) - (slots & np.uint64(7))).astype(np.uint8)) & 1).all(axis=0)
-        found[asked[hit]] = 1.5 * 2.0 ** (level - 1) - 0.5
-        alive = np.concatenate([alive[waiting], asked[hit]])
-        level += 1
-    return found
+
+def _by_part(chunk: str, keys: np.ndarray, counts: np.ndarray, n_parts: int) -> pa.RecordBatch:
+    """One row for each range of hashes, with the chunk's keys in it; ``keys`` come range by range."""
+    bounds = np.searchsorted(_part_of(keys, n_parts), np.arange(n_parts + 1, dtype=np.uint64))
+    cuts = list(zip(bounds[:-1].tolist(), bounds[1:].tolist(), strict=True))
+    columns = [pa.array(range(n_parts), pa.int64()), pa.array([chunk] * n_parts), pa.array([keys[a:b].tobytes() for a, b in cuts], pa.binary()), pa.array([_packed(counts[a:b]) for a, b in cuts], pa.binary())]
+    return pa.RecordBatch.from_arrays(columns, ["part", "chunk", "entries", "counts"])
 
 
 def _chunks(docs: DataFrame, key: str, training: Column) -> DataFrame:
@@ -137,43 +118,38 @@ def _word_parts(chunks: DataFrame, n_parts: int) -> DataFrame:
     def cut(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for row in range(batch.num_rows):
-                chunk = batch.column("chunk")[row].as_py()
-                for part, keys, counts in _parts(_array(batch, "words", row, np.uint64), _array(batch, "counts", row, np.int32), n_parts):
-                    yield pa.RecordBatch.from_pydict({"part": pa.array([part], pa.int64()), "chunk": [chunk], "entries": pa.array([keys.tobytes()], pa.binary()), "counts": pa.array([counts.tobytes()], pa.binary())})
+                yield _by_part(batch.column("chunk")[row].as_py(), _array(batch, "words", row, np.uint64), _array(batch, "counts", row, np.int32), n_parts)
 
-    return chunks.select("chunk", "words", "counts").mapInArrow(cut, "part long, chunk string, entries binary, counts binary")
+    return chunks.select("chunk", "words", "counts").mapInArrow(cut, PARTS)
 
 
 def _pair_parts(chunks: DataFrame, n_parts: int) -> DataFrame:
+    """Like the words' parts; pairs that only occur outside training are asked for with a count of 0."""
+
     def cut(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for row in range(batch.num_rows):
                 ends = _array(batch, "ends", row, np.int64)
                 blocks = pair_blocks(_array(batch, "words", row, np.uint64), _codes(batch, row, ends), ends)
-                pairs = np.concatenate([hashes for _, _, hashes in blocks])
+                keys, places = distinct_pairs(np.concatenate([hashes for _, _, hashes in blocks]), n_parts)
                 in_training = np.array(batch.column("training")[row].as_py(), bool)
-                keys, counts = np.unique(pairs[np.repeat(in_training, np.diff(ends, prepend=0))], return_counts=True)
-                for part, own, times in _parts(keys, counts.astype(np.int32), n_parts):
-                    yield pa.RecordBatch.from_pydict({"part": pa.array([part], pa.int64()), "entries": pa.array([own.tobytes()], pa.binary()), "counts": pa.array([times.tobytes()], pa.binary())})
+                counts = np.bincount(places[np.repeat(in_training, np.diff(ends, prepend=0))], minlength=len(keys))
+                yield _by_part(batch.column("chunk")[row].as_py(), keys, counts, n_parts)
 
-    return chunks.select("training", "words", "codes", "ends").mapInArrow(cut, "part long, entries binary, counts binary")
-
-
-def _summed(table: pa.Table) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """Distinct entries of a part, their total counts, and for each entry of its rows in turn, which of them it is."""
-    entries = np.concatenate([np.frombuffer(e, np.uint64) for e in table.column("entries").to_pylist()])
-    counts = np.concatenate([np.frombuffer(c, np.int32) for c in table.column("counts").to_pylist()])
-    keys, inverse = np.unique(entries, return_inverse=True)
-    return keys, np.bincount(inverse, counts, minlength=len(keys)).astype(np.int64), inverse
+    return chunks.select("chunk", "training", "words", "codes", "ends").mapInArrow(cut, PARTS)
 
 
 def _total_counts(table: pa.Table) -> pa.Table:
-    """Send each chunk the totals of its own words; the first row also carries the part's sums."""
-    _, totals, inverse = _summed(table)
-    sizes = [len(e) // 8 for e in table.column("entries").to_pylist()]
-    answers = [a.tobytes() for a in np.split(totals[inverse], np.cumsum(sizes)[:-1])]
+    """Send each chunk the totals of its own entries; the first row also carries the part's sums."""
+    entries = [np.frombuffer(e, np.uint64) for e in table.column("entries").to_pylist()]
+    sizes = [len(e) for e in entries]
+    counts = np.concatenate([_unpacked(c, n) for c, n in zip(table.column("counts").to_pylist(), sizes, strict=True)])
+    codes, keys = pd.factorize(np.concatenate(entries))
+    totals = np.bincount(codes, counts, minlength=len(keys)).astype(np.int64)
+    answers = [_packed(a) for a in np.split(totals[codes], np.cumsum(sizes)[:-1])]
     sums = [[int(x)] + [0] * (len(sizes) - 1) for x in (totals.sum(), (totals > 0).sum())]
-    return pa.table({"chunk": table.column("chunk"), "part": table.column("part"), "totals": pa.array(answers, pa.binary()), "n": pa.array(sums[0], pa.int64()), "distinct": pa.array(sums[1], pa.int64())})
+    columns = {"chunk": table.column("chunk"), "part": table.column("part"), "size": pa.array(sizes, pa.int64()), "totals": pa.array(answers, pa.binary())}
+    return pa.table(columns | {"n": pa.array(sums[0], pa.int64()), "distinct": pa.array(sums[1], pa.int64())})
 
 
 def score_texts(docs: DataFrame, training: Column, key: str = "doc_id") -> DataFrame:
@@ -192,36 +168,26 @@ def score_texts(docs: DataFrame, training: Column, key: str = "doc_id") -> DataF
     n_tokens = chunks.agg(F.sum("n_tokens")).first()[0] or 0
     n_parts = max(16, 1 << int(np.ceil(np.log2(max(n_tokens / 2 / PART_ENTRIES, 1)))))
 
-    totals_schema = "chunk string, part long, totals binary, n long, distinct long"
-    _word_parts(chunks, n_parts).groupBy("part").applyInArrow(_total_counts, totals_schema).write.parquet(f"{folder}/totals")
-    answers = spark.read.parquet(f"{folder}/totals")
-    train_tokens, distinct = (x or 0 for x in answers.agg(F.sum("n"), F.sum("distinct")).first())
-
-    def segment(table: pa.Table) -> pa.Table:
-        keys, totals, _ = _summed(table)
-        bits, skipped = filter_segment(keys, totals, n_parts)
-        return pa.table({"part": table.column("part")[:1], "bits": pa.array([bits], pa.binary()), "skipped": pa.array([skipped], pa.int64())})
-
-    pairs = _pair_parts(chunks, n_parts).groupBy("part").applyInArrow(segment, "part long, bits binary, skipped long")
-    none = (bytes(FILTER_BITS // n_parts // 8), 0)
-    held = {row.part: (bytes(row.bits), row.skipped) for row in pairs.toLocalIterator()}
-    # FILTER_BITS bits in all, whatever the size of the corpus.
-    segments = [held.pop(part, none) for part in range(n_parts)]
-    shared = spark.sparkContext.broadcast((b"".join(bits for bits, _ in segments), [skipped for _, skipped in segments]))
+    _word_parts(chunks, n_parts).groupBy("part").applyInArrow(_total_counts, TOTALS).write.parquet(f"{folder}/totals")
+    of_words = spark.read.parquet(f"{folder}/totals")
+    train_tokens, distinct = (x or 0 for x in of_words.agg(F.sum("n"), F.sum("distinct")).first())
+    of_pairs = _pair_parts(chunks, n_parts).groupBy("part").applyInArrow(_total_counts, TOTALS)
+    # The parts of the pairs are numbered on from those of the words.
+    answers = of_words.select("chunk", "part", "size", "totals").union(of_pairs.select("chunk", F.col("part") + n_parts, "size", "totals"))
 
     def score(asked: pa.Table, answered: pa.Table) -> pa.Table:
-        bits, skipped = shared.value
-        ordered = answered.sort_by("part").column("totals").to_pylist()
-        counts = np.concatenate([np.frombuffer(t, np.int64) for t in ordered]).astype(np.float64)
+        ordered = answered.sort_by("part")
+        totals = [_unpacked(t, n) for t, n in zip(ordered.column("totals").to_pylist(), ordered.column("size").to_pylist(), strict=True)]
+        counts, together = (np.concatenate(t).astype(np.float64) for t in (totals[:n_parts], totals[n_parts:]))
         ends = _array(asked, "ends", 0, np.int64)
         codes = _codes(asked, 0, ends)
-        words = _array(asked, "words", 0, np.uint64)
         alone = (counts + 0.1) / (train_tokens + 0.1 * (distinct + 1))
-        filled, left_out = np.frombuffer(bits, np.uint8), np.array(skipped)
+        blocks = list(pair_blocks(_array(asked, "words", 0, np.uint64), codes, ends))
+        _, places = distinct_pairs(np.concatenate([hashes for _, _, hashes in blocks]), n_parts)
         scores = []
-        for own, before, pairs in pair_blocks(words, codes, ends):
-            together = np.minimum(np.minimum(probe_counts(filled, left_out, pairs), counts[before]), counts[own])
-            scores.append(np.log10((together + PRIOR * alone[own]) / (counts[before] + PRIOR)))
+        for at, (own, before, _) in enumerate(blocks):
+            pairs = together[places[at * BLOCK : (at + 1) * BLOCK]]
+            scores.append(np.log10((pairs + PRIOR * alone[own]) / (counts[before] + PRIOR)))
         starts = np.concatenate([[0], ends[:-1]])
         sums = [np.add.reduceat(values, starts) for values in ((counts > 0)[codes], np.log10(alone)[codes], np.concatenate(scores))]
         columns = [pa.array(np.diff(ends, prepend=0)), pa.array(sums[0].astype(np.int64)), pa.array(np.full(len(ends), train_tokens, np.int64)), *map(pa.array, sums[1:])]
@@ -230,7 +196,7 @@ def score_texts(docs: DataFrame, training: Column, key: str = "doc_id") -> DataF
 
     schema = f"`{key}` {key_type}, n_tokens long, n_known long, train_tokens long, base_score double, score double"
     asked = chunks.select("chunk", "keys", "words", "codes", "ends").groupBy("chunk")
-    return asked.cogroup(answers.select("chunk", "part", "totals").groupBy("chunk")).applyInArrow(score, schema)
+    return asked.cogroup(answers.groupBy("chunk")).applyInArrow(score, schema)
 
 
 def document_scores(spark: SparkSession, data_dir: str) -> DataFrame:

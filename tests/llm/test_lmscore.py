@@ -1,12 +1,14 @@
 import math
 import re
 from collections import Counter
+from itertools import pairwise
 
 import numpy as np
+import pyarrow as pa
 from llm.rows import documents, empty, prose
 from pyspark.sql import functions as F
 
-from tablecraft.llm.lmscore import filter_segment, probe_counts, score_texts
+from tablecraft.llm.lmscore import _by_part, _total_counts, _unpacked, distinct_pairs, score_texts
 from tablecraft.llm.words import mix
 
 
@@ -30,16 +32,31 @@ def test_word_scores_match_a_plain_count_and_pairs_help(spark):
     assert sum(r.score for r in long) > sum(r.base_score for r in long)
 
 
-def test_filter_returns_quantised_counts():
-    keys = np.sort(mix(np.arange(50_000, dtype=np.uint64)) >> np.uint64(4))  # all in the first of 16 parts
-    counts = np.where(np.arange(50_000) % 10, 1, 100)
-    bits, skipped = filter_segment(keys, counts, 16)
-    whole = np.tile(np.frombuffer(bits, np.uint8), 16), np.full(16, skipped)
-    found = probe_counts(*whole, keys)
-    assert skipped == 0
-    assert (found >= np.where(counts == 1, 1, 64)).all() and np.mean(found[counts == 1] == 1) > 0.98
-    missing = np.sort(mix(np.arange(50_000, 90_000, dtype=np.uint64)) >> np.uint64(4))
-    assert np.mean(probe_counts(*whole, missing) > 0) < 0.01
+def test_pair_scores_match_a_plain_count(spark):
+    docs = documents(spark, [prose(7, 300)] * 3)
+    rows = docs.collect()
+    trained = [[None, *tokens(r.text)] for r in rows if r.doc_id is not None and r.doc_id % 3]
+    seen, pairs = Counter(t for own in trained for t in own[1:]), Counter(p for own in trained for p in pairwise(own))
+    total, distinct = sum(seen.values()), len(seen)
+    expected = Counter()
+    for r in rows:
+        alone = {t: (seen[t] + 0.1) / (total + 0.1 * (distinct + 1)) for t in tokens(r.text)}
+        score = sum(math.log10((pairs[a, b] + 4 * alone[b]) / (seen[a] + 4)) for a, b in pairwise([None, *tokens(r.text)]))
+        expected[r.doc_id, round(score, 4)] += 1
+    assert Counter((r.doc_id, round(r.score, 4)) for r in score_texts(docs, F.col("doc_id") % 3 != 0).collect()) == expected
+
+
+def test_no_pair_is_lost_however_many_there_are():
+    """More distinct pairs than one range should hold: each keeps its own count, down to 1."""
+    pairs = np.concatenate([mix(np.arange(3_000_000, dtype=np.uint64)), mix(np.arange(0, 3_000_000, 10, dtype=np.uint64))])
+    keys, places = distinct_pairs(pairs, 16)
+    assert len(keys) == 3_000_000 and (keys[places] == pairs).all() and (np.diff((keys >> np.uint64(60)).astype(int)) >= 0).all()
+    rows = [pa.Table.from_batches([_by_part(chunk, keys, np.bincount(places), 16)]) for chunk in "ab"]
+    for part in range(16):
+        found = _total_counts(pa.concat_tables([r.slice(part, 1) for r in rows]))
+        own = keys[keys >> np.uint64(60) == part]
+        totals = _unpacked(found.column("totals")[1].as_py(), len(own))
+        assert (totals == 2 * np.bincount(places)[keys >> np.uint64(60) == part]).all() and found.column("distinct")[0].as_py() == len(own)
 
 
 def test_empty_table(spark):
