@@ -19,6 +19,8 @@ from tablecraft.workspace import table_path
 
 WINDOW = 5
 COVERED = 0.8
+#: So many words of an item in a row are a leak, whatever share of the item they are; half a question of 30 words is none.
+RUN = 16
 #: Marks put before names and units; like digits, they sort before letters.
 NAME, UNIT = "\x02", "\x03"
 UNITS = "kg|mg|lbs?|oz|km|cm|mm|miles?|mph|kmh|meters?|metres?|feet|foot|inch(?:es)?|liters?|litres?|gallons?|hours?|minutes?|seconds?|days?|weeks?|months?|years?|dollars?|euros?|cents?|percent|degrees?"
@@ -59,10 +61,16 @@ def _windows(text: Column, wanted: Callable[[Column], Column] | None = None) ->
     return _let(_template_words(text), with_values)
 
 
+def _longest_enough(places: Column) -> Column:
+    """Whether windows at ``places`` cover ``RUN`` words in a row."""
+    more = RUN - WINDOW
+    return _let(F.array_sort(places), lambda p: F.exists(F.transform(p, lambda at, i: F.get(p, i + more) == at + more), lambda full: F.coalesce(full, F.lit(False))))
+
+
 def find_leaks(docs: DataFrame, items: DataFrame, key: str = "doc_id", covered: float = COVERED) -> DataFrame:
-    """Pairs of ``key`` and ``item_id`` where the text holds at least ``covered`` of the item's windows.
+    """Pairs of ``key`` and ``item_id`` where the text holds at least ``covered`` of the item's windows, or ``RUN`` of its words in a row.
 
-    ``coverage`` is that share and ``changed`` tells whether numbers, names or
+    ``coverage`` is the share of windows and ``changed`` tells whether numbers, names or
     units differ. Null and empty texts, and texts and items under five words,
     match nothing; repeated rows give one pair; other columns are left out.
     """
@@ -81,10 +89,12 @@ def find_leaks(docs: DataFrame, items: DataFrame, key: str = "doc_id", covered:
     )
     consistent = F.size(F.array_distinct(F.transform("values", lambda v: v["item"]))) == F.size("values")
     differs = F.exists("values", lambda v: v["item"] != v["text"])
+    # Where most words are values that were changed, as in a table of numbers, a run tells nothing.
+    telling = 2 * F.size(F.filter("values", lambda v: v["item"] != v["text"])) <= RUN
     per_text = aligned.where(consistent).groupBy("doc", "item_id", "n_windows").agg(
-        F.size(F.array_distinct(F.flatten(F.collect_list("places")))).alias("places"), F.bool_or(differs).alias("changed")
+        F.size(F.array_distinct(F.flatten(F.collect_list("places")))).alias("places"), F.bool_or(differs).alias("changed"), F.bool_or(telling & _longest_enough(F.col("places"))).alias("run")
     )
-    per_text = per_text.withColumn("coverage", F.col("places") / F.col("n_windows")).where(F.col("coverage") >= covered)
+    per_text = per_text.withColumn("coverage", F.col("places") / F.col("n_windows")).where((F.col("coverage") >= covered) | F.col("run"))
     return per_text.groupBy(F.col("doc.id").alias(key), "item_id").agg(F.max("coverage").alias("coverage"), F.min("changed").alias("changed"))
 
 

@@ -28,3 +28,12 @@ def test_odd_texts_and_empty_tables(spark):
     assert [(r.item_id, r.coverage) for r in find_leaks(docs, items).collect()] == [(2, 1.0)]
     assert find_leaks(empty(spark), items).collect() == []
     assert find_leaks(docs, items.limit(0)).collect() == []
+
+
+def test_long_verbatim_part_of_an_item(spark):
+    part = " ".join(QUESTION.split()[:23])
+    numbers = " ".join(map(str, range(100, 140)))
+    items = spark.createDataFrame([(1, QUESTION), (2, numbers + " " + prose(9, 60))], "item_id long, text string")
+    docs = spark.createDataFrame([(0, prose(1, 40) + " " + part + " " + prose(2, 40)), (1, " ".join(map(str, range(500, 540))))], "doc_id long, text string")
+    found = find_leaks(docs, items).collect()
+    assert [(r.doc_id, r.item_id, r.changed) for r in found] == [(0, 1, False)] and 0.5 < found[0].coverage < 0.8
