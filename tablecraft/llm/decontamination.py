@@ -1,8 +1,9 @@
 """Finding benchmark items in documents, also when their numbers, names or units were changed.
 
 Texts are reduced to templates: numbers, names and units become typed
-placeholders. Windows of five template words are matched by hash. Along one
-alignment of a text with an item, each value of the item must always meet the
+placeholders. Windows of five template words are matched by hash, and so are
+windows of plain lower-case words in which only numbers are placeholders, as
+names can't be told in texts of other letter case. Along one alignment of a text with an item, each value of the item must always meet the
 same value of the text; alignments where it doesn't are dropped. Everything is
 built-in column expressions.
 """
@@ -27,10 +28,12 @@ UNITS = "kg|mg|lbs?|oz|km|cm|mm|miles?|mph|kmh|meters?|metres?|feet|foot|inch(?:
 
 
 def _template_words(text: Column) -> Column:
-    """Lower-case words; names in mid-sentence and units after numbers carry their mark."""
+    """Lower-case words; capitalised words and units after numbers carry their mark, a number is one word."""
     clean = F.translate(text, NAME + UNIT, "  ")
-    named = F.regexp_replace(clean, r"(\p{Lu})(?<=[\p{Ll}0-9,] \p{Lu})(?=\p{Ll})", f"{NAME}$1")
-    united = F.regexp_replace(named, rf"([0-9]) ?({UNITS})(?![\p{{L}}0-9])", f"$1 {UNIT}$2")
+    whole = F.regexp_replace(clean, r",(?<=[0-9],)(?=[0-9]{3}(?![0-9]))", "")
+    whole = F.regexp_replace(whole, r"\.(?<=[0-9]\.)(?=[0-9])", "·")
+    named = F.regexp_replace(whole, r"(\p{Lu})(?<![\p{L}0-9]\p{Lu})(?=\p{Ll})", f"{NAME}$1")
+    united = F.regexp_replace(named, rf"([0-9]) ?((?i:{UNITS}))(?![\p{{L}}0-9])", f"$1 {UNIT}$2")
     return F.split(F.trim(F.regexp_replace(F.lower(united), r"[\x00\x01\x04-\x2F\x3A-\x60\x7B-\x7F]+", " ")), " ")
 
 
@@ -38,6 +41,10 @@ def _is_slot(word: Column) -> Column:
     return word < ":"
 
 
+def _unmarked(word: Column) -> Column:
+    return F.when(word < "0", F.substring(word, 2, 1 << 30)).otherwise(word)
+
+
 def _let(value: Column, body: Callable[[Column], Column]) -> Column:
     """``body`` of a value that is worked out once, however often ``body`` names it."""
     return F.get(F.transform(F.array(value), body), F.lit(0))
@@ -49,13 +56,16 @@ def _windows(text: Column, wanted: Callable[[Column], Column] | None = None) ->
     def typed(word: Column) -> Column:
         return F.when(_is_slot(word), F.when(word < "0", F.substring(word, 1, 1)).otherwise("0")).otherwise(word)
 
+    def plain(word: Column) -> Column:
+        return F.when(_is_slot(word), F.when(word < "0", _unmarked(word)).otherwise("0")).otherwise(word)
+
     def hashed(types: Column) -> Column:
         starts = F.when(F.size(types) >= WINDOW, F.sequence(F.lit(0), F.size(types) - WINDOW))
         hashes = F.transform(starts, lambda at: F.struct(F.xxhash64(*(F.get(types, at + i) for i in range(WINDOW))).alias("hash"), (at + 1).alias("at")))
         return hashes if wanted is None else F.filter(hashes, lambda w: wanted(w["hash"]))
 
     def with_values(words: Column) -> Column:
-        found = _let(F.transform(words, lambda word: F.xxhash64(typed(word))), hashed)
+        found = F.concat(_let(F.transform(words, lambda word: F.xxhash64(typed(word))), hashed), _let(F.transform(words, lambda word: F.xxhash64(plain(word))), hashed))
         return F.transform(found, lambda w: F.struct(w["hash"].alias("hash"), w["at"].alias("at"), F.slice(words, w["at"], WINDOW).alias("slice")))
 
     return _let(_template_words(text), with_values)
@@ -75,14 +85,15 @@ def find_leaks(docs: DataFrame, items: DataFrame, key: str = "doc_id", covered:
     match nothing; repeated rows give one pair; other columns are left out.
     """
     of_items = items.select("item_id", _windows(F.col("text")).alias("windows"))
-    each = of_items.select("item_id", F.size("windows").alias("n_windows"), F.explode_outer("windows").alias("w")).where(F.col("w").isNotNull())
+    each = of_items.select("item_id", F.size(F.array_distinct("windows.at")).alias("n_windows"), F.explode_outer("windows").alias("w")).where(F.col("w").isNotNull())
     known = each.select("item_id", "n_windows", F.col("w.hash").alias("hash"), F.col("w.at").alias("item_at"), F.col("w.slice").alias("item_slice")).distinct()
     may_match = sieve(known.select("hash"))
     doc = F.struct(F.col(key).alias("id"), F.xxhash64("text").alias("text")).alias("doc")
     # The outer form: a plain explode adds a filter that would work out all windows a second time.
     hits = docs.select(doc, F.explode_outer(_windows(F.col("text"), may_match)).alias("w")).where(F.col("w").isNotNull()).select("doc", "w.*")
 
-    pairs = F.filter(F.arrays_zip(F.col("item_slice").alias("item"), F.col("slice").alias("text")), lambda p: _is_slot(p["item"]))
+    slots = F.filter(F.arrays_zip(F.col("item_slice").alias("item"), F.col("slice").alias("text")), lambda p: _is_slot(p["item"]))
+    pairs = F.transform(slots, lambda p: F.struct(_unmarked(p["item"]).alias("item"), _unmarked(p["text"]).alias("text")))
     matched = hits.join(known, "hash").withColumn("values", pairs)
     aligned = matched.groupBy("doc", "item_id", "n_windows", (F.col("at") - F.col("item_at")).alias("shift")).agg(
         F.collect_set("item_at").alias("places"), F.array_distinct(F.flatten(F.collect_set("values"))).alias("values")

@@ -37,3 +37,13 @@ def test_long_verbatim_part_of_an_item(spark):
     docs = spark.createDataFrame([(0, prose(1, 40) + " " + part + " " + prose(2, 40)), (1, " ".join(map(str, range(500, 540))))], "doc_id long, text string")
     found = find_leaks(docs, items).collect()
     assert [(r.doc_id, r.item_id, r.changed) for r in found] == [(0, 1, False)] and 0.5 < found[0].coverage < 0.8
+
+
+def test_other_letter_case_sentence_starts_and_separators(spark):
+    names = "Marta has 12 apples. Marta gives 3 away. Peter buys 950 pears. Peter eats 4 of them, how many are left?"
+    short = "A farm sells 950 eggs a day, how many a week?"
+    items = spark.createDataFrame([(1, QUESTION), (2, names), (3, short)], "item_id long, text string")
+    texts = [QUESTION.lower(), QUESTION.upper(), names.replace("Marta", "Ivan").replace("Peter", "Zoe"), short.replace("950", "1,200"), short.replace("950", "9.5"), QUESTION.lower().replace("30", "82")]
+    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    found = {(r.doc_id, r.item_id): (r.coverage, r.changed) for r in find_leaks(docs, items).collect()}
+    assert found == {(0, 1): (1.0, False), (1, 1): (1.0, False), (2, 2): (1.0, True), (3, 3): (1.0, True), (4, 3): (1.0, True), (5, 1): (1.0, True)}
