@@ -8,6 +8,8 @@ of a better rule is dropped. Everything is built-in column expressions.
 
 from __future__ import annotations
 
+import re
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -22,49 +24,51 @@ PHRASES = {"gnu general public license": "gpl", "apache license": "apache", "cc
 #: Texts without any of these hold no license.
 GATE = rf"(?i)licen[cs]e|copyright|copyleft|public domain|spdx|permission|redistribut|unlicense|gpl|wtfpl|cc0|cc[{BETWEEN}]+by|creative commons"
 
-#: label, keyword, name as it is written in plain lower-case words, versions.
+
+#: label, keyword, name as it is written in plain lower-case words, versions, SPDX short name.
+#: What a pattern matches always holds its keyword, at the beginning of a word.
 LICENSES = (
-    ("gpl", "general public", "gnu general public licen[cs]e", ("1", "2", "3")),
-    ("gpl", "gpl", "(?:gnu )?gpl", ("1", "2", "3")),
-    ("lgpl", "lesser general", "gnu (?:lesser|library) general public licen[cs]e", ("2", "2 1", "3")),
-    ("lgpl", "lgpl", "(?:gnu )?lgpl", ("2", "2 1", "3")),
-    ("agpl", "affero", "(?:gnu )?affero general public licen[cs]e", ("1", "3")),
-    ("agpl", "agpl", "(?:gnu )?agpl", ("1", "3")),
-    ("gfdl", "free documentation", "gnu free documentation licen[cs]e", ("1 1", "1 2", "1 3")),
-    ("apache", "apache", "apache(?: software)? licen[cs]e", ("1 0", "1 1", "2 0")),
-    ("mit", "mit", "(?:mit|expat|x11) licen[cs]e", ()),
-    ("bsd", "bsd", "(?:new |modified |simplified )?bsd(?: style)? licen[cs]e", ()),
-    ("bsd-2-clause", "bsd", "bsd 2 clause(?: licen[cs]e)?", ()),
-    ("bsd-3-clause", "bsd", "bsd 3 clause(?: licen[cs]e)?", ()),
-    ("isc", "isc", "isc licen[cs]e", ()),
-    ("zlib", "zlib", "zlib(?: libpng)? licen[cs]e", ()),
-    ("mpl", "mozilla", "mozilla public licen[cs]e", ("1 0", "1 1", "2 0")),
-    ("epl", "eclipse", "eclipse public licen[cs]e", ("1 0", "2 0")),
-    ("eupl", "european union public", "european union public licen[cs]e", ("1 0", "1 1", "1 2")),
-    ("cddl", "common development", "common development and distribution licen[cs]e", ("1 0", "1 1")),
-    ("cpl", "common public", "common public licen[cs]e", ("1 0",)),
-    ("artistic", "artistic", "artistic licen[cs]e", ("1 0", "2 0")),
-    ("bsl", "boost", "boost software licen[cs]e", ("1 0",)),
-    ("busl", "business source", "business source licen[cs]e", ("1 0", "1 1")),
-    ("osl", "open software", "open software licen[cs]e", ("1 0", "2 0", "2 1", "3 0")),
-    ("afl", "academic free", "academic free licen[cs]e", ("1 1", "1 2", "2 0", "2 1", "3 0")),
-    ("ofl", "open font", "(?:sil )?open font licen[cs]e", ("1 0", "1 1")),
-    ("odbl", "open database", "open database licen[cs]e", ("1 0",)),
-    ("odc-by", "open data commons attribution", "open data commons attribution licen[cs]e", ("1 0",)),
-    ("sspl", "server side public", "server side public licen[cs]e", ("1",)),
-    ("python", "python software foundation", "python software foundation licen[cs]e", ("2",)),
-    ("wtfpl", "wtfpl", "wtfpl", ("1", "2")),
-    ("unlicense", "unlicense", "(?:the )?unlicense", ()),
-    ("cc0", "cc0", "cc0", ("1 0",)),
-    ("cc-by", "cc by", "cc by", ("1 0", "2 0", "2 5", "3 0", "4 0")),
-    ("cc-by-sa", "cc by sa", "cc by sa", ("1 0", "2 0", "2 5", "3 0", "4 0")),
-    ("cc-by-nc", "cc by nc", "cc by nc", ("1 0", "2 0", "2 5", "3 0", "4 0")),
-    ("cc-by-nd", "cc by nd", "cc by nd", ("1 0", "2 0", "2 5", "3 0", "4 0")),
-    ("cc-by-nc-sa", "cc by nc sa", "cc by nc sa", ("1 0", "2 0", "2 5", "3 0", "4 0")),
-    ("cc-by-nc-nd", "cc by nc nd", "cc by nc nd", ("1 0", "2 0", "2 5", "3 0", "4 0")),
-    ("cc-by", "attribution", "creative commons attribution(?: international| generic| unported)?(?: public)? licen[cs]e", ()),
-    ("cc-by-sa", "sharealike", "creative commons attribution sharealike(?: licen[cs]e)?", ("2 0", "3 0", "4 0")),
-    ("cc-by-nc", "noncommercial", "creative commons attribution non ?commercial(?: licen[cs]e)?", ("2 0", "3 0", "4 0")),
+    ("gpl", "general public", "gnu general public licen[cs]e", ("1", "2", "3"), ""),
+    ("gpl", "gpl", "(?:gnu )?gpl", ("1", "2", "3"), "gpl"),
+    ("lgpl", "general public", "gnu (?:lesser|library) general public licen[cs]e", ("2", "2 1", "3"), ""),
+    ("lgpl", "lgpl", "(?:gnu )?lgpl", ("2", "2 1", "3"), "lgpl"),
+    ("agpl", "affero", "(?:gnu )?affero general public licen[cs]e", ("1", "3"), ""),
+    ("agpl", "agpl", "(?:gnu )?agpl", ("1", "3"), "agpl"),
+    ("gfdl", "free documentation", "gnu free documentation licen[cs]e", ("1 1", "1 2", "1 3"), "gfdl"),
+    ("apache", "apache", "apache(?: software)? licen[cs]e", ("1 0", "1 1", "2 0"), "apache"),
+    ("mit", "licen", "(?:mit|expat|x11) licen[cs]e", (), "mit"),
+    ("bsd", "bsd", "(?:new |modified |simplified )?bsd(?: style)? licen[cs]e", (), "bsd(?! [234] clause)"),
+    ("bsd-2-clause", "bsd", "bsd 2 clause(?: licen[cs]e)?", (), "bsd 2 clause"),
+    ("bsd-3-clause", "bsd", "bsd 3 clause(?: licen[cs]e)?", (), "bsd 3 clause"),
+    ("isc", "isc", "isc licen[cs]e", (), "isc"),
+    ("zlib", "zlib", "zlib(?: libpng)? licen[cs]e", (), "zlib"),
+    ("mpl", "mozilla", "mozilla public licen[cs]e", ("1 0", "1 1", "2 0"), "mpl"),
+    ("epl", "eclipse public", "eclipse public licen[cs]e", ("1 0", "2 0"), "epl"),
+    ("eupl", "european union public", "european union public licen[cs]e", ("1 0", "1 1", "1 2"), "eupl"),
+    ("cddl", "common development", "common development and distribution licen[cs]e", ("1 0", "1 1"), "cddl"),
+    ("cpl", "common public", "common public licen[cs]e", ("1 0",), "cpl"),
+    ("artistic", "artistic", "artistic licen[cs]e", ("1 0", "2 0"), "artistic(?= [12])"),
+    ("bsl", "boost software", "boost software licen[cs]e", ("1 0",), "bsl"),
+    ("busl", "business source", "business source licen[cs]e", ("1 0", "1 1"), "busl"),
+    ("osl", "open software", "open software licen[cs]e", ("1 0", "2 0", "2 1", "3 0"), "osl"),
+    ("afl", "academic free", "academic free licen[cs]e", ("1 1", "1 2", "2 0", "2 1", "3 0"), "afl"),
+    ("ofl", "open font", "(?:sil )?open font licen[cs]e", ("1 0", "1 1"), "ofl"),
+    ("odbl", "open database", "open database licen[cs]e", ("1 0",), "odbl"),
+    ("odc-by", "open data commons attribution", "open data commons attribution licen[cs]e", ("1 0",), "odc by"),
+    ("sspl", "server side public", "server side public licen[cs]e", ("1",), "sspl"),
+    ("python", "python software foundation", "python software foundation licen[cs]e", ("2",), "psf"),
+    ("wtfpl", "wtfpl", "wtfpl", ("1", "2"), "wtfpl"),
+    ("unlicense", "unlicense", "(?:the )?unlicense", (), "unlicense"),
+    ("cc0", "cc0", "cc0", ("1 0",), "cc0"),
+    ("cc-by", "cc by", "cc by", ("1 0", "2 0", "2 5", "3 0", "4 0"), "cc by"),
+    ("cc-by-sa", "cc by sa", "cc by sa", ("1 0", "2 0", "2 5", "3 0", "4 0"), "cc by sa"),
+    ("cc-by-nc", "cc by nc", "cc by nc", ("1 0", "2 0", "2 5", "3 0", "4 0"), "cc by nc"),
+    ("cc-by-nd", "cc by nd", "cc by nd", ("1 0", "2 0", "2 5", "3 0", "4 0"), "cc by nd"),
+    ("cc-by-nc-sa", "cc by nc sa", "cc by nc sa", ("1 0", "2 0", "2 5", "3 0", "4 0"), "cc by nc sa"),
+    ("cc-by-nc-nd", "cc by nc nd", "cc by nc nd", ("1 0", "2 0", "2 5", "3 0", "4 0"), "cc by nc nd"),
+    ("cc-by", "creative commons", "creative commons attribution(?: international| generic| unported)?(?: public)? licen[cs]e", (), ""),
+    ("cc-by-sa", "sharealike", "creative commons attribution sharealike(?: licen[cs]e)?", ("2 0", "3 0", "4 0"), ""),
+    ("cc-by-nc", "creative commons", "creative commons attribution non ?commercial(?: licen[cs]e)?", ("2 0", "3 0", "4 0"), ""),
 )
 #: Sentences that occur only in the text or header of one license: label, keyword, pattern.
 SENTENCES = (
@@ -79,23 +83,39 @@ SENTENCES = (
     ("unlicense", "unencumbered", "this is free and unencumbered software released into the public domain"),
     ("zlib", "provided as is", "this software is provided as is without any express or implied warranty in no event will the authors"),
     ("public-domain", "public domain", "(?:released|dedicated|placed) (?:in|into|to) the public domain"),
+    ("python-2.0", "spdx", "spdx licen[cs]e identifier python 2 0"),
     ("all-rights-reserved", "all rights reserved", "all rights reserved"),
 )
 GRANT = "(?:licen[cs]ed|released|distributed|available|published|provided) under (?:the )?(?:terms of )?(?:the )?"
 
 
+#: Before a short name; it may come after others, as in "Apache-2.0 OR MIT".
+SPDX = "spdx licen[cs]e identifier (?:(?:[^ ]+ ){1,6}?(?:or|and) )?"
+
+
 def signature_rules() -> list[tuple[int, str, str, str]]:
     """All rules as (priority, label, keyword, pattern over plain words); priority 1 is the best."""
     rules = [(1, label, keyword, pattern) for label, keyword, pattern in SENTENCES]
-    for label, keyword, name, versions in LICENSES:
+    for label, keyword, name, versions, short in LICENSES:
+        # "mit" alone is a common word in other languages.
+        granted = ("under mit", "of mit", "the mit") if short == "mit" else (short.split("(")[0],)
+        if not short or re.fullmatch(name, short):
+            granted = ()  # the name's own rules find it
         for version in versions:
             exact = f"{label}-{version.replace(' ', '.') if ' ' in version else version + '.0'}"
             number = version if " " in version else f"{version}(?: 0)?"
+            if f"{version} 1" in versions:
+                number += "(?! 1 )"
             rules.append((2, exact, keyword, f"{name} (?:version |v )?v?{number}"))
-            rules.append((1, exact, keyword, f"spdx licen[cs]e identifier {name} {number}(?: only| or later)?"))
+            if short:
+                rules.append((1, exact, "spdx", f"{SPDX}{short} {number}(?: only| or later)?"))
+                rules += [(2, exact, key, f"{GRANT}{short} (?:version |v )?v?{number}") for key in granted]
+        if short:
+            rules.append((2 if versions else 1, label, "spdx", SPDX + short))
+            rules += [(3, label, key, GRANT + short) for key in granted]
         rules.append((3, label, keyword, GRANT + name))
         rules.append((4, label, keyword, name))
-    return rules
+    return list(dict.fromkeys(rules))
 
 
 def _spaces(text: Column) -> Column:

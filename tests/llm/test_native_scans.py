@@ -57,7 +57,7 @@ def test_phrases_match_a_plain_search(spark, tmp_path):
     expected = Counter((r.doc_id, *plain_licenses(r.text)) for r in docs.collect())
     found = document_licenses(spark, written(docs, tmp_path)).collect()
     assert Counter(tuple(r)[:6] for r in found) == expected
-    assert all(set(r.base_labels.split(",")) <= set(r.labels.split(",")) and 0 <= r.score <= 1 for r in found)
+    assert all(set(r.base_labels.split(",")) - {""} <= set(r.labels.split(",")) and 0 <= r.score <= 1 for r in found)
     assert len(signature_rules()) > 200
 
 
@@ -69,6 +69,17 @@ def test_better_rules_hide_what_they_contain(spark):
     assert detect_licenses(empty(spark)).collect() == []
 
 
+def test_short_names_are_found(spark):
+    expected = {
+        "SPDX-License-Identifier: MIT": {"mit"}, "// SPDX-License-Identifier: Apache-2.0\nimport x": {"apache-2.0"}, "SPDX-License-Identifier: MPL-2.0": {"mpl-2.0"},
+        "SPDX-License-Identifier: LGPL-2.1-or-later": {"lgpl-2.1"}, "SPDX-License-Identifier: BSD-3-Clause": {"bsd-3-clause"}, "SPDX-License-Identifier: Apache-2.0 OR MIT": {"apache-2.0", "mit"},
+        "under the Expat License": {"mit"}, "er kam mit dem Zug": set(),
+    }
+    docs = spark.createDataFrame(list(enumerate(expected)), "doc_id long, text string")
+    found = {r.doc_id: {d.label for d in r.detections} for r in detect_licenses(docs).collect()}
+    assert {text: found[i] for i, text in enumerate(expected)} == expected
+
+
 def test_spans_match_a_plain_search(spark, tmp_path):
     docs = documents(spark, PRIVATE)
     expected = Counter((r.doc_id, *plain_personal(r.text)) for r in docs.collect())
