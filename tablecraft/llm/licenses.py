@@ -1,6 +1,6 @@
 """License detection with ordered signature rules.
 
-A text is first searched for a few key words; only texts that hold one are
+A text is first searched for the rules' keywords; only texts that hold one are
 reduced to plain words and meet the rules, and of those only the rules whose
 own keyword occurs. Rules have a priority: a detection that lies inside one
 of a better rule is dropped. Everything is built-in column expressions.
@@ -21,9 +21,6 @@ UPPER, LOWER = "ABCDEFGHIJKLMNOPQRSTUVWXYZ", "abcdefghijklmnopqrstuvwxyz"
 BETWEEN = r"\x00-\x2F\x3A-\x40\x5B-\x60\x7B-\x7F"
 #: Phrases that are always reported, with their labels.
 PHRASES = {"gnu general public license": "gpl", "apache license": "apache", "cc by": "cc-by", "mit license": "mit"}
-#: Texts without any of these hold no license.
-GATE = rf"(?i)licen[cs]e|copyright|copyleft|public domain|spdx|permission|redistribut|unlicense|gpl|wtfpl|cc0|cc[{BETWEEN}]+by|creative commons"
-
 
 #: label, keyword, name as it is written in plain lower-case words, versions, SPDX short name.
 #: What a pattern matches always holds its keyword, at the beginning of a word.
@@ -118,6 +115,14 @@ def signature_rules() -> list[tuple[int, str, str, str]]:
     return list(dict.fromkeys(rules))
 
 
+def keyword_gate() -> str:
+    """A pattern for texts that hold the keyword of any rule, by first letters, so that most words are passed over at once."""
+    by_letter: dict[str, set[str]] = {}
+    for _, _, keyword, _ in signature_rules():
+        by_letter.setdefault(keyword[0], set()).add(keyword[1:].replace(" ", f"[{BETWEEN}]+"))
+    return f"(?i)(?<![^{BETWEEN}])(?:" + "|".join(f"{letter}(?:{'|'.join(sorted(rest))})" for letter, rest in sorted(by_letter.items())) + ")"
+
+
 def _spaces(text: Column) -> Column:
     return F.length(text) - F.length(F.replace(text, F.lit(" "), F.lit("")))
 
@@ -132,7 +137,7 @@ def detect_licenses(docs: DataFrame, key: str = "doc_id") -> DataFrame:
     """
     text = F.coalesce(F.col("text"), F.lit(""))
     joined = F.regexp_replace(F.translate(text, UPPER, LOWER), rf"[{BETWEEN}]+", " ")
-    gated = docs.select(key, F.regexp_count(text, F.lit(rf"[^{BETWEEN}]+")).cast("long").alias("n_words"), F.when(text.rlike(GATE), joined).alias("joined"))
+    gated = docs.select(key, F.regexp_count(text, F.lit(rf"[^{BETWEEN}]+")).cast("long").alias("n_words"), F.when(text.rlike(keyword_gate()), joined).alias("joined"))
     # One space before every word and one after the last, so words are counted by their spaces.
     plain = F.concat(F.lit(" "), F.trim("joined"), F.lit(" "))
     rules = F.from_json(

@@ -5,7 +5,7 @@ from collections import Counter
 from llm.rows import documents, empty, prose
 from pyspark.sql import functions as F
 
-from tablecraft.llm.licenses import PHRASES, detect_licenses, document_licenses, signature_rules
+from tablecraft.llm.licenses import PHRASES, detect_licenses, document_licenses, keyword_gate, signature_rules
 from tablecraft.llm.personal import classify_cells, document_personal_data, find_personal_data, redacted
 
 # License lines and personal data made up for the tests.
@@ -73,13 +73,30 @@ def test_short_names_are_found(spark):
     expected = {
         "SPDX-License-Identifier: MIT": {"mit"}, "// SPDX-License-Identifier: Apache-2.0\nimport x": {"apache-2.0"}, "SPDX-License-Identifier: MPL-2.0": {"mpl-2.0"},
         "SPDX-License-Identifier: LGPL-2.1-or-later": {"lgpl-2.1"}, "SPDX-License-Identifier: BSD-3-Clause": {"bsd-3-clause"}, "SPDX-License-Identifier: Apache-2.0 OR MIT": {"apache-2.0", "mit"},
-        "under the Expat License": {"mit"}, "er kam mit dem Zug": set(),
+        "Licensed under Apache 2.0": {"apache-2.0"}, "Released under the MIT.": {"mit"}, "Released under BSD 3-Clause.": {"bsd-3-clause"},
+        "(c) 2020 Foo Inc. All rights reserved.": {"all-rights-reserved"}, "under the Expat License": {"mit"}, "er kam mit dem Zug": set(),
     }
     docs = spark.createDataFrame(list(enumerate(expected)), "doc_id long, text string")
     found = {r.doc_id: {d.label for d in r.detections} for r in detect_licenses(docs).collect()}
     assert {text: found[i] for i, text in enumerate(expected)} == expected
 
 
+def test_every_rule_passes_its_keyword_and_the_gate():
+    def example(pattern, last):
+        plain = re.sub(r"\(\?[!=][^()]*\)", "", pattern).replace("[cs]", "s").replace("v?", "").replace(" ?", " ")
+        while "(" in plain:
+            plain = re.sub(r"\(\?:[^()]*\)\?", "", plain)
+            plain = re.sub(r"\(\?:([^()]*)\)(?!\?)", lambda m: m[1].split("|")[-last], plain)
+        return plain
+
+    for _, _, keyword, pattern in signature_rules():
+        if "the mit" in keyword or "of mit" in keyword:
+            continue  # other ways to write what "under mit" finds
+        for last in (0, 1):
+            text = example(pattern.replace("artistic(?= [12])", "artistic"), last)
+            assert keyword.replace("licence", "license") in text.replace("licence", "license") and re.search(keyword_gate(), text), (keyword, text)
+
+
 def test_spans_match_a_plain_search(spark, tmp_path):
     docs = documents(spark, PRIVATE)
     expected = Counter((r.doc_id, *plain_personal(r.text)) for r in docs.collect())
