@@ -36,7 +36,7 @@ def keep_known_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> D
 def keep_one_of_each_group(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """One document of every group of near copies: the one with the smallest id; exact repeats of a row count as copies."""
     keyed = docs.withColumn("row_key", _row_key())
-    groups = near_duplicates(keyed, key="row_key")
+    groups = near_duplicates(keyed, key="row_key", threshold=0.8)
     copies = groups.where(F.col("row_key") != F.col("component_id")).select("row_key").distinct()
     # Rows that share id and text are the same document delivered twice.
     return keyed.join(copies, "row_key", "left_anti").dropDuplicates(["row_key"]).select(docs.columns)

@@ -2,10 +2,10 @@
 
 A text is the set of its distinct five-word shingles, hashed by one function;
 its sketch holds the smallest hashes. Equal sets are collapsed first. Runs of
-four successive sketch values index the sets: two sets with a similarity of
-0.85 share such a run almost surely (they miss with a chance under one in a
-million; sets that fit their sketch never miss), while sets that merely share
-a passage seldom do. Where lists are long, their members are first compared
+four successive sketch values index the sets. Sketches are as long as the least
+similarity asks for, so that two such sets share a run almost surely (they miss
+with a chance under one in a million; sets that fit their sketch never miss),
+while sets that merely share a passage seldom do. Where lists are long, their members are first compared
 with the list's best connected member only, so a large group of near copies
 falls into place without comparing its pairs; then the members of each list
 that still lie in different groups are compared. Sizes, parities and an outline
@@ -15,6 +15,7 @@ sketch of their union and confirmed on the full sets.
 
 from __future__ import annotations
 
+import math
 from collections.abc import Iterable, Iterator
 from functools import reduce
 from operator import add
@@ -30,16 +31,38 @@ from tablecraft.llm.words import mix, split_words, text_slices, window_hashes, w
 from tablecraft.workspace import run_folder, table_path
 
 SHINGLE = 5
-SKETCH = 48
 RUN = 4
-#: Differing outline bits (of 128) that sets of the least similarity stay under by five standard deviations.
-OUTLINE_BITS = 36
+#: From this similarity on, two sets that fit their sketches always share a run of four.
+LEAST_SIMILARITY = RUN / (RUN + 1)
+#: Chance at which sets of the least similarity may share no run.
+MISSED = 1e-6
 #: Smaller sets have no telling outline.
 OUTLINED = 32
 #: 512 parity bits of each set, as eight numbers.
 PARITIES = tuple(f"parity_{i}" for i in range(8))
 
 
+def sketch_size(threshold: float) -> int:
+    """Sketch values, in steps of 8, with which sets of this similarity share no run with a chance under ``MISSED``."""
+    size, seen = 0, 0
+    # Chances that no run has come up yet and the last 0, 1, ... values in a row were shared.
+    state = [1.0] + [0.0] * (RUN - 1)
+    while sum(state) >= MISSED:
+        size += 8
+        # Two sketches of this size reach over so many values of the union.
+        reach = int(size * 2 / (1 + threshold))
+        for _ in range(reach - seen):
+            state = [(1 - threshold) * sum(state), *(threshold * chance for chance in state[:-1])]
+        seen = reach
+    return size
+
+
+def outline_bits(threshold: float) -> int:
+    """Differing outline bits (of 128) that sets of this similarity stay under by five standard deviations."""
+    share = math.acos(2 * threshold / (1 + threshold)) / math.pi
+    return math.ceil(128 * share + 5 * math.sqrt(128 * share * (1 - share)))
+
+
 def shingle_sets(texts: pa.Array) -> Iterator[np.ndarray]:
     """The sorted distinct shingle hashes of each text; a shorter text is one shingle, a text without words none."""
     words = split_words(texts, lower=True)
@@ -88,7 +111,7 @@ def run_keys(sketch: np.ndarray, n: int) -> np.ndarray:
     return np.unique(mix(keys)).view(np.int64)
 
 
-def _sketches(docs: DataFrame, key: str) -> DataFrame:
+def _sketches(docs: DataFrame, key: str, size: int) -> DataFrame:
     key_type = docs.schema[key].dataType.simpleString()
 
     def sketch(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -97,7 +120,7 @@ def _sketches(docs: DataFrame, key: str) -> DataFrame:
             for values in shingle_sets(part.column("text")):
                 sizes.append(len(values))
                 ids.append(set_id(values) if len(values) else None)
-                sketches.append(values[:SKETCH].tobytes())
+                sketches.append(values[:size].tobytes())
                 outlines.append(outline(values) if len(values) >= OUTLINED else (0, 0))
                 odd.append(parities(values))
             first, second = np.array(outlines, np.int64).reshape(-1, 2).T
@@ -123,8 +146,8 @@ def _index(sets: DataFrame) -> DataFrame:
     return sets.select("set_id", "n_shingles", "sketch").mapInArrow(spread, "run long, id binary")
 
 
-def _similar(pairs: DataFrame, sets: DataFrame, threshold: float, sketched: bool) -> DataFrame:
-    """Pairs ``a``, ``b`` whose sets in column ``hashes`` reach the threshold; of sketches, those that may."""
+def _similar(pairs: DataFrame, sets: DataFrame, threshold: float, sketch: int | None = None) -> DataFrame:
+    """Pairs ``a``, ``b`` whose sets in column ``hashes`` reach the threshold; of sketches of size ``sketch``, those that may."""
 
     def judge(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -133,9 +156,9 @@ def _similar(pairs: DataFrame, sets: DataFrame, threshold: float, sketched: bool
                 a, b = np.frombuffer(left, np.uint64), np.frombuffer(right, np.uint64)
                 union = np.union1d(a, b)
                 least = threshold * len(union)
-                if sketched and max(len(a), len(b)) == SKETCH:
+                if sketch and max(len(a), len(b)) == sketch:
                     # Only the smallest values of the union are sure to be in both sketches if they are in both sets.
-                    union = union[: max(1, min(SKETCH, len(union)))]
+                    union = union[: max(1, min(sketch, len(union)))]
                     a, b = a[a <= union[-1]], b[b <= union[-1]]
                     least = (threshold - 5 * np.sqrt(threshold * (1 - threshold) / len(union))) * len(union)
                 keep.append(len(a) + len(b) - len(np.union1d(a, b)) >= least - 1e-9)
@@ -164,10 +187,13 @@ def near_duplicates(docs: DataFrame, key: str = "doc_id", threshold: float = 0.8
     """``key``, ``n_shingles`` and ``component_id`` of every text: the smallest key that links of similar texts reach.
 
     Links join texts whose shingle sets have a Jaccard similarity of at least
-    ``threshold`` (0.85 or more). Texts without words are linked with nothing
+    ``threshold`` (0.8 or more). Texts without words are linked with nothing
     and keep their own key. Repeated rows each get a row; null keys never
     stand for a group that has another key; other columns are left out.
     """
+    if threshold < LEAST_SIMILARITY:
+        raise ValueError(f"threshold must be at least {LEAST_SIMILARITY}, not {threshold}")
+    size, most_bits = sketch_size(threshold), outline_bits(threshold)
     spark = docs.sparkSession
     folder = run_folder(spark, "near-duplicates")
 
@@ -175,7 +201,7 @@ def near_duplicates(docs: DataFrame, key: str = "doc_id", threshold: float = 0.8
         df.write.parquet(f"{folder}/{name}")
         return spark.read.parquet(f"{folder}/{name}")
 
-    rows = stored(_sketches(docs, key), "sketches")
+    rows = stored(_sketches(docs, key, size), "sketches")
     described = ("text_hash", "n_shingles", "sketch", "outline_1", "outline_2", *PARITIES)
     sets = stored(rows.where("n_shingles > 0").groupBy("set_id").agg(*(F.min_by(c, "text_hash").alias(c) for c in described)), "sets")
     index = _index(sets)
@@ -192,7 +218,7 @@ def near_duplicates(docs: DataFrame, key: str = "doc_id", threshold: float = 0.8
         small, large = F.least(a["n_shingles"], b["n_shingles"]), F.greatest(a["n_shingles"], b["n_shingles"])
         # Sets of this similarity differ in at most so many members, and so in at most so many parities.
         most = (1 - threshold) / (1 + threshold) * (small + large) + 1e-6
-        alike = (small < OUTLINED) | (differing(("outline_1", "outline_2")) <= OUTLINE_BITS)
+        alike = (small < OUTLINED) | (differing(("outline_1", "outline_2")) <= most_bits)
         return (a["group"] != b["group"]) & (small >= threshold * large - 1e-6) & (differing(PARITIES) <= most) & alike
 
     groups, before, step = None, None, 0
@@ -207,10 +233,10 @@ def near_duplicates(docs: DataFrame, key: str = "doc_id", threshold: float = 0.8
         once = F.col("m.id") < F.col("o.id") if last else F.lit(True)
         pairs = rest.join(others, "run").where(once & may_be_similar(F.col("m"), F.col("o")))
         pairs = pairs.select(F.least("m.id", "o.id").alias("a"), F.greatest("m.id", "o.id").alias("b")).distinct()
-        likely = stored(_similar(pairs, sets.withColumnRenamed("sketch", "hashes"), threshold, sketched=True), f"likely-{step}")
+        likely = stored(_similar(pairs, sets.withColumnRenamed("sketch", "hashes"), threshold, size), f"likely-{step}")
         ends = likely.select(F.col("a").alias("set_id")).union(likely.select("b")).distinct()
         full = stored(_full_sets(docs, sets.join(ends, "set_id").select("set_id", "text_hash")), f"full-{step}")
-        stored(_similar(likely, full, threshold, sketched=False), f"links/step={step}")
+        stored(_similar(likely, full, threshold), f"links/step={step}")
         groups = connected_components(spark.read.parquet(f"{folder}/links"), f"{folder}/components-{step}")
         if last:
             break

@@ -5,7 +5,7 @@ import numpy as np
 from llm.rows import WORDS, documents, empty, prose
 
 from tablecraft.llm.components import connected_components
-from tablecraft.llm.neardup import near_duplicates, parities
+from tablecraft.llm.neardup import near_duplicates, outline_bits, parities, sketch_size
 
 
 def brute_groups(rows, percent):
@@ -40,8 +40,7 @@ def varied(text, edits, seed):
     return " ".join(words)
 
 
-def compare(spark, docs):
-    percent = 85
+def compare(spark, docs, percent=85):
     rows = [(r.doc_id, r.text) for r in docs.collect()]
     found = sorted((str(r.doc_id), r.n_shingles, str(r.component_id)) for r in near_duplicates(docs, threshold=percent / 100).collect())
     assert found == brute_groups(rows, percent)
@@ -55,6 +54,16 @@ def test_groups_match_a_comparison_of_all_pairs(spark):
     compare(spark, documents(spark, texts))
 
 
+def test_a_lower_threshold_links_all_its_pairs(spark):
+    texts = [varied(prose(i, n), e, i) for i, n in enumerate((30, 60, 120, 200, 300) * 8) for e in (0, n // 55 + 1, n // 50 + 1)]
+    compare(spark, spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string").repartition(4), percent=80)
+
+
+def test_sketches_and_outlines_grow_as_the_threshold_falls():
+    assert outline_bits(0.85) == 36 < outline_bits(0.8)
+    assert sketch_size(0.85) == 48 < sketch_size(0.8)
+
+
 def test_a_list_too_large_for_all_pairs_is_worked_off_by_hubs(spark):
     star = prose(1000, 150)
     docs = spark.createDataFrame([(i, varied(star, i % 5, i)) for i in range(300)], "doc_id long, text string").repartition(4)

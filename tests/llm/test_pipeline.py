@@ -22,3 +22,10 @@ def test_each_stage_takes_effect_and_clean_documents_stay(spark, tmp_path):
     assert docs.where("doc_id = 5").first().text == texts[5].replace("some.one@mail.example.com", "<email>")
     packed = {r.doc_id for r in corpus_pipeline.run(spark, str(tmp_path)).collect()}
     assert packed == {0, 5, 6, 7, None}
+
+
+def test_copies_with_a_similarity_of_four_fifths_go(spark, tmp_path):
+    words = [f"w{i}" for i in range(104)]
+    changed = words[:50] + ["other"] + words[51:80] + ["another"] + words[81:]  # 90 of 110 shingles are shared
+    docs = spark.createDataFrame([(1, " ".join(words)), (2, " ".join(changed)), (3, prose(5, 90))], "doc_id long, text string")
+    assert sorted(r.doc_id for r in corpus_pipeline.keep_one_of_each_group(spark, docs, str(tmp_path)).collect()) == [1, 3]
