@@ -27,8 +27,12 @@ def _row_key() -> Column:
 
 def keep_known_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Documents whose language can be told; those without any letters go."""
+    model = fit_languages(docs)
+    if not model.languages:
+        # Nothing to learn from: no row has a language label.
+        return docs.where(F.col("text").rlike(r"\p{L}"))
     keyed = docs.withColumn("row_key", _row_key())
-    found = identify_languages(keyed, fit_languages(docs), key="row_key", spans=False)
+    found = identify_languages(keyed, model, key="row_key", spans=False)
     unknown = found.where(F.col("lang_pred") == UNDETERMINED).select("row_key").distinct()
     return keyed.join(unknown, "row_key", "left_anti").select(docs.columns)
 

@@ -29,3 +29,8 @@ def test_copies_with_a_similarity_of_four_fifths_go(spark, tmp_path):
     changed = words[:50] + ["other"] + words[51:80] + ["another"] + words[81:]  # 90 of 110 shingles are shared
     docs = spark.createDataFrame([(1, " ".join(words)), (2, " ".join(changed)), (3, prose(5, 90))], "doc_id long, text string")
     assert sorted(r.doc_id for r in corpus_pipeline.keep_one_of_each_group(spark, docs, str(tmp_path)).collect()) == [1, 3]
+
+
+def test_texts_without_language_labels_stay(spark, tmp_path):
+    docs = spark.createDataFrame([(1, prose(1, 40), None), (2, "12 345 !!", None), (3, None, None), (4, "東京は夜", None)], "doc_id long, text string, lang string")
+    assert sorted(r.doc_id for r in corpus_pipeline.keep_known_languages(spark, docs, str(tmp_path)).collect()) == [1, 4]
