@@ -164,12 +164,13 @@ def find_personal_data(docs: DataFrame, carried: list[str], threshold: float = 0
 
 
 def redacted(text: Column, spans: Column) -> Column:
-    """``text`` with every span replaced by its kind in angle brackets; of overlapping spans, the first one counts."""
+    """``text`` with every span replaced by its kind in angle brackets; of overlapping spans, the first one gives the kind and all of them go."""
     ordered = F.array_sort(F.transform(spans, lambda s: F.struct(s["start"].alias("start"), (-s["end"]).alias("end"), s["kind"].alias("kind"))))
 
     def replace(state: Column, s: Column) -> Column:
         kept = F.concat(state["text"], F.substring(text, state["at"] + 1, s["start"] - state["at"]), F.lit("<"), s["kind"], F.lit(">"))
-        return F.when(s["start"] >= state["at"], F.struct((-s["end"]).alias("at"), kept.alias("text"))).otherwise(state)
+        further = F.struct(F.greatest(state["at"], -s["end"]).alias("at"), state["text"].alias("text"))
+        return F.when(s["start"] >= state["at"], F.struct((-s["end"]).alias("at"), kept.alias("text"))).otherwise(further)
 
     start = F.struct(F.lit(0).alias("at"), F.lit("").alias("text"))
     rest = F.aggregate(ordered, start, replace, lambda state: F.concat(state["text"], F.substring(text, state["at"] + 1, F.length(text))))

@@ -115,6 +115,14 @@ def test_secrets_are_added_and_redaction_replaces_spans(spark):
     assert find_personal_data(empty(spark), ["doc_id"]).collect() == []
 
 
+def test_no_part_of_overlapping_spans_stays(spark):
+    # Addresses and card numbers made up for the test.
+    texts = ["at 10.0.0.0 4111 1111 1111 1111 now", "from 10.0.0.1, 4111 1111 1111 1111."]
+    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    shown = find_personal_data(docs, ["doc_id", "text"]).select("doc_id", redacted(F.col("text"), F.col("spans")).alias("shown")).collect()
+    assert {r.doc_id: r.shown for r in shown} == {0: "at <ip> now", 1: "from <ip>, <card>."}
+
+
 def test_reliable_votes_win():
     scores = classify_cells({"yyy-53": 300, "y---21": 40, "nnnn10": 500, "n--n10": 200})
     assert scores["yyy-53"] > 0.9 and scores["nnnn10"] < 0.1
