@@ -148,18 +148,6 @@ def edits_sample_rows(spark: SparkSession, data_dir: str, fraction: float = 0.1,
     return feed.where(keyed_uniform("feed_seq", seed) < F.lit(fraction))
 
 
-def stage_feed_files(feed: DataFrame, path: str, rows_per_file: int) -> None:
-    """Lay down feed rows as Parquet files in feed_seq order, at most ``rows_per_file`` rows each."""
-    n = max(1, feed.rdd.getNumPartitions())
-    (
-        feed.repartitionByRange(n, "feed_seq")
-        .sortWithinPartitions("feed_seq")
-        .write.mode("append")
-        .option("maxRecordsPerFile", rows_per_file)
-        .parquet(path)
-    )
-
-
 def replay_transform(stream: DataFrame) -> DataFrame:
     parsed = parse_edits(stream)
     return parsed.select(
@@ -174,31 +162,28 @@ def replay_transform(stream: DataFrame) -> DataFrame:
     )
 
 
-def edits_stream_replay(spark: SparkSession, data_dir: str, rows_per_batch: int = 1000) -> DataFrame:
-    """Replay the stored feed as a stream into a named result table, stopping and resuming once.
+def edits_stream_replay(spark: SparkSession, data_dir: str, rows_per_batch: int = 5000) -> DataFrame:
+    """Replay the stored feed as a stream into a named result table, in feed_seq order.
 
-    The feed arrives as files of at most ``rows_per_batch`` rows and each
-    micro-batch takes one file. The first run sees the first half of the
-    feed and stops; the second run, from the same checkpoint, picks up only
-    the files that arrived since. The result has each notification once.
+    A file stream takes files in the order in which they were written. So the
+    feed arrives in stretches of at most ``rows_per_batch`` sequence numbers,
+    and the stream, started again from its checkpoint, takes each stretch as
+    one micro-batch before the next one is written. Every restart picks up
+    only what is new, so the result has each notification once.
     """
     root = run_folder(spark, "edits_replay")
     feed = read_edit_feed(spark, data_dir)
-    middle = feed.agg((F.min("feed_seq") + F.max("feed_seq")) / 2).first()[0] or 0
-    schema = feed.schema
-    stage_feed_files(feed.where(F.col("feed_seq") <= F.lit(middle)), f"{root}/incoming", rows_per_batch)
-    for _ in range(2):
-        stream = file_stream(spark, f"{root}/incoming", "parquet", schema, max_files_per_trigger=1)
+    first, last = feed.agg(F.min("feed_seq"), F.max("feed_seq")).first()
+    for start in range(first or 0, (last or 0) + 1, rows_per_batch):
+        feed.where(F.col("feed_seq").between(start, start + rows_per_batch - 1)).write.mode("append").parquet(f"{root}/incoming")
         run_to_table(
-            stream,
+            file_stream(spark, f"{root}/incoming", "parquet", feed.schema, max_files_per_trigger=None),
             f"{root}/result",
             f"{root}/checkpoint",
             query_name="edits_replay",
             table_name="edits_replay",
             transform=replay_transform,
         )
-        if _ == 0:
-            stage_feed_files(feed.where(F.col("feed_seq") > F.lit(middle)), f"{root}/incoming", rows_per_batch)
     return read_stream_output(spark, f"{root}/result")
 
 

@@ -2,9 +2,12 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tablecraft.functions.timefmt import date_from_epoch_seconds
+from tablecraft.operators.jsonparse import CORRUPT
+from tablecraft.plans.edits import EDITS_FIRST_DELIVERY_SQL, EDITS_TYPED_SQL, edits_dedup_deliveries, parse_edits
 from tablecraft.sources.files import (
     read_delimited,
     read_orc,
@@ -108,6 +111,31 @@ def requests_by_site_hour(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def article_views_and_edits(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Page requests beside edits and editors, per wiki, title and day found in either feed.
+
+    Mobile and desktop requests count together, days are UTC days, and an
+    underscore in a title stands for a space. Each feed shrinks to one row per
+    key and task before both are added up under the shared key, so neither
+    side has to be joined to the other.
+    """
+
+    def title(name: str) -> Column:
+        return F.translate(name, "_", " ").alias("title")
+
+    day = F.to_date(F.try_to_timestamp("view_hour", F.lit("yyyy-MM-dd'T'HH:mm:ss"))).alias("day")
+    views = read_article_hours(spark, data_dir).select(F.regexp_replace("project", r"\.m\z", "").alias("wiki"), title("article"), day, F.col("requests").cast("bigint").alias("requests"))
+    edits = parse_edits(edits_dedup_deliveries(spark, data_dir)).where(F.col(CORRUPT).isNull())
+    edits = edits.select(F.col("wikipedia").alias("wiki"), title("page"), date_from_epoch_seconds(F.unix_seconds("event_time")).alias("day"), "user")
+    # One row per editor first, so distinct editors are plain counts.
+    per_editor = edits.dropna(subset=["wiki", "title", "day"]).groupBy("wiki", "title", "day", "user").agg(F.count(F.lit(1)).alias("edits"))
+    nothing = F.lit(0).cast("bigint")
+    both = views.where("day IS NOT NULL").select("wiki", "title", "day", "requests", nothing.alias("edits"), nothing.alias("editors")).union(
+        per_editor.select("wiki", "title", "day", nothing, "edits", F.col("user").isNotNull().cast("bigint"))
+    )
+    return both.groupBy("wiki", "title", "day").agg(*(F.coalesce(F.sum(c), nothing).alias(c) for c in ("requests", "edits", "editors")))
+
+
 def tab_line(df: DataFrame) -> F.Column:
     """A row as one tab-joined text line; null numbers become empty fields."""
     return F.concat_ws(
@@ -170,3 +198,18 @@ SELECT view_hour, project, article, requests, bytes_served,
        concat_ws(chr(9), view_hour, project, article, requests::VARCHAR, coalesce(bytes_served::VARCHAR, '')) AS line
 FROM article_hours
 """
+
+VIEWS_AND_EDITS_SQL = f"""
+WITH firsts AS ({EDITS_FIRST_DELIVERY_SQL}),
+edits AS (
+  SELECT wikipedia AS wiki, replace(page, '_', ' ') AS title, timezone('UTC', event_time)::DATE AS day, "user"
+  FROM ({EDITS_TYPED_SQL.replace("FROM edit_feed", "FROM firsts")})
+  WHERE corrupt_record IS NULL AND wikipedia IS NOT NULL AND page IS NOT NULL AND event_time IS NOT NULL),
+feeds AS (
+  SELECT CASE WHEN project LIKE '%.m' THEN left(project, -2) ELSE project END AS wiki, replace(article, '_', ' ') AS title,
+         try_strptime(view_hour, '%Y-%m-%dT%H:%M:%S')::DATE AS day, requests, false AS is_edit, NULL AS "user"
+  FROM article_hours WHERE try_strptime(view_hour, '%Y-%m-%dT%H:%M:%S') IS NOT NULL
+  UNION ALL SELECT wiki, title, day, 0, true, "user" FROM edits)
+SELECT wiki, title, day, coalesce(sum(requests), 0)::BIGINT AS requests, count(*) FILTER (WHERE is_edit)::BIGINT AS edits, count(DISTINCT "user")::BIGINT AS editors
+FROM feeds GROUP BY ALL
+"""

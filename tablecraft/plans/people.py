@@ -13,6 +13,7 @@ from tablecraft.functions.synthetic import US_STATES, badge_code, delivered_agai
 from tablecraft.functions.text import format_currency, lower_case, remove_chars, title_case
 from tablecraft.functions.timefmt import format_epoch_seconds
 from tablecraft.operators.ordering import global_row_number
+from tablecraft.operators.repeats import number_copies
 from tablecraft.sources.files import write_n_files
 from tablecraft.workspace import run_folder, table_path
 
@@ -164,6 +165,30 @@ def people_twin_deliveries(spark: SparkSession, data_dir: str, seed: int = 42, r
     return delivered_again(people_synthetic_twin(spark, data_dir, seed), "employee_id", seed, repeated)
 
 
+def add_known_repeats(rows: DataFrame, proportion: float = 0.2, seed: int = 42) -> DataFrame:
+    """Every row once with ``is_copy`` false, and again with ``is_copy`` true for those that a seeded draw picks.
+
+    The draw hashes a row's values and its number among equal rows, so it
+    needs no key and does not depend on the order or layout of the rows.
+    """
+    numbered = number_copies(rows, "copy_no")
+    values = F.to_json(F.struct(*rows.columns, "copy_no"), {"ignoreNullFields": "false"})
+    again = F.when(keyed_uniform(values, seed) < F.lit(proportion), F.array(F.lit(False), F.lit(True))).otherwise(F.array(F.lit(False)))
+    return numbered.select(*rows.columns, F.explode(again).alias("is_copy"))
+
+
+def people_known_repeats(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The register with about a fifth of its rows repeated, after checking that de-duplication leaves as many people as before."""
+    people = read_people(spark, data_dir)
+    path = run_folder(spark, "known_repeats") + "/people"
+    add_known_repeats(people).write.parquet(path)
+    enlarged = spark.read.parquet(path)
+    with_repeats, alone = (dedup_normalized(rows.select(*COLUMNS)).count() for rows in (enlarged, people))
+    if with_repeats != alone:
+        raise ValueError(f"de-duplication leaves {with_repeats} people with repeats, but {alone} without")
+    return enlarged
+
+
 # ---------------------------------------------------------------------------
 # Reference SQL (DuckDB).
 

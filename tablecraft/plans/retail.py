@@ -12,11 +12,13 @@ import datetime as _dt
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import ArrayType, StringType, StructField, StructType
 
 from tablecraft.functions.text import whole_number
 from tablecraft.functions.timefmt import parse_invoice_date
 from tablecraft.operators.merge import merge_accumulate, merge_replace
 from tablecraft.operators.reconcile import check_batch_fits
+from tablecraft.operators.repeats import number_copies
 from tablecraft.operators.versioned import VersionedTable, retention_report
 from tablecraft.sources.files import query_path, quote_ident, read_parquet, release_name, write_parquet, write_partitioned
 from tablecraft.sources.schemas import INVOICE_LINES
@@ -292,6 +294,36 @@ def retail_corrections_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
     return table.read(1)
 
 
+def line_faults() -> F.Column:
+    """The faults of one order line as an array of names: an unreadable date, a missing stock code, an impossible price."""
+    no_code = F.coalesce(F.trim("stock_code") == "", F.lit(True))
+    no_price = F.coalesce(F.isnan("unit_price") | (F.col("unit_price") < 0), F.lit(True))
+    named = [("date", parse_invoice_date("invoice_date").isNull()), ("stock_code", no_code), ("unit_price", no_price)]
+    return F.array_compact(F.array(*(F.when(fault, F.lit(name)) for name, fault in named)))
+
+
+def split_faulty_lines(lines: DataFrame, path: str) -> tuple[str, str]:
+    """Write ``lines`` as a clean table and a quarantine table with their ``faults``; returns both folders.
+
+    One row of each set of equal rows is spared; the others carry the fault
+    ``repeat``. Both tables come from one pass over the rows.
+    """
+    judged = number_copies(lines.select(*INVOICE_LINES.fieldNames()), "copy_no")
+    repeat = F.when(F.col("copy_no") > 1, F.array(F.lit("repeat"))).otherwise(F.array().cast("array<string>"))
+    faults = F.concat(line_faults(), repeat)
+    table = F.when(F.size("faults") > 0, F.lit("quarantine")).otherwise(F.lit("clean"))
+    judged.withColumn("faults", faults).drop("copy_no").withColumn("table", table).write.partitionBy("table").parquet(path)
+    return f"{path}/table=clean", f"{path}/table=quarantine"
+
+
+def retail_lines_quarantine(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every order line with its faults: those without any from the clean table, the others from the quarantine table."""
+    path = run_folder(spark, "retail_quarantine") + "/lines"
+    split_faulty_lines(read_invoice_lines(spark, data_dir), path)
+    schema = StructType([*INVOICE_LINES.fields, StructField("faults", ArrayType(StringType())), StructField("table", StringType())])
+    return spark.read.schema(schema).parquet(path).drop("table")
+
+
 def retail_refine_layers(spark: SparkSession, data_dir: str) -> DataFrame:
     """Raw lines, then a typed table, then daily revenue per country; each written as its own table."""
     root = run_folder(spark, "retail_layers")
@@ -441,3 +473,13 @@ SELECT country, CAST({_DUCK_LINES_TS} AS DATE) AS invoice_day,
        coalesce(sum(quantity::DECIMAL(10,0) * unit_price::DECIMAL(12,2)), 0)::DECIMAL(18,2) AS revenue
 FROM invoice_lines GROUP BY 1, 2
 """
+
+LINES_WITH_FAULTS_SQL = f"""
+WITH l AS (SELECT *, row_number() OVER (PARTITION BY {", ".join(INVOICE_LINES.fieldNames())}) AS copy_no FROM invoice_lines)
+SELECT {", ".join(INVOICE_LINES.fieldNames())}, list_filter([
+    CASE WHEN {_DUCK_LINES_TS} IS NULL THEN 'date' END,
+    CASE WHEN coalesce(trim(stock_code, ' '), '') = '' THEN 'stock_code' END,
+    CASE WHEN unit_price IS NULL OR isnan(unit_price) OR unit_price < 0 THEN 'unit_price' END,
+    CASE WHEN copy_no > 1 THEN 'repeat' END], lambda fault: fault IS NOT NULL) AS faults
+FROM l
+"""

@@ -24,15 +24,13 @@ def file_stream(
     path: str,
     fmt: str,
     schema: StructType,
-    max_files_per_trigger: int = 1,
+    max_files_per_trigger: int | None = 1,
     options: dict[str, str] | None = None,
 ) -> DataFrame:
-    """A stream over the files arriving in ``path``, under a declared schema."""
-    reader = (
-        spark.readStream.format(fmt)
-        .schema(schema)
-        .option("maxFilesPerTrigger", max_files_per_trigger)
-    )
+    """A stream over the files arriving in ``path``, under a declared schema; without a limit a batch takes all new files."""
+    reader = spark.readStream.format(fmt).schema(schema)
+    if max_files_per_trigger:
+        reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
     for k, v in (options or {}).items():
         reader = reader.option(k, v)
     return reader.load(path)

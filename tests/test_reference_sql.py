@@ -23,6 +23,7 @@ CASES = [
     ("retail", "retail_lines_ingest", "RETAIL_LINES_SQL"),
     ("retail", "retail_lines_append", "RETAIL_LINES_APPENDED_SQL"),
     ("retail", "retail_corrections_upsert", "RETAIL_UPSERT_SQL"),
+    ("retail", "retail_lines_quarantine", "LINES_WITH_FAULTS_SQL"),
     ("retail", "retail_refine_layers", "RETAIL_DAILY_REVENUE_SQL"),
     ("retail", "retail_lines_by_path", "RETAIL_LINES_SQL"),
     ("retail", "order_lines_by_nation", "ORDER_LINES_BY_NATION_SQL"),
@@ -38,6 +39,7 @@ CASES = [
     ("pageviews", "requests_by_site_hour", "REQUESTS_BY_SITE_HOUR_SQL"),
     ("pageviews", "article_hours_orc_text", "ORC_TEXT_ROUND_TRIP_SQL"),
     ("pageviews", "pageviews_tsv_strings", "ARTICLE_HOURS_AS_TEXT_SQL"),
+    ("pageviews", "article_views_and_edits", "VIEWS_AND_EDITS_SQL"),
     ("edits", "edits_json_ingest", "EDITS_TYPED_SQL"),
     ("edits", "edits_geo_cities", "EDITS_GEO_CITIES_SQL"),
     ("edits", "edits_dedup_deliveries", "EDITS_FIRST_DELIVERY_SQL"),
