@@ -7,10 +7,12 @@ the old copy stays readable until the caller switches to the new one.
 from __future__ import annotations
 
 import re
+from functools import reduce
+from operator import add
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
+from pyspark.sql.types import DataType, DateType, StringType, StructType, TimestampNTZType, TimestampType
 
 from tablecraft.sources.files import read_parquet
 
@@ -92,21 +94,31 @@ def compact(
     )
 
 
-def equal_depth_buckets(table: DataFrame, key: str, buckets: int) -> DataFrame:
-    """Each distinct value of ``key`` (whole values, null included) with an equal-depth bucket number.
+def rank_number(column: Column, kind: DataType) -> Column:
+    """A number that never falls as the value rises; texts go by their first seven bytes."""
+    if isinstance(kind, StringType):
+        return F.conv(F.rpad(F.hex(F.substring(column.cast("binary"), 1, 7)), 14, "0"), 16, 10).cast("double")
+    if isinstance(kind, (DateType, TimestampType, TimestampNTZType)):
+        return F.unix_micros(column.cast("timestamp")).cast("double")
+    return column.cast("double")
 
-    Values are counted once (pre-aggregated per task), their running counts
-    in value order come from the range-partitioned prefix sum, and a value's
-    bucket is the share of rows before it, scaled to ``buckets``.
+
+def with_depth_buckets(table: DataFrame, keys: list[str], buckets: int) -> DataFrame:
+    """``table`` with the number of each key's bucket as ``__b_<key>``; buckets hold about as many rows each, null is in the first.
+
+    Their bounds are estimated in one pass over the table and travel with the
+    plan: at most ``buckets`` numbers for each key, whatever its values.
     """
-    from tablecraft.operators.ordering import prefix_sum
+    numbered = table.withColumns({f"__n_{k}": rank_number(F.col(k), table.schema[k].dataType) for k in keys})
+    shares = [i / buckets for i in range(1, buckets)]
+    bounds = numbered.agg(*(F.percentile_approx(f"__n_{k}", shares) for k in keys)).first()
+
+    def bucket(key: str, limits: list[float]) -> Column:
+        passed = [(F.col(f"__n_{key}") > limit).cast("int") for limit in sorted(set(limits))]
+        return F.coalesce(reduce(add, passed, F.lit(0)), F.lit(0))
 
-    counts = table.groupBy(key).agg(F.count(F.lit(1)).alias("__c"))
-    total = counts.agg(F.sum("__c")).scalar()
-    running = prefix_sum(counts, key, "__c", "__cum")
-    start = (F.col("__cum") - F.col("__c")).cast("double")
-    bucket = F.least(F.floor(start / total * F.lit(buckets)), F.lit(buckets - 1)).cast("int")
-    return running.select(F.col(key).alias(f"__v_{key}"), bucket.alias(f"__b_{key}"))
+    placed = {f"__b_{k}": bucket(k, limits or []) for k, limits in zip(keys, bounds, strict=True)}
+    return numbered.withColumns(placed).drop(*(f"__n_{k}" for k in keys))
 
 
 def _interleave(buckets: list[Column], bits: int) -> Column:
@@ -126,18 +138,15 @@ def zorder(
     target_path: str,
     partition_cols: list[str],
     keys: list[str],
-    bits: int = 10,
+    bits: int = 6,
     target_file_bytes: int = ONE_GB,
     schema: StructType | None = None,
 ) -> None:
     """Rewrite a partitioned table so rows with nearby key values share files.
 
-    One key is a plain range sort. Several keys are each cut into
-    ``2**bits`` equal-depth buckets computed from exact running counts of
-    their whole values (one row per distinct value, joined back with a
-    size-checked broadcast), the bucket numbers are bit-interleaved into a
-    Z-order value, and rows are range-partitioned and sorted by
-    (partition, z).
+    One key is a plain range sort. Several keys are each cut into ``2**bits``
+    buckets of about equal depth, the bucket numbers are bit-interleaved into
+    a Z-order value, and rows are range-partitioned and sorted by (partition, z).
     Partition columns cannot be cluster keys: their rows already share a
     folder. ``schema`` is as for ``compact``.
     """
@@ -155,15 +164,10 @@ def zorder(
             n, *[F.col(c) for c in partition_cols], *order, "__place"
         ).sortWithinPartitions(*partition_cols, *order)
     else:
-        staged = table
-        buckets = []
-        for k in keys:
-            lookup = equal_depth_buckets(table, k, 1 << bits)
-            staged = staged.join(lookup, F.col(k).eqNullSafe(F.col(f"__v_{k}")), "left").drop(f"__v_{k}")
-            buckets.append(F.col(f"__b_{k}"))
-        z = _interleave(buckets, bits)
+        numbered = with_depth_buckets(table, keys, 1 << bits)
+        z = _interleave([F.col(f"__b_{k}") for k in keys], bits)
         laid_out = (
-            staged.withColumn("__z", z)
+            numbered.withColumn("__z", z)
             .repartitionByRange(n, *[F.col(c) for c in partition_cols], F.col("__z"), "__place")
             .sortWithinPartitions(*partition_cols, "__z", *keys)
             .select(*table.columns)

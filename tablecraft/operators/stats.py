@@ -101,16 +101,25 @@ def corr_with(df: DataFrame, columns: list[str], target: str) -> DataFrame:
 def corr_matrix(df: DataFrame, columns: list[str]) -> DataFrame:
     """Labelled Pearson matrix in long form (col_a, col_b, corr), both orders and the diagonal.
 
-    Each unordered pair is computed once in a single aggregate pass and
-    mirrored; the diagonal is 1 for any non-constant column.
+    A first pass finds each column's deviation and whether it holds nulls; a
+    second one needs a single covariance for each pair of full columns. Only
+    pairs with a null somewhere take deviations over their common rows. Each
+    pair is computed once and mirrored; the diagonal is 1.
     """
     pairs = [(a, b) for i, a in enumerate(columns) for b in columns[i:]]
-    one = df.agg(
-        *[
-            (F.lit(1.0) if a == b else correlation(a, b)).alias(f"r{k}")
-            for k, (a, b) in enumerate(pairs)
-        ]
-    )
+    values = {c: F.col(c).cast("double") for c in columns}
+    spread = df.agg(F.count(F.lit(1)), *(F.count(v) for v in values.values()), *(F.stddev_pop(v) for v in values.values())).first()
+    full = {c: deviation or 0.0 for c, n, deviation in zip(columns, spread[1:], spread[1 + len(columns) :]) if n == spread[0]}
+
+    def related(a: str, b: str) -> Column:
+        if a == b:
+            return F.lit(1.0)
+        if a not in full or b not in full:
+            return correlation(a, b)
+        product = full[a] * full[b]
+        return F.covar_pop(values[a], values[b]) / F.lit(product) if product else F.lit(None).cast("double")
+
+    one = df.agg(*[related(a, b).alias(f"r{k}") for k, (a, b) in enumerate(pairs)])
     args = []
     for k, (a, b) in enumerate(pairs):
         args.append(f"'{a}', '{b}', r{k}")

@@ -50,7 +50,7 @@ def fit_linear(train: DataFrame) -> PipelineModel:
 
 def bike_eval_against_baseline(spark: SparkSession, data_dir: str) -> DataFrame:
     """Test MSE, RMSE, MAE and R squared of the mean baseline and of a linear model."""
-    split = with_split(read_bike_hours(spark, data_dir)).cache()
+    split = with_split(read_bike_hours(spark, data_dir))
     baseline = regression_metrics(mean_baseline(split), LABEL).select(F.lit("baseline").alias("model"), "*")
     model = fit_linear(split.where(F.col("split") == "train"))
     linear = regression_metrics(model.transform(split.where(F.col("split") == "test")), LABEL).select(

@@ -159,6 +159,7 @@ def tune_regression(spark: SparkSession, data_dir: str, root: str) -> tuple[Cros
     model.bestModel.save(f"{root}/best_model")
     test = model.bestModel.transform(assembled.where(F.col("split") == "test"))
     test.select(KEY, LABEL, "prediction").write.parquet(f"{root}/test_predictions")
+    assembled.unpersist()
     return model, spark.read.parquet(f"{root}/test_predictions"), grid
 
 
@@ -300,7 +301,7 @@ def housing_mlp_regression(
     batch_size: int = 16,
     layers: tuple[int, ...] = (8, 20, 20, 1),
     warmup_epochs: int = 5,
-    workers: int = 2,
+    rows_per_worker: int = 100_000,
     patience: int = 10,
     reduce_factor: float = 0.1,
 ) -> DataFrame:
@@ -309,11 +310,12 @@ def housing_mlp_regression(
     Features are standardized with training means and population
     deviations (the label too, inside the model). A fifth of the training
     tracts is held out for validation. The learning rate is scaled by the
-    number of ``workers``, reached by a linear warm-up over ``warmup_epochs``,
+    number of workers, reached by a linear warm-up over ``warmup_epochs``,
     and multiplied by ``reduce_factor`` after ``patience`` epochs without a
     better validation loss. Training and validation loss of every epoch and
     one checkpoint of the final weights are written to the run folder.
-    Tracts go to workers by a hash of their id, so the cluster's size does
+    There is one worker for every ``rows_per_worker`` training rows, and
+    tracts go to workers by a hash of their id, so the cluster's size does
     not change the model.
     """
     import numpy as np
@@ -342,6 +344,8 @@ def housing_mlp_regression(
     prepared = tracts.select(
         KEY, LABEL, "role", F.array(*[scale(c) for c in NETWORK_FEATURES]).alias("x"), scale(LABEL).alias("y")
     )
+    # The number of tasks follows the rows alone, so the result is the same on any cluster.
+    workers = 1 + stats["n"] // rows_per_worker
     train_rows = prepared.where(F.col("role") == "train").repartition(workers, KEY).cache()
     val_rows = prepared.where(F.col("role") == "validation").cache()
 

@@ -10,7 +10,7 @@ from pyspark.ml import Pipeline, PipelineModel
 from pyspark.ml.feature import Binarizer, OneHotEncoder, RFormula, SQLTransformer, StringIndexer, VectorAssembler
 from pyspark.ml.functions import vector_to_array
 from pyspark.ml.regression import LinearRegression
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StringType
 
@@ -313,7 +313,6 @@ def formula_inputs(spark: SparkSession, data_dir: str) -> DataFrame:
     imputed = imputed_listings(spark, data_dir)
     return imputed.select(
         "id",
-        F.col("price").alias("price_raw"),
         "room_type",
         "neighbourhood_cleansed",
         F.col("price_num").cast("double").alias("price_num"),
@@ -323,7 +322,7 @@ def formula_inputs(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def listings_formula_features(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Label and features from the model formula ``price_num ~ . - id``; rows with a null term are skipped."""
+    """Label and features from the model formula ``price_num ~ . - id`` (the price as text is left out); rows with a null term are skipped."""
     rows = formula_inputs(spark, data_dir)
     formula = RFormula(
         formula="price_num ~ . - id",
@@ -355,14 +354,31 @@ def register_initial_functions(spark: SparkSession) -> None:
     spark.udf.register("first_initial_row", first_initial_row_udf)
 
 
-#: Stands for null in the CSV files, where an empty field is an empty text.
+#: Stands for null in the CSV files, where an empty field is an empty text. Texts that begin with
+#: its first character get one more of it, so no text reads as null.
 NULL_MARK = "\\N"
+ROWS_PER_CSV_FILE = 100_000
+
+
+def mark_texts(df: DataFrame, reading: bool = False) -> DataFrame:
+    """Double the first character of texts that begin like the null mark, or undo that when ``reading``."""
+    first = NULL_MARK[0]
+
+    def changed(name: str) -> Column:
+        other = F.expr(f"substring(`{name}`, 2)") if reading else F.concat(F.lit(first), F.col(name))
+        return F.when(F.startswith(F.col(name), F.lit(first)), other).otherwise(F.col(name)).alias(name)
+
+    return df.select(*(changed(f.name) if f.dataType == StringType() else f.name for f in df.schema.fields))
 
 
 def stage_listings_csv(listings: DataFrame, path: str) -> None:
-    """Write listings as quoted CSV with a header; quotes are doubled and newlines stay inside fields."""
+    """Write listings as quoted CSV with a header; quotes are doubled and newlines stay inside fields.
+
+    A file whose fields span lines is read by one task, so files stay small.
+    """
     (
-        listings.write.mode("errorifexists")
+        mark_texts(listings).write.mode("errorifexists")
+        .option("maxRecordsPerFile", ROWS_PER_CSV_FILE)
         .option("header", True)
         .option("quoteAll", True)
         .option("escape", '"')
@@ -399,6 +415,7 @@ def listings_multiline_initials(spark: SparkSession, data_dir: str) -> DataFrame
         .csv(f"{root}/csv")
         .na.drop(subset=cols)
     )
+    back = mark_texts(back, reading=True)
     return back.select("id", "host_name", F.expr("first_initial(host_name)").alias("first_initial"), "description")
 
 
@@ -475,7 +492,7 @@ SELECT id, rt_idx::DOUBLE AS room_type_index, nb_idx::DOUBLE AS neighbourhood_in
 FROM f, n
 """
 
-_FORMULA_TEXT = ["price_raw", "room_type", "neighbourhood_cleansed"]
+_FORMULA_TEXT = ["room_type", "neighbourhood_cleansed"]
 _FORMULA_NUMERIC = ["minimum_nights", *IMPUTED_COLUMNS]
 
 _INDEX_CTE = (
@@ -485,7 +502,7 @@ _INDEX_CTE = (
 
 FORMULA_FEATURES_SQL = f"""
 WITH k AS (SELECT * FROM {_KEPT}), m AS (SELECT {_MEDIANS} FROM k),
-imp AS (SELECT id, price AS price_raw, room_type, neighbourhood_cleansed, price_num::DOUBLE AS label,
+imp AS (SELECT id, room_type, neighbourhood_cleansed, price_num::DOUBLE AS label,
                minimum_nights::DOUBLE AS minimum_nights,
                {", ".join(f"coalesce({c}::DOUBLE, m_{c}) AS {c}" for c in IMPUTED_COLUMNS)} FROM k, m),
 {", ".join(_INDEX_CTE.format(t=t) for t in _FORMULA_TEXT)},

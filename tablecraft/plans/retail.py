@@ -20,10 +20,14 @@ from tablecraft.operators.merge import merge_accumulate, merge_replace
 from tablecraft.operators.reconcile import check_batch_fits
 from tablecraft.operators.repeats import number_copies
 from tablecraft.operators.versioned import VersionedTable, retention_report
-from tablecraft.sources.files import query_path, quote_ident, read_parquet, release_name, write_parquet, write_partitioned
+from tablecraft.sources.files import folder_column, query_path, quote_ident, read_parquet, release_name, with_folders, write_parquet, write_partitioned
 from tablecraft.sources.schemas import INVOICE_LINES
 from tablecraft.workspace import run_folder, shared_root, table_path
 
+# Order lines as they are filed: one folder per country.
+COUNTRY_FOLDER = folder_column("country")
+FILED_LINES = StructType([*INVOICE_LINES.fields, StructField(COUNTRY_FOLDER, StringType())])
+
 # Lines dated before this instant are history; the rest is the latest batch.
 HISTORY_CUTOFF = _dt.datetime(2023, 11, 1)
 
@@ -211,38 +215,38 @@ def register_partitioned_table(
     return spark.table(name)
 
 
-def ingest_retail_lines(spark: SparkSession, data_dir: str, table_name: str = "retail_lines") -> tuple[str, str]:
-    """Write the order lines partitioned by country and register the folder as ``table_name``.
+def ingest_retail_lines(spark: SparkSession, data_dir: str, table_name: str | None = None) -> tuple[str, str]:
+    """Write the order lines filed by country and register the folder as a table.
 
-    Returns the table name and its folder. Dropping the table later keeps
-    the files, because the catalog does not own the folder.
+    Returns the table's name and its folder. Without a ``table_name`` each run
+    has its own, so that a later run changes nothing for its readers. Dropping
+    the table later keeps the files, because the catalog does not own the folder.
     """
-    path = run_folder(spark, "retail_lines") + "/table"
-    write_partitioned(read_invoice_lines(spark, data_dir), path, ["country"])
-    register_partitioned_table(spark, table_name, path, INVOICE_LINES, ["country"])
-    return table_name, path
+    folder = run_folder(spark, "retail_lines")
+    name = table_name or folder.rsplit("/", 1)[-1].replace("-", "_")
+    write_partitioned(with_folders(read_invoice_lines(spark, data_dir), ["country"]), f"{folder}/table", [COUNTRY_FOLDER])
+    register_partitioned_table(spark, name, f"{folder}/table", FILED_LINES, [COUNTRY_FOLDER])
+    return name, f"{folder}/table"
 
 
 def retail_lines_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
     """Raw order lines loaded into a country-partitioned, catalog-registered table, read back by name."""
-    _, path = ingest_retail_lines(spark, data_dir)
-    # Read from this run's folder: the name may point elsewhere after a later run.
-    return spark.read.schema(INVOICE_LINES).parquet(path).select(*INVOICE_LINES.fieldNames())
+    name, _ = ingest_retail_lines(spark, data_dir)
+    return spark.table(name).select(*INVOICE_LINES.fieldNames())
 
 
 def retail_lines_by_path(spark: SparkSession, data_dir: str) -> DataFrame:
     """The ingested order-line folder queried by SQL on its path, with no catalog entry."""
     path = run_folder(spark, "retail_lines_path") + "/table"
-    write_partitioned(read_invoice_lines(spark, data_dir), path, ["country"])
+    write_partitioned(with_folders(read_invoice_lines(spark, data_dir), ["country"]), path, [COUNTRY_FOLDER])
     return query_path(spark, path).select(*INVOICE_LINES.fieldNames())
 
 
 def order_lines_by_nation(spark: SparkSession, data_dir: str) -> DataFrame:
     """Order lines per customer and supplier nation, from the order, line, supplier and nation tables.
 
-    Lines first meet the supplier-to-nation lookup (broadcast only after a
-    row-count check, so a huge supplier table falls back to a shuffle join)
-    and are counted per (order, nation) before the one large shuffle join
+    Lines first meet the supplier-to-nation lookup, which adaptive execution
+    broadcasts if its measured size allows, and are counted per (order, nation) before the one large shuffle join
     with the orders, so that join moves pre-aggregated rows.
     """
 
@@ -279,10 +283,10 @@ def retail_lines_append(spark: SparkSession, data_dir: str) -> DataFrame:
     target = spark.table(name).select(*INVOICE_LINES.fieldNames())
     # Every value is proven to fit before anything is written.
     batch = check_batch_fits(read_invoice_changes(spark, data_dir), target)
-    write_partitioned(batch, path, ["country"], mode="append")
+    write_partitioned(with_folders(batch, ["country"]), path, [COUNTRY_FOLDER], mode="append")
     spark.catalog.recoverPartitions(name)
     spark.catalog.refreshTable(name)
-    return spark.read.schema(INVOICE_LINES).parquet(path).select(*INVOICE_LINES.fieldNames())
+    return spark.table(name).select(*INVOICE_LINES.fieldNames())
 
 
 def retail_corrections_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -339,7 +343,7 @@ def retail_refine_layers(spark: SparkSession, data_dir: str) -> DataFrame:
         F.sum("quantity").cast("bigint").alias("quantity_total"),
         F.coalesce(F.sum(line_value), F.lit(0)).cast("decimal(18,2)").alias("revenue"),
     )
-    write_partitioned(daily, f"{root}/daily", ["country"])
+    write_partitioned(with_folders(daily, ["country"]), f"{root}/daily", [COUNTRY_FOLDER])
     register_layers(spark, {"raw": f"{root}/raw", "typed": f"{root}/typed"}, {"daily": f"{root}/daily"})
     return spark.read.parquet(f"{root}/daily").select(
         "country", "invoice_day", "line_count", "invoice_count", "quantity_total", "revenue"
@@ -449,16 +453,17 @@ FROM invoice_changes
 
 RETAIL_UPSERT_SQL = """
 WITH s AS (SELECT invoice_no, stock_code, description, quantity::INTEGER AS quantity, invoice_date,
-                  unit_price, customer_id, country, true AS present FROM invoice_changes)
-SELECT CASE WHEN s.present THEN s.invoice_no ELSE t.invoice_no END AS invoice_no,
-       CASE WHEN s.present THEN s.stock_code ELSE t.stock_code END AS stock_code,
-       CASE WHEN s.present THEN s.description ELSE t.description END AS description,
-       CASE WHEN s.present THEN s.quantity ELSE t.quantity END AS quantity,
-       CASE WHEN s.present THEN s.invoice_date ELSE t.invoice_date END AS invoice_date,
-       CASE WHEN s.present THEN s.unit_price ELSE t.unit_price END AS unit_price,
-       CASE WHEN s.present THEN s.customer_id ELSE t.customer_id END AS customer_id,
-       CASE WHEN s.present THEN s.country ELSE t.country END AS country
-FROM invoice_lines t LEFT JOIN s ON t.invoice_no = s.invoice_no AND t.stock_code = s.stock_code
+                  unit_price, customer_id, country, true AS present FROM invoice_changes),
+d AS (SELECT DISTINCT * FROM s)
+SELECT CASE WHEN d.present THEN d.invoice_no ELSE t.invoice_no END AS invoice_no,
+       CASE WHEN d.present THEN d.stock_code ELSE t.stock_code END AS stock_code,
+       CASE WHEN d.present THEN d.description ELSE t.description END AS description,
+       CASE WHEN d.present THEN d.quantity ELSE t.quantity END AS quantity,
+       CASE WHEN d.present THEN d.invoice_date ELSE t.invoice_date END AS invoice_date,
+       CASE WHEN d.present THEN d.unit_price ELSE t.unit_price END AS unit_price,
+       CASE WHEN d.present THEN d.customer_id ELSE t.customer_id END AS customer_id,
+       CASE WHEN d.present THEN d.country ELSE t.country END AS country
+FROM invoice_lines t LEFT JOIN d ON t.invoice_no = d.invoice_no AND t.stock_code = d.stock_code
 UNION ALL
 SELECT invoice_no, stock_code, description, quantity, invoice_date, unit_price, customer_id, country
 FROM s WHERE NOT EXISTS (SELECT 1 FROM invoice_lines t

@@ -17,12 +17,15 @@ from tablecraft.operators.ordering import partition_row_counts as count_partitio
 from tablecraft.operators.ordering import sort_within_partitions as sort_in_partitions
 from tablecraft.operators.reconcile import append_enforced, append_evolving, read_evolving, table_diff as diff_tables
 from tablecraft.plans.retail import (
+    COUNTRY_FOLDER,
+    FILED_LINES,
+    RETAIL_UPSERT_SQL,
     period_counts,
     read_invoice_changes,
     read_invoice_lines,
     retail_corrections_upsert,
 )
-from tablecraft.sources.files import write_partitioned
+from tablecraft.sources.files import with_folders, write_partitioned
 from tablecraft.sources.schemas import INVOICE_LINES
 from tablecraft.workspace import run_folder, shared_root
 
@@ -31,7 +34,7 @@ LINE_COLUMNS = INVOICE_LINES.fieldNames()
 
 def _lines_by_country(spark: SparkSession, data_dir: str, max_rows_per_file: int | None = None) -> str:
     path = run_folder(spark, "lines_by_country") + "/table"
-    write_partitioned(read_invoice_lines(spark, data_dir), path, ["country"], max_records_per_file=max_rows_per_file)
+    write_partitioned(with_folders(read_invoice_lines(spark, data_dir), ["country"]), path, [COUNTRY_FOLDER], max_records_per_file=max_rows_per_file)
     return path
 
 
@@ -49,7 +52,7 @@ def compact_small_files(spark: SparkSession, data_dir: str, rows_per_small_file:
     """
     small = _lines_by_country(spark, data_dir, max_rows_per_file=rows_per_small_file)
     compacted = run_folder(spark, "lines_compacted") + "/table"
-    compact(spark, small, compacted, ["country"], schema=INVOICE_LINES)
+    compact(spark, small, compacted, [COUNTRY_FOLDER], schema=FILED_LINES)
     return spark.read.schema(INVOICE_LINES).parquet(compacted).select(*LINE_COLUMNS)
 
 
@@ -57,7 +60,7 @@ def zorder_cluster(spark: SparkSession, data_dir: str) -> DataFrame:
     """Order lines rewritten so nearby stock codes and customers share files, per country."""
     source = _lines_by_country(spark, data_dir)
     clustered = run_folder(spark, "lines_zorder") + "/table"
-    zorder(spark, source, clustered, ["country"], ["stock_code", "customer_id"], schema=INVOICE_LINES)
+    zorder(spark, source, clustered, [COUNTRY_FOLDER], ["stock_code", "customer_id"], schema=FILED_LINES)
     return spark.read.schema(INVOICE_LINES).parquet(clustered).select(*LINE_COLUMNS)
 
 
@@ -105,11 +108,11 @@ def append_schema_enforced(spark: SparkSession, data_dir: str) -> DataFrame:
     # One scan of the lines gives both periods' counts (small; staged once).
     counts = period_counts(read_invoice_lines(spark, data_dir)).checkpoint(eager=True)
     path = run_folder(spark, "counts_enforced") + "/table"
-    write_partitioned(counts.where(F.col("is_history")).drop("is_history"), path, ["country"])
+    counts.where(F.col("is_history")).drop("is_history").write.parquet(path)
     reordered = counts.where(~F.col("is_history")).select("total_orders", "country", "customer_id")
-    append_enforced(spark, path, reordered, partition_cols=["country"])
+    append_enforced(spark, path, reordered)
     try:
-        append_enforced(spark, path, read_invoice_lines(spark, data_dir), partition_cols=["country"])
+        append_enforced(spark, path, read_invoice_lines(spark, data_dir))
     except SchemaMismatch:
         pass  # refused as intended; the table is unchanged
     else:
@@ -164,23 +167,8 @@ SELECT invoice_no, stock_code, description, quantity::INTEGER, invoice_date, uni
 FROM invoice_changes
 """
 
-TABLE_DIFF_SQL = """
-WITH s AS (SELECT invoice_no, stock_code, description, quantity::INTEGER AS quantity, invoice_date,
-                  unit_price, customer_id, country, true AS present FROM invoice_changes),
-upserted AS (
-  SELECT CASE WHEN s.present THEN s.invoice_no ELSE t.invoice_no END AS invoice_no,
-         CASE WHEN s.present THEN s.stock_code ELSE t.stock_code END AS stock_code,
-         CASE WHEN s.present THEN s.description ELSE t.description END AS description,
-         CASE WHEN s.present THEN s.quantity ELSE t.quantity END AS quantity,
-         CASE WHEN s.present THEN s.invoice_date ELSE t.invoice_date END AS invoice_date,
-         CASE WHEN s.present THEN s.unit_price ELSE t.unit_price END AS unit_price,
-         CASE WHEN s.present THEN s.customer_id ELSE t.customer_id END AS customer_id,
-         CASE WHEN s.present THEN s.country ELSE t.country END AS country
-  FROM invoice_lines t LEFT JOIN s ON t.invoice_no = s.invoice_no AND t.stock_code = s.stock_code
-  UNION ALL
-  SELECT invoice_no, stock_code, description, quantity, invoice_date, unit_price, customer_id, country
-  FROM s WHERE NOT EXISTS (SELECT 1 FROM invoice_lines t
-                           WHERE t.invoice_no = s.invoice_no AND t.stock_code = s.stock_code))
+TABLE_DIFF_SQL = f"""
+WITH upserted AS ({RETAIL_UPSERT_SQL})
 SELECT 'left_only' AS side, * FROM (SELECT * FROM invoice_lines EXCEPT ALL SELECT * FROM upserted)
 UNION ALL
 SELECT 'right_only' AS side, * FROM (SELECT * FROM upserted EXCEPT ALL SELECT * FROM invoice_lines)

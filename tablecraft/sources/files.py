@@ -103,6 +103,21 @@ def write_partitioned(
     writer.parquet(path)
 
 
+def folder_column(name: str) -> str:
+    """The column that names the folders of a table filed by the text column ``name``."""
+    return f"{name}_folder"
+
+
+def with_folders(df: DataFrame, columns: list[str]) -> DataFrame:
+    """``df`` with a copy of each text column to name partition folders by.
+
+    Folder names can't tell an empty text from null, and readers guess a type
+    from them. So the column itself stays in the files, and its copy decides
+    where a row is filed.
+    """
+    return df.withColumns({folder_column(c): df[c] for c in columns})
+
+
 def write_n_files(df: DataFrame, path: str, n: int, mode: str = "errorifexists") -> None:
     """Write exactly ``n`` part files (empty partitions still produce no file)."""
     df.repartition(n).write.mode(mode).parquet(path)
@@ -139,6 +154,15 @@ def release_name(spark: SparkSession, name: str) -> None:
         spark.sql(f"DROP TABLE {quote_ident(name)}")
 
 
+def replace_cached_table(spark: SparkSession, name: str, df: DataFrame) -> DataFrame:
+    """Cache ``df`` under ``name`` for SQL and return it; an earlier cache of that name is released first."""
+    if spark.catalog.tableExists(name) and spark.catalog.isCached(name):
+        spark.catalog.uncacheTable(name)
+    df.createOrReplaceTempView(name)
+    spark.catalog.cacheTable(name)
+    return spark.table(name)
+
+
 def register_external_table(
     spark: SparkSession, name: str, path: str, partition_cols: list[str] | None = None
 ) -> DataFrame:
