@@ -34,14 +34,16 @@ def load_byte_pairs(path: str) -> tiktoken.Encoding:
     return tiktoken.Encoding("byte_pairs", pat_str=PATTERN, mergeable_ranks=ranks, special_tokens={END_OF_TEXT: len(ranks)})
 
 
-def encode_texts(encoding: tiktoken.Encoding, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+def encode_texts(encoding: tiktoken.Encoding, texts: pa.Array, special: bool = True) -> tuple[np.ndarray, np.ndarray]:
     """Token ids of all texts, one after another, and where each text's ids end.
 
     Texts are cut before each space and every distinct piece of the batch is
     encoded once; texts in which such a cut could change the result, or that
-    hold the end-of-text string, are encoded whole.
+    hold the end-of-text string, are encoded whole. Unless ``special`` is set,
+    that string is ordinary text and gives no reserved id.
     """
     whole = pc.or_(pc.match_substring_regex(texts, pattern=UNCUTTABLE), pc.match_substring(texts, pattern=END_OF_TEXT))
+    allowed = {"allowed_special": "all"} if special else {"disallowed_special": ()}
     pieces = coded(pc.split_pattern(pc.if_else(whole, "", texts), " "))
     # Every piece but a text's first has lost the space before it.
     first = np.zeros(len(pieces.codes), bool)
@@ -51,7 +53,7 @@ def encode_texts(encoding: tiktoken.Encoding, texts: pa.Array) -> tuple[np.ndarr
     encode = encoding.encode_ordinary
     found = [encode(strings[u >> 1] if u & 1 else " " + strings[u >> 1]) for u in units.tolist()]
 
-    apart = {int(i): encoding.encode(texts[i].as_py(), allowed_special="all") for i in np.flatnonzero(whole.to_numpy(zero_copy_only=False))}
+    apart = {int(i): encoding.encode(texts[i].as_py(), **allowed) for i in np.flatnonzero(whole.to_numpy(zero_copy_only=False))}
     if apart:
         codes = codes.copy()
         for i, ids in apart.items():  # such a text was emptied above, so it has exactly one piece

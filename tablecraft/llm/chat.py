@@ -62,7 +62,7 @@ def format_turns(turns: DataFrame, tokenizer_dir: str | None = None) -> DataFram
             roles = part.column("role").to_pylist()
             names = [role if role not in MARKS else "" for role in roles]
             segments = pa.array([escape(s or "") for pair in zip(names, part.column("text").to_pylist(), strict=True) for s in pair], pa.large_string())
-            ids, ends = encode_texts(encoding, segments)
+            ids, ends = encode_texts(encoding, segments, special=False)
             ends = np.concatenate([[0], ends])
             parts, sizes = [], []
             for at, role in enumerate(roles):

@@ -13,7 +13,7 @@ import re
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tablecraft.llm.matching import all_matches
+from tablecraft.llm.matching import all_matches, scan
 from tablecraft.workspace import table_path
 
 UPPER, LOWER = "ABCDEFGHIJKLMNOPQRSTUVWXYZ", "abcdefghijklmnopqrstuvwxyz"
@@ -83,6 +83,8 @@ SENTENCES = (
     ("python-2.0", "spdx", "spdx licen[cs]e identifier python 2 0"),
     ("all-rights-reserved", "all rights reserved", "all rights reserved"),
 )
+#: Priorities that can hide a worse one.
+BETTER = (1, 2, 3)
 GRANT = "(?:licen[cs]ed|released|distributed|available|published|provided) under (?:the )?(?:terms of )?(?:the )?"
 
 
@@ -154,23 +156,31 @@ def detect_licenses(docs: DataFrame, key: str = "doc_id") -> DataFrame:
         )
 
     def detections(rule: Column) -> Column:
-        def in_words(span: Column) -> Column:
-            start = _spaces(F.substring(F.col("plain"), F.lit(1), span["start"]))
-            return F.struct(rule["priority"].alias("priority"), rule["label"].alias("label"), start.alias("start"), (start + _spaces(span["value"])).alias("end"))
+        # Containers come before what they contain, and of equal places the better rule.
+        def sortable(span: Column) -> Column:
+            return F.struct(span["start"].alias("start"), (-span["end"]).alias("until"), rule["priority"].alias("priority"), rule["label"].alias("label"))
 
-        return F.transform(all_matches(F.col("plain"), rule["pattern"]), in_words)
+        return F.transform(all_matches(F.col("plain"), rule["pattern"], _spaces), sortable)
 
     applicable = F.filter(rules, lambda rule: F.contains(F.col("plain"), rule["keyword"]))
     found = gated.withColumn("plain", F.when(F.col("joined").isNotNull(), plain)).select(
         key, "n_words",
-        F.when(F.col("plain").isNotNull(), F.array_distinct(F.flatten(F.transform(applicable, detections)))).alias("all"),
+        F.when(F.col("plain").isNotNull(), F.array_sort(F.flatten(F.transform(applicable, detections)))).alias("all"),
         F.when(F.col("plain").isNotNull(), F.filter(F.array(*(phrase(*p) for p in PHRASES.items())), lambda p: p["places"] > 0)).alias("phrases"),
     )
 
-    def inside_better(hit: Column) -> Column:
-        return F.exists("all", lambda other: (other["priority"] < hit["priority"]) & (other["start"] <= hit["start"]) & (other["end"] >= hit["end"]))
-
-    standing = F.filter("all", lambda hit: ~inside_better(hit))
+    def judge(seen: Column, hit: Column) -> tuple[Column, Column]:
+        """Compare a detection with the one before it and with the furthest end so far of each better priority."""
+        end = -hit["until"]
+        reached = [F.when((hit["priority"] == p) & (end > seen[f"end_{p}"]), end).otherwise(seen[f"end_{p}"]).alias(f"end_{p}") for p in BETTER]
+        inside = F.greatest(*(F.when(hit["priority"] > p, seen[f"end_{p}"]).otherwise(F.lit(-1)) for p in BETTER)) >= end
+        return F.struct(*reached, hit.alias("last")), ~inside & ~F.coalesce(seen["last"] == hit, F.lit(False))
+
+    hit_type = "struct<start:int,until:int,priority:int,label:string>"
+    start = F.struct(*(F.lit(-1).alias(f"end_{p}") for p in BETTER), F.lit(None).cast(hit_type).alias("last"))
+    stands = scan(F.col("all"), start, f"struct<{','.join(f'end_{p}:int' for p in BETTER)},last:{hit_type}>", "boolean", judge)
+    judged = F.filter(F.arrays_zip(F.col("all").alias("hit"), stands.alias("stands")), lambda j: j["stands"])
+    standing = F.array_sort(F.transform(judged, lambda j: F.struct(*(j["hit"][name].alias(name) for name in ("priority", "label", "start")), (-j["hit"]["until"]).alias("end"))))
     return found.select(key, "n_words", F.coalesce(standing, F.array()).alias("detections"), F.coalesce("phrases", F.array()).alias("phrases"))
 
 

@@ -2,27 +2,74 @@
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+#: Characters before a match that come with it.
+CONTEXT = 30
+
+
+def bound(column: Column, use: Callable[[Column], Column]) -> Column:
+    """``use(column)`` with the column worked out once: an array of one item gives it a name."""
+    return F.get(F.transform(F.array(column), use), F.lit(0))
+
+
+def scan(items: Column, start: Column, state_type: str, value_type: str, step: Callable[[Column, Column], tuple[Column, Column]]) -> Column:
+    """The values that ``step(state, item)``, which returns the next state and a value, gives for the items of an array in order.
+
+    Each step of an aggregate copies all that it has collected. So items are
+    taken in stretches of about the square root of their number: values are
+    appended to their stretch, and stretches to the result, which keeps texts
+    with very many matches cheap. Small values, such as numbers, cost least.
+    """
+
+    def typed(column: Column, kind: str) -> Column:
+        # Exactly this type, nullable throughout, as the steps of an aggregate must agree.
+        return F.when(F.lit(True), column.cast(kind))
+
+    def one(acc: Column, item: Column) -> Column:
+        state, value = step(acc["state"], item)
+        return F.struct(typed(state, state_type).alias("state"), F.concat(acc["values"], F.array(typed(value, value_type))).alias("values"))
 
-def all_matches(text: Column, pattern: Column | str) -> Column:
-    """All leftmost, non-overlapping matches of ``pattern``: array of (start, end, value), end exclusive, in code points.
+    def stretch(acc: Column, part: Column) -> Column:
+        begin = F.struct(acc["state"].alias("state"), typed(F.array(), f"array<{value_type}>").alias("values"))
+        return bound(F.aggregate(part, begin, one), lambda end: F.struct(end["state"].alias("state"), F.concat(acc["lists"], F.array(end["values"])).alias("lists")))
+
+    def whole(all_items: Column) -> Column:
+        width = F.greatest(F.lit(32), F.ceil(F.sqrt(F.size(all_items))).cast("int"))
+        parts = F.transform(F.sequence(F.lit(0), F.floor(F.size(all_items) / width).cast("int")), lambda at: F.slice(all_items, at * width + 1, width))
+        begin = F.struct(typed(start, state_type).alias("state"), typed(F.array(), f"array<array<{value_type}>>").alias("lists"))
+        return F.aggregate(parts, begin, stretch, lambda end: F.flatten(end["lists"]))
+
+    return bound(items, whole)
+
+
+def all_matches(text: Column, pattern: Column | str, size: Callable[[Column], Column] = F.length) -> Column:
+    """All leftmost, non-overlapping matches of ``pattern``: array of (start, end, value, before, after), end exclusive.
+
+    Positions are in code points, or in whatever ``size`` counts. ``before``
+    holds up to 30 characters before the match, at most back to the end of the
+    last match but one, and ``after`` the character that follows.
 
     Each search takes the skipped text and the match together, starting where
-    the last one ended, so lengths add up to positions and a text without a
+    the last one ended, so sizes add up to positions and a text without a
     match is read once. ``pattern`` may have no capturing groups.
     """
     pattern = F.lit(pattern) if isinstance(pattern, str) else pattern
-    search = F.concat(F.lit(r"\G(?s)(.*?)("), pattern, F.lit(")"))
-    found = F.arrays_zip(F.regexp_extract_all(text, search, F.lit(1)).alias("gap"), F.regexp_extract_all(text, search, F.lit(2)).alias("value"))
-    none = F.lit(None).cast("array<struct<start:int,end:int,value:string>>")
-
-    def place(state: Column, piece: Column) -> Column:
-        start = state["at"] + F.length(piece["gap"])
-        end = start + F.length(piece["value"])
-        span = F.struct(start.alias("start"), end.alias("end"), piece["value"].alias("value"))
-        return F.struct(end.alias("at"), F.concat(state["spans"], F.array(span)).alias("spans"))
-
-    start = F.struct(F.lit(0).alias("at"), F.coalesce(none, F.array().cast("array<struct<start:int,end:int,value:string>>")).alias("spans"))
-    return F.aggregate(found, start, place, lambda state: state["spans"])
+    search = F.concat(F.lit(r"\G(?s)(.*?)("), pattern, F.lit(")(?=(.?))"))
+    names = {"gap": 1, "value": 2, "after": 3}
+    found = F.arrays_zip(*(F.regexp_extract_all(text, search, F.lit(group)).alias(name) for name, group in names.items()))
+
+    def positions(pieces: Column) -> Column:
+        starts = scan(pieces, F.lit(0), "int", "int", lambda at, piece: (at + size(piece["gap"]) + size(piece["value"]), at + size(piece["gap"])))
+
+        def span(start: Column, index: Column) -> Column:
+            piece, last = F.get(pieces, index), F.get(pieces, index - 1)
+            before = F.substring(F.concat_ws("", last["gap"], last["value"], piece["gap"]), -CONTEXT, CONTEXT)
+            return F.struct(start.alias("start"), (start + size(piece["value"])).alias("end"), piece["value"].alias("value"), before.alias("before"), piece["after"].alias("after"))
+
+        return F.transform(starts, span)
+
+    return bound(found, positions)

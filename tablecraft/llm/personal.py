@@ -20,7 +20,7 @@ from collections import defaultdict
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tablecraft.llm.matching import all_matches
+from tablecraft.llm.matching import all_matches, bound, scan
 from tablecraft.workspace import run_folder, table_path
 
 #: Kind, and a pattern for its spans. A search may only start a run of characters at its beginning, so long runs cost no more than others.
@@ -80,9 +80,8 @@ def proposed_spans(text: Column, kind: str) -> Column:
     matches = F.filter(all_matches(text, (STRICT | PROPOSED)[kind]), lambda m: _valid(kind, m["value"]))
 
     def describe(m: Column) -> Column:
-        value, start = m["value"], m["start"]
-        before = F.substring(text, F.greatest(start - 29, F.lit(1)), F.least(start, F.lit(30)))
-        around = F.concat(F.substring(before, -1, 1), F.substring(text, m["end"] + 1, F.lit(1)))
+        value, start, before = m["value"], m["start"], m["before"]
+        around = F.concat(F.substring(before, -1, 1), m["after"])
         digits = F.length(F.regexp_replace(value, "[^0-9]", ""))
         form = _vote(value.rlike(r"^[A-Za-z0-9+(]") & value.rlike(r"[A-Za-z0-9]$"), F.lit(True)) if kind != "secret" else _vote(value.rlike("[0-9].*[A-Za-z].*[0-9]"), value.rlike("^[A-Za-z_/-]+[0-9]{0,4}$"))
         votes = F.concat(form, _vote(value.rlike(GAZETTEER[kind]), F.lit(False)), _vote(before.rlike(CONTEXT[kind]), F.lit(False)), _vote(F.lit(False), around.rlike(r"[\p{L}\p{N}_/=]")) if kind != "secret" else _vote(around.rlike("[\"'=:]"), F.lit(True)))
@@ -134,6 +133,33 @@ def classify_cells(cells: dict[str, int]) -> dict[str, float]:
     return scores
 
 
+def free_spans(spans: Column, taken: Column) -> Column:
+    """Those of ``spans`` that overlap none of ``taken``, by kind, then start.
+
+    All spans are gone through by their starts, once forwards with the furthest
+    end of a taken one so far, and once backwards with the nearest start.
+    """
+
+    def sortable(items: Column, is_taken: bool) -> Column:
+        return F.transform(items, lambda s: F.struct(s["start"].alias("start"), F.lit(not is_taken).alias("open"), s["end"].alias("end"), s["kind"].alias("kind"), s["cell"].alias("cell")))
+
+    def after_taken(reach: Column, s: Column) -> tuple[Column, Column]:
+        return F.when(s["open"], reach).otherwise(F.greatest(reach, s["end"])), s["open"] & (reach <= s["start"])
+
+    def before_taken(nearest: Column, s: Column) -> tuple[Column, Column]:
+        return F.when(s["open"], nearest).otherwise(s["start"]), s["open"] & (nearest >= s["end"])
+
+    def untouched(ordered: Column) -> Column:
+        forwards = scan(ordered, F.lit(0), "int", "boolean", after_taken)
+        backwards = F.reverse(scan(F.reverse(ordered), F.lit((1 << 31) - 1), "int", "boolean", before_taken))
+        judged = F.arrays_zip(ordered.alias("span"), forwards.alias("forwards"), backwards.alias("backwards"))
+        kept = F.filter(judged, lambda j: j["forwards"] & j["backwards"])
+        return F.transform(kept, lambda j: F.struct(j["span"]["kind"].alias("kind"), j["span"]["start"].alias("start"), j["span"]["end"].alias("end"), j["span"]["cell"].alias("cell")))
+
+    free = bound(F.array_sort(F.concat(sortable(taken, True), sortable(spans, False))), untouched)
+    return F.flatten(F.array(*(F.filter(free, lambda s: s["kind"] == kind) for kind in PROPOSED)))
+
+
 def find_personal_data(docs: DataFrame, carried: list[str], threshold: float = 0.5) -> DataFrame:
     """The ``carried`` columns and ``spans`` of every text: array of (kind, start, end) by kind, then start.
 
@@ -154,11 +180,8 @@ def find_personal_data(docs: DataFrame, carried: list[str], threshold: float = 0
     strict = F.filter("proposed", lambda s: s["kind"].isin(*STRICT))
     passed = F.array(*map(F.lit, accepted)).cast("array<string>")
 
-    def stands(s: Column) -> Column:
-        free = ~F.exists(strict, lambda other: (other["start"] < s["end"]) & (other["end"] > s["start"]))
-        return F.array_contains(passed, F.concat(s["kind"], F.lit(" "), s["cell"])) & free
-
-    added = F.filter(F.filter("proposed", lambda s: s["kind"].isin(*PROPOSED)), stands)
+    likely = F.filter("proposed", lambda s: s["kind"].isin(*PROPOSED) & F.array_contains(passed, F.concat(s["kind"], F.lit(" "), s["cell"])))
+    added = F.when(F.size(likely) > 0, free_spans(likely, strict)).otherwise(likely)
     plain = F.transform(F.concat(strict, added), lambda s: F.struct(s["kind"].alias("kind"), s["start"].alias("start"), s["end"].alias("end")))
     return proposed.select("row.*", plain.alias("spans"))
 

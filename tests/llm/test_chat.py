@@ -47,5 +47,12 @@ def test_only_assistant_text_is_under_the_mask(spark):
     assert not masks[1][0] and all(masks[1][1:-1]) and not masks[1][-1]
 
 
+def test_no_text_produces_a_reserved_id(spark):
+    # A text made up of every control string, the vocabulary's own included.
+    text = " ".join([*CONTROLS, "<|endoftext|>", "x<|endoftext|><s>"])
+    rows = format_turns(spark.createDataFrame([(1, i, role, text) for i, role in enumerate(["user", "assistant", "<|endoftext|>"])], SCHEMA)).collect()
+    assert [sum(i >= 50_256 for i in r.token_ids) for r in sorted(rows, key=lambda r: r.turn)] == [2, 2, 3]
+
+
 def test_empty_table(spark):
     assert read_conversations(format_turns(spark.createDataFrame([], SCHEMA))).collect() == []

@@ -126,3 +126,21 @@ def test_no_part_of_overlapping_spans_stays(spark):
 def test_reliable_votes_win():
     scores = classify_cells({"yyy-53": 300, "y---21": 40, "nnnn10": 500, "n--n10": 200})
     assert scores["yyy-53"] > 0.9 and scores["nnnn10"] < 0.1
+
+
+def test_texts_full_of_matches_are_read_in_seconds(spark):
+    # Addresses, keys and licenses made up for the test.
+    key = hashlib.sha1(b"made up").hexdigest()
+    private = "10.0.0.1 " * 50_000 + f"token={key} a@b.cd " * 2_000
+    spans = find_personal_data(spark.createDataFrame([(1, private)], "doc_id long, text string"), ["doc_id"]).first().spans
+    assert sum(s.kind == "ip" for s in spans) == 50_000 and max(s.end for s in spans if s.kind == "ip") == 9 * 50_000 - 1 and sum(s.kind == "email" for s in spans) == 2_000
+    found = detect_licenses(spark.createDataFrame([(1, "mit license, " * 50_000)], "doc_id long, text string")).first()
+    assert len(found.detections) == 50_000 and found.phrases[0].last == 99_998
+
+
+def test_spans_beside_strict_ones_stay(spark):
+    key = hashlib.sha1(b"made up").hexdigest()
+    texts = [f"token = {key} at 10.0.0.1, token = {key}" for _ in range(30)] + [f"token = {key}@mail.example.com"]
+    rows = find_personal_data(spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string"), ["doc_id"]).collect()
+    found = {r.doc_id: [(s.kind, s.start) for s in r.spans] for r in rows}
+    assert found[0] == [("ip", 52), ("secret", 8), ("secret", 70)] and found[30] == [("email", 8)]

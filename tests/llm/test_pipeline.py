@@ -34,3 +34,18 @@ def test_copies_with_a_similarity_of_four_fifths_go(spark, tmp_path):
 def test_texts_without_language_labels_stay(spark, tmp_path):
     docs = spark.createDataFrame([(1, prose(1, 40), None), (2, "12 345 !!", None), (3, None, None), (4, "東京は夜", None)], "doc_id long, text string, lang string")
     assert sorted(r.doc_id for r in corpus_pipeline.keep_known_languages(spark, docs, str(tmp_path)).collect()) == [1, 4]
+
+
+def test_clashing_columns_and_empty_tables_pass_every_stage(spark, tmp_path):
+    clashing = "doc_id long, text string, lang string, source string, n_chars int, spans string, row_key long, carried int, `a b` string, score double"
+    rows = [(i, prose(i % 4, 60 + i % 4), "en", "s", 1, "kept", 7, i, "x", 0.5) for i in range(6)]
+    spark.createDataFrame([], "item_id long, text string").write.parquet(f"{tmp_path}/benchmark.parquet")
+    for given, kept in ((rows, [0, 1, 2, 3]), ([], [])):
+        docs = spark.createDataFrame(given, clashing)
+        columns = docs.columns
+        for name, stage in corpus_pipeline.STAGES[:-1]:
+            stage(spark, docs, str(tmp_path)).write.parquet(f"{tmp_path}/{len(given)}-{name}")
+            docs = spark.read.parquet(f"{tmp_path}/{len(given)}-{name}")
+            assert docs.columns == columns
+        assert sorted(r.doc_id for r in docs.collect()) == kept and all(r.spans == "kept" and r.row_key == 7 and r.carried == r.doc_id for r in docs.collect())
+        assert {r.doc_id for r in corpus_pipeline.pack_sequences(spark, docs, str(tmp_path)).collect()} == set(kept)
