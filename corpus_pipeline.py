@@ -22,10 +22,14 @@ from tablecraft.workspace import run_folder, table_path
 
 
 def _carried(docs: DataFrame) -> tuple[DataFrame, list[Column]]:
-    """``docs`` as ``carried``, a record of all its columns, beside ``text``; and how to get the columns back."""
+    """``docs`` as ``carried``, a record of all its columns, beside ``text`` and ``row_key``; and how to get the columns back.
+
+    The key is made of id and text, so rows with repeated or missing ids are judged by their own text.
+    """
     places = {name: f"c{at}" for at, name in enumerate(docs.columns)}
     record = F.struct(*(docs[name].alias(place) for name, place in places.items()))
-    return docs.select(record.alias("carried"), "text"), [F.col(f"carried.{place}").alias(name) for name, place in places.items()]
+    row_key = F.struct(docs["doc_id"].alias("id"), F.xxhash64(docs["text"]).alias("text"))
+    return docs.select(record.alias("carried"), docs["text"], row_key.alias("row_key")), [F.col(f"carried.{place}").alias(name) for name, place in places.items()]
 
 
 def keep_known_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -50,8 +54,7 @@ def keep_one_of_each_group(spark: SparkSession, docs: DataFrame, sf_dir: str) ->
     that may have to go, or that have a repeated row, are then looked up; all
     others stay where they are.
     """
-    carried, columns = _carried(docs)
-    keyed = carried.withColumn("row_key", F.struct(docs["doc_id"].alias("id"), F.xxhash64(docs["text"]).alias("text")))
+    keyed, columns = _carried(docs)
     folder = run_folder(spark, "copies")
     near_duplicates(keyed.select("row_key", "text"), key="row_key", threshold=0.8).select("row_key", "component_id").write.parquet(f"{folder}/groups")
     groups = spark.read.parquet(f"{folder}/groups")
@@ -68,8 +71,7 @@ def drop_benchmark_leaks(spark: SparkSession, docs: DataFrame, sf_dir: str) -> D
 
     Leaks are few, so only documents that may be among them are looked up.
     """
-    carried, columns = _carried(docs)
-    keyed = carried.withColumn("row_key", F.struct(docs["doc_id"].alias("id"), F.xxhash64(docs["text"]).alias("text")))
+    keyed, columns = _carried(docs)
     folder = run_folder(spark, "leaks")
     find_leaks(keyed.select("row_key", "text"), spark.read.parquet(table_path(sf_dir, "benchmark")), key="row_key").select("row_key").distinct().write.parquet(f"{folder}/found")
     leaks = spark.read.parquet(f"{folder}/found")
