@@ -46,11 +46,11 @@ def scan(items: Column, start: Column, state_type: str, value_type: str, step: C
     return bound(items, whole)
 
 
-def all_matches(text: Column, pattern: Column | str, size: Callable[[Column], Column] = F.length) -> Column:
-    """All leftmost, non-overlapping matches of ``pattern``: array of (start, end, value, before, after), end exclusive.
+def all_matches(text: Column, pattern: Column | str, size: Callable[[Column], Column] = F.length, context: bool = False) -> Column:
+    """All leftmost, non-overlapping matches of ``pattern``: array of (start, end, value), end exclusive.
 
-    Positions are in code points, or in whatever ``size`` counts. ``before``
-    holds up to 30 characters before the match, at most back to the end of the
+    Positions are in code points, or in whatever ``size`` counts. With
+    ``context``, two more fields tell the surroundings: ``before`` holds up to 30 characters before the match, at most back to the end of the
     last match but one, and ``after`` the character that follows.
 
     Each search takes the skipped text and the match together, starting where
@@ -58,8 +58,8 @@ def all_matches(text: Column, pattern: Column | str, size: Callable[[Column], Co
     match is read once. ``pattern`` may have no capturing groups.
     """
     pattern = F.lit(pattern) if isinstance(pattern, str) else pattern
-    search = F.concat(F.lit(r"\G(?s)(.*?)("), pattern, F.lit(")(?=(.?))"))
-    names = {"gap": 1, "value": 2, "after": 3}
+    search = F.concat(F.lit(r"\G(?s)(.*?)("), pattern, F.lit(")(?=(.?))" if context else ")"))
+    names = {"gap": 1, "value": 2} | ({"after": 3} if context else {})
     found = F.arrays_zip(*(F.regexp_extract_all(text, search, F.lit(group)).alias(name) for name, group in names.items()))
 
     def positions(pieces: Column) -> Column:
@@ -67,8 +67,11 @@ def all_matches(text: Column, pattern: Column | str, size: Callable[[Column], Co
 
         def span(start: Column, index: Column) -> Column:
             piece, last = F.get(pieces, index), F.get(pieces, index - 1)
+            place = [start.alias("start"), (start + size(piece["value"])).alias("end"), piece["value"].alias("value")]
+            if not context:
+                return F.struct(*place)
             before = F.substring(F.concat_ws("", last["gap"], last["value"], piece["gap"]), -CONTEXT, CONTEXT)
-            return F.struct(start.alias("start"), (start + size(piece["value"])).alias("end"), piece["value"].alias("value"), before.alias("before"), piece["after"].alias("after"))
+            return F.struct(*place, before.alias("before"), piece["after"].alias("after"))
 
         return F.transform(starts, span)
 

@@ -77,7 +77,7 @@ def _valid(kind: str, value: Column) -> Column:
 
 def proposed_spans(text: Column, kind: str) -> Column:
     """Valid spans of one kind: array of (kind, start, end, cell); ``cell`` holds the votes, length and digit share."""
-    matches = F.filter(all_matches(text, (STRICT | PROPOSED)[kind]), lambda m: _valid(kind, m["value"]))
+    matches = F.filter(all_matches(text, (STRICT | PROPOSED)[kind], context=True), lambda m: _valid(kind, m["value"]))
 
     def describe(m: Column) -> Column:
         value, start, before = m["value"], m["start"], m["before"]
