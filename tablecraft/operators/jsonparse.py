@@ -68,3 +68,12 @@ def parse_json_column(df: DataFrame, text_col: str, schema: StructType, out: str
 
 def field(struct_col: str, name: str) -> Column:
     return F.col(f"{struct_col}.{name}")
+
+
+def json_object(columns: list[str]) -> Column:
+    """A row as the text of one JSON object with a field for each of ``columns`` that isn't null.
+
+    Numbers read back as the same values (NaN and infinities are texts), and
+    times without a zone keep every microsecond.
+    """
+    return F.to_json(F.struct(*columns), {"timestampNTZFormat": "yyyy-MM-dd'T'HH:mm:ss.SSSSSS"})

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+from collections.abc import Callable
 from functools import reduce
 
 from pyspark.sql import Column, DataFrame, Window
@@ -51,45 +52,60 @@ def global_row_number(df: DataFrame, order: list[Column], name: str = "row_num")
     return numbered.drop("__pid", "__pos", "__base", "__off")
 
 
-def prefix_sum(
-    df: DataFrame, order_col: str, value_col: str, name: str, by: list[str] | None = None
+def in_order(df: DataFrame, order: list[str | Column], by: list[str] | None = None) -> DataFrame:
+    """``df`` laid out in order within ``by`` groups and staged once with a reliable checkpoint, for :func:`running`.
+
+    A large group spreads over many partitions; ``__pid`` tells in which one a row lies.
+    """
+    shared_root(df.sparkSession)
+    laid_out = df.repartitionByRange(_target_partitions(df), *(by or []), *order)
+    return laid_out.withColumn("__pid", F.spark_partition_id()).checkpoint(eager=True)
+
+
+def running(
+    staged: DataFrame,
+    order: list[str | Column],
+    values: dict[str, tuple[Callable[[Column], Column], Column]],
+    by: list[str] | None = None,
+    before: bool = False,
 ) -> DataFrame:
-    """Add ``name``: the running total of ``value_col`` in ``order_col`` order, within ``by`` groups.
-
-    Rows are range-partitioned on (group, order) and staged once with a
-    reliable checkpoint, so a large group spreads over many partitions.
-    Each (partition, group) total is one small row; running those totals
-    over the partitions gives each group's offset in each partition, which
-    is broadcast back and added to the running sum inside the partition.
-    No step sends a whole group, or all rows, to one task. Ties in
-    ``order_col`` are summed in row order, so give distinct order values.
+    """Add running sums, minima or maxima over the rows of :func:`in_order`, within ``by`` groups.
+
+    ``values`` maps each new column to ``F.sum``, ``F.min`` or ``F.max`` and
+    what it is taken of; with ``before`` a row's own value is left out. Each
+    partition runs over its own rows and adds what earlier partitions hold of
+    the same group. Only a partition's first group can have begun earlier, so
+    there are fewer such rows than partitions, and they are broadcast. No step
+    sends a whole group, or all rows, to one task. Ties in ``order`` run in
+    any order, so give distinct order values.
     """
     by = list(by or [])
-    spark = df.sparkSession
-    shared_root(spark)
-    n = _target_partitions(df)
-    staged = (
-        df.repartitionByRange(n, *by, order_col)
-        .withColumn("__pid", F.spark_partition_id())
-        .checkpoint(eager=True)
-    )
-    totals = staged.groupBy("__pid", *by).agg(F.sum(value_col).alias("__t"))
-    before = Window.partitionBy(*by).orderBy("__pid").rowsBetween(Window.unboundedPreceding, -1)
-    offsets = totals.select(
-        F.col("__pid").alias("__opid"),
-        *[F.col(c).alias(f"__o_{c}") for c in by],
-        F.coalesce(F.sum("__t").over(before), F.lit(0)).alias("__off"),
-    )
-    # Without groups the offsets are one row per partition, so broadcasting
-    # them is bounded; with groups adaptive execution decides at run time.
-    side = offsets if by else F.broadcast(offsets)
-    on = reduce(
-        lambda a, b: a & b,
-        [F.col("__pid") == F.col("__opid")] + [F.col(c).eqNullSafe(F.col(f"__o_{c}")) for c in by],
-    )
-    within = Window.partitionBy("__pid", *by).orderBy(order_col).rowsBetween(Window.unboundedPreceding, 0)
-    running = staged.withColumn("__run", F.sum(value_col).over(within))
-    return running.join(side, on).select(*df.columns, (F.col("__off") + F.col("__run")).alias(name))
+    within = Window.partitionBy("__pid", *by).orderBy(*order).rowsBetween(Window.unboundedPreceding, -1 if before else 0)
+    earlier = Window.partitionBy(*by).orderBy("__pid").rowsBetween(Window.unboundedPreceding, -1)
+    totals = staged.groupBy("__pid", *by).agg(*(how(of).alias(f"__t_{name}") for name, (how, of) in values.items()))
+    carried = totals.select(
+        F.col("__pid").alias("__o_pid"),
+        *(F.col(c).alias(f"__o_by_{c}") for c in by),
+        F.count(F.lit(1)).over(earlier).alias("__o_parts"),
+        *(how(F.col(f"__t_{name}")).over(earlier).alias(f"__o_{name}") for name, (how, _) in values.items()),
+    ).where("__o_parts > 0")
+    on = reduce(lambda a, b: a & b, [F.col("__pid") == F.col("__o_pid")] + [F.col(c).eqNullSafe(F.col(f"__o_by_{c}")) for c in by])
+    local = staged.select("*", *(how(of).over(within).alias(f"__r_{name}") for name, (how, of) in values.items()))
+
+    def whole(name: str, how: Callable[[Column], Column]) -> Column:
+        here, there = F.col(f"__r_{name}"), F.col(f"__o_{name}")
+        if how is F.sum:
+            return F.coalesce(here, F.lit(0)) + F.coalesce(there, F.lit(0))
+        return F.least(here, there) if how is F.min else F.greatest(here, there)
+
+    return local.join(F.broadcast(carried), on, "left").select(*staged.columns, *(whole(name, how).alias(name) for name, (how, _) in values.items()))
+
+
+def prefix_sum(
+    df: DataFrame, order_col: str, value_col: str, name: str, by: list[str] | None = None
+) -> DataFrame:
+    """Add ``name``: the running total of ``value_col`` in ``order_col`` order, within ``by`` groups."""
+    return running(in_order(df, [order_col], by), [order_col], {name: (F.sum, F.col(value_col))}, by).drop("__pid")
 
 
 def top_k(df: DataFrame, k: int, order: list[Column]) -> DataFrame:

@@ -11,7 +11,7 @@ from functools import reduce
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tablecraft.operators.ordering import prefix_sum
+from tablecraft.operators.ordering import in_order, prefix_sum, running
 
 
 def exact_quantiles(
@@ -181,3 +181,28 @@ def pair_density(df: DataFrame, columns: list[str], bins: int) -> DataFrame:
         .groupBy("col_a", "col_b", "bin_a", "bin_b")
         .agg(F.count(F.lit(1)).alias("count"))
     )
+
+
+def distribution_shift(df: DataFrame, columns: list[str], later: Column) -> DataFrame:
+    """How far each column's values moved between the rows where ``later`` is false and those where it is true.
+
+    ``drift`` is the largest difference between the two shares of rows with at
+    most a given value (the two-sample Kolmogorov-Smirnov distance), from 0 to
+    1. Values are counted before they are put in order, and NaN counts as the
+    largest. If one side has no rows, its mean and all drifts are null.
+    """
+    pairs = ", ".join(f"'{c}', CAST(`{c}` AS DOUBLE)" for c in columns)
+    values = df.withColumn("__later", later).select(F.expr(f"stack({len(columns)}, {pairs}) AS (feature, value)"), "__later")
+    sides = {"before": ~F.col("__later"), "after": F.col("__later")}
+    counts = values.groupBy("feature", "value").agg(*(F.count_if(side).alias(name) for name, side in sides.items()))
+    staged = in_order(counts, ["value"], ["feature"])
+    so_far = running(staged, ["value"], {f"{name}_so_far": (F.sum, F.col(name)) for name in sides}, ["feature"])
+    # One row per column.
+    whole = staged.groupBy("feature").agg(
+        *(F.nullif(F.sum(name), F.lit(0)).alias(f"{name}_rows") for name in sides),
+        *((F.sum(F.when(F.col(name) > 0, F.col("value") * F.col(name))) / F.nullif(F.sum(name), F.lit(0))).alias(f"mean_{name}") for name in sides),
+    )
+    before, after = (F.col(f"{name}_so_far") / F.col(f"{name}_rows") for name in sides)
+    shifted = so_far.join(F.broadcast(whole), "feature").groupBy("feature").agg(F.max(F.abs(before - after)).alias("drift"), *(F.first(f"mean_{name}").alias(f"mean_{name}") for name in sides))
+    every = df.sparkSession.range(1).select(F.explode(F.array(*map(F.lit, columns))).alias("feature"))
+    return every.join(shifted, "feature", "left")

@@ -2,13 +2,18 @@
 
 from __future__ import annotations
 
-from pyspark.ml import PipelineModel
+import datetime as _dt
+
+from pyspark.ml import Pipeline, PipelineModel
+from pyspark.ml.feature import OneHotEncoder, SQLTransformer, VectorAssembler
+from pyspark.ml.regression import LinearRegression
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tablecraft.functions.keyed import keyed_split, keyed_uniform_sql
 from tablecraft.models.evaluation import regression_metrics
 from tablecraft.models.linear import assembled_regression
+from tablecraft.operators.stats import distribution_shift
 from tablecraft.streaming.filestream import file_stream, read_stream_output, run_to_table
 from tablecraft.workspace import run_folder, table_path
 
@@ -98,6 +103,58 @@ def bike_stream_score(spark: SparkSession, data_dir: str, rows_per_batch: int =
     return read_stream_output(spark, f"{root}/scored")
 
 
+def bike_input_drift(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How far the rental model's features and its label moved from 2021 to 2022, to decide whether to train it again."""
+    hours = read_bike_hours(spark, data_dir).where("yr IN (0, 1)")
+    return distribution_shift(hours, [*(c for c in FEATURES if c != "yr"), LABEL], F.col("yr") == 1)
+
+
+#: What is known of an hour weeks ahead, each value with a weight of its own; hours of work days and of free days differ.
+CALENDAR = {"slot": "hr + 24 * workingday", "month": "mnth", "day": "weekday", "quarter": "season", "free": "holiday", "year": "yr"}
+
+
+def fit_hire_forecast(hours: DataFrame, path: str) -> None:
+    """Learn hourly hires from the calendar and each station's usual level; saved under ``path`` for :func:`forecast_hires`.
+
+    The level is a table of its own, so the model's size does not depend on the number of stations.
+    """
+    hires = F.log1p(F.greatest(F.col(LABEL), F.lit(0)).cast("double"))
+    mean = hours.agg(F.avg(hires)).scalar()
+    hours.groupBy("station_id").agg((F.avg(hires) - mean).alias("level")).write.parquet(f"{path}/stations")
+    slots = ", ".join(f"CAST(greatest({value}, 0) AS DOUBLE) AS {name}" for name, value in CALENDAR.items())
+    stages = [
+        SQLTransformer(statement=f"SELECT *, {slots} FROM __THIS__"),
+        OneHotEncoder(inputCols=list(CALENDAR), outputCols=[f"{name}_is" for name in CALENDAR], handleInvalid="keep"),
+        VectorAssembler(inputCols=["level", *(f"{name}_is" for name in CALENDAR)], outputCol="features"),
+        LinearRegression(labelCol="hires", regParam=0.001, solver="normal"),
+    ]
+    Pipeline(stages=stages).fit(_with_level(hours, path).withColumn("hires", hires)).write().save(f"{path}/model")
+
+
+def _with_level(hours: DataFrame, path: str) -> DataFrame:
+    stations = hours.sparkSession.read.parquet(f"{path}/stations")
+    return hours.join(stations, "station_id", "left").withColumn("level", F.coalesce("level", F.lit(0.0)))
+
+
+def forecast_hires(hours: DataFrame, path: str) -> DataFrame:
+    """``hours`` with ``forecast`` from the model under ``path``; a station it does not know is taken as an average one."""
+    known = hours.select(KEY, "station_id", LABEL, "season", "yr", "mnth", "hr", "holiday", "weekday", "workingday")
+    scored = PipelineModel.load(f"{path}/model").transform(_with_level(known, path))
+    return scored.select(KEY, "station_id", LABEL, F.greatest(F.expm1("prediction"), F.lit(0.0)).alias("forecast"))
+
+
+def bike_hire_forecast(spark: SparkSession, data_dir: str, cutoff: _dt.date = _dt.date(2022, 12, 1)) -> DataFrame:
+    """Hourly hires from ``cutoff`` on, forecast from earlier hours and the calendar alone; without earlier hours, 0."""
+    hours = read_bike_hours(spark, data_dir)
+    day = F.try_to_timestamp("dteday", F.lit("yyyy-M-d")).cast("date")
+    earlier, ahead = hours.where(day < F.lit(cutoff)), hours.where(day >= F.lit(cutoff))
+    if earlier.isEmpty():
+        return ahead.select(KEY, "station_id", LABEL, F.lit(0.0).alias("forecast"))
+    path = run_folder(spark, "hire_forecast")
+    fit_hire_forecast(earlier, path)
+    return forecast_hires(ahead, path)
+
+
 # ---------------------------------------------------------------------------
 # Reference SQL (DuckDB).
 
@@ -114,3 +171,18 @@ DEMAND_BY_HOUR_SQL = """
 SELECT hr, workingday, count(*)::BIGINT AS hours, sum(cnt)::BIGINT AS total_cnt, sum(cnt)::DOUBLE / count(*) AS mean_cnt
 FROM bike_hours GROUP BY 1, 2
 """
+
+_DRIFTING = ["season", "mnth", "hr", "workingday", "weathersit", "temp", "atemp", "hum", "windspeed", "cnt"]
+
+INPUT_DRIFT_SQL = f"""
+WITH long AS (UNPIVOT (SELECT yr, {", ".join(f"{c}::DOUBLE AS {c}" for c in _DRIFTING)} FROM bike_hours WHERE yr IN (0, 1)) ON {", ".join(_DRIFTING)} INTO NAME feature VALUE v),
+steps AS (
+  SELECT feature, v, count(*) FILTER (yr = 0) AS a, count(*) FILTER (yr = 1) AS b FROM long GROUP BY ALL),
+shares AS (
+  SELECT feature, sum(a) OVER up / nullif(sum(a) OVER every_value, 0) AS before, sum(b) OVER up / nullif(sum(b) OVER every_value, 0) AS after
+  FROM steps WINDOW up AS (PARTITION BY feature ORDER BY v), every_value AS (PARTITION BY feature))
+SELECT feature, max(abs(before - after)) AS drift,
+       (SELECT avg(v) FROM long l WHERE l.feature = s.feature AND yr = 0) AS mean_before,
+       (SELECT avg(v) FROM long l WHERE l.feature = s.feature AND yr = 1) AS mean_after
+FROM shares s GROUP BY feature
+"""

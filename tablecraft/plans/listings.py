@@ -78,6 +78,26 @@ def listings_price_clean(spark: SparkSession, data_dir: str) -> DataFrame:
     return kept.select("id", F.col("price").alias("price_raw"), "price_num", "minimum_nights")
 
 
+def listings_word_prices(spark: SparkSession, data_dir: str) -> DataFrame:
+    """For every word of the descriptions: how many listings use it, and their mean price against that of all others.
+
+    Words are runs of letters, marks and digits of any script, in lower case.
+    """
+    kept = keep_sensible(read_listings(spark, data_dir))
+    words = F.transform(F.split("description", r"[^\p{L}\p{M}\p{Nd}]+"), F.lower)
+    used = kept.select("price_num", F.explode(F.array_distinct(words)).alias("word")).where("word <> ''")
+    per_word = used.groupBy("word").agg(F.count(F.lit(1)).alias("listings"), F.sum("price_num").alias("price"))
+    total = kept.agg(F.count(F.lit(1)).alias("all_listings"), F.sum("price_num").alias("all_prices"))
+    others = F.col("all_listings") - F.col("listings")
+    # One row joins each word: the totals of all listings.
+    return per_word.join(F.broadcast(total), F.lit(True)).select(
+        "word",
+        "listings",
+        (F.col("price").cast("double") / F.col("listings")).alias("mean_price_with"),
+        F.when(others > 0, (F.col("all_prices") - F.col("price")).cast("double") / others).alias("mean_price_without"),
+    )
+
+
 def impute_medians(df: DataFrame, columns: list[str]) -> DataFrame:
     """Replace nulls in ``columns`` (as double) with each column's lower median, in place.
 
@@ -513,3 +533,12 @@ SELECT id, label,
 FROM imp {" ".join(f"JOIN i_{t} USING ({t})" for t in _FORMULA_TEXT)}, n
 WHERE {" AND ".join(f"{c} IS NOT NULL" for c in _FORMULA_NUMERIC)}
 """
+
+WORD_PRICES_SQL = f"""
+WITH kept AS (SELECT id, p.price_num, coalesce(description, '') AS description FROM ({PRICE_CLEAN_SQL}) p JOIN listings_raw USING (id)),
+words AS (SELECT DISTINCT id, price_num, lower(unnest(regexp_extract_all(description, '[\\p{{L}}\\p{{M}}\\p{{Nd}}]+'))) AS word FROM kept),
+total AS (SELECT count(*) AS n, sum(price_num) AS price FROM kept)
+SELECT word, count(*)::BIGINT AS listings, sum(price_num)::DOUBLE / count(*) AS mean_price_with,
+       CASE WHEN any_value(n) > count(*) THEN (any_value(price) - sum(price_num))::DOUBLE / (any_value(n) - count(*)) END AS mean_price_without
+FROM words, total GROUP BY word
+"""

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tablecraft.functions.timefmt import date_from_epoch_seconds
@@ -136,6 +136,25 @@ def article_views_and_edits(spark: SparkSession, data_dir: str) -> DataFrame:
     return both.groupBy("wiki", "title", "day").agg(*(F.coalesce(F.sum(c), nothing).alias(c) for c in ("requests", "edits", "editors")))
 
 
+def article_surges(spark: SparkSession, data_dir: str, listed: int = 10) -> DataFrame:
+    """The ``listed`` articles per wiki and day that gained most readers over their mean of the seven days before.
+
+    Desktop and mobile count together. The first week has no full week before it and is not listed.
+    """
+    day = F.to_date(F.try_to_timestamp("view_hour", F.lit("yyyy-MM-dd'T'HH:mm:ss"))).alias("day")
+    views = read_article_hours(spark, data_dir).select(F.regexp_replace("project", r"\.m\z", "").alias("wiki"), day, "article", F.col("requests").cast("bigint").alias("requests"))
+    daily = views.where("day IS NOT NULL").groupBy("wiki", "day", "article").agg(F.sum("requests").alias("requests"))
+    # An article has one row a day here, so no window holds more rows than there are days.
+    week = Window.partitionBy("wiki", "article").orderBy(F.unix_date("day")).rangeBetween(-7, -1)
+    compared = daily.withColumn("week_before", F.coalesce(F.sum("requests").over(week), F.lit(0)))
+    surge = 7 * F.col("requests") - F.col("week_before")
+    first_day = views.agg(F.min("day")).scalar()
+    surging = compared.withColumn("surge", surge).where((F.col("surge") > 0) & (F.col("day") >= F.date_add(first_day, 7)))
+    # Spark keeps the best of each group per task before it moves rows.
+    best = Window.partitionBy("wiki", "day").orderBy(F.desc("surge"), "article")
+    return surging.withColumn("rank", F.row_number().over(best)).where(F.col("rank") <= listed).select("wiki", "day", "rank", "article", "requests", "week_before")
+
+
 def tab_line(df: DataFrame) -> F.Column:
     """A row as one tab-joined text line; null numbers become empty fields."""
     return F.concat_ws(
@@ -213,3 +232,15 @@ feeds AS (
 SELECT wiki, title, day, coalesce(sum(requests), 0)::BIGINT AS requests, count(*) FILTER (WHERE is_edit)::BIGINT AS edits, count(DISTINCT "user")::BIGINT AS editors
 FROM feeds GROUP BY ALL
 """
+
+ARTICLE_SURGES_SQL = """
+WITH views AS (
+  SELECT CASE WHEN project LIKE '%.m' THEN left(project, -2) ELSE project END AS wiki,
+         try_strptime(view_hour, '%Y-%m-%dT%H:%M:%S')::DATE AS day, article, requests FROM article_hours),
+daily AS (SELECT wiki, day, article, sum(requests)::BIGINT AS requests FROM views WHERE day IS NOT NULL GROUP BY ALL),
+compared AS (
+  SELECT d.*, coalesce((SELECT sum(b.requests) FROM daily b WHERE b.wiki = d.wiki AND b.article = d.article AND b.day BETWEEN d.day - 7 AND d.day - 1), 0)::BIGINT AS week_before
+  FROM daily d WHERE d.day >= (SELECT min(day) + 7 FROM daily))
+SELECT wiki, day, (row_number() OVER (PARTITION BY wiki, day ORDER BY 7 * requests - week_before DESC, article))::INTEGER AS rank, article, requests, week_before
+FROM compared WHERE 7 * requests > week_before QUALIFY rank <= 10
+"""

@@ -2,6 +2,9 @@
 
 from __future__ import annotations
 
+import secrets
+import uuid
+
 import pandas as pd
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -12,9 +15,10 @@ from tablecraft.functions.keyed import keyed_uniform
 from tablecraft.functions.synthetic import US_STATES, badge_code, delivered_again, one_of, pronounceable, share, whole_between
 from tablecraft.functions.text import format_currency, lower_case, remove_chars, title_case
 from tablecraft.functions.timefmt import format_epoch_seconds
+from tablecraft.operators.joins import join_positional
 from tablecraft.operators.ordering import global_row_number
 from tablecraft.operators.repeats import number_copies
-from tablecraft.sources.files import write_n_files
+from tablecraft.sources.files import quote_ident, write_n_files
 from tablecraft.workspace import run_folder, table_path
 
 COLUMNS = ["firstName", "middleName", "lastName", "gender", "birthDate", "salary", "ssn"]
@@ -165,6 +169,41 @@ def people_twin_deliveries(spark: SparkSession, data_dir: str, seed: int = 42, r
     return delivered_again(people_synthetic_twin(spark, data_dir, seed), "employee_id", seed, repeated)
 
 
+CODE_CHARACTERS = "ABCDEFGHIJKLMNOPQRSTUVWXYZabcdefghijklmnopqrstuvwxyz0123456789"
+CODE_LENGTH = 12
+
+
+def access_codes(spark: SparkSession, n: int) -> DataFrame:
+    """At least ``n`` random codes of letters and digits, all different, each with its ``number``.
+
+    They are read off digests of the number and a secret that is drawn anew
+    and kept nowhere, so a lost task makes the same codes again, but nobody
+    else can. Equal codes are dropped; some spare ones make up for them.
+    """
+    secret = secrets.token_hex(32)
+    digest = F.sha2(F.concat(F.lit(secret), F.col("id").cast("string")), 256)
+    # Five hexadecimal digits for each character make all of them equally likely, to a few in 100,000.
+    draws = [F.conv(F.substring(digest, 5 * at + 1, 5), 16, 10).cast("int") % len(CODE_CHARACTERS) for at in range(CODE_LENGTH)]
+    code = F.concat(*(F.substring(F.lit(CODE_CHARACTERS), draw + 1, F.lit(1)) for draw in draws))
+    return spark.range(n + n // 1000 + 10).groupBy(code.alias("access_code")).agg(F.min("id").alias("number"))
+
+
+def survey_letters(people: DataFrame) -> DataFrame:
+    """A letter for each row of ``people``: its columns, the full name as ``addressee`` and a random ``access_code``."""
+    names = [F.nullif(F.trim(name), F.lit("")) for name in ("firstName", "middleName", "lastName")]
+    addressed = people.withColumn("addressee", F.concat_ws(" ", *names))
+    codes = access_codes(people.sparkSession, people.count())
+    return join_positional(addressed, codes, [F.xxhash64(*people.columns)], [F.col("number")]).select(*addressed.columns, "access_code")
+
+
+def people_survey_letters(spark: SparkSession, data_dir: str, database: str = "surveys") -> DataFrame:
+    """One survey letter per person of the register, saved as a managed table of its own in ``database``."""
+    table = f"{quote_ident(database)}.{quote_ident('letters_' + uuid.uuid4().hex)}"
+    spark.sql(f"CREATE DATABASE IF NOT EXISTS {quote_ident(database)}")
+    survey_letters(people_dedup_canonical(spark, data_dir)).write.saveAsTable(table, format="parquet")
+    return spark.table(table)
+
+
 def add_known_repeats(rows: DataFrame, proportion: float = 0.2, seed: int = 42) -> DataFrame:
     """Every row once with ``is_copy`` false, and again with ``is_copy`` true for those that a seeded draw picks.
 

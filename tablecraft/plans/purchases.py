@@ -16,9 +16,11 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tablecraft.functions.timefmt import parse_invoice_date
-from tablecraft.operators.ordering import global_row_number
+from tablecraft.operators.fifo import match_first_in_first_out
+from tablecraft.operators.ordering import global_row_number, in_order, running
 from tablecraft.operators.repeats import both_ways, count_pairs
 from tablecraft.plans.retail import read_invoice_lines
+from tablecraft.sources.files import replace_cached_table
 from tablecraft.workspace import run_folder
 
 
@@ -185,6 +187,45 @@ def retail_repurchase_model(
     return model.transform(scored).select("customer_id", "bought_again", vector_to_array("chances")[1].alias("probability"))
 
 
+def retail_returns_matched(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Returned units traced to the purchases they came from, oldest first, per customer and product.
+
+    Units returned without a purchase before them form rows with a null purchase.
+    """
+    lines = read_invoice_lines(spark, data_dir).where("customer_id IS NOT NULL AND stock_code IS NOT NULL")
+    moves = lines.select("customer_id", "stock_code", parse_invoice_date("invoice_date").alias("at"), F.col("invoice_no").alias("ref"), F.col("quantity").alias("units"))
+    matched = match_first_in_first_out(moves.where("at IS NOT NULL"), ["customer_id", "stock_code"])
+    return matched.select(
+        "customer_id",
+        "stock_code",
+        F.col("out_at").alias("returned_at"),
+        F.col("out_ref").alias("return_invoice"),
+        F.col("in_at").alias("bought_at"),
+        F.col("in_ref").alias("purchase_invoice"),
+        "units",
+    )
+
+
+def retail_product_classes(spark: SparkSession, data_dir: str, name: str = "retail_product_classes") -> DataFrame:
+    """Products ranked by revenue and sorted into classes: A up to 80 % of it, B up to 95 %, C the rest.
+
+    The result stays cached under ``name`` for SQL; a new run replaces the
+    earlier cache. Prices are rounded to cents, lines without a usable price
+    add nothing, and products that brought in nothing are always in class C.
+    """
+    lines = read_invoice_lines(spark, data_dir).where("stock_code IS NOT NULL")
+    usable = ~F.isnan("unit_price") & (F.abs("unit_price") < float("inf"))
+    value = F.col("quantity") * F.when(usable, F.col("unit_price")).cast("decimal(17,2)")
+    revenues = lines.groupBy("stock_code").agg(F.coalesce(F.sum(value), F.lit(0)).cast("decimal(28,2)").alias("revenue"))
+    order = [F.desc("revenue"), F.asc("stock_code")]
+    staged = in_order(revenues, order)
+    gained = F.greatest("revenue", F.lit(0))
+    ranked = running(staged, order, {"rank": (F.sum, F.lit(1)), "so_far": (F.sum, gained)})
+    better, total = F.col("so_far") - gained, staged.agg(F.sum(gained)).scalar()
+    product_class = F.when((F.col("revenue") > 0) & (better * 100 < total * 80), "A").when((F.col("revenue") > 0) & (better * 100 < total * 95), "B").otherwise("C")
+    return replace_cached_table(spark, name, ranked.select("stock_code", "revenue", F.col("rank").cast("bigint").alias("rank"), product_class.alias("class")))
+
+
 # ---------------------------------------------------------------------------
 # Reference SQL (DuckDB).
 
@@ -217,3 +258,16 @@ SELECT g.cohort_month, months_since::INTEGER AS months_since, cohort_size,
         WHERE c.cohort_month = g.cohort_month AND datediff('month', c.cohort_month, m.month) = g.months_since)::BIGINT AS active_customers
 FROM grid g
 """
+
+PRODUCT_CLASSES_SQL = """
+WITH revenues AS (
+  SELECT stock_code, coalesce(sum(quantity * CASE WHEN isfinite(unit_price) THEN unit_price::DECIMAL(12,2) END), 0)::DECIMAL(28,2) AS revenue
+  FROM invoice_lines WHERE stock_code IS NOT NULL GROUP BY ALL),
+ranked AS (
+  SELECT *, row_number() OVER by_revenue AS rank, sum(greatest(revenue, 0)) OVER () AS total,
+         sum(greatest(revenue, 0)) OVER by_revenue - greatest(revenue, 0) AS better
+  FROM revenues WINDOW by_revenue AS (ORDER BY revenue DESC, stock_code ROWS UNBOUNDED PRECEDING))
+SELECT stock_code, revenue, rank,
+       CASE WHEN revenue <= 0 THEN 'C' WHEN better * 100 < total * 80 THEN 'A' WHEN better * 100 < total * 95 THEN 'B' ELSE 'C' END AS class
+FROM ranked
+"""

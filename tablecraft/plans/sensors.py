@@ -10,11 +10,11 @@ from pyspark.sql.types import StringType, StructField, StructType
 
 from tablecraft.functions.keyed import keyed_bucket
 from tablecraft.functions.timefmt import date_from_epoch_seconds
-from tablecraft.operators.jsonparse import CORRUPT
-from tablecraft.sources.files import write_partitioned
+from tablecraft.operators.jsonparse import CORRUPT, json_object
+from tablecraft.sources.files import register_external_table, write_partitioned
 from tablecraft.sources.schemas import SENSOR_JSON
 from tablecraft.streaming.filestream import file_stream, read_stream_output, run_to_table
-from tablecraft.workspace import table_path
+from tablecraft.workspace import run_folder, table_path
 
 READING_COLUMNS = [
     "reading_id",
@@ -141,6 +141,17 @@ def read_activity_table(spark: SparkSession, output_dir: str) -> DataFrame:
     return read_stream_output(spark, output_dir).select(*SENSOR_STREAM_COLUMNS)
 
 
+def sensor_readings_messages(spark: SparkSession, data_dir: str, readings_per_file: int = 1_000_000) -> DataFrame:
+    """Every reading as a JSON text message, stored as the table ``sensor_messages`` and replayed from it as a stream, file by file."""
+    root = run_folder(spark, "sensor_messages")
+    messages = read_sensor_readings(spark, data_dir).select(json_object(READING_COLUMNS).alias("body"))
+    messages.write.option("maxRecordsPerFile", readings_per_file).parquet(f"{root}/messages")
+    stored = register_external_table(spark, "sensor_messages", f"{root}/messages")
+    stream = file_stream(spark, f"{root}/messages", "parquet", stored.schema, max_files_per_trigger=1)
+    run_to_table(stream, f"{root}/replayed", f"{root}/checkpoint", query_name="sensor_messages_replay")
+    return read_stream_output(spark, f"{root}/replayed")
+
+
 SENSOR_DEDUP_SQL = """
 SELECT reading_id, recorded_at, arrived_at, device, model, user_code, seq_index, gt, x, y, z
 FROM sensor_readings

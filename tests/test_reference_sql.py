@@ -40,6 +40,7 @@ CASES = [
     ("pageviews", "article_hours_orc_text", "ORC_TEXT_ROUND_TRIP_SQL"),
     ("pageviews", "pageviews_tsv_strings", "ARTICLE_HOURS_AS_TEXT_SQL"),
     ("pageviews", "article_views_and_edits", "VIEWS_AND_EDITS_SQL"),
+    ("pageviews", "article_surges", "ARTICLE_SURGES_SQL"),
     ("edits", "edits_json_ingest", "EDITS_TYPED_SQL"),
     ("edits", "edits_geo_cities", "EDITS_GEO_CITIES_SQL"),
     ("edits", "edits_dedup_deliveries", "EDITS_FIRST_DELIVERY_SQL"),
@@ -58,6 +59,7 @@ CASES = [
     ("listings", "listings_multiline_initials", "MULTILINE_INITIALS_SQL"),
     ("listings", "listings_featurize", "FEATURIZE_SQL"),
     ("listings", "listings_formula_features", "FORMULA_FEATURES_SQL"),
+    ("listings", "listings_word_prices", "WORD_PRICES_SQL"),
     ("housing", "housing_corr_with_target", "CORR_WITH_TARGET_SQL"),
     ("housing", "housing_corr_matrix", "CORR_MATRIX_SQL"),
     ("housing", "housing_pair_density", "PAIR_DENSITY_SQL"),
@@ -67,6 +69,7 @@ CASES = [
     ("bikes", "bike_split_train_test", "SPLIT_SQL"),
     ("bikes", "bike_baseline_mean", "BASELINE_SQL"),
     ("bikes", "bike_demand_by_hour", "DEMAND_BY_HOUR_SQL"),
+    ("purchases", "retail_product_classes", "PRODUCT_CLASSES_SQL"),
     ("tumors", "tumor_presence_flags", "PRESENCE_FLAGS_SQL"),
     ("tumors", "tumor_baseline_mode", "BASELINE_MODE_SQL"),
 ]
