@@ -4,8 +4,9 @@ Texts are reduced to templates: numbers, names and units become typed
 placeholders. Windows of five template words are matched by hash, and so are
 windows of plain lower-case words in which only numbers are placeholders, as
 names can't be told in texts of other letter case. Along one alignment of a text with an item, each value of the item must always meet the
-same value of the text; alignments where it doesn't are dropped. Everything is
-built-in column expressions.
+same value of the text; alignments where it doesn't are dropped. A window that
+holds nothing but placeholders would fit anywhere, so it must match value by
+value. Everything is built-in column expressions.
 """
 
 from __future__ import annotations
@@ -51,7 +52,10 @@ def _let(value: Column, body: Callable[[Column], Column]) -> Column:
 
 
 def _windows(text: Column, wanted: Callable[[Column], Column] | None = None) -> Column:
-    """Array of (hash, at, slice) over the template's windows whose hash is ``wanted``; ``slice`` keeps the values."""
+    """Array of (hash, values, at, slice) over the template's windows whose hash is ``wanted``.
+
+    ``slice`` keeps the words; ``values`` is their hash where all are placeholders, else 0.
+    """
 
     def typed(word: Column) -> Column:
         return F.when(_is_slot(word), F.when(word < "0", F.substring(word, 1, 1)).otherwise("0")).otherwise(word)
@@ -64,9 +68,21 @@ def _windows(text: Column, wanted: Callable[[Column], Column] | None = None) ->
         hashes = F.transform(starts, lambda at: F.struct(F.xxhash64(*(F.get(types, at + i) for i in range(WINDOW))).alias("hash"), (at + 1).alias("at")))
         return hashes if wanted is None else F.filter(hashes, lambda w: wanted(w["hash"]))
 
+    def is_number(word: Column) -> Column:
+        return _is_slot(word) & (word >= "0")
+
     def with_values(words: Column) -> Column:
-        found = F.concat(_let(F.transform(words, lambda word: F.xxhash64(typed(word))), hashed), _let(F.transform(words, lambda word: F.xxhash64(plain(word))), hashed))
-        return F.transform(found, lambda w: F.struct(w["hash"].alias("hash"), w["at"].alias("at"), F.slice(words, w["at"], WINDOW).alias("slice")))
+        def found(template: Callable[[Column], Column], is_placeholder: Callable[[Column], Column]) -> Column:
+            def whole(w: Column) -> Column:
+                def described(own: Column) -> Column:
+                    values = F.when(F.forall(own, is_placeholder), F.xxhash64(F.transform(own, _unmarked))).otherwise(F.lit(0))
+                    return F.struct(w["hash"].alias("hash"), values.alias("values"), w["at"].alias("at"), own.alias("slice"))
+
+                return _let(F.slice(words, w["at"], WINDOW), described)
+
+            return F.transform(_let(F.transform(words, lambda word: F.xxhash64(template(word))), hashed), whole)
+
+        return F.concat(found(typed, _is_slot), found(plain, is_number))
 
     return _let(_template_words(text), with_values)
 
@@ -86,7 +102,7 @@ def find_leaks(docs: DataFrame, items: DataFrame, key: str = "doc_id", covered:
     """
     of_items = items.select("item_id", _windows(F.col("text")).alias("windows"))
     each = of_items.select("item_id", F.size(F.array_distinct("windows.at")).alias("n_windows"), F.explode_outer("windows").alias("w")).where(F.col("w").isNotNull())
-    known = each.select("item_id", "n_windows", F.col("w.hash").alias("hash"), F.col("w.at").alias("item_at"), F.col("w.slice").alias("item_slice")).distinct()
+    known = each.select("item_id", "n_windows", F.col("w.hash").alias("hash"), F.col("w.values").alias("values"), F.col("w.at").alias("item_at"), F.col("w.slice").alias("item_slice")).distinct()
     may_match = sieve(known.select("hash"))
     doc = F.struct(F.col(key).alias("id"), F.xxhash64("text").alias("text")).alias("doc")
     # The outer form: a plain explode adds a filter that would work out all windows a second time.
@@ -94,7 +110,7 @@ def find_leaks(docs: DataFrame, items: DataFrame, key: str = "doc_id", covered:
 
     slots = F.filter(F.arrays_zip(F.col("item_slice").alias("item"), F.col("slice").alias("text")), lambda p: _is_slot(p["item"]))
     pairs = F.transform(slots, lambda p: F.struct(_unmarked(p["item"]).alias("item"), _unmarked(p["text"]).alias("text")))
-    matched = hits.join(known, "hash").withColumn("values", pairs)
+    matched = hits.join(known, ["hash", "values"]).withColumn("values", pairs)
     aligned = matched.groupBy("doc", "item_id", "n_windows", (F.col("at") - F.col("item_at")).alias("shift")).agg(
         F.collect_set("item_at").alias("places"), F.array_distinct(F.flatten(F.collect_set("values"))).alias("values")
     )

@@ -1,3 +1,5 @@
+import random
+
 from llm.rows import documents, empty, prose
 
 from tablecraft.llm.decontamination import find_leaks
@@ -47,3 +49,40 @@ def test_other_letter_case_sentence_starts_and_separators(spark):
     docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
     found = {(r.doc_id, r.item_id): (r.coverage, r.changed) for r in find_leaks(docs, items).collect()}
     assert found == {(0, 1): (1.0, False), (1, 1): (1.0, False), (2, 2): (1.0, True), (3, 3): (1.0, True), (4, 3): (1.0, True), (5, 1): (1.0, True)}
+
+
+def test_windows_of_placeholders_alone_match_value_by_value(spark):
+    numbers = " ".join(map(str, range(1000, 1200)))
+    people = "Anna Berta Clara Dora Emma Frida Greta Hanna Ida Julia"
+    items = spark.createDataFrame([(1, numbers), (2, people)], "item_id long, text string")
+    texts = [" ".join(map(str, range(5000, 6000))), f"See {numbers} there", "Karl Ludwig Martin Norbert Otto Paul Quentin Rudolf Stefan Thomas", f"with {people} too", people.upper()]
+    found = find_leaks(spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string"), items).collect()
+    assert {(r.doc_id, r.item_id, r.coverage) for r in found} == {(1, 1, 1.0), (3, 2, 1.0), (4, 2, 1.0)}
+
+
+def plain_leaks(texts, items):
+    """Coverage by comparing every window of every text with every window of every item, for lower-case words only."""
+    found = {}
+    for doc, text in enumerate(texts):
+        own = text.split()
+        for item, wanted in enumerate(w.split() for w in items):
+            hits = {(i, j - i) for i in range(len(wanted) - 4) for j in range(len(own) - 4) if wanted[i : i + 5] == own[j : j + 5]}
+            run = any(all((i + step, shift) in hits for step in range(12)) for i, shift in hits)
+            coverage = len({i for i, _ in hits}) / max(len(wanted) - 4, 1)
+            if coverage >= 0.8 or run:
+                found[doc, item] = round(coverage, 9)
+    return found
+
+
+def test_matches_a_comparison_of_all_windows(spark):
+    rng = random.Random(8)
+    words = [prose(seed, 40).replace(",", "").replace(".", "") for seed in range(700, 706)]
+    texts = []
+    for _ in range(60):
+        item = rng.choice(words).split()
+        start, length = rng.randrange(20), rng.randrange(5, 41)
+        texts.append(" ".join([*rng.choice(words).split()[: rng.randrange(12)], *item[start : start + length], *item[: rng.choice([0, 0, start])]]))
+    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    found = find_leaks(docs, spark.createDataFrame(list(enumerate(words)), "item_id long, text string")).collect()
+    expected = plain_leaks(texts, words)
+    assert {(r.doc_id, r.item_id): round(r.coverage, 9) for r in found} == expected and 10 < len(expected) < 60
