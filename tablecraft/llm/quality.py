@@ -38,6 +38,12 @@ class Measures:
             self._kept[name] = getattr(self, f"_{name}")()
         return self._kept[name]
 
+    def copy(self) -> Measures:
+        """The same measures, to which others can be added apart."""
+        same = Measures(self.texts)
+        same._kept = dict(self._kept)
+        return same
+
     def take(self, rows: np.ndarray) -> Measures:
         """The same measures for some of the texts, reusing what is already known."""
         part = Measures(self.texts.take(pa.array(rows)))
@@ -131,19 +137,21 @@ RULES = (
 BASE_RULES = ("too_short", "repeated_windows")
 
 
-def cascade_order(docs: DataFrame, key: str = "doc_id", sample_rows: int = 2000, rules: Sequence[Rule] = RULES) -> list[Rule]:
+def cascade_order(docs: DataFrame, key: str = "doc_id", sample_rows: int = 2000, rules: Sequence[Rule] = RULES, reported: Sequence[str] = ()) -> list[Rule]:
     """Order rules by rejections per second, estimated on about ``sample_rows`` texts chosen by a hash of ``key``.
 
-    Only one row per rule and task returns to the driver. An empty table keeps the given order.
+    Measures that are ``reported`` anyway cost a rule nothing. Only one row per rule and task returns to the driver. An empty table keeps the given order.
     """
     share = min(1.0, sample_rows / max(docs.count(), 1))
-    sample = docs.where(F.pmod(F.xxhash64(F.col(key).cast("string")), F.lit(1 << 20)) < int(share * (1 << 20))).select("text")
+    sample = docs.where(F.pmod(F.xxhash64(F.col(key).cast("string")), F.lit(1 << 62)) < int(share * (1 << 62))).select("text")
 
     def measure(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for part in text_slices(batches):
+            known = Measures(part.column("text"))
+            for name in ("words", *reported):
+                getattr(known, name)
             for at, rule in enumerate(rules):
-                fresh = Measures(part.column("text"))
-                fresh.words  # shared by all rules, so not a cost of any
+                fresh = known.copy()
                 began = time.perf_counter()
                 rejected = int(rule.rejects(fresh).sum())
                 yield pa.RecordBatch.from_pydict({"rule": [at], "rejected": [rejected], "seconds": [time.perf_counter() - began]})
@@ -190,6 +198,6 @@ def document_quality(spark: SparkSession, data_dir: str) -> DataFrame:
     """Word, symbol and repetition counts of every document, and whether it passes the quality cascade."""
     docs = spark.read.parquet(table_path(data_dir, "documents"))
     measures = ("n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words")
-    judged = quality_cascade(docs, cascade_order(docs), measures)
+    judged = quality_cascade(docs, cascade_order(docs, reported=measures), measures)
     failed = (F.col("n_words") < 10) | (100 * F.col("n_repeat_words") > 20 * F.col("n_words"))
     return judged.select("doc_id", *measures, failed.alias("base_failed"), "kept")

@@ -1,9 +1,10 @@
 import re
 from collections import Counter
 
+import numpy as np
 from llm.rows import documents, empty, prose
 
-from tablecraft.llm.quality import RULES, cascade_order, quality_cascade
+from tablecraft.llm.quality import RULES, Rule, cascade_order, quality_cascade
 
 MEASURES = ("n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words")
 
@@ -33,6 +34,13 @@ def test_verdict_is_the_same_in_any_order_and_keeps_prose(spark):
     assert dict(map(tuple, quality_cascade(clean).collect())) == {1: True, 2: False, 3: False}
 
 
+def test_rules_on_reported_measures_come_before_costly_ones(spark):
+    texts = [prose(i, 300) + " # $ %" * 40 for i in range(60)]
+    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    order = cascade_order(docs, rules=[Rule("repeats", lambda m: m.n_repeat_words >= 0), Rule("sorted", lambda m: np.array([len(sorted(t)) > 0 for t in m.texts.to_pylist()]))], reported=MEASURES)
+    assert [r.name for r in order] == ["repeats", "sorted"]
+
+
 def test_empty_table(spark):
     docs = empty(spark)
     assert quality_cascade(docs, cascade_order(docs), MEASURES).collect() == []
