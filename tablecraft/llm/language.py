@@ -127,8 +127,9 @@ def label_words(scores: np.ndarray, ends: np.ndarray, penalty: float = SWITCH_PE
     starts, sizes = (ends - np.diff(ends, prepend=0))[order], sizes[order]
     longest = int(sizes[0]) if len(sizes) else 0
     active = np.searchsorted(-sizes, -np.arange(longest), side="left")  # texts with more than t words
-    came_from = np.empty((n_words, n_langs), np.uint8)
-    own = np.arange(n_langs, dtype=np.uint8)
+    number = np.min_scalar_type(n_langs)
+    came_from = np.empty((n_words, n_langs), number)
+    own = np.arange(n_langs, dtype=number)
     value = np.zeros((len(sizes), n_langs), np.float32)
     for t in range(longest):
         n = active[t]
@@ -141,8 +142,8 @@ def label_words(scores: np.ndarray, ends: np.ndarray, penalty: float = SWITCH_PE
         now += scores[at]
         now -= now.max(axis=1, keepdims=True)
         value[:n] = now
-    labels = np.empty(n_words, np.uint8)
-    state = value.argmax(axis=1).astype(np.uint8)
+    labels = np.empty(n_words, number)
+    state = value.argmax(axis=1).astype(number)
     for t in range(longest - 1, -1, -1):
         n = active[t]
         at = starts[:n] + t

@@ -32,6 +32,11 @@ def test_labels_are_the_best_of_all_labellings():
             assert abs(total - brute_labels(own, 0.8)) < 1e-4
 
 
+def test_more_languages_than_a_byte_can_number():
+    best = np.array([299, 299, 299, 0, 0, 0, 270, 270])
+    assert (label_words(np.where(np.arange(300) == best[:, None], 0, -9).astype(np.float32), np.array([3, 8]), 2.0) == best).all()
+
+
 def test_spans_of_a_mixed_text_and_texts_without_letters(spark):
     rows = [(i, text, lang) for i, (text, lang) in enumerate([(GERMAN, "de"), (ENGLISH, "en"), (RUSSIAN, "ru")] * 5)]
     model = fit_languages(spark.createDataFrame([*rows, (99, None, "en"), (98, GERMAN, None)], "doc_id long, text string, lang string"))
