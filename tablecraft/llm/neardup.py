@@ -179,7 +179,8 @@ def _full_sets(docs: DataFrame, wanted: DataFrame) -> DataFrame:
 
     may_match = sieve(wanted.select("text_hash"))
     texts = docs.select("text", F.xxhash64("text").alias("text_hash")).where(may_match(F.col("text_hash")))
-    one_each = texts.join(wanted.select("text_hash"), "text_hash", "left_semi").groupBy("text_hash").agg(F.first("text").alias("text"))
+    # Copies of a text are dropped in each task before any text moves.
+    one_each = texts.groupBy("text_hash").agg(F.first("text").alias("text")).join(wanted.select("text_hash"), "text_hash", "left_semi")
     return one_each.select("text").mapInArrow(whole, "set_id binary, hashes binary")
 
 
