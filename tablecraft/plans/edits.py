@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import math
+
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -9,8 +11,9 @@ from pyspark.sql import functions as F
 from tablecraft.functions.keyed import keyed_uniform, keyed_uniform_sql
 from tablecraft.functions.timefmt import date_from_epoch_seconds, instant_from_iso
 from tablecraft.operators.jsonparse import CORRUPT, parse_json_column
+from tablecraft.operators.ordering import global_row_number
 from tablecraft.sources.schemas import EDIT_BODY
-from tablecraft.streaming.filestream import file_stream, read_stream_output, run_to_table
+from tablecraft.streaming.filestream import batch_rows, file_stream, read_stream_output, run_to_table
 from tablecraft.workspace import run_folder, table_path
 
 # Body field -> output column, in output order.
@@ -162,20 +165,29 @@ def replay_transform(stream: DataFrame) -> DataFrame:
     )
 
 
-def edits_stream_replay(spark: SparkSession, data_dir: str, rows_per_batch: int = 5000) -> DataFrame:
+def edits_stream_replay(spark: SparkSession, data_dir: str, rows_per_batch: int | None = None) -> DataFrame:
     """Replay the stored feed as a stream into a named result table, in feed_seq order.
 
     A file stream takes files in the order in which they were written. So the
-    feed arrives in stretches of at most ``rows_per_batch`` sequence numbers,
-    and the stream, started again from its checkpoint, takes each stretch as
-    one micro-batch before the next one is written. Every restart picks up
-    only what is new, so the result has each notification once.
+    feed arrives in stretches of ``rows_per_batch`` notifications, and the
+    stream, started again from its checkpoint, takes each stretch as one
+    micro-batch before the next one is written. Every restart picks up only
+    what is new, so the result has each notification once.
+
+    Stretches are cut by position, so gaps in the sequence numbers cost
+    nothing, and each is filed in a folder of its own, so the feed is read a
+    fixed number of times. Without ``rows_per_batch`` they hold 5,000
+    notifications, and more in a long feed (see ``batch_rows``).
     """
     root = run_folder(spark, "edits_replay")
     feed = read_edit_feed(spark, data_dir)
-    first, last = feed.agg(F.min("feed_seq"), F.max("feed_seq")).first()
-    for start in range(first or 0, (last or 0) + 1, rows_per_batch):
-        feed.where(F.col("feed_seq").between(start, start + rows_per_batch - 1)).write.mode("append").parquet(f"{root}/incoming")
+    rows = feed.count()
+    size = rows_per_batch or batch_rows(rows, least=5000)
+    placed = global_row_number(feed, [F.col("feed_seq").asc_nulls_first()], name="place")
+    stretch = F.floor((F.col("place") - 1) / size).cast("int")
+    placed.withColumn("stretch", stretch).drop("place").write.partitionBy("stretch").parquet(f"{root}/stretches")
+    for number in range(max(1, math.ceil(rows / size))):
+        read_partition(spark, f"{root}/stretches/stretch={number}", feed.schema).write.mode("append").parquet(f"{root}/incoming")
         run_to_table(
             file_stream(spark, f"{root}/incoming", "parquet", feed.schema, max_files_per_trigger=None),
             f"{root}/result",

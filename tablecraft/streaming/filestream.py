@@ -11,6 +11,7 @@ log, so readers never see files of an unfinished batch.
 
 from __future__ import annotations
 
+import math
 from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
@@ -18,6 +19,19 @@ from pyspark.sql.types import StructType
 
 from tablecraft.sources.files import quote_ident, release_name
 
+#: Rows that one micro-batch takes at most, unless a job asks for more.
+MOST_ROWS = 1_000_000
+
+
+def batch_rows(rows: int, least: int, batches: int = 10) -> int:
+    """Rows for each micro-batch of a replay of ``rows`` rows.
+
+    Every micro-batch has a fixed cost, however few rows it holds. So a longer
+    replay comes in larger batches rather than in more of them, up to
+    ``MOST_ROWS``; a short one comes in batches of ``least``.
+    """
+    return max(least, min(math.ceil(rows / batches), MOST_ROWS))
+
 
 def file_stream(
     spark: SparkSession,

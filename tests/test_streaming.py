@@ -6,7 +6,8 @@ import tempfile
 
 from pyspark.sql import functions as F
 
-from tablecraft.streaming.filestream import file_stream, read_stream_output, run_to_table
+from tablecraft.plans import edits
+from tablecraft.streaming.filestream import MOST_ROWS, batch_rows, file_stream, read_stream_output, run_to_table
 
 
 def _write_files(spark, path, start, files, rows_per_file=5):
@@ -32,3 +33,25 @@ def test_restart_resumes_without_loss_or_repeats(spark):
     ids = sorted(r["id"] for r in read_stream_output(spark, out).collect())
     assert ids == list(range(25))
     assert spark.table("restart_test").count() == 25
+
+
+def test_a_long_replay_comes_in_larger_batches_not_in_more():
+    assert batch_rows(0, least=500) == batch_rows(5_000, least=500) == 500
+    assert all(-(-rows // batch_rows(rows, least=500)) <= 10 for rows in (5_001, 600_000, 3_600_000))
+    assert batch_rows(10**9, least=500) == MOST_ROWS
+
+
+def test_gaps_in_the_sequence_numbers_cost_no_batches(spark, tmp_path, monkeypatch):
+    # Notifications made up for the test.
+    rows = [(seq, None, '{"delta": 1}') for seq in (40, 0, 30, 10, 20)]
+    feed = spark.createDataFrame(rows, "feed_seq long, received_at timestamp, body string")
+    feed.write.parquet(f"{tmp_path}/edit_feed.parquet")
+    taken = []
+
+    def run(*args, **kwargs):
+        taken.append(run_to_table(*args, **kwargs))
+
+    monkeypatch.setattr(edits, "run_to_table", run)
+    replayed = edits.edits_stream_replay(spark, str(tmp_path), rows_per_batch=2)
+    assert taken == [1, 1, 1]
+    assert sorted(r.feed_seq for r in replayed.collect()) == [0, 10, 20, 30, 40]
