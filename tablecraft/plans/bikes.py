@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import datetime as _dt
+import math
 
 from pyspark.ml import Pipeline, PipelineModel
 from pyspark.ml.feature import OneHotEncoder, SQLTransformer, VectorAssembler
@@ -14,7 +15,7 @@ from tablecraft.functions.keyed import keyed_split, keyed_uniform_sql
 from tablecraft.models.evaluation import regression_metrics
 from tablecraft.models.linear import assembled_regression
 from tablecraft.operators.stats import distribution_shift
-from tablecraft.streaming.filestream import file_stream, read_stream_output, run_to_table
+from tablecraft.streaming.filestream import batch_rows, file_stream, read_stream_output, run_to_table
 from tablecraft.workspace import run_folder, table_path
 
 SEED = 42
@@ -74,22 +75,26 @@ def bike_demand_by_hour(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
-def bike_stream_score(spark: SparkSession, data_dir: str, rows_per_batch: int = 500) -> DataFrame:
+def bike_stream_score(spark: SparkSession, data_dir: str, rows_per_batch: int | None = None) -> DataFrame:
     """Score bike-hire hours arriving as a stream with the saved linear model, across a restart.
 
     The model is loaded once and applied to every micro-batch; the scored
     rows land in a named result table with a checkpoint, so the second run
-    continues where the first stopped.
+    continues where the first stopped. Without ``rows_per_batch`` a
+    micro-batch holds 500 hours, and more in a long table (see ``batch_rows``).
     """
     root = run_folder(spark, "bike_stream")
     hours = read_bike_hours(spark, data_dir)
     fit_linear(with_split(hours).where(F.col("split") == "train")).save(f"{root}/model")
     model = PipelineModel.load(f"{root}/model")
     cut = hours.agg((F.min(KEY) + F.max(KEY)) / 2).first()[0] or 0
-    n = max(1, hours.rdd.getNumPartitions())
+    rows = hours.count()
+    size = rows_per_batch or batch_rows(rows, least=500)
+    # Each half comes in as few files as its batches need: a file is a micro-batch, however few rows it holds.
+    n = max(1, min(hours.rdd.getNumPartitions(), math.ceil(rows / 2 / size)))
     for i, part in enumerate([hours.where(F.col(KEY) <= cut), hours.where(F.col(KEY) > cut)]):
         part.repartitionByRange(n, KEY).sortWithinPartitions(KEY).write.mode("append").option(
-            "maxRecordsPerFile", rows_per_batch
+            "maxRecordsPerFile", size
         ).parquet(f"{root}/incoming")
         stream = file_stream(spark, f"{root}/incoming", "parquet", hours.schema, max_files_per_trigger=1)
         run_to_table(
