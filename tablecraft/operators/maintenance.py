@@ -12,11 +12,14 @@ from operator import add
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import DataType, DateType, StringType, StructType, TimestampNTZType, TimestampType
+from pyspark.sql.types import ArrayType, BinaryType, DataType, DateType, MapType, StringType, StructType, TimestampNTZType, TimestampType
 
-from tablecraft.sources.files import read_parquet
+from tablecraft.sources.files import quote_ident, read_parquet
+from tablecraft.workspace import shared_root
 
 ONE_GB = 1 << 30
+#: Row data, uncompressed, that compaction gives one task to sort and write.
+TASK_BYTES = 256 << 20
 
 
 def file_stats(spark: SparkSession, path: str) -> DataFrame:
@@ -43,16 +46,22 @@ def file_stats(spark: SparkSession, path: str) -> DataFrame:
     )
 
 
-def _rows_per_file(spark: SparkSession, path: str, target_bytes: int) -> int:
-    """How many rows fit a file of ``target_bytes``, from the table's current bytes per row."""
+def _rows_per_file(spark: SparkSession, path: str, target_bytes: int, rows: int | None = None) -> int:
+    """How many rows fit a file of ``target_bytes``, from the table's current bytes per row; ``rows`` saves counting them."""
     totals = file_stats(spark, path).where(F.col("partition").isNull()).first()
-    rows = spark.read.parquet(path).count()
+    rows = spark.read.parquet(path).count() if rows is None else rows
     if not rows or not totals or not totals["total_bytes"]:
         return 1_000_000
     bytes_per_row = max(totals["total_bytes"] / rows, 1.0)
     return max(int(target_bytes // bytes_per_row), 1)
 
 
+def row_bytes(schema: StructType) -> Column:
+    """About how many bytes a row takes in memory: 16 for each column, and the length of texts and nested values."""
+    varying = [F.coalesce(F.octet_length(F.col(quote_ident(f.name)).cast("string")), F.lit(0)) for f in schema if isinstance(f.dataType, (StringType, BinaryType, ArrayType, MapType, StructType))]
+    return reduce(add, varying, F.lit(16 * len(schema))).cast("bigint")
+
+
 def _placed_rows(spark: SparkSession, path: str, schema: StructType | None) -> DataFrame:
     """A stored table with ``__place``, a hash of each row's file and position: it spreads even repeated rows, and a retried task finds it unchanged."""
     return read_parquet(spark, path, schema).select("*", F.xxhash64("_metadata.file_path", "_metadata.row_index").alias("__place"))
@@ -68,22 +77,41 @@ def compact(
 ) -> None:
     """Rewrite a partitioned table into fewer, larger files at ``target_path``.
 
-    Each partition value is spread over ``ceil(rows / rows_per_file)`` file
-    slots (rows pick a slot by a hash of their place in the old files), and the data is shuffled on (partition, slot).
-    A hot partition therefore becomes several tasks writing files of at
-    most ``target_file_bytes`` instead of one task writing a huge file.
+    Each partition value is spread over file slots (rows pick a slot by a hash
+    of their place in the old files), and the data is shuffled on (partition,
+    slot). A hot partition therefore becomes several tasks writing files of at
+    most ``target_file_bytes`` instead of one task writing a huge file. Data
+    that compresses well would still fill a task's memory long before its file
+    is full, so a slot takes no more than ``TASK_BYTES`` of uncompressed rows,
+    as long as that gives no more files than the partition had.
     Without a ``schema`` the types of partition values are guessed from the
     folder names, so text such as ``007`` would turn into a number.
     """
-    rows_per_file = _rows_per_file(spark, source_path, target_file_bytes)
+    shared_root(spark)  # ensures a shared checkpoint folder exists
     table = _placed_rows(spark, source_path, schema)
-    slots = table.groupBy(*partition_cols).agg(
-        F.greatest(F.lit(1), F.ceil(F.count(F.lit(1)) / F.lit(rows_per_file))).cast("int").alias("__slots")
-    ).select(*[F.col(c).alias(f"__p_{c}") for c in partition_cols], "__slots")
+    stored = read_parquet(spark, source_path, schema)
+    # One row for each partition value, staged once.
+    sizes = (
+        stored.select(*partition_cols, row_bytes(stored.schema).alias("__bytes"), F.col("_metadata.file_path").alias("__file"))
+        .groupBy(*partition_cols, "__file")
+        .agg(F.count(F.lit(1)).alias("__n"), F.sum("__bytes").alias("__bytes"))
+        .groupBy(*partition_cols)
+        .agg(F.sum("__n").alias("__n"), F.sum("__bytes").alias("__bytes"), F.count(F.lit(1)).alias("__files"))
+        .checkpoint(eager=True)
+    )
+    rows_per_file = _rows_per_file(spark, source_path, target_file_bytes, sizes.agg(F.sum("__n")).first()[0] or 0)
+    in_memory = F.least(F.col("__files"), F.ceil(F.col("__bytes") / F.lit(TASK_BYTES)))
+    slots = sizes.select(
+        *[F.col(c).alias(f"__p_{c}") for c in partition_cols],
+        F.greatest(F.lit(1), F.ceil(F.col("__n") / F.lit(rows_per_file)), in_memory).cast("int").alias("__slots"),
+    )
+    # Small slots may share a task; with two tasks for each full one, full ones seldom do.
+    full = sizes.agg(F.ceil(F.sum("__bytes") / F.lit(TASK_BYTES))).first()[0] or 0
+    tasks = max(int(spark.conf.get("spark.sql.shuffle.partitions")), 2 * full)
     on = [F.col(c).eqNullSafe(F.col(f"__p_{c}")) for c in partition_cols]
     with_slot = table.join(slots, on).select(*table.columns, "__slots")
     laid_out = with_slot.withColumn("__slot", F.pmod("__place", F.col("__slots"))).repartition(
-        *partition_cols, "__slot"
+        tasks, *partition_cols, "__slot"
     )
     (
         laid_out.drop("__slots", "__slot", "__place")

@@ -11,6 +11,7 @@ import pytest
 from pyspark.errors import AnalysisException
 from pyspark.sql import functions as F
 
+from tablecraft.operators import maintenance
 from tablecraft.operators.conform import SchemaMismatch
 from tablecraft.operators.maintenance import compact, file_stats, file_value_ranges, zorder
 from tablecraft.operators.reconcile import append_enforced, diff_with_tolerance, table_diff
@@ -63,6 +64,15 @@ def test_compaction_splits_a_partition_over_the_size_limit(spark, small_file_tab
     assert biggest > 1
 
 
+def test_compaction_spreads_rows_that_would_fill_a_task(spark, small_file_table, monkeypatch):
+    monkeypatch.setattr(maintenance, "TASK_BYTES", 1 << 20)
+    target = tempfile.mkdtemp(prefix="compacted-") + "/table"
+    compact(spark, small_file_table, target, ["country"])
+    before, after = _files_per_partition(small_file_table), _files_per_partition(target)
+    assert max(after.values()) > 1
+    assert all(after[p] <= before[p] for p in before) and any(after[p] < before[p] for p in before)
+
+
 def test_zorder_rejects_partition_keys_and_keeps_lookups(spark, small_file_table, sf_mid):
     with pytest.raises(ValueError, match="partition columns"):
         zorder(spark, small_file_table, tempfile.mkdtemp() + "/t", ["country"], ["country", "stock_code"])
