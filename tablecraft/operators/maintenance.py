@@ -131,22 +131,33 @@ def rank_number(column: Column, kind: DataType) -> Column:
     return column.cast("double")
 
 
+def rank_order(column: Column, kind: DataType, limits: list[float]) -> tuple[Column, list[Column]]:
+    """What to compare for :func:`rank_number` to pass each limit; texts compare as bytes, which is far quicker than making numbers of them."""
+    if isinstance(kind, StringType):
+        return F.substring(column.cast("binary"), 1, 7), [F.lit(min(int(limit), (1 << 56) - 1).to_bytes(7, "big").rstrip(b"\0")) for limit in limits]
+    return rank_number(column, kind), [F.lit(limit) for limit in limits]
+
+
 def with_depth_buckets(table: DataFrame, keys: list[str], buckets: int) -> DataFrame:
     """``table`` with the number of each key's bucket as ``__b_<key>``; buckets hold about as many rows each, null is in the first.
 
     Their bounds are estimated in one pass over the table and travel with the
     plan: at most ``buckets`` numbers for each key, whatever its values.
     """
-    numbered = table.withColumns({f"__n_{k}": rank_number(F.col(k), table.schema[k].dataType) for k in keys})
     shares = [i / buckets for i in range(1, buckets)]
-    bounds = numbered.agg(*(F.percentile_approx(f"__n_{k}", shares) for k in keys)).first()
-
-    def bucket(key: str, limits: list[float]) -> Column:
-        passed = [(F.col(f"__n_{key}") > limit).cast("int") for limit in sorted(set(limits))]
-        return F.coalesce(reduce(add, passed, F.lit(0)), F.lit(0))
-
-    placed = {f"__b_{k}": bucket(k, limits or []) for k, limits in zip(keys, bounds, strict=True)}
-    return numbered.withColumns(placed).drop(*(f"__n_{k}" for k in keys))
+    bounds = table.agg(*(F.percentile_approx(rank_number(F.col(k), table.schema[k].dataType), shares) for k in keys)).first()
+
+    placed = table
+    for k, limits in zip(keys, bounds, strict=True):
+        value, ordered = rank_order(F.col(k), table.schema[k].dataType, sorted(set(limits or [])))
+        placed = placed.withColumns({f"__v_{k}": value, f"__b_{k}": F.lit(0)})
+        # A binary search, one halving at a time: a few short steps for each row. Null passes no limit.
+        step = 1 << max(len(ordered).bit_length() - 1, 0)
+        while ordered and step:
+            passed = F.col(f"__v_{k}") > F.get(F.array(*ordered), F.col(f"__b_{k}") + F.lit(step - 1))
+            placed = placed.withColumn(f"__b_{k}", F.col(f"__b_{k}") + F.when(passed, F.lit(step)).otherwise(F.lit(0)))
+            step //= 2
+    return placed.drop(*(f"__v_{k}" for k in keys))
 
 
 def _interleave(buckets: list[Column], bits: int) -> Column:

@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 
 from tablecraft.operators import maintenance
 from tablecraft.operators.conform import SchemaMismatch
-from tablecraft.operators.maintenance import compact, file_stats, file_value_ranges, zorder
+from tablecraft.operators.maintenance import compact, file_stats, file_value_ranges, with_depth_buckets, zorder
 from tablecraft.operators.reconcile import append_enforced, diff_with_tolerance, table_diff
 from tablecraft.plans.retail import read_invoice_lines, stock_code_lookup
 from tablecraft.plans.sensors import bucket_device_events, events_on_day, write_events_by_date
@@ -73,6 +73,18 @@ def test_compaction_spreads_rows_that_would_fill_a_task(spark, small_file_table,
     assert all(after[p] <= before[p] for p in before) and any(after[p] < before[p] for p in before)
 
 
+def test_depth_buckets_follow_the_order_of_values(spark):
+    rows = [(None if i % 50 == 0 else f"{i * 7919 % 5000:04d}é", i * 31 % 5000) for i in range(5000)]
+    table = spark.createDataFrame(rows, "code string, customer int")
+    placed = with_depth_buckets(table, ["code", "customer"], 16).collect()
+    for key in ("code", "customer"):
+        by_value = sorted((r[key], r[f"__b_{key}"]) for r in placed if r[key] is not None)
+        buckets = [bucket for _, bucket in by_value]
+        assert buckets == sorted(buckets) and set(buckets) == set(range(16))
+        assert max(Counter(buckets).values()) < 450
+    assert {r["__b_code"] for r in placed if r["code"] is None} == {0}
+
+
 def test_zorder_rejects_partition_keys_and_keeps_lookups(spark, small_file_table, sf_mid):
     with pytest.raises(ValueError, match="partition columns"):
         zorder(spark, small_file_table, tempfile.mkdtemp() + "/t", ["country"], ["country", "stock_code"])
