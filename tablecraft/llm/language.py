@@ -168,7 +168,8 @@ def identify_languages(docs: DataFrame, model: LanguageModel, key: str = "doc_id
         known = shared.value
         names = pa.array([*known.languages, UNDETERMINED])
         n_langs = len(known.languages)
-        for part in text_slices(batches):
+        # Every word takes a score for each language, many times the size of its text; so slices are small.
+        for part in text_slices(batches, max_bytes=2 << 20):
             n = part.num_rows
             words = split_words(part.column("text"))
             if n_langs and len(words.codes):
