@@ -40,6 +40,10 @@ MISSED = 1e-6
 OUTLINED = 32
 #: 512 parity bits of each set, as eight numbers.
 PARITIES = tuple(f"parity_{i}" for i in range(8))
+#: Text that a task hashes at a time; its words and shingles take many times as much memory.
+HASHED_BYTES = 2 << 20
+#: Sketches that a task works on at a time.
+SKETCHES_AT_A_TIME = 1_000
 
 
 def sketch_size(threshold: float) -> int:
@@ -111,11 +115,15 @@ def run_keys(sketch: np.ndarray, n: int) -> np.ndarray:
     return np.unique(mix(keys)).view(np.int64)
 
 
+def _stretches(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    return (batch.slice(at, SKETCHES_AT_A_TIME) for batch in batches for at in range(0, batch.num_rows, SKETCHES_AT_A_TIME))
+
+
 def _sketches(docs: DataFrame, key: str, size: int) -> DataFrame:
     key_type = docs.schema[key].dataType.simpleString()
 
     def sketch(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for part in text_slices(batches):
+        for part in text_slices(batches, max_bytes=HASHED_BYTES):
             sizes, ids, sketches, outlines, odd = [], [], [], [], []
             for values in shingle_sets(part.column("text")):
                 sizes.append(len(values))
@@ -137,7 +145,7 @@ def _index(sets: DataFrame) -> DataFrame:
     """Every set in the list of each of its runs."""
 
     def spread(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
+        for batch in _stretches(batches):
             sketches, sizes = batch.column("sketch").to_pylist(), batch.column("n_shingles").to_pylist()
             keys = [run_keys(np.frombuffer(s, np.uint64), n) for s, n in zip(sketches, sizes, strict=True)]
             owner = np.repeat(np.arange(len(keys)), [len(k) for k in keys])
@@ -146,42 +154,55 @@ def _index(sets: DataFrame) -> DataFrame:
     return sets.select("set_id", "n_shingles", "sketch").mapInArrow(spread, "run long, id binary")
 
 
-def _similar(pairs: DataFrame, sets: DataFrame, threshold: float, sketch: int | None = None) -> DataFrame:
-    """Pairs ``a``, ``b`` whose sets in column ``hashes`` reach the threshold; of sketches of size ``sketch``, those that may."""
+def _with_both(pairs: DataFrame, sets: DataFrame, column: str) -> DataFrame:
+    """Pairs ``a``, ``b`` with ``column`` of their sets as ``left`` and ``right``."""
+    left = pairs.join(sets.select(F.col("set_id").alias("a"), F.col(column).alias("left")), "a")
+    return left.join(sets.select(F.col("set_id").alias("b"), F.col(column).alias("right")), "b").select("a", "b", "left", "right")
+
+
+def _likely(pairs: DataFrame, sets: DataFrame, threshold: float, size: int) -> DataFrame:
+    """Pairs ``a``, ``b`` that may reach the threshold, going by their sketches of ``size`` values."""
 
     def judge(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
+        for batch in _stretches(batches):
             keep = []
             for left, right in zip(batch.column("left").to_pylist(), batch.column("right").to_pylist(), strict=True):
                 a, b = np.frombuffer(left, np.uint64), np.frombuffer(right, np.uint64)
                 union = np.union1d(a, b)
                 least = threshold * len(union)
-                if sketch and max(len(a), len(b)) == sketch:
+                if max(len(a), len(b)) == size:
                     # Only the smallest values of the union are sure to be in both sketches if they are in both sets.
-                    union = union[: max(1, min(sketch, len(union)))]
+                    union = union[: max(1, min(size, len(union)))]
                     a, b = a[a <= union[-1]], b[b <= union[-1]]
                     least = (threshold - 5 * np.sqrt(threshold * (1 - threshold) / len(union))) * len(union)
                 keep.append(len(a) + len(b) - len(np.union1d(a, b)) >= least - 1e-9)
             yield batch.select(["a", "b"]).filter(pa.array(keep, pa.bool_()))
 
-    left = pairs.join(sets.select(F.col("set_id").alias("a"), F.col("hashes").alias("left")), "a")
-    both = left.join(sets.select(F.col("set_id").alias("b"), F.col("hashes").alias("right")), "b")
-    return both.select("a", "b", "left", "right").mapInArrow(judge, "a binary, b binary")
+    return _with_both(pairs, sets, "sketch").mapInArrow(judge, "a binary, b binary")
+
+
+def _confirmed(pairs: DataFrame, sets: DataFrame, threshold: float) -> DataFrame:
+    """Pairs ``a``, ``b`` whose full sets reach the threshold; the sets are compared where they are, without a copy for Python."""
+    sized = _with_both(pairs, sets, "hashes").withColumn("shared", F.size(F.array_intersect("left", "right")))
+    union = F.size("left") + F.size("right") - F.col("shared")
+    return sized.where(F.col("shared") >= F.lit(threshold) * union - 1e-9).select("a", "b")
 
 
 def _full_sets(docs: DataFrame, wanted: DataFrame) -> DataFrame:
     """``set_id`` and all ``hashes`` of the sets in ``wanted`` (set_id, text_hash), worked out again from one text each."""
 
     def whole(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for part in text_slices(batches):
+        for part in text_slices(batches, max_bytes=HASHED_BYTES):
             sets = list(shingle_sets(part.column("text")))
-            yield pa.RecordBatch.from_arrays([pa.array([set_id(s) for s in sets], pa.binary()), pa.array([s.tobytes() for s in sets], pa.binary())], ["set_id", "hashes"])
+            ends = np.cumsum([0, *map(len, sets)]).astype(np.int32)
+            hashes = pa.ListArray.from_arrays(pa.array(ends), pa.array(np.concatenate(sets).view(np.int64)))
+            yield pa.RecordBatch.from_arrays([pa.array([set_id(s) for s in sets], pa.binary()), hashes], ["set_id", "hashes"])
 
     may_match = sieve(wanted.select("text_hash"))
     texts = docs.select("text", F.xxhash64("text").alias("text_hash")).where(may_match(F.col("text_hash")))
     # Copies of a text are dropped in each task before any text moves.
     one_each = texts.groupBy("text_hash").agg(F.first("text").alias("text")).join(wanted.select("text_hash"), "text_hash", "left_semi")
-    return one_each.select("text").mapInArrow(whole, "set_id binary, hashes binary")
+    return one_each.select("text").mapInArrow(whole, "set_id binary, hashes array<long>")
 
 
 def near_duplicates(docs: DataFrame, key: str = "doc_id", threshold: float = 0.85) -> DataFrame:
@@ -234,10 +255,10 @@ def near_duplicates(docs: DataFrame, key: str = "doc_id", threshold: float = 0.8
         once = F.col("m.id") < F.col("o.id") if last else F.lit(True)
         pairs = rest.join(others, "run").where(once & may_be_similar(F.col("m"), F.col("o")))
         pairs = pairs.select(F.least("m.id", "o.id").alias("a"), F.greatest("m.id", "o.id").alias("b")).distinct()
-        likely = stored(_similar(pairs, sets.withColumnRenamed("sketch", "hashes"), threshold, size), f"likely-{step}")
+        likely = stored(_likely(pairs, sets, threshold, size), f"likely-{step}")
         ends = likely.select(F.col("a").alias("set_id")).union(likely.select("b")).distinct()
         full = stored(_full_sets(docs, sets.join(ends, "set_id").select("set_id", "text_hash")), f"full-{step}")
-        stored(_similar(likely, full, threshold), f"links/step={step}")
+        stored(_confirmed(likely, full, threshold), f"links/step={step}")
         groups = connected_components(spark.read.parquet(f"{folder}/links"), f"{folder}/components-{step}")
         if last:
             break

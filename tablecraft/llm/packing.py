@@ -63,7 +63,8 @@ def cut_pieces(docs: DataFrame, key: str, ranks_path: str, capacity: int) -> Dat
 
     def cut(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         encoding = load_byte_pairs(ranks_path)
-        for part in text_slices(batches):
+        # Every token takes many bytes while its place is worked out, so slices are small.
+        for part in text_slices(batches, max_bytes=4 << 20):
             ids, ends = encode_texts(encoding, part.column("text"))
             data = memoryview(np.insert(ids, ends, SEPARATOR).astype("<u4").tobytes())
             ends = ends + np.arange(1, len(ends) + 1)

@@ -5,7 +5,7 @@ import numpy as np
 from llm.rows import WORDS, documents, empty, prose
 
 from tablecraft.llm.components import connected_components
-from tablecraft.llm.neardup import near_duplicates, outline_bits, parities, sketch_size
+from tablecraft.llm.neardup import _confirmed, near_duplicates, outline_bits, parities, sketch_size
 
 
 def brute_groups(rows, percent):
@@ -80,6 +80,15 @@ def test_empty_table(spark):
     assert near_duplicates(empty(spark)).collect() == []
 
 
+def test_full_sets_are_compared_without_handing_them_to_python(spark):
+    # 8 of 10 values are shared by a and b, 7 of 10 by a and c.
+    sets = spark.createDataFrame([(b"a", list(range(9))), (b"b", [*range(8), 9]), (b"c", [*range(7), 9])], "set_id binary, hashes array<long>")
+    pairs = spark.createDataFrame([(b"a", b"b"), (b"a", b"c")], "a binary, b binary")
+    links = _confirmed(pairs, sets, 0.8)
+    assert [(bytes(r.a), bytes(r.b)) for r in links.collect()] == [(b"a", b"b")]
+    assert "InArrow" not in links._jdf.queryExecution().toString()
+
+
 def test_sets_differ_in_no_more_parities_than_members():
     rng = np.random.default_rng(5)
     for size, changed in ((3, 0), (40, 2), (150, 20), (5000, 300)):
