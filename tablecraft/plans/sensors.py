@@ -3,6 +3,8 @@
 from __future__ import annotations
 
 import datetime as _dt
+from collections.abc import Sequence
+from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -13,7 +15,7 @@ from tablecraft.functions.timefmt import date_from_epoch_seconds
 from tablecraft.operators.jsonparse import CORRUPT, json_object
 from tablecraft.sources.files import register_external_table, write_partitioned
 from tablecraft.sources.schemas import SENSOR_JSON
-from tablecraft.streaming.filestream import file_stream, read_stream_output, run_to_table
+from tablecraft.streaming.filestream import file_stream, read_stream_output, run_side_by_side, run_to_table
 from tablecraft.workspace import run_folder, table_path
 
 READING_COLUMNS = [
@@ -116,29 +118,25 @@ def _blank_corrupt_lines(stream: DataFrame) -> DataFrame:
 
 
 def ingest_activity_stream(
-    spark: SparkSession, input_dir: str, output_dir: str, checkpoint: str, table_name: str = "activity_readings"
+    spark: SparkSession, input_dirs: Sequence[str], output_dir: str, checkpoint: str, table_name: str = "activity_readings"
 ) -> int:
-    """Append JSON-lines sensor files arriving in ``input_dir`` to a named Parquet table.
+    """Append JSON-lines sensor files arriving in ``input_dirs`` to a named table.
 
-    Declared schema, at most one new file per micro-batch, bad lines kept
-    with their raw text in ``corrupt_record``. Runs until the files present
-    are processed; running it again resumes from the checkpoint.
+    Each of these folders or patterns of folders, which must not overlap, has
+    a stream of its own; they run side by side. Declared schema, at most one
+    new file per micro-batch, bad lines kept with their raw text in
+    ``corrupt_record``. Runs until the files present are processed; running it
+    again with the same folders resumes from the checkpoint.
     """
-    stream = file_stream(
-        spark,
-        input_dir,
-        "json",
-        SENSOR_STREAM_SCHEMA,
-        max_files_per_trigger=1,
-        options={"mode": "PERMISSIVE", "columnNameOfCorruptRecord": CORRUPT, "recursiveFileLookup": "true"},
-    )
-    return run_to_table(
-        stream, output_dir, checkpoint, query_name=table_name, table_name=table_name, transform=_blank_corrupt_lines
-    )
+    options = {"mode": "PERMISSIVE", "columnNameOfCorruptRecord": CORRUPT, "recursiveFileLookup": "true"}
+    streams = [file_stream(spark, path, "json", SENSOR_STREAM_SCHEMA, max_files_per_trigger=1, options=options) for path in input_dirs]
+    return run_side_by_side([_blank_corrupt_lines(stream) for stream in streams], output_dir, checkpoint, table_name)
 
 
-def read_activity_table(spark: SparkSession, output_dir: str) -> DataFrame:
-    return read_stream_output(spark, output_dir).select(*SENSOR_STREAM_COLUMNS)
+def read_activity_table(spark: SparkSession, output_dir: str, streams: int) -> DataFrame:
+    """The committed rows of all ``streams`` that fill the table; a stream without input so far has none."""
+    schema = StructType([SENSOR_STREAM_SCHEMA[name] for name in SENSOR_STREAM_COLUMNS])
+    return reduce(DataFrame.unionAll, (spark.read.schema(schema).parquet(f"{output_dir}/{i}") for i in range(streams)))
 
 
 def sensor_readings_messages(spark: SparkSession, data_dir: str, readings_per_file: int = 1_000_000) -> DataFrame:

@@ -12,9 +12,10 @@ log, so readers never see files of an unfinished batch.
 from __future__ import annotations
 
 import math
-from collections.abc import Callable
+from collections.abc import Callable, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.types import StructType
 
 from tablecraft.sources.files import quote_ident, release_name
@@ -71,6 +72,42 @@ def run_to_table(
     if table_name:
         # Named before the first batch, so SQL can query it while the stream runs.
         register_stream_output(spark, table_name, output_path, shaped.schema, partition_cols)
+    batches = _finished(_started(shaped, output_path, checkpoint, query_name, partition_cols))
+    if table_name:
+        spark.catalog.refreshTable(table_name)
+    return batches
+
+
+def run_side_by_side(streams: Sequence[DataFrame], output_path: str, checkpoint: str, table_name: str) -> int:
+    """Append several streams of the same columns to one table, all at once, until their input is used up.
+
+    Every micro-batch has a fixed cost, so many small ones take less time in
+    several streams. Each stream has its own checkpoint and its own numbered
+    folder under ``output_path``, so a restart must pass the same streams in
+    the same order. ``table_name`` names a view of all folders. Returns the
+    number of micro-batches, counted as in ``run_to_table``.
+    """
+    spark = streams[0].sparkSession
+    names = [f"{table_name}_{i}" for i in range(len(streams))]
+    for i, (name, stream) in enumerate(zip(names, streams, strict=True)):
+        register_stream_output(spark, name, f"{output_path}/{i}", stream.schema)
+    release_name(spark, table_name)
+    spark.sql(f"CREATE VIEW {quote_ident(table_name)} AS " + " UNION ALL ".join(f"SELECT * FROM {quote_ident(name)}" for name in names))
+    queries: list[StreamingQuery] = []
+    try:
+        for i, (name, stream) in enumerate(zip(names, streams, strict=True)):
+            queries.append(_started(stream, f"{output_path}/{i}", f"{checkpoint}/{i}", name))
+        batches = sum(map(_finished, queries))
+    finally:
+        # If one stream fails, the others stop too; the next run resumes them all.
+        for query in queries:
+            query.stop()
+    for name in names:
+        spark.catalog.refreshTable(name)
+    return batches
+
+
+def _started(shaped: DataFrame, output_path: str, checkpoint: str, query_name: str, partition_cols: list[str] | None = None) -> StreamingQuery:
     writer = (
         shaped.writeStream.format("parquet")
         .queryName(query_name)
@@ -81,14 +118,15 @@ def run_to_table(
     )
     if partition_cols:
         writer = writer.partitionBy(*partition_cols)
-    query = writer.start()
+    return writer.start()
+
+
+def _finished(query: StreamingQuery) -> int:
+    """Wait for the end of a stream; the number of its recent micro-batches with input."""
     query.awaitTermination()
     if query.exception() is not None:
         raise query.exception()
-    batches = sum(1 for p in query.recentProgress if p.get("numInputRows", 0) > 0)
-    if table_name:
-        spark.catalog.refreshTable(table_name)
-    return batches
+    return sum(1 for p in query.recentProgress if p.get("numInputRows", 0) > 0)
 
 
 def register_stream_output(

@@ -6,7 +6,7 @@ import tempfile
 
 from pyspark.sql import functions as F
 
-from tablecraft.plans import edits
+from tablecraft.plans import edits, sensors
 from tablecraft.streaming.filestream import MOST_ROWS, batch_rows, file_stream, read_stream_output, run_to_table
 
 
@@ -35,6 +35,27 @@ def test_restart_resumes_without_loss_or_repeats(spark):
     assert spark.table("restart_test").count() == 25
 
 
+def test_streams_side_by_side_resume_without_loss_and_fill_one_table(spark, tmp_path):
+    feeds = [f"{tmp_path}/in/file=*{digit}" for digit in range(3)]
+
+    def arrive(*files):
+        for n in files:
+            # Readings and garbled lines made up for the test.
+            lines = spark.createDataFrame([(f'{{"device": "d{n}", "seq_index": {n}}}',), (f"#garbled {n}",)], "value string")
+            lines.coalesce(1).write.text(f"{tmp_path}/in/file={n}")
+
+    def run():
+        return sensors.ingest_activity_stream(spark, feeds, f"{tmp_path}/out", f"{tmp_path}/checkpoint", "side_by_side_test")
+
+    arrive(0, 1, 10)
+    assert run() == 3  # one micro-batch per file, none for the feed without files
+    arrive(2, 11, 21)
+    assert run() == 3 and run() == 0
+    expected = sorted([(f"d{n}", None) for n in (0, 1, 2, 10, 11, 21)] + [(None, f"#garbled {n}") for n in (0, 1, 2, 10, 11, 21)], key=str)
+    for table in (sensors.read_activity_table(spark, f"{tmp_path}/out", len(feeds)), spark.table("side_by_side_test")):
+        assert sorted(((r.device, r.corrupt_record) for r in table.collect()), key=str) == expected
+
+
 def test_a_long_replay_comes_in_larger_batches_not_in_more():
     assert batch_rows(0, least=500) == batch_rows(5_000, least=500) == 500
     assert all(-(-rows // batch_rows(rows, least=500)) <= 10 for rows in (5_001, 600_000, 3_600_000))
