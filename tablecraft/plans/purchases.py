@@ -8,6 +8,9 @@ from __future__ import annotations
 
 import datetime as _dt
 
+import numpy as np
+import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.ml import Pipeline, PipelineModel
 from pyspark.ml.classification import LogisticRegression
 from pyspark.ml.feature import StandardScaler, VectorAssembler
@@ -18,7 +21,7 @@ from pyspark.sql import functions as F
 from tablecraft.functions.timefmt import parse_invoice_date
 from tablecraft.operators.fifo import match_first_in_first_out
 from tablecraft.operators.ordering import global_row_number, in_order, running
-from tablecraft.operators.repeats import both_ways, count_pairs
+from tablecraft.operators.repeats import both_ways, count_pairs, sorted_codes
 from tablecraft.plans.retail import read_invoice_lines
 from tablecraft.sources.files import replace_cached_table
 from tablecraft.workspace import run_folder
@@ -58,6 +61,59 @@ def retail_basket_rules(spark: SparkSession, data_dir: str, min_support_percent:
     )
 
 
+#: Purchases of the customers whose recommendations a task works out together.
+PURCHASES_AT_A_TIME = 200_000
+
+
+def _best_products(bought: pa.Table, lists: pa.Table, per_customer: int) -> pa.Table:
+    """The best ``per_customer`` new products of each customer in ``bought``.
+
+    ``lists`` holds the products ``near`` each one ``bought``; those near null are the most popular ones.
+    """
+    near = lists.column("near").combine_chunks()
+    code, similarity, share = near.flatten().flatten()
+    names, codes = sorted_codes(pa.chunked_array([bought.column("stock_code").combine_chunks(), code]).combine_chunks())
+    owned, code = codes[: bought.num_rows], codes[bought.num_rows :]
+    similarity, share = similarity.to_numpy(), share.to_numpy()
+    share_of = np.zeros(len(names))
+    share_of[code] = share
+
+    sizes = pc.list_value_length(near).to_numpy().astype(np.int64)
+    of, ends = pc.index_in(lists.column("bought").combine_chunks(), value_set=names), np.cumsum(sizes)
+    listed = pc.is_valid(of).to_numpy(zero_copy_only=False)
+    first, size = np.zeros(len(names), np.int64), np.zeros(len(names), np.int64)
+    at = of.drop_null().to_numpy()
+    first[at], size[at] = (ends - sizes)[listed], sizes[listed]
+    popular = np.flatnonzero(np.repeat(~listed, sizes))
+    popular = code[popular[np.lexsort((code[popular], -share[popular]))]]
+
+    customers = bought.column("customer_id").combine_chunks().dictionary_encode(null_encoding="encode")
+    customer = customers.indices.to_numpy()
+    order = np.lexsort((owned, customer))
+    has = np.zeros(len(names), bool)
+    found, scores = [], []
+    for own in np.split(owned[order], np.flatnonzero(np.diff(customer[order])) + 1):
+        n = size[own]
+        rows = np.arange(n.sum()) + np.repeat(first[own] - (np.cumsum(n) - n), n)
+        candidates, which = np.unique(np.concatenate([code[rows], popular[: len(own) + per_customer]]), return_inverse=True)
+        score = np.bincount(which[: len(rows)], similarity[rows], len(candidates)) + share_of[candidates]
+        has[own] = True
+        new = ~has[candidates]
+        has[own] = False
+        # Sums that differ only by the order of their terms are ties.
+        candidates, score = candidates[new], score[new].round(12)
+        if len(score) > per_customer:
+            good = score >= np.partition(score, -per_customer)[-per_customer]
+            candidates, score = candidates[good], score[good]
+        best = np.argsort(-score, kind="stable")[:per_customer]
+        found.append(candidates[best])
+        scores.append(score[best])
+    n = np.array([len(f) for f in found])
+    rank = np.arange(n.sum()) - np.repeat(np.cumsum(n) - n, n) + 1
+    who = customers.dictionary.take(pa.array(np.repeat(np.arange(len(n)), n)))
+    return pa.table({"customer_id": who, "rank": rank.astype(np.int32), "stock_code": names.take(pa.array(np.concatenate(found))), "score": np.concatenate(scores)})
+
+
 def recommend_products(bought: DataFrame, per_customer: int = 10, neighbours: int = 50, min_customers: int = 3) -> DataFrame:
     """The best ``per_customer`` products that each customer has not bought, from distinct (customer_id, stock_code).
 
@@ -69,10 +125,12 @@ def recommend_products(bought: DataFrame, per_customer: int = 10, neighbours: in
     Only products with a chance are scored: neighbours of what was bought, and
     the most popular products, one for each product bought and
     ``per_customer`` more, so that enough remain once those bought are left
-    out. That is a fixed number of rows per purchase, whatever the number of
-    products. Ties go to the first code in text order.
+    out. That is a fixed number per purchase, whatever the number of products.
+    Customers are dealt to blocks, and the lists of near products come to
+    each block once, so candidates are added up where they arise. Ties go to
+    the first code in text order.
     """
-    n_customers = bought.select("customer_id").distinct().count()
+    n_customers, n_purchases = bought.agg(F.countDistinct("customer_id"), F.count(F.lit(1))).first()
     sizes = bought.groupBy("stock_code").agg(F.count(F.lit(1)).alias("customers"))
     by_place = [F.desc("customers"), F.asc("stock_code")]
     popular = global_row_number(sizes, by_place, "place").withColumn("share", F.col("customers") / F.lit(max(n_customers, 1)))
@@ -86,16 +144,24 @@ def recommend_products(bought: DataFrame, per_customer: int = 10, neighbours: in
     closest = Window.partitionBy("stock_code").orderBy(F.desc("similarity"), "near")
     similar = similar.withColumn("n", F.row_number().over(closest)).where(F.col("n") <= neighbours)
 
-    nothing = F.lit(0.0).alias("similarity")
-    own = bought.select("customer_id", "stock_code", nothing, F.lit(True).alias("owned"))
-    near = bought.join(similar, "stock_code").select("customer_id", F.col("near").alias("stock_code"), "similarity", F.lit(False))
-    reach = bought.groupBy("customer_id").agg((F.count(F.lit(1)) + per_customer).alias("reach"))
-    places = reach.select("customer_id", F.explode(F.sequence(F.lit(1).cast("bigint"), "reach")).alias("place"))
-    liked = places.join(popular.select("place", "stock_code"), "place").select("customer_id", "stock_code", nothing, F.lit(False))
-    candidates = own.union(near).union(liked).groupBy("customer_id", "stock_code").agg(F.sum("similarity").alias("similarity"), F.max("owned").alias("owned"))
-    scored = candidates.where("NOT owned").join(popular.select("stock_code", "share"), "stock_code").withColumn("score", F.col("similarity") + F.col("share"))
-    best = Window.partitionBy("customer_id").orderBy(F.desc("score"), "stock_code")
-    return scored.withColumn("rank", F.row_number().over(best)).where(F.col("rank") <= per_customer).select("customer_id", "rank", "stock_code", "score")
+    shares = popular.select(F.col("stock_code").alias("near"), "share")
+    entry = F.struct(F.col("near").alias("code"), "similarity", "share")
+    lists = similar.join(shares, "near").groupBy("stock_code").agg(F.collect_list(entry).alias("near"))
+
+    block = F.pmod(F.xxhash64("customer_id"), F.lit(n_purchases // PURCHASES_AT_A_TIME + 1))
+    dealt = bought.select(block.alias("block"), "customer_id", "stock_code")
+    listed = dealt.select("block", "stock_code").distinct().join(lists, "stock_code").select(F.col("block").alias("for_block"), F.col("stock_code").alias("bought"), "near")
+    reach = dealt.groupBy("block", "customer_id").count().groupBy("block").agg((F.max("count") + per_customer).alias("reach"))
+    places = reach.select("block", F.explode(F.sequence(F.lit(1).cast("bigint"), "reach")).alias("place"))
+    entry = F.struct(F.col("stock_code").alias("code"), F.lit(0.0).alias("similarity"), "share")
+    liked = places.join(popular, "place").select("block", F.lit(None).cast("string"), F.array(entry))
+
+    def recommend(purchases: pa.Table, products: pa.Table) -> pa.Table:
+        return _best_products(purchases, products, per_customer)
+
+    kind = bought.schema["customer_id"].dataType.simpleString()
+    schema = f"customer_id {kind}, rank int, stock_code string, score double"
+    return dealt.groupBy("block").cogroup(listed.union(liked).groupBy("for_block")).applyInArrow(recommend, schema)
 
 
 def retail_product_recommendations(spark: SparkSession, data_dir: str, until: _dt.datetime = _dt.datetime(2023, 11, 1)) -> DataFrame:

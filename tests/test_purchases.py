@@ -3,8 +3,13 @@
 from __future__ import annotations
 
 import datetime as dt
+import random
+import re
 from collections import Counter, defaultdict
+from itertools import combinations
 
+import numpy as np
+import pyarrow as pa
 import pytest
 from oracle import assert_same_bag
 from pyspark.sql import functions as F
@@ -34,6 +39,23 @@ def test_pairs_of_large_groups_are_counted_part_by_part(spark, monkeypatch):
     assert Counter(map(tuple, repeats.count_pairs(items, "g", "i").collect())) == whole
 
 
+def test_pairs_are_counted_over_whole_groups(monkeypatch):
+    monkeypatch.setattr(repeats, "ROWS_AT_A_TIME", 4)
+    monkeypatch.setattr(repeats, "PAIRS_AT_A_TIME", 3)
+    groups = [0, 0, 1, 1, 1, 1, 1, 1, 2, 3, 3, 3]
+    items = [5, 2, 1, 2, 3, 4, 5, 6, 1, 2, 5, 6]
+    batches = pa.table({"g": groups, "i": items}).to_batches(max_chunksize=3)
+    tables = list(repeats.whole_groups(batches, ["g"]))
+    assert [t.column("g").to_pylist() for t in tables] == [groups[:8], groups[8:]]
+    found = Counter()
+    for table in tables:
+        g, i = (table.column(name).to_numpy() for name in ("g", "i"))
+        for pairs in repeats._pairs_within(g, i, np.ones(len(g), bool)):
+            for left, right, together in zip(*(p.tolist() for p in pairs), strict=True):
+                found[left, right] += together
+    assert found == Counter(pair for n in range(4) for pair in combinations(sorted(i for g, i in zip(groups, items, strict=True) if g == n), 2))
+
+
 def test_copies_are_numbered_whatever_their_number(spark, monkeypatch):
     monkeypatch.setattr(repeats, "COPIES_AT_A_TIME", 7)
     rows = [(1, "a")] * 50 + [(None, None)] * 8 + [(2, "A"), (2, "a"), (2, "a")]
@@ -88,6 +110,21 @@ def test_who_has_bought_almost_all_gets_the_rest(spark):
     assert {r.customer_id: r.n for r in found} == {1: 1, 2: 10, 3: 10}
 
 
+def test_candidates_are_added_up_without_a_shuffle(spark, monkeypatch, capsys):
+    monkeypatch.setattr(purchases, "PURCHASES_AT_A_TIME", 40)
+    rng = random.Random(3)
+    owned = {c: set(rng.sample([f"p{i}" for i in range(40)], rng.randint(1, 12))) for c in range(40)}
+    found = purchases.recommend_products(spark.createDataFrame([(c, code) for c, codes in owned.items() for code in codes], "customer_id long, stock_code string"))
+    found.explain()
+    # One row for each customer and candidate would be many times the purchases.
+    assert not re.search(r"hashpartitioning\(customer_id#\w+, stock_code#", capsys.readouterr().out)
+    scores = defaultdict(list)
+    for r in found.orderBy("customer_id", "rank").collect():
+        scores[r.customer_id].append(r.score)
+    expected = plain_recommendations(owned)
+    assert {c: pytest.approx(s) for c, s in expected.items()} == scores
+
+
 def test_later_rows_change_no_recommendation_and_no_chance(spark, sf_small, tmp_path):
     lines = read_invoice_lines(spark, sf_small)
     at = F.try_to_timestamp("invoice_date", F.lit("M/d/yyyy H:mm"))
