@@ -32,19 +32,29 @@ def _carried(docs: DataFrame) -> tuple[DataFrame, list[Column]]:
     return docs.select(record.alias("carried"), docs["text"], row_key.alias("row_key")), [F.col(f"carried.{place}").alias(name) for name, place in places.items()]
 
 
+def _without(keyed: DataFrame, unwanted: DataFrame) -> DataFrame:
+    """Rows of ``keyed`` whose ``row_key`` is not in ``unwanted``; only those that may be in it are looked up, all others stay where they are."""
+    may_go = sieve(unwanted.select(F.xxhash64("row_key").alias("key_hash")))(F.xxhash64("row_key"))
+    return keyed.where(~may_go).union(keyed.where(may_go).join(unwanted, "row_key", "left_anti").select(keyed.columns))
+
+
 def keep_known_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Documents whose language can be told; those without any letters go, null and empty texts included.
 
-    Repeated rows are judged alike, and an empty table stays empty. Documents
-    pass through the tasks that judge them, so none is moved or looked up again.
+    Repeated rows are judged alike, and an empty table stays empty. Only keys
+    come back from the tasks that judge the texts; what else a document holds
+    never passes through Python. Texts without a language are few, so only
+    documents that may be among them are looked up.
     """
     model = fit_languages(docs)
     if not model.languages:
         # Nothing to learn from: no row has a language label.
         return docs.where(F.col("text").rlike(r"\p{L}"))
-    carried, columns = _carried(docs)
-    found = identify_languages(carried, model, key="carried", spans=False)
-    return found.where(F.col("lang_pred") != UNDETERMINED).select(columns)
+    keyed, columns = _carried(docs)
+    folder = run_folder(spark, "languages")
+    found = identify_languages(keyed.select("row_key", "text"), model, key="row_key", spans=False)
+    found.where(F.col("lang_pred") == UNDETERMINED).select("row_key").distinct().write.parquet(f"{folder}/unknown")
+    return _without(keyed, spark.read.parquet(f"{folder}/unknown")).select(columns)
 
 
 def keep_one_of_each_group(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -74,9 +84,7 @@ def drop_benchmark_leaks(spark: SparkSession, docs: DataFrame, sf_dir: str) -> D
     keyed, columns = _carried(docs)
     folder = run_folder(spark, "leaks")
     find_leaks(keyed.select("row_key", "text"), spark.read.parquet(table_path(sf_dir, "benchmark")), key="row_key").select("row_key").distinct().write.parquet(f"{folder}/found")
-    leaks = spark.read.parquet(f"{folder}/found")
-    may_go = sieve(leaks.select(F.xxhash64("row_key").alias("key_hash")))(F.xxhash64("row_key"))
-    return keyed.where(~may_go).select(columns).union(keyed.where(may_go).join(leaks, "row_key", "left_anti").select(columns))
+    return _without(keyed, spark.read.parquet(f"{folder}/found")).select(columns)
 
 
 def redact_personal_data(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:

@@ -36,6 +36,8 @@ def text_slices(batches: Iterable[pa.RecordBatch], column: str = "text", max_byt
             stop = max(start + 1, int(np.searchsorted(ends, done + max_bytes, side="right")))
             yield batch.slice(start, stop - start)
             start = stop
+    # The process may wait long for its next task, so what this one's texts took goes back to the system.
+    pa.default_memory_pool().release_unused()
 
 
 @dataclass

@@ -49,3 +49,12 @@ def test_clashing_columns_and_empty_tables_pass_every_stage(spark, tmp_path):
             assert docs.columns == columns
         assert sorted(r.doc_id for r in docs.collect()) == kept and all(r.spans == "kept" and r.row_key == 7 and r.carried == r.doc_id for r in docs.collect())
         assert {r.doc_id for r in corpus_pipeline.pack_sequences(spark, docs, str(tmp_path)).collect()} == set(kept)
+
+
+def test_documents_stay_out_of_python_while_languages_are_told(spark, tmp_path):
+    rows = [(1, prose(1, 40), "en"), (1, "12 345 !!", "en"), (None, "12 345 !!", None), (None, prose(2, 40), None), (2, None, "en"), (None, None, None), (3, prose(3, 40), "en"), (3, prose(3, 40), "en")]
+    docs = spark.createDataFrame(rows, "doc_id long, text string, lang string")
+    docs.write.parquet(f"{tmp_path}/documents")
+    kept = corpus_pipeline.keep_known_languages(spark, spark.read.parquet(f"{tmp_path}/documents"), str(tmp_path))
+    assert "InArrow" not in kept._jdf.queryExecution().executedPlan().toString()
+    assert sorted(map(str, kept.collect())) == sorted(str(r) for r in docs.collect() if r.text and "12" not in r.text)
