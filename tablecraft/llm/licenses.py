license scans: count words and rule out rules without taking texts apart

Symptom: op3_license_scan took 923 task seconds per GB on 0.51 GB of documents, nearly all of it JVM CPU.
Evidence: Timed apart, about half went into taking every word out of every text only to count them. Most of the rest was spent on texts that hold a keyword: each of 360 rules searched the text for its keyword, though there are only 67 keywords, and rules without a match still ran the costly search for places.
Fix: Texts are reduced to words with single spaces between them, which are counted and searched for keywords. Each keyword is looked for once for all its rules, and only rules and phrases that occur have their places worked out.
Effect: at 0.6 GB of input CPU 1192 -> 508 s, shuffle 0.00 -> 0.00 GB, spill 0.00 -> 0.00 GB, read 0.60 -> 0.60 GB, longest task 100 -> 41 s, peak JVM execution memory of a task 0 -> 0 MB; at 6 GB of input CPU 11598 -> 2960 s, shuffle 0.00 -> 0.00 GB, spill 0.00 -> 0.00 GB, read 6.04 -> 6.04 GB, longest task 311 -> 67 s, peak JVM execution memory of a task 0 -> 0 MB; with hot keys, at 0.6 GB of input CPU 310 -> 210 s, shuffle 0.00 -> 0.00 GB, spill 0.00 -> 0.00 GB, read 0.18 -> 0.18 GB, longest task 24 -> 13 s, peak JVM execution memory of a task 0 -> 0 MB.

@@ -1,13 +1,15 @@
 """License detection with ordered signature rules.
 
-A text is first searched for the rules' keywords; only texts that hold one are
-reduced to plain words and meet the rules, and of those only the rules whose
-own keyword occurs. Rules have a priority: a detection that lies inside one
-of a better rule is dropped. Everything is built-in column expressions.
+A text is reduced to words parted by single spaces, which count its words, and
+searched for the rules' keywords. Only texts that hold one meet the rules, and
+of those only the rules whose own keyword occurs. Rules have a priority: a
+detection that lies inside one of a better rule is dropped. Everything is
+built-in column expressions.
 """
 
 from __future__ import annotations
 
+import json
 import re
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -118,11 +120,11 @@ def signature_rules() -> list[tuple[int, str, str, str]]:
 
 
 def keyword_gate() -> str:
-    """A pattern for texts that hold the keyword of any rule, by first letters, so that most words are passed over at once."""
+    """A pattern for the keyword of any rule in words that single spaces part, by first letters, so that most words are passed over at once."""
     by_letter: dict[str, set[str]] = {}
     for _, _, keyword, _ in signature_rules():
-        by_letter.setdefault(keyword[0], set()).add(keyword[1:].replace(" ", f"[{BETWEEN}]+"))
-    return f"(?i)(?<![^{BETWEEN}])(?:" + "|".join(f"{letter}(?:{'|'.join(sorted(rest))})" for letter, rest in sorted(by_letter.items())) + ")"
+        by_letter.setdefault(keyword[0], set()).add(keyword[1:])
+    return "(?i:" + "|".join(f"{letter}(?:{'|'.join(sorted(rest))})" for letter, rest in sorted(by_letter.items())) + ")"
 
 
 def _spaces(text: Column) -> Column:
@@ -138,22 +140,25 @@ def detect_licenses(docs: DataFrame, key: str = "doc_id") -> DataFrame:
     other columns are left out.
     """
     text = F.coalesce(F.col("text"), F.lit(""))
-    joined = F.regexp_replace(F.translate(text, UPPER, LOWER), rf"[{BETWEEN}]+", " ")
-    gated = docs.select(key, F.regexp_count(text, F.lit(rf"[^{BETWEEN}]+")).cast("long").alias("n_words"), F.when(text.rlike(keyword_gate()), joined).alias("joined"))
     # One space before every word and one after the last, so words are counted by their spaces.
-    plain = F.concat(F.lit(" "), F.trim("joined"), F.lit(" "))
-    rules = F.from_json(
-        F.lit("[" + ",".join(f'{{"priority":{p},"label":"{label}","keyword":"{keyword}","pattern":" {pattern}(?= )"}}' for p, label, keyword, pattern in signature_rules()) + "]"),
-        "array<struct<priority:int,label:string,keyword:string,pattern:string>>",
+    spaced = docs.select(key, F.regexp_replace(F.concat(F.lit(" "), text, F.lit(" ")), rf"[{BETWEEN}]+", " ").alias("words"))
+    gated = spaced.select(key, (_spaces(F.col("words")) - 1).cast("long").alias("n_words"), F.when(F.col("words").rlike(" " + keyword_gate()), F.translate("words", UPPER, LOWER)).alias("plain"))
+    by_keyword: dict[str, list[dict]] = {}
+    for priority, label, keyword, pattern in signature_rules():
+        by_keyword.setdefault(keyword, []).append({"priority": priority, "label": label, "pattern": f" {pattern}(?= )"})
+    keywords = F.from_json(
+        F.lit(json.dumps([{"keyword": keyword, "rules": rules} for keyword, rules in by_keyword.items()])),
+        "array<struct<keyword:string,rules:array<struct<priority:int,label:string,pattern:string>>>>",
     )
 
     def phrase(words: str, label: str) -> Column:
         parts = F.regexp_extract_all("plain", F.lit(rf"\G(?s)(.*?) {words}(?= )"), F.lit(0))
         size = len(words.split())
-        return F.struct(
+        places = F.struct(
             F.lit(label).alias("label"), F.size(parts).cast("long").alias("places"),
             (_spaces(F.get(parts, F.lit(0))) - size).cast("long").alias("first"), (_spaces(F.array_join(parts, "")) - size).cast("long").alias("last"),
         )
+        return F.when(F.contains("plain", F.lit(f" {words} ")), places)
 
     def detections(rule: Column) -> Column:
         # Containers come before what they contain, and of equal places the better rule.
@@ -162,11 +167,13 @@ def detect_licenses(docs: DataFrame, key: str = "doc_id") -> DataFrame:
 
         return F.transform(all_matches(F.col("plain"), rule["pattern"], _spaces), sortable)
 
-    applicable = F.filter(rules, lambda rule: F.contains(F.col("plain"), rule["keyword"]))
-    found = gated.withColumn("plain", F.when(F.col("joined").isNotNull(), plain)).select(
+    # A keyword is looked for once for all its rules. To see that a rule has no match costs far less than to place its matches.
+    named = F.filter(keywords, lambda k: F.contains(F.col("plain"), k["keyword"]))
+    applicable = F.filter(F.flatten(named["rules"]), lambda rule: F.rlike(F.col("plain"), rule["pattern"]))
+    found = gated.select(
         key, "n_words",
         F.when(F.col("plain").isNotNull(), F.array_sort(F.flatten(F.transform(applicable, detections)))).alias("all"),
-        F.when(F.col("plain").isNotNull(), F.filter(F.array(*(phrase(*p) for p in PHRASES.items())), lambda p: p["places"] > 0)).alias("phrases"),
+        F.when(F.col("plain").isNotNull(), F.array_compact(F.array(*(phrase(*p) for p in PHRASES.items())))).alias("phrases"),
     )
 
     def judge(seen: Column, hit: Column) -> tuple[Column, Column]:

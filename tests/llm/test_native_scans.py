@@ -61,6 +61,17 @@ def test_phrases_match_a_plain_search(spark, tmp_path):
     assert len(signature_rules()) > 200
 
 
+def test_words_are_counted_without_taking_them_out(spark):
+    # License lines made up for the test.
+    texts = [None, "", " \n", "...", "one", " two words\t", "a.b--c", "é über\u00a0x 東京 İ", "\x00MIT\x00license\x00", "the (MIT) LICENSE", "submit licensemit"]
+    docs = spark.createDataFrame([(i // 2 or None, t) for i, t in enumerate(texts)] * 2, "doc_id long, text string")
+    found = detect_licenses(docs)
+    rows = Counter((r.doc_id, r.n_words, tuple(p.places for p in r.phrases), len(r.detections)) for r in found.collect())
+    expected = Counter((i // 2 or None, plain_licenses(t)[0], (1,) * k, k) for i, t in enumerate(texts) for k in [int(i in (8, 9))] for _ in range(2))
+    assert rows == expected
+    assert "regexp_extract_all" not in found.select("n_words")._jdf.queryExecution().optimizedPlan().toString()
+
+
 def test_better_rules_hide_what_they_contain(spark):
     texts = ["licensed under the GNU General Public License version 3 only", "Licensed under CC BY-NC 4.0.", "a gpl mention", prose(1, 50)]
     docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
