@@ -14,7 +14,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, BinaryType, DataType, DateType, MapType, StringType, StructType, TimestampNTZType, TimestampType
 
-from tablecraft.sources.files import quote_ident, read_parquet
+from tablecraft.sources.files import folder_column, quote_ident, read_parquet, with_folders
 from tablecraft.workspace import shared_root
 
 ONE_GB = 1 << 30
@@ -180,6 +180,7 @@ def zorder(
     bits: int = 6,
     target_file_bytes: int = ONE_GB,
     schema: StructType | None = None,
+    filed_by: list[str] | None = None,
 ) -> None:
     """Rewrite a partitioned table so rows with nearby key values share files.
 
@@ -187,34 +188,36 @@ def zorder(
     buckets of about equal depth, the bucket numbers are bit-interleaved into
     a Z-order value, and rows are range-partitioned and sorted by (partition, z).
     Partition columns cannot be cluster keys: their rows already share a
-    folder. ``schema`` is as for ``compact``.
+    folder. ``schema`` is as for ``compact``. Text columns whose copies name
+    the folders (see ``with_folders``) go in ``filed_by``, not their copies in
+    ``partition_cols``: then the copies are made after the shuffle.
     """
-    clash = [k for k in keys if k in partition_cols]
+    filed_by = filed_by or []
+    folders = [*partition_cols, *map(folder_column, filed_by)]
+    near = [F.col(c) for c in (*partition_cols, *filed_by)]
+    clash = [k for k in keys if k in (*folders, *filed_by)]
     if clash:
         raise ValueError(f"partition columns cannot be cluster keys: {clash}")
-    table = _placed_rows(spark, source_path, schema)
+    # The row's place as a tiebreaker spreads a heavily repeated key over several
+    # tasks. 16 bits of it part one key often enough, and shuffle less than all 64.
+    placed = _placed_rows(spark, source_path, schema).drop(*map(folder_column, filed_by))
+    table = placed.withColumn("__place", F.pmod("__place", F.lit(1 << 16)))
     rows_per_file = _rows_per_file(spark, source_path, target_file_bytes)
     n = max(int(spark.conf.get("spark.sql.shuffle.partitions")), table.rdd.getNumPartitions())
     if len(keys) == 1:
         order = [F.col(keys[0]).asc_nulls_first()]
-        # The row's place as a tiebreaker spreads a heavily repeated key value over
-        # several tasks; files still hold non-overlapping key ranges.
-        laid_out = table.repartitionByRange(
-            n, *[F.col(c) for c in partition_cols], *order, "__place"
-        ).sortWithinPartitions(*partition_cols, *order)
+        # Files still hold non-overlapping key ranges.
+        dealt = table.repartitionByRange(n, *near, *order, "__place")
+        laid_out = with_folders(dealt, filed_by).sortWithinPartitions(*folders, *order)
     else:
         numbered = with_depth_buckets(table, keys, 1 << bits)
         z = _interleave([F.col(f"__b_{k}") for k in keys], bits)
-        laid_out = (
-            numbered.withColumn("__z", z)
-            .repartitionByRange(n, *[F.col(c) for c in partition_cols], F.col("__z"), "__place")
-            .sortWithinPartitions(*partition_cols, "__z", *keys)
-            .select(*table.columns)
-        )
+        dealt = numbered.withColumn("__z", z).repartitionByRange(n, *near, F.col("__z"), "__place")
+        laid_out = with_folders(dealt, filed_by).sortWithinPartitions(*folders, "__z", *keys)
     (
-        laid_out.drop("__place").write.mode("errorifexists")
+        laid_out.drop("__place", "__z", *(f"__b_{k}" for k in keys)).write.mode("errorifexists")
         .option("maxRecordsPerFile", rows_per_file)
-        .partitionBy(*partition_cols)
+        .partitionBy(*folders)
         .parquet(target_path)
     )
 

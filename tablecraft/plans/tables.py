@@ -60,7 +60,7 @@ def zorder_cluster(spark: SparkSession, data_dir: str) -> DataFrame:
     """Order lines rewritten so nearby stock codes and customers share files, per country."""
     source = _lines_by_country(spark, data_dir)
     clustered = run_folder(spark, "lines_zorder") + "/table"
-    zorder(spark, source, clustered, [COUNTRY_FOLDER], ["stock_code", "customer_id"], schema=FILED_LINES)
+    zorder(spark, source, clustered, [], ["stock_code", "customer_id"], schema=FILED_LINES, filed_by=["country"])
     return spark.read.schema(INVOICE_LINES).parquet(clustered).select(*LINE_COLUMNS)
 
 

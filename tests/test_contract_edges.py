@@ -6,12 +6,13 @@ import pytest
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from tablecraft.operators import maintenance
 from tablecraft.operators.conform import SchemaMismatch
 from tablecraft.operators.maintenance import compact, zorder
 from tablecraft.operators.reconcile import append_enforced, diff_with_tolerance, table_diff
 from tablecraft.operators.stats import corr_with
 from tablecraft.plans import housing, retail, tumors
-from tablecraft.sources.files import register_external_table
+from tablecraft.sources.files import register_external_table, with_folders, write_partitioned
 from tablecraft.sources.schemas import INVOICE_LINES
 
 
@@ -92,3 +93,22 @@ def test_rewrites_keep_partition_text_that_reads_as_a_number(spark, tmp_path):
     for name in ("compacted", "clustered"):
         found = spark.read.schema(schema).parquet(f"{tmp_path}/{name}").select("a", "b", "country")
         assert Counter(map(tuple, found.collect())) == Counter(rows)
+
+
+def test_clustering_copies_folder_names_after_the_shuffle(spark, tmp_path, monkeypatch):
+    copied = []
+    monkeypatch.setattr(maintenance, "with_folders", lambda df, columns: copied.append(with_folders(df, columns)) or copied[-1])
+    schema = StructType.fromDDL("a int, b int, country string, country_folder string")
+    rows = [(1, 2, "007"), (1, 2, "007"), (3, None, ""), (None, 4, None), (None, None, "x=y/z")] + [(7, 7, "hot")] * 500
+    write_partitioned(with_folders(spark.createDataFrame(rows, "a int, b int, country string"), ["country"]), f"{tmp_path}/old", ["country_folder"])
+    for keys in (["a"], ["a", "b"]):
+        target = f"{tmp_path}/by_{len(keys)}"
+        zorder(spark, f"{tmp_path}/old", target, [], keys, schema=schema, filed_by=["country"])
+        found = spark.read.schema(schema).parquet(target)
+        assert Counter(map(tuple, found.select("a", "b", "country").collect())) == Counter(rows)
+        assert found.where("country_folder <> country").isEmpty()
+        assert len({f.name for f in (tmp_path / f"by_{len(keys)}" / "country_folder=hot").glob("*.parquet")}) > 1
+        above, below = copied[-1]._jdf.queryExecution().optimizedPlan().toString().split("RepartitionByExpression")
+        assert "country_folder" in above and "country_folder" not in below.split("Relation")[0]
+    with pytest.raises(ValueError, match="partition columns"):
+        zorder(spark, f"{tmp_path}/old", f"{tmp_path}/none", [], ["country", "a"], schema=schema, filed_by=["country"])
